@@ -1,0 +1,13 @@
+"""Generated runs of integers."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def integer_slices(spark: SparkSession, first: int, last: int, slices: int) -> DataFrame:
+    """The integers ``num`` from ``first`` to ``last``, both included, in consecutive partitions of even size.
+
+    Each task generates its own slice, whose number is ``slice_no``.
+    """
+    numbers = spark.range(first, max(first, last + 1), numPartitions=slices)
+    return numbers.select(F.col("id").alias("num"), F.spark_partition_id().alias("slice_no"))
