@@ -39,14 +39,6 @@ def from_epoch_micros(count: Column | int) -> Column:
     return F.timestamp_add("MICROSECOND", F.lit(count), F.expr(_EPOCH))
 
 
-def interval_start(time: ColumnOrName, length: timedelta) -> Column:
-    """The start of the epoch-aligned interval of that length in which the time lies."""
-    if length <= timedelta(0):
-        raise ValueError("the length of an interval must be positive")
-    count = epoch_micros(time)
-    return from_epoch_micros(count - F.pmod(count, F.lit(micros(length))))
-
-
 def to_instant(time: ColumnOrName) -> Column:
     """The same moment as a ``timestamp``, the only type that watermarks accept."""
     return F.timestamp_micros(epoch_micros(time))

@@ -25,7 +25,7 @@ from flowtable.plans.workspace import materialize, temporary_folder
 
 logger = logging.getLogger(__name__)
 
-_ROUNDS_PER_SAVE = 5
+_ROUNDS_PER_BLOCK = 5
 
 
 def pagerank(graph: PropertyGraph, rounds: int, damping: float = 0.85) -> DataFrame:
@@ -35,7 +35,7 @@ def pagerank(graph: PropertyGraph, rounds: int, damping: float = 0.85) -> DataFr
     with _links(graph, damping) as links, temporary_folder(graph.edges.sparkSession, "pagerank") as folder:
         inflow = links.first_round(start=1.0)
         for done in range(1, rounds):
-            if done % _ROUNDS_PER_SAVE == 0:
+            if done % _ROUNDS_PER_BLOCK == 0:
                 inflow = materialize(inflow, f"{folder}/{done}")
             inflow = links.next_rounds(inflow, 1)
         return _scores(graph, materialize(inflow), damping)
@@ -46,27 +46,43 @@ def pagerank_until_settled(
 ) -> DataFrame:
     """Iterate until every ``score`` is provably within the relative ``tolerance`` of the true solution.
 
-    Let b be the scores after m rounds from zero. If m further rounds change no score by more than ``tolerance``
-    times its b, then no score is off by more than ``tolerance`` times its true value, because the true scores are
-    b passed on again and again in the same way as that change. Unlike a limit on the absolute change, this test
-    does not get harder to meet as hubs grow with the graph.
+    Rounds run in blocks. Let b be the scores after one block from zero. If a later block changes no score by more
+    than ``tolerance`` times its b, then no score is off by more than ``tolerance`` times its true value, because
+    the remaining error grows out of that change exactly as the true scores grow out of b. Unlike a limit on the
+    absolute change, this test does not get harder to meet as hubs grow with the graph.
+
+    The changes of successive blocks shrink by an almost constant ratio. Whenever two blocks have shown that ratio,
+    the rest of the geometric series is added at once, which saves about half of the rounds.
     """
     if tolerance <= 0:
         raise ValueError("the tolerance must be positive")
+    inflow, change = F.col("inflow"), F.col("inflow") - F.col("before")
     with _links(graph, damping) as links, temporary_folder(graph.edges.sparkSession, "pagerank") as folder:
         # One round from zero leaves every score at 1 - damping, so that round needs no computing.
-        inflow = links.next_rounds(links.first_round(start=1 - damping), _ROUNDS_PER_SAVE - 2)
-        state = materialize(inflow.withColumn("allowed", tolerance * _score(F.col("inflow"), damping)), f"{folder}/0")
-        for done in range(2 * _ROUNDS_PER_SAVE, max_rounds + 1, _ROUNDS_PER_SAVE):
-            before = state.select("vertex_id", "allowed", F.col("inflow").alias("before"))
-            advanced = links.next_rounds(state, _ROUNDS_PER_SAVE).join(before, "vertex_id")
+        from_zero = links.next_rounds(links.first_round(start=1 - damping), _ROUNDS_PER_BLOCK - 2)
+        state = materialize(from_zero.withColumn("allowed", tolerance * _score(inflow, damping)), f"{folder}/0")
+        earlier_total = None
+        for done in range(2 * _ROUNDS_PER_BLOCK, max_rounds + 1, _ROUNDS_PER_BLOCK):
+            before = state.select("vertex_id", "allowed", inflow.alias("before"))
+            advanced = links.next_rounds(state, _ROUNDS_PER_BLOCK).join(before, "vertex_id")
             state = materialize(advanced, f"{folder}/{done}")
-            if state.where(damping * F.abs(F.col("inflow") - F.col("before")) > F.col("allowed")).isEmpty():
+            unsettled, total = state.agg(F.count_if(damping * F.abs(change) > F.col("allowed")), F.sum(change)).first()
+            if not unsettled:
                 logger.info("PageRank settled after %d rounds", done)
                 return materialize(_scores(graph, state, damping))
+            if earlier_total:
+                state = state.withColumn("inflow", inflow + change * _tail_factor(total / earlier_total, damping))
+            earlier_total = None if earlier_total else total
     raise RuntimeError(f"PageRank did not settle within {max_rounds} rounds")
 
 
+def _tail_factor(ratio: float, damping: float) -> float:
+    """``ratio + ratio^2 + ...``, with the ratio held to the range in which the iteration converges on any graph."""
+    slowest = damping**_ROUNDS_PER_BLOCK
+    ratio = max(0.0, min(ratio, slowest, 0.8 * (1 - slowest)))
+    return ratio / (1 - ratio)
+
+
 @dataclass(frozen=True)
 class _Links:
     """Distinct edges with the ``share`` of its source's score that each one carries.
@@ -85,7 +101,8 @@ class _Links:
     def next_rounds(self, inflow: DataFrame, rounds: int) -> DataFrame:
         for _ in range(rounds):
             sources = self.hot_sources.replicate(inflow.select(F.col("vertex_id").alias("src_id"), "inflow"))
-            joined = self.shares.join(sources, self.hot_sources.join_columns, "left")
+            # The edges are sorted already, so merging beats gathering the scores for a broadcast in every round.
+            joined = self.shares.join(sources.hint("merge"), ["src_id", *self.hot_sources.salt_columns], "left")
             inflow = _inflow(joined, _score(F.col("inflow"), self.damping))
         return inflow
 
@@ -95,7 +112,7 @@ def _links(graph: PropertyGraph, damping: float) -> Iterator[_Links]:
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     hot_sources = HotKeys.find(graph.edges, ["src_id"])
-    keys = hot_sources.join_columns
+    keys = ["src_id", *hot_sources.salt_columns]
     out_degrees = count_by(graph.edges, "src_id").withColumnRenamed("n", "out_degree")
     shares = (
         hot_sources.scatter(count_by(graph.edges, "src_id", "dst_id"))

@@ -10,7 +10,14 @@ from flowtable.ml.text_classifier import TextClassifier
 from flowtable.operators.grouping import count_by
 from flowtable.operators.ordering import top_rows_per_group
 from flowtable.operators.pairs import keep_containing
-from flowtable.streaming.batches import Measure, reduce_batches, reduce_windows, transform_batches
+from flowtable.streaming.batches import (
+    Measure,
+    cogroup_batches,
+    join_batches,
+    reduce_batches,
+    reduce_windows,
+    transform_batches,
+)
 from flowtable.streaming.control import Run, StreamingJob
 from flowtable.streaming.event_time import count_in_windows, with_event_clock
 from flowtable.streaming.joins import join_within
@@ -38,7 +45,7 @@ def rank_words_per_batch(messages: DataFrame, run: Run, length: timedelta, place
 
 
 def count_words_per_window(
-    messages: DataFrame, topics: str, run: Run, length: timedelta, slide: timedelta
+    messages: DataFrame, run: Run, topics: str, length: timedelta, slide: timedelta
 ) -> StreamingJob:
     """Count the words of a comma-separated list of topics together, over a sliding window of arrival time."""
     words = _arriving_words(subscribe(messages, topics))
@@ -83,13 +90,27 @@ def archive_matching(messages: DataFrame, run: Run, text: str) -> StreamingJob:
 
 def match_replies(messages: DataFrame, run: Run, within: timedelta) -> StreamingJob:
     """Append each pair of a request and a reply of the same thread that arrives up to ``within`` after it."""
-    requests, replies = requests_and_replies(messages)
-    return append_rows(join_within(requests, replies, "thread_id", within), run)
+    return join_within(*_requests_and_replies(messages), run, "thread_id", within)
 
 
-def requests_and_replies(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The messages that belong to a thread, as one stream of ``request_id`` and one of ``reply_id``."""
+def pair_replies_per_batch(messages: DataFrame, run: Run, length: timedelta) -> StreamingJob:
+    """Pair the requests and replies of a thread that arrive in the same batch, whichever comes first."""
+    return join_batches(*_requests_and_replies(messages), run, length, "thread_id")
 
+
+def list_threads_per_batch(messages: DataFrame, run: Run, length: timedelta) -> StreamingJob:
+    """For each batch and thread, the sorted ``request_ids`` and ``reply_ids``."""
+    requests, replies = _requests_and_replies(messages)
+    return cogroup_batches({"request_ids": requests, "reply_ids": replies}, run, length, "thread_id")
+
+
+def score_messages(messages: DataFrame, run: Run, model_path: str) -> StreamingJob:
+    """Load a saved text classifier and append the ``probability`` and ``prediction`` of every ``message_id``."""
+    scored = TextClassifier.load(model_path).score(messages.select("message_id", "body"), "body")
+    return append_rows(scored.drop("body"), run)
+
+
+def _requests_and_replies(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     def side(topic: str, name: str) -> DataFrame:
         threaded = subscribe(messages, topic).where(F.col("thread_id").isNotNull())
         return threaded.select("arrival_time", "thread_id", F.col("message_id").alias(name))
@@ -97,10 +118,5 @@ def requests_and_replies(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return side("requests", "request_id"), side("replies", "reply_id")
 
 
-def score_messages(messages: DataFrame, run: Run, model_path: str) -> StreamingJob:
-    """Load a saved text classifier and append every message, with its score in place of its body."""
-    return append_rows(TextClassifier.load(model_path).score(messages, "body").drop("body"), run)
-
-
 def _arriving_words(messages: DataFrame) -> DataFrame:
     return split_into_words(messages.select("arrival_time", "body"), "body")

@@ -12,7 +12,7 @@ from flowtable.functions.numbers import mean_sort_key
 from flowtable.functions.text import split_fields, tuple_text
 from flowtable.jobs.payments import PAYMENT
 from flowtable.operators.grouping import cogroup
-from flowtable.operators.joins import join_by_key
+from flowtable.operators.joins import join_by_key, look_up
 from flowtable.operators.ordering import top_rows_per_group
 from flowtable.plans.storage import Location
 from flowtable.plans.workspace import materialize
@@ -49,7 +49,7 @@ def save_top_rated(
     """
     Location(spark, target).require_absent()
     best = rating_totals(read_lines(spark, ratings_path)).where(_is_above(above))
-    titled = join_by_key(MOVIE.parse(read_lines(spark, movies_path)), best, ["movie_id"])
+    titled = look_up(MOVIE.parse(read_lines(spark, movies_path)), best, ["movie_id"], "inner")
     result = materialize(titled.select("movie_id", "mean_stars", "title"))
     write_lines(result, target, tuple_text(*result.columns))
     return result
@@ -77,16 +77,18 @@ def user_activity(payment_lines: DataFrame, rating_lines: DataFrame) -> DataFram
     return cogroup(["user_id"], {"payments": payments, "movies": _RATED_MOVIE.parse(rating_lines.select("line"))})
 
 
-def track_top_rated(rating_stream: DataFrame, movie_lines: DataFrame, run: Run, above: Decimal | int = 4) -> StreamingJob:
-    """Keep a table of the movies whose mean is above the limit: upsert those that rise, remove those that fall."""
-    titles = materialize(catalogue(movie_lines).select("movie_id", "title"))
+def track_top_rated(rating_lines: DataFrame, run: Run, titles: DataFrame, above: Decimal | int = 4) -> StreamingJob:
+    """Keep a table of the movies whose mean is above the limit: upsert those that rise, remove those that fall.
+
+    ``titles`` has one ``title`` per ``movie_id``, as in :func:`catalogue`. Every delivery reads it, so store it first.
+    """
 
     def with_titles(changed: DataFrame) -> DataFrame:
         # A movie that is unknown or not good enough is left without a title, which removes it.
         title = F.when(_is_above(above), F.col("title")).alias("title")
         return changed.join(titles, "movie_id", "left").select("movie_id", title, "mean_stars", "n_ratings")
 
-    return upsert_changes(rating_totals(rating_stream), run, ["movie_id"], with_titles, F.col("title").isNull())
+    return upsert_changes(rating_totals(rating_lines), run, ["movie_id"], with_titles, F.col("title").isNull())
 
 
 def _is_above(limit: Decimal | int) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowtable.functions.arrays import value_counts
 from flowtable.functions.text import tokens, words
 from flowtable.operators.grouping import count_by
-from flowtable.operators.joins import join_by_key
+from flowtable.operators.joins import look_up
 from flowtable.plans.reuse import compute_once
 from flowtable.plans.workspace import materialize
 
@@ -28,7 +28,7 @@ def tfidf_terms(texts: DataFrame, text: str) -> DataFrame:
     counts = texts.select(*others, F.inline(value_counts(tokens(text))).alias("term", "tf"))
     df = F.coalesce("n", F.lit(1))
     weight = F.col("tf") * F.log((texts.count() + 1) / (df + 1))
-    joined = join_by_key(counts, shared_terms, ["term"], "left", keys_from=occurrences)
+    joined = look_up(counts, shared_terms, ["term"], keys_from=occurrences)
     return joined.select(*others, "term", "tf", df.alias("df"), weight.alias("weight"))
 
 

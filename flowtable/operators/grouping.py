@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtable.functions.numbers import exact_sum, truncated_quotient
-from flowtable.operators.joins import join_by_key
+from flowtable.operators.joins import look_up
 from flowtable.operators.ordering import number_rows
 
 
@@ -33,35 +33,32 @@ def group_values(pairs: DataFrame, keys: Sequence[str], value: str, name: str) -
 def cogroup(keys: Sequence[str], sides: Mapping[str, DataFrame]) -> DataFrame:
     """One row per key found on any side, with one ascending list per side; a list is empty, never null.
 
-    Each side holds the keys and one value column, and its name in ``sides`` becomes the name of its list.
+    Each side holds the keys and one value column, and its name in ``sides`` becomes the name of its list. There is
+    no join: the sides are united, and every task packs its values of a key into one record before a single shuffle.
     """
-    return lists_from_counts(count_sides(stack_sides(keys, sides)), keys, list(sides))
+    return collect_sides(stack_sides(keys, sides), keys, list(sides))
 
 
 def stack_sides(keys: Sequence[str], sides: Mapping[str, DataFrame]) -> DataFrame:
-    """Unite the sides of a cogroup: ``side`` names a row's origin, and the column of that name its value."""
+    """The first half of :func:`cogroup`, which also works on streams: unite the sides, tagged by position."""
     tagged = []
-    for name, side in sides.items():
+    for position, (name, side) in enumerate(sides.items()):
         values = [column for column in side.columns if column not in keys]
         if len(values) != 1:
             raise ValueError(f"side {name!r} needs exactly one column besides the keys, not {values}")
-        tagged.append(side.select(*keys, F.lit(name).alias("side"), F.col(values[0]).alias(name)))
+        tagged.append(side.select(*keys, F.lit(position).alias("_side"), F.col(values[0]).alias(name)))
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
 
 
-def count_sides(stacked: DataFrame) -> DataFrame:
-    """Shrink equal values to one row with its ``copies``, on all tasks, before they travel to their key."""
-    return stacked.groupBy(*stacked.columns).agg(F.count("*").alias("copies"))
+def collect_sides(stacked: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The second half of :func:`cogroup`."""
 
+    def side_list(position: int, name: str) -> Column:
+        # collect_list skips nulls, so they are counted and put back.
+        nulls = F.count_if((F.col("_side") == position) & F.col(name).isNull()).cast("int")
+        return F.concat(F.array_repeat(F.lit(None), nulls), F.sort_array(F.collect_list(name))).alias(name)
 
-def lists_from_counts(counted: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Turn the output of :func:`count_sides` into one sorted list per key and side."""
-
-    def side_list(name: str) -> Column:
-        runs = F.sort_array(F.collect_list(F.when(F.col("side") == name, F.struct(name, "copies"))))
-        return F.flatten(F.transform(runs, lambda run: F.array_repeat(run[name], run["copies"].cast("int"))))
-
-    return counted.groupBy(*keys).agg(*(side_list(name).alias(name) for name in names))
+    return stacked.groupBy(*keys).agg(*(side_list(position, name) for position, name in enumerate(names)))
 
 
 def group_in_pages(pairs: DataFrame, key: str, value: str, name: str, page_size: int) -> DataFrame:
@@ -77,7 +74,7 @@ def group_in_pages(pairs: DataFrame, key: str, value: str, name: str, page_size:
     starts = numbered.groupBy("group").agg(F.min("row_no").alias("first_row_no"))
     page_no = truncated_quotient(F.col("row_no") - F.col("first_row_no"), F.lit(page_size))
     return (
-        join_by_key(numbered, starts, ["group"])
+        look_up(numbered, starts, ["group"])
         .groupBy(F.col("group")[key].alias(key), page_no.alias("page_no"))
         .agg(F.sort_array(F.collect_list(F.struct(value)))[value].alias(name))
     )

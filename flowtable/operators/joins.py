@@ -1,31 +1,49 @@
-"""Equi-joins that survive hot keys."""
+"""Equi-joins that survive hot keys.
+
+If the right side is within the session's broadcast limit, Spark broadcasts it and skew does not matter. Otherwise a
+job samples for hot keys. The rows of each are spread over many tasks, and each of those tasks gets a copy of the
+key's rows from the other side. Adaptive execution can do the same, but not next to an aggregation.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtable.plans.sizing import fits_broadcast
-from flowtable.plans.skew import SALT, HotKeys
+from flowtable.plans.skew import HotKeys
+
+
+def join_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join: every left row with every right row of the same keys. Either side may have hot keys."""
+    if fits_broadcast(right) or fits_broadcast(left):
+        return left.join(right, list(keys))
+    casts = _common_key_types(left, right, keys)
+    left, right = left.withColumns(casts), right.withColumns(casts)
+    hot_left, hot_right = HotKeys.find(left, keys, "_left_salt"), HotKeys.find(right, keys, "_right_salt")
+    left, right = hot_right.replicate(hot_left.scatter(left)), hot_left.replicate(hot_right.scatter(right))
+    salts = [*hot_left.salt_columns, *hot_right.salt_columns]
+    return left.join(right, [*keys, *salts]).drop(*salts)
 
 
-def join_by_key(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """The rows of ``left.join(right, keys, how)``, for an 'inner' or 'left' join. Put the skewed side left.
+    """Add the columns of ``table``, which has one row per key. With ``how='inner'``, rows without a match go.
 
-    If the right side is within the session's broadcast limit, Spark broadcasts it and skew does not matter.
-    Otherwise a job samples the left side, the rows of each hot key are spread over many tasks, and each of those
-    gets a copy of the key's right rows. Adaptive execution can do the same, but not next to an aggregation.
-    If the left side is costly to compute, ``keys_from`` names a cheaper table with the same keys to sample.
+    If the rows are costly to compute, ``keys_from`` names a cheaper table with the same keys to sample.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    if fits_broadcast(right):
-        return left.join(right, list(keys), how)
-    # Hot keys are recognised by hash, and equal numbers of different types hash differently.
+    if fits_broadcast(table):
+        return rows.join(table, list(keys), how)
+    casts = _common_key_types(rows, table, keys)
+    hot = HotKeys.find((keys_from or rows).withColumns(casts), keys)
+    rows, table = hot.scatter(rows.withColumns(casts)), hot.replicate(table.withColumns(casts))
+    return rows.join(table, [*keys, *hot.salt_columns], how).drop(*hot.salt_columns)
+
+
+def _common_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
+    """Hot keys are recognised by hash, and equal numbers of different types hash differently."""
     common = left.select(*keys).union(right.select(*keys)).schema
-    casts = {field.name: F.col(field.name).cast(field.dataType) for field in common}
-    hot_keys = HotKeys.find((keys_from or left).withColumns(casts), keys)
-    left, right = hot_keys.scatter(left.withColumns(casts)), hot_keys.replicate(right.withColumns(casts))
-    return left.join(right, hot_keys.join_columns, how).drop(SALT)
+    return {field.name: F.col(field.name).cast(field.dataType) for field in common}

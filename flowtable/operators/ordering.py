@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtable.functions.columns import ColumnOrName, constant
+from flowtable.plans.sizing import task_count
 from flowtable.plans.workspace import checkpoint
 
 # monotonically_increasing_id() holds a row's place within its partition in the low 33 bits.
@@ -19,7 +20,10 @@ def sort_rows(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     A plain sort sends equal keys to one task. Here ties are broken by the partition that a row comes from, so
     a run of equal keys can be cut into pieces no larger than the input's partitions.
     """
-    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+    # The count is explicit because adaptive execution would merge the pieces again: equal rows compress well.
+    count = task_count(rows)
+    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(count, *order, "_origin")
+    return ranges.drop("_origin").sortWithinPartitions(*order)
 
 
 def number_rows(rows: DataFrame, *order: ColumnOrName, name: str = "row_no") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Size checks that decide whether to broadcast and how many tasks to use."""
+"""Size checks that decide whether to broadcast, how many tasks to use and where to keep state."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,17 +10,33 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """True if the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session uses after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that the session's shuffles start with."""
+    return _settings(spark).numShufflePartitions()
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a file that one task reads."""
+    return _settings(spark).filesMaxPartitionBytes()
 
 
 def task_count(rows: DataFrame, bytes_per_task: int = 32 << 20) -> int:
-    """Enough tasks to use every core and to give each about ``bytes_per_task`` of a scan."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    # A source of unknown size is estimated as enormous, so the session's own setting is the ceiling.
-    return max(cores, min(estimated_bytes(rows) // bytes_per_task, shuffle_partitions(rows.sparkSession)))
+    """Enough tasks to use every core and to give each about ``bytes_per_task`` of the estimated size."""
+    spark = rows.sparkSession
+    # Joins and sources of unknown size are estimated as enormous, so the session's own setting is the ceiling.
+    needed = min(estimated_bytes(rows) // bytes_per_task, shuffle_partitions(spark))
+    return max(spark.sparkContext.defaultParallelism, needed)
+
+
+def executor_memory_bytes(spark: SparkSession) -> int:
+    """The heap that all present executors together have for data."""
+    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+    return sum(executor.totalOnHeapStorageMemory() for executor in executors)
+
+
+def _settings(spark: SparkSession):
+    """The session's SQL settings with units such as '10MB' resolved."""
+    return spark._jsparkSession.sessionState().conf()

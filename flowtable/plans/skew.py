@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from flowtable.functions.columns import match
 from flowtable.plans.sizing import shuffle_partitions
 
-SALT = "_salt"
-
 _SAMPLE_SHARE = 0.01
 _SMALLEST_HOT_KEY = 5_000
 # A key ranked below this holds under a thousandth of the rows. It is joined unsplit, like any other.
@@ -28,9 +26,10 @@ class HotKeys:
 
     keys: Sequence[str]
     hashes_by_pieces: dict[int, list[int]]
+    salt: str
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+    def find(cls, rows: DataFrame, keys: Sequence[str], salt: str = "_salt") -> "HotKeys":
         """Estimate from a sample which keys hold over half of one task's fair share of the rows."""
         hashes = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0).select(F.xxhash64(*keys).alias("hash"))
         counts = hashes.rollup("hash").count().where(F.col("count") >= _SMALLEST_HOT_KEY * _SAMPLE_SHARE)
@@ -41,12 +40,12 @@ class HotKeys:
             if count > piece_size:
                 # Pieces land on tasks by hash, so several times the minimum are needed for an even spread.
                 hashes_by_pieces[4 * 2 ** math.ceil(math.log2(count / piece_size))].append(key_hash)
-        return cls(keys, dict(hashes_by_pieces))
+        return cls(keys, dict(hashes_by_pieces), salt)
 
     @property
-    def join_columns(self) -> list[str]:
-        """What to join a scattered and a replicated side on."""
-        return [*self.keys, SALT] if self.hashes_by_pieces else [*self.keys]
+    def salt_columns(self) -> list[str]:
+        """What to join a scattered and a replicated side on, besides the keys; nothing if no key is hot."""
+        return [self.salt] if self.hashes_by_pieces else []
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Assign each row of a hot key to one of the key's pieces.
@@ -58,13 +57,13 @@ class HotKeys:
             return rows
         hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type and "variant" not in data_type]
         piece = F.pmod(F.hash(F.spark_partition_id(), *hashable), self._pieces())
-        return rows.withColumn(SALT, F.when(self._pieces() > 1, piece).otherwise(0))
+        return rows.withColumn(self.salt, F.when(self._pieces() > 1, piece).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Give every piece of a hot key its own copy of the key's rows."""
         if not self.hashes_by_pieces:
             return rows
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces() - 1)))
+        return rows.withColumn(self.salt, F.explode(F.sequence(F.lit(0), self._pieces() - 1)))
 
     def _pieces(self) -> Column:
         return match(F.xxhash64(*self.keys), self.hashes_by_pieces, default=1)

@@ -1,10 +1,11 @@
 """Joining ratings with movies, and ranking the movies."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowtable.jobs import movies
-from flowtable.plans.workspace import new_folder
+from flowtable.plans.workspace import materialize, new_folder
 from flowtable.queries import sql_fragments as sql
 from flowtable.queries.tables import as_text_files, load
 from flowtable.streaming.queue import replay
@@ -93,8 +94,9 @@ COGROUP_USER_ACTIVITY_SQL = f"""
 
 def stream_top_rated_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a table of the movies above four stars current while ratings arrive, with a restart midway."""
-    ratings, movie_lines = load(spark, sf_dir, "rating_lines", "line_id", "line"), load(spark, sf_dir, "movie_lines")
-    return replay(ratings, F.col("line_id"), lambda stream, run: movies.track_top_rated(stream, movie_lines, run))
+    titles = materialize(movies.catalogue(load(spark, sf_dir, "movie_lines")).select("movie_id", "title"))
+    ratings = load(spark, sf_dir, "rating_lines", "line_id", "line")
+    return replay(ratings, "line_id", partial(movies.track_top_rated, titles=titles))
 
 
 STREAM_TOP_RATED_MOVIES_SQL = f"""

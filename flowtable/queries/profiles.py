@@ -7,9 +7,10 @@ from flowtable.jobs.profiles import count_hobbies, export_names_and_ages, parse_
 from flowtable.operators.grouping import count_by
 from flowtable.operators.ordering import number_rows
 from flowtable.plans.workspace import new_folder
-from flowtable.queries.tables import as_text_files, person_lines, single_run
+from flowtable.queries.tables import as_text_files, person_lines
 from flowtable.sources.json_lines import classify_lines, infer_member_kinds
 from flowtable.sources.text import read_lines
+from flowtable.streaming.control import Run
 
 # DuckDB also accepts trailing commas, NaN and Infinity, so those are looked for outside string literals.
 _DOCUMENTS = r"""(
@@ -96,7 +97,8 @@ PROFILES_SORT_BY_AGE_SQL = f"""
 
 def stream_young_hobby_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Watch the folder of profile files and count the hobbies of people under 25."""
-    with count_hobbies(spark, _profile_files(spark, sf_dir), single_run(spark), younger_than=25) as job:
+    folder = _profile_files(spark, sf_dir)
+    with count_hobbies(spark, folder, Run.over(read_lines(spark, folder)), younger_than=25) as job:
         return job.wait().result()
 
 

@@ -1,25 +1,26 @@
 """Streams cut into batches and sliding windows of arrival time."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtable.jobs import messages
 from flowtable.queries import sql_fragments as sql
-from flowtable.queries.tables import load_stream, single_run, table_path
-from flowtable.streaming.batches import Measure, cogroup_batches, join_batches, reduce_batches, reduce_windows
+from flowtable.queries.tables import load, run_stream, table_path
+from flowtable.streaming.batches import Measure, reduce_batches, reduce_windows
+from flowtable.streaming.control import Run, StreamingJob
 from flowtable.streaming.sources import open_lines
 
 _BATCH = timedelta(seconds=10)
+_WINDOW = timedelta(minutes=2)
 _BATCH_START = f"{sql.interval_start('arrival_time', 10)} AS batch_start"
 
 
 def stream_folder_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Watch the message files and count the words of each ten-second batch on its own."""
-    stream = load_stream(spark, sf_dir, "topic_messages")
-    with messages.count_words_per_batch(stream, single_run(spark), _BATCH) as job:
-        return job.wait().result()
+    return run_stream(spark, sf_dir, "topic_messages", partial(messages.count_words_per_batch, length=_BATCH))
 
 
 STREAM_FOLDER_WORD_COUNT_SQL = f"SELECT {_BATCH_START}, word, count(*) AS n FROM {sql.MESSAGE_WORDS} GROUP BY ALL"
@@ -28,7 +29,8 @@ STREAM_FOLDER_WORD_COUNT_SQL = f"SELECT {_BATCH_START}, word, count(*) AS n FROM
 def stream_socket_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the words of each two-second batch of a line feed, with the recorded messages in place of a socket."""
     feed = open_lines(spark, folder=table_path(sf_dir, "topic_messages"), file_format="parquet")
-    with messages.count_words_per_batch(feed, single_run(spark), timedelta(seconds=2)) as job:
+    run = Run.over(load(spark, sf_dir, "topic_messages"))
+    with messages.count_words_per_batch(feed, run, timedelta(seconds=2)) as job:
         return job.wait().result()
 
 
@@ -40,9 +42,8 @@ STREAM_SOCKET_WORD_COUNT_SQL = f"""
 
 def stream_transform_top_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rank the five most frequent words of each ten-second batch."""
-    stream = load_stream(spark, sf_dir, "topic_messages")
-    with messages.rank_words_per_batch(stream, single_run(spark), _BATCH, places=5) as job:
-        return job.wait().result()
+    job = partial(messages.rank_words_per_batch, length=_BATCH, places=5)
+    return run_stream(spark, sf_dir, "topic_messages", job)
 
 
 STREAM_TRANSFORM_TOP_WORDS_SQL = f"""
@@ -53,9 +54,8 @@ STREAM_TRANSFORM_TOP_WORDS_SQL = f"""
 
 def stream_count_by_value(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the messages of each sender in each ten-second batch."""
-    stream = load_stream(spark, sf_dir, "topic_messages")
-    with reduce_batches(stream, single_run(spark), _BATCH, ["sender_id"], {"n": Measure.row_count()}) as job:
-        return job.wait().result()
+    job = partial(reduce_batches, length=_BATCH, keys=["sender_id"], measures={"n": Measure.row_count()})
+    return run_stream(spark, sf_dir, "topic_messages", job)
 
 
 STREAM_COUNT_BY_VALUE_SQL = f"SELECT {_BATCH_START}, sender_id, count(*) AS n FROM topic_messages GROUP BY ALL"
@@ -68,8 +68,8 @@ def stream_batch_count_reduce(spark: SparkSession, sf_dir: str) -> DataFrame:
         "total": Measure(F.sum, "pair_value"),
         "max_value": Measure(F.max, "pair_value"),
     }
-    with reduce_batches(load_stream(spark, sf_dir, "keyed_values"), single_run(spark), _BATCH, [], measures) as job:
-        return job.wait().result()
+    job = partial(reduce_batches, length=_BATCH, keys=[], measures=measures)
+    return run_stream(spark, sf_dir, "keyed_values", job)
 
 
 STREAM_BATCH_COUNT_REDUCE_SQL = f"""
@@ -80,9 +80,7 @@ STREAM_BATCH_COUNT_REDUCE_SQL = f"""
 
 def stream_join_per_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pair the requests and replies of a thread that arrive in the same ten-second batch."""
-    requests, replies = messages.requests_and_replies(load_stream(spark, sf_dir, "topic_messages"))
-    with join_batches(requests, replies, single_run(spark), _BATCH, "thread_id") as job:
-        return job.wait().result()
+    return run_stream(spark, sf_dir, "topic_messages", partial(messages.pair_replies_per_batch, length=_BATCH))
 
 
 STREAM_JOIN_PER_BATCH_SQL = f"""
@@ -95,10 +93,7 @@ STREAM_JOIN_PER_BATCH_SQL = f"""
 
 def stream_cogroup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each ten-second batch and thread, list its requests and its replies side by side."""
-    requests, replies = messages.requests_and_replies(load_stream(spark, sf_dir, "topic_messages"))
-    sides = {"request_ids": requests, "reply_ids": replies}
-    with cogroup_batches(sides, single_run(spark), _BATCH, "thread_id") as job:
-        return job.wait().result()
+    return run_stream(spark, sf_dir, "topic_messages", partial(messages.list_threads_per_batch, length=_BATCH))
 
 
 STREAM_COGROUP_SQL = f"""
@@ -111,9 +106,8 @@ STREAM_COGROUP_SQL = f"""
 
 def stream_topic_window_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every ten seconds, count the words of the last two minutes of requests and replies."""
-    stream, length = load_stream(spark, sf_dir, "topic_messages"), timedelta(minutes=2)
-    with messages.count_words_per_window(stream, "requests,replies", single_run(spark), length, _BATCH) as job:
-        return job.wait().result()
+    job = partial(messages.count_words_per_window, topics="requests,replies", length=_WINDOW, slide=_BATCH)
+    return run_stream(spark, sf_dir, "topic_messages", job)
 
 
 STREAM_TOPIC_WINDOW_WORD_COUNT_SQL = f"""
@@ -131,9 +125,8 @@ def stream_window_count_reduce(spark: SparkSession, sf_dir: str) -> DataFrame:
         "min_value": Measure(F.min, "pair_value"),
         "max_value": Measure(F.max, "pair_value"),
     }
-    stream = load_stream(spark, sf_dir, "keyed_values")
-    with reduce_windows(stream, single_run(spark), timedelta(minutes=2), _BATCH, [], measures) as job:
-        return job.wait().result()
+    job = partial(reduce_windows, length=_WINDOW, slide=_BATCH, keys=[], measures=measures)
+    return run_stream(spark, sf_dir, "keyed_values", job)
 
 
 STREAM_WINDOW_COUNT_REDUCE_SQL = f"""
@@ -145,10 +138,12 @@ STREAM_WINDOW_COUNT_REDUCE_SQL = f"""
 
 def stream_keyed_window_sum(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every five minutes, the sum of each key's values of the last ten minutes."""
-    stream = load_stream(spark, sf_dir, "keyed_values").where(F.col("pair_value").isNotNull())
-    length, slide, measures = timedelta(minutes=10), timedelta(minutes=5), {"total": Measure(F.sum, "pair_value")}
-    with reduce_windows(stream, single_run(spark), length, slide, ["pair_key"], measures) as job:
-        return job.wait().result()
+
+    def job(pairs: DataFrame, run: Run) -> StreamingJob:
+        present, measures = pairs.dropna(subset="pair_value"), {"total": Measure(F.sum, "pair_value")}
+        return reduce_windows(present, run, timedelta(minutes=10), timedelta(minutes=5), ["pair_key"], measures)
+
+    return run_stream(spark, sf_dir, "keyed_values", job)
 
 
 STREAM_KEYED_WINDOW_SUM_SQL = f"""

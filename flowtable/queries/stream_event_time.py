@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowtable.jobs import messages
 from flowtable.queries import sql_fragments as sql
-from flowtable.queries.tables import load, load_stream, replay_by_arrival, single_run
+from flowtable.queries.tables import load, run_stream
+from flowtable.streaming.control import StartJob
 from flowtable.streaming.event_time import separate_late_rows
+from flowtable.streaming.queue import replay
 
 _LENGTH = timedelta(minutes=10)
 _SLIDE = timedelta(minutes=5)
@@ -27,9 +29,8 @@ _IN_OPEN_WINDOWS = f"""(
 
 def stream_event_window_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count words in ten-minute windows that slide by five minutes, keeping every late row."""
-    stream = load_stream(spark, sf_dir, "topic_messages")
-    with messages.count_words_by_event_time(stream, single_run(spark), _LENGTH, _SLIDE) as job:
-        return job.wait().result()
+    job = partial(messages.count_words_by_event_time, length=_LENGTH, slide=_SLIDE)
+    return run_stream(spark, sf_dir, "topic_messages", job)
 
 
 STREAM_EVENT_WINDOW_WORD_COUNT_SQL = f"""
@@ -41,7 +42,7 @@ STREAM_EVENT_WINDOW_WORD_COUNT_SQL = f"""
 def stream_append_closed_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append a window's word counts once, when the stream's clock is ten minutes past its end."""
     job = partial(messages.count_words_by_event_time, length=_LENGTH, slide=_SLIDE, lateness=_LATENESS)
-    return replay_by_arrival(_recorded(spark, sf_dir, "body"), job, _DELIVERIES)
+    return _replay(spark, sf_dir, "body", job)
 
 
 STREAM_APPEND_CLOSED_WINDOWS_SQL = f"""
@@ -55,7 +56,7 @@ STREAM_APPEND_CLOSED_WINDOWS_SQL = f"""
 def stream_update_late_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert message counts per window and sender as they change, so that late rows correct earlier results."""
     job = partial(messages.upsert_sender_counts, length=_LENGTH, slide=_SLIDE, lateness=_LATENESS)
-    return replay_by_arrival(_recorded(spark, sf_dir, "sender_id"), job, _DELIVERIES)
+    return _replay(spark, sf_dir, "sender_id", job)
 
 
 STREAM_UPDATE_LATE_WINDOWS_SQL = f"""
@@ -66,8 +67,7 @@ STREAM_UPDATE_LATE_WINDOWS_SQL = f"""
 def stream_drop_late_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Decide for each message whether it is in time, by a cutoff that moves every half hour."""
     job = partial(separate_late_rows, lateness=_LATENESS, period=timedelta(minutes=30))
-    decided = replay_by_arrival(_recorded(spark, sf_dir, "message_id"), job, _DELIVERIES)
-    return decided.select("message_id", "cutoff", "status")
+    return _replay(spark, sf_dir, "message_id", job).select("message_id", "cutoff", "status")
 
 
 STREAM_DROP_LATE_ROWS_SQL = f"""
@@ -80,5 +80,6 @@ STREAM_DROP_LATE_ROWS_SQL = f"""
 """
 
 
-def _recorded(spark: SparkSession, sf_dir: str, column: str) -> DataFrame:
-    return load(spark, sf_dir, "topic_messages", "arrival_time", "event_time", column)
+def _replay(spark: SparkSession, sf_dir: str, column: str, job: StartJob) -> DataFrame:
+    recorded = load(spark, sf_dir, "topic_messages", "arrival_time", "event_time", column)
+    return replay(recorded, "arrival_time", job, _DELIVERIES)

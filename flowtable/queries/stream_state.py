@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from flowtable.jobs import messages
 from flowtable.queries import sql_fragments as sql
-from flowtable.queries.tables import load, load_stream, replay_by_arrival, single_run
+from flowtable.queries.tables import load, run_stream
+from flowtable.streaming.control import Run, StreamingJob
+from flowtable.streaming.queue import replay
 from flowtable.streaming.sinks import append_rows
 from flowtable.streaming.sources import subscribe
 from flowtable.streaming.state import State, update_state_by_key
@@ -16,8 +18,7 @@ from flowtable.streaming.state import State, update_state_by_key
 
 def stream_running_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep one complete, always current word count of the message stream."""
-    with messages.count_all_words(load_stream(spark, sf_dir, "topic_messages"), single_run(spark)) as job:
-        return job.wait().result()
+    return run_stream(spark, sf_dir, "topic_messages", messages.count_all_words)
 
 
 STREAM_RUNNING_WORD_COUNT_SQL = f"SELECT word, count(*) AS n FROM {sql.MESSAGE_WORDS} GROUP BY word"
@@ -25,8 +26,8 @@ STREAM_RUNNING_WORD_COUNT_SQL = f"SELECT word, count(*) AS n FROM {sql.MESSAGE_W
 
 def stream_stateful_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Record how each word's total grows from one five-second batch to the next, with a restart midway."""
-    recorded = load(spark, sf_dir, "topic_messages", "arrival_time", "body")
-    return replay_by_arrival(recorded, partial(messages.count_words_across_batches, length=timedelta(seconds=5)))
+    job = partial(messages.count_words_across_batches, length=timedelta(seconds=5))
+    return replay(load(spark, sf_dir, "topic_messages", "arrival_time", "body"), "arrival_time", job)
 
 
 STREAM_STATEFUL_WORD_COUNT_SQL = f"""
@@ -46,7 +47,8 @@ def stream_keyed_state_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     zero = {"total": F.lit(0), "n": F.lit(0)}
     job = partial(update_state_by_key, key="pair_key", value="pair_value", rule=add_values, initial=zero)
-    return replay_by_arrival(load(spark, sf_dir, "keyed_values", "arrival_time", "pair_key", "pair_value"), job)
+    recorded = load(spark, sf_dir, "keyed_values", "arrival_time", "pair_key", "pair_value")
+    return replay(recorded, "arrival_time", job)
 
 
 STREAM_KEYED_STATE_RESUME_SQL = """
@@ -58,7 +60,7 @@ STREAM_KEYED_STATE_RESUME_SQL = """
 def stream_exactly_once_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append each message that mentions 'Spark' to a folder exactly once, with a restart midway."""
     recorded = load(spark, sf_dir, "topic_messages", "arrival_time", "message_id", "body")
-    return replay_by_arrival(recorded, partial(messages.archive_matching, text="Spark")).drop("arrival_time")
+    return replay(recorded, "arrival_time", partial(messages.archive_matching, text="Spark")).drop("arrival_time")
 
 
 STREAM_EXACTLY_ONCE_FILTER_SQL = """
@@ -68,10 +70,12 @@ STREAM_EXACTLY_ONCE_FILTER_SQL = """
 
 def stream_union_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the streams of alerts and of audit messages into one, keeping duplicates."""
-    alerts, audit = (subscribe(load_stream(spark, sf_dir, "topic_messages"), topic) for topic in ("alerts", "audit"))
-    united = alerts.unionByName(audit).select("message_id", "topic", "arrival_time", "body")
-    with append_rows(united, single_run(spark)) as job:
-        return job.wait().result()
+
+    def job(stream: DataFrame, run: Run) -> StreamingJob:
+        united = subscribe(stream, "alerts").unionByName(subscribe(stream, "audit"))
+        return append_rows(united.select("message_id", "topic", "arrival_time", "body"), run)
+
+    return run_stream(spark, sf_dir, "topic_messages", job)
 
 
 STREAM_UNION_TOPICS_SQL = """
@@ -82,7 +86,7 @@ STREAM_UNION_TOPICS_SQL = """
 def stream_join_time_bound(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Match each request to the replies of its thread that arrive within ten minutes, across deliveries."""
     recorded = load(spark, sf_dir, "topic_messages", "arrival_time", "topic", "thread_id", "message_id")
-    return replay_by_arrival(recorded, partial(messages.match_replies, within=timedelta(minutes=10)))
+    return replay(recorded, "arrival_time", partial(messages.match_replies, within=timedelta(minutes=10)))
 
 
 STREAM_JOIN_TIME_BOUND_SQL = """

@@ -1,15 +1,11 @@
 """The input tables of the queries, as DataFrames, streams or text files."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtable.functions.clock import epoch_micros
 from flowtable.plans.workspace import new_folder
 from flowtable.sources.text import write_lines
-from flowtable.streaming.control import Run, StreamingJob
-from flowtable.streaming.queue import replay
+from flowtable.streaming.control import Run, StartJob
 from flowtable.streaming.sources import parquet_stream
 
 
@@ -35,18 +31,7 @@ def as_text_files(rows: DataFrame, line: str = "line") -> str:
     return folder
 
 
-def load_stream(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    """A table as a stream, read in place. It suits jobs that do not depend on the order of rows."""
-    return parquet_stream(spark, table_path(sf_dir, name))
-
-
-def single_run(spark: SparkSession) -> Run:
-    """A run in scratch space that processes the input there is and then ends."""
-    return Run(new_folder(spark, "stream"))
-
-
-def replay_by_arrival(
-    rows: DataFrame, start: Callable[[DataFrame, Run], StreamingJob], deliveries: int = 2
-) -> DataFrame:
-    """The result of a streaming job that gets the rows by ``arrival_time`` and is restarted between deliveries."""
-    return replay(rows, epoch_micros("arrival_time"), start, deliveries)
+def run_stream(spark: SparkSession, sf_dir: str, name: str, start: StartJob) -> DataFrame:
+    """The result of a streaming job that watches a table's files. It must not depend on the order of rows."""
+    with start(parquet_stream(spark, table_path(sf_dir, name)), Run.over(load(spark, sf_dir, name))) as job:
+        return job.wait().result()

@@ -1,5 +1,7 @@
 """Features, vectors and predictions for the labeled texts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from flowtable.ml.text_features import count_vectors, fit_vocabulary, tfidf_buck
 from flowtable.ml.word_vectors import learn_embeddings
 from flowtable.plans.workspace import temporary_folder
 from flowtable.queries import sql_fragments as sql
-from flowtable.queries.tables import load, load_stream, single_run
+from flowtable.queries.tables import load, run_stream
 
 _SPACED_LOWER_CASE = r"regexp_replace(lower(text_body), '[\t-\r]', ' ', 'g')"
 
@@ -93,11 +95,9 @@ def text_classifier_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_text_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save the text classifier, then score the message stream with the reloaded model."""
-    messages = load_stream(spark, sf_dir, "topic_messages").select("message_id", "body")
     with temporary_folder(spark, "model") as model_path:
         TextClassifier.fit(load(spark, sf_dir, "labeled_texts"), "text_body", "text_label").save(model_path)
-        with score_messages(messages, single_run(spark), model_path) as job:
-            return job.wait().result()
+        return run_stream(spark, sf_dir, "topic_messages", partial(score_messages, model_path=model_path))
 
 
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:

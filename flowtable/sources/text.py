@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowtable.functions.columns import ColumnOrName, as_column
 from flowtable.operators.partitioning import Placement, partition_number
-from flowtable.plans.sizing import estimated_bytes
+from flowtable.plans.sizing import estimated_bytes, split_bytes
 from flowtable.plans.storage import Location
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -14,12 +14,17 @@ _BYTE_ORDER_MARK = "\ufeff"
 def read_lines(spark: SparkSession, path: str, min_partitions: int = 1) -> DataFrame:
     """Read a file, folder or glob. An input too small to give ``min_partitions`` splits is shuffled to get them."""
     lines = spark.read.text(path).toDF("line")
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if min_partitions > 1 and estimated_bytes(lines) < min_partitions * split_bytes:
+    if min_partitions > 1 and estimated_bytes(lines) < min_partitions * split_bytes(spark):
         return lines.repartition(min_partitions)
     return lines
 
 
+def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_lines`, with a unique ``line_id`` that sorts by file and then by place in the file."""
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return spark.read.text(path).select(place.alias("line_id"), F.col("value").alias("line"))
+
+
 def write_lines(rows: DataFrame, path: str, line: ColumnOrName = "line") -> None:
     """Write a new folder with a ``_SUCCESS`` marker: one numbered file per partition, with rows in their order.
 

@@ -1,10 +1,10 @@
 """Operations on each batch of a stream, and on sliding windows of batches.
 
 A batch is an epoch-aligned interval of ``arrival_time``. One delivery may hold thousands of batches, or half of
-one. So each delivery is first reduced to a summary, which is stored. Then the results from the delivery's first
-batch onward are computed from the summaries and replace the earlier ones. In a live stream that is the new
-batches plus the one that was still open. A delivery out of order costs more but is just as exact: no row is
-dropped. All batches of a delivery are processed together, with ``batch_start`` as a key.
+one. So all batches of a delivery are processed together, with ``batch_start`` as a key, and the results from the
+delivery's first batch onward are brought up to date and replace the earlier ones. In a live stream that means the
+new batches plus the one that was still open. A delivery out of order costs more but is just as exact, and no row
+is ever dropped.
 """
 
 import math
@@ -12,15 +12,17 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtable.functions.clock import epoch_micros, from_epoch_micros, interval_start, micros
-from flowtable.functions.columns import ColumnOrName, as_column, constant
-from flowtable.operators.grouping import count_sides, lists_from_counts, stack_sides
+from flowtable.functions.clock import interval_text, micros
+from flowtable.functions.columns import ColumnOrName, as_column
+from flowtable.operators.grouping import collect_sides, stack_sides
 from flowtable.operators.joins import join_by_key
+from flowtable.plans.reuse import cached
 from flowtable.streaming.control import Run, StreamingJob
-from flowtable.streaming.deliveries import DELIVERY, DeliveryFolder
+from flowtable.streaming.joins import unite_sides, unpack_side
+from flowtable.streaming.timelines import BEGINNING, IntervalTable, TimedParts, time_range
 
 Operation = Callable[[DataFrame], DataFrame]
 
@@ -36,38 +38,11 @@ class Measure(NamedTuple):
         return cls(F.sum, F.lit(1))
 
 
-class IntervalTable:
-    """A table ordered by a time column, in which each delivery replaces all rows from some time onward."""
-
-    def __init__(self, spark: SparkSession, path: str, time: str):
-        self._folder = DeliveryFolder(spark, path)
-        self._time = time
-
-    def replace_from(self, start: int | None, rows: DataFrame, number: int) -> None:
-        """Replace everything from ``start``, in microseconds since 1970. With None nothing is replaced."""
-        if start is None:
-            self._folder.write(rows.limit(0), number)
-        else:
-            current = rows.where(F.col(self._time) >= from_epoch_micros(start))
-            self._folder.write(current, number, lambda _: {"start": start})
-
-    def read(self) -> DataFrame:
-        """The current rows. Outdated ones are dropped by a filter, so reading needs no shuffle."""
-        deliveries = self._folder.finished()
-        rows = self._folder.read(deliveries)
-        replaced_from, earliest = [None] * (deliveries[-1].number + 1), None
-        for delivery in reversed(deliveries):
-            replaced_from[delivery.number] = earliest
-            if "start" in delivery.facts and (earliest is None or delivery.facts["start"] < earliest):
-                earliest = delivery.facts["start"]
-        limit = F.get(constant(replaced_from, "array<bigint>"), DELIVERY)
-        return rows.where(limit.isNull() | (F.col(self._time) < from_epoch_micros(limit))).drop(DELIVERY)
-
-
 def in_batches(stream: DataFrame, length: timedelta) -> DataFrame:
     """Replace ``arrival_time`` by ``batch_start``."""
+    batch_start = F.window("arrival_time", interval_text(length))["start"]
     others = [column for column in stream.columns if column != "arrival_time"]
-    return stream.select(interval_start("arrival_time", length).alias("batch_start"), *others)
+    return stream.select(batch_start.alias("batch_start"), *others)
 
 
 def transform_batches(
@@ -75,21 +50,33 @@ def transform_batches(
 ) -> StreamingJob:
     """Apply any DataFrame operation, such as a ranking, to every batch.
 
-    ``operation`` gets the rows of several batches at once. It must treat ``batch_start`` as a key and return it.
-    ``summarise`` may shrink each delivery first; ``operation`` then gets the united summaries.
+    ``operation`` gets all rows of several batches at once. It must treat ``batch_start`` as a key and return it.
+    Deliveries are stored so that an open batch can be completed later. ``summarise`` may shrink each of them first,
+    and ``operation`` then gets the united summaries.
     """
-    return _start(in_batches(stream, length), run, summarise, operation, "batch_start", timedelta(0))
+    return _summarise_then_finish(in_batches(stream, length), run, summarise, operation, "batch_start", timedelta(0))
 
 
 def reduce_batches(
     stream: DataFrame, run: Run, length: timedelta, keys: Sequence[str], measures: Mapping[str, Measure]
 ) -> StreamingJob:
-    """One row per batch and key with its measures. Nothing carries over from one batch to the next."""
+    """One row per batch and key with its measures. Nothing carries over from one batch to the next.
 
-    def reduce(rows: DataFrame) -> DataFrame:
-        return _reduce(rows, ["batch_start", *keys], measures)
+    Measures can be merged, so an open batch is completed from its published rows and nothing else is stored.
+    """
+    results = IntervalTable(stream.sparkSession, run.path("output"), "batch_start")
+    batch_keys = ["batch_start", *keys]
 
-    return transform_batches(_measured(stream, keys, measures), run, length, reduce, reduce)
+    def update(rows: DataFrame, number: int) -> None:
+        if number == 0:
+            results.replace_from(BEGINNING, _reduce(rows, batch_keys, measures), number)
+            return
+        with cached(_reduce(rows, batch_keys, measures)) as new:
+            if touched := time_range(new, "batch_start"):
+                merged = new.unionByName(results.read(since=touched.first, before=number))
+                results.replace_from(touched.first, _reduce(merged, batch_keys, measures), number)
+
+    return run.for_each_delivery(in_batches(_measured(stream, keys, measures), length), update, results.read)
 
 
 def reduce_windows(
@@ -105,43 +92,51 @@ def reduce_windows(
     The work is incremental without needing an inverse function. A row is reduced once, into the longest batch
     that divides both length and slide, and only those totals are combined into windows.
     """
-    if not timedelta(0) < slide <= length:
-        raise ValueError("need 0 < slide <= length")
-    batch_length = timedelta(microseconds=math.gcd(micros(length), micros(slide)))
 
     def per_batch(rows: DataFrame) -> DataFrame:
         return _reduce(rows, ["batch_start", *keys], measures)
 
     def per_window(totals: DataFrame) -> DataFrame:
-        start = epoch_micros("batch_start")
-        latest_window = start - F.pmod(start, F.lit(micros(slide)))
-        windows = F.sequence(latest_window, start - micros(length) + 1, F.lit(-micros(slide)))
-        reduced = _reduce(totals.withColumn("_window", F.explode(windows)), ["_window", *keys], measures)
-        return reduced.select(
-            from_epoch_micros(F.col("_window")).alias("window_start"),
-            from_epoch_micros(F.col("_window") + micros(length)).alias("window_end"),
-            *keys,
-            *measures,
-        )
+        return _reduce(totals, ["window_start", "window_end", *keys], measures)
+
+    return transform_windows(_measured(stream, keys, measures), run, length, slide, per_window, per_batch)
+
+
+def transform_windows(
+    stream: DataFrame,
+    run: Run,
+    length: timedelta,
+    slide: timedelta,
+    operation: Operation,
+    summarise: Operation = lambda rows: rows,
+) -> StreamingJob:
+    """Like :func:`transform_batches` for sliding windows.
 
-    batches = in_batches(_measured(stream, keys, measures), batch_length)
-    return _start(batches, run, per_batch, per_window, "window_start", length - batch_length)
+    ``summarise`` still works by ``batch_start``. ``operation`` gets each of its rows once per window that holds it,
+    with ``window_start`` and ``window_end`` as the keys.
+    """
+    if not timedelta(0) < slide <= length:
+        raise ValueError("need 0 < slide <= length")
+    batch_length = timedelta(microseconds=math.gcd(micros(length), micros(slide)))
+    window = F.window("batch_start", interval_text(length), interval_text(slide))
+
+    def per_window(summaries: DataFrame) -> DataFrame:
+        others = [column for column in summaries.columns if column != "batch_start"]
+        windowed = summaries.select(window.alias("_window"), *others).select("_window.*", *others)
+        return operation(windowed.toDF("window_start", "window_end", *others))
+
+    batches = in_batches(stream, batch_length)
+    return _summarise_then_finish(batches, run, summarise, per_window, "window_start", length - batch_length)
 
 
 def join_batches(left: DataFrame, right: DataFrame, run: Run, length: timedelta, key: str) -> StreamingJob:
     """Inner join of two streams by key within each batch. Their other columns must have different names."""
-
-    def packed(stream: DataFrame, side: str) -> DataFrame:
-        payload = [column for column in stream.columns if column not in ("arrival_time", key)]
-        return stream.where(F.col(key).isNotNull()).select("arrival_time", key, F.struct(*payload).alias(side))
+    keys = ["batch_start", key]
 
     def join(rows: DataFrame) -> DataFrame:
-        keys = ["batch_start", key]
-        sides = [rows.where(F.col(side).isNotNull()).select(*keys, f"{side}.*") for side in ("left", "right")]
-        return join_by_key(*sides, keys)
+        return join_by_key(unpack_side(rows, "left", *keys), unpack_side(rows, "right", *keys), keys)
 
-    both = packed(left, "left").unionByName(packed(right, "right"), allowMissingColumns=True)
-    return transform_batches(both, run, length, join)
+    return transform_batches(unite_sides(left, right, key), run, length, join)
 
 
 def cogroup_batches(sides: Mapping[str, DataFrame], run: Run, length: timedelta, key: str) -> StreamingJob:
@@ -150,10 +145,10 @@ def cogroup_batches(sides: Mapping[str, DataFrame], run: Run, length: timedelta,
     Each stream holds ``arrival_time``, the key and one value column.
     """
 
-    def lists(counted: DataFrame) -> DataFrame:
-        return lists_from_counts(counted, ["batch_start", key], list(sides))
+    def lists(stacked: DataFrame) -> DataFrame:
+        return collect_sides(stacked, ["batch_start", key], list(sides))
 
-    return transform_batches(stack_sides(["arrival_time", key], sides), run, length, lists, count_sides)
+    return transform_batches(stack_sides(["arrival_time", key], sides), run, length, lists)
 
 
 def _measured(stream: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
@@ -165,28 +160,19 @@ def _reduce(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure
     return rows.groupBy(*keys).agg(*(measure.reduce(F.col(name)).alias(name) for name, measure in measures.items()))
 
 
-def _start(
+def _summarise_then_finish(
     batches: DataFrame, run: Run, summarise: Operation, finish: Operation, time: str, reach: timedelta
 ) -> StreamingJob:
     """``finish`` gives rows stamped by the column ``time``; each depends on the batches up to ``reach`` after it."""
-    spark = batches.sparkSession
-    summaries = DeliveryFolder(spark, run.path("summaries"))
-    results = IntervalTable(spark, run.path("output"), time)
+    summaries = TimedParts(batches.sparkSession, run.path("summaries"), "batch_start")
+    results = IntervalTable(batches.sparkSession, run.path("output"), time)
 
-    def handle(rows: DataFrame, number: int) -> None:
+    def update(rows: DataFrame, number: int) -> None:
         summary = summarise(rows)
-        newest = summaries.write(summary, number, _batch_range)
-        if not newest.facts:
-            results.replace_from(None, finish(summaries.read([newest], summary.schema).drop(DELIVERY)), number)
-            return
-        start = newest.facts["first"] - micros(reach)
-        needed = [stored for stored in summaries.finished() if stored.facts and stored.facts["last"] >= start]
-        recent = summaries.read(needed, summary.schema).where(F.col("batch_start") >= from_epoch_micros(start))
-        results.replace_from(start, finish(recent.drop(DELIVERY)), number)
-
-    return run.for_each_delivery(batches, handle, results.read)
-
+        if touched := summaries.add(summary, number):
+            start = touched.first - micros(reach)
+            results.replace_from(start, finish(summaries.read(since=start)), number)
+        elif number == 0:
+            results.replace_from(BEGINNING, finish(summary), number)
 
-def _batch_range(summary: DataFrame) -> dict[str, int]:
-    first, last = summary.agg(epoch_micros(F.min("batch_start")), epoch_micros(F.max("batch_start"))).first()
-    return {} if first is None else {"first": first, "last": last}
+    return run.for_each_delivery(batches, update, results.read)

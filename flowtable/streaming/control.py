@@ -8,6 +8,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flowtable.plans.sizing import estimated_bytes, executor_memory_bytes
+from flowtable.plans.workspace import new_folder
+
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# Compressed columns become objects on the heap, and the store keeps several versions of each.
+_STATE_BYTES_PER_INPUT_BYTE = 100
+
 
 @dataclass(frozen=True)
 class StreamingJob:
@@ -43,10 +55,20 @@ class Run:
     Attributes:
         folder: Holds checkpoint, state and output, which only make sense together. It must be on shared storage.
         every: How often to look for new input. Without it the job processes what is there and then ends.
+        small_state: Keep Spark's aggregation state on the heap, which is several times faster than RocksDB on disk
+            but must fit in memory. A state store that the session names is used either way.
     """
 
     folder: str
     every: timedelta | None = None
+    small_state: bool = False
+
+    @classmethod
+    def over(cls, recorded: DataFrame, every: timedelta | None = None) -> "Run":
+        """A run in scratch space for an input that is complete, so that its size bounds that of the state."""
+        spark = recorded.sparkSession
+        fits = estimated_bytes(recorded) * _STATE_BYTES_PER_INPUT_BYTE <= executor_memory_bytes(spark)
+        return cls(new_folder(spark, "stream"), every, small_state=fits)
 
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}"
@@ -57,7 +79,7 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.every // timedelta(milliseconds=1)} milliseconds")
-        with _state_defaults(spark):
+        with _defaults(spark, {} if self.small_state else _ROCKSDB):
             return StreamingJob(writer.option("checkpointLocation", self.path("checkpoint")).start(), result)
 
     def for_each_delivery(
@@ -71,19 +93,17 @@ class Run:
         return self.start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), result)
 
 
+StartJob = Callable[[DataFrame, Run], StreamingJob]
+"""A streaming job with everything chosen but its input and its run."""
+
+
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Where the session has not chosen, keep state off the heap in RocksDB, with one store per core.
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply the settings that the session has not chosen itself, plus one state partition per core.
 
     A query copies its settings when it starts, so they are only set for that moment.
     """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
+    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **settings}
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowtable.functions.clock import from_instant, interval, interval_start, interval_text, to_instant
-from flowtable.operators.joins import join_by_key
+from flowtable.functions.clock import from_instant, interval, interval_text, to_instant
+from flowtable.operators.joins import look_up
 from flowtable.streaming.control import Run, StreamingJob
 from flowtable.streaming.deliveries import DeliveryFolder
 from flowtable.streaming.sinks import SnapshotTable
@@ -61,10 +61,11 @@ def separate_late_rows(stream: DataFrame, run: Run, lateness: timedelta, period:
             seen = seen.unionByName(clock.read(before=number))
         clock.replace(seen.groupBy("_period").agg(F.max("event_time").alias("event_time")), number)
         cutoffs = clock.read().select("_period", cutoff.alias("cutoff"))
-        decided = join_by_key(rows, cutoffs, ["_period"]).withColumn("status", status)
+        decided = look_up(rows, cutoffs, ["_period"]).withColumn("status", status)
         output.write(decided.select(*schema.names), number, partition_by=["status"])
 
     def read() -> DataFrame:
         return output.read(output.finished(), schema).select(*schema.names)
 
-    return run.for_each_delivery(stream.withColumn("_period", interval_start("arrival_time", period)), decide, read)
+    period_start = F.window("arrival_time", interval_text(period))["start"]
+    return run.for_each_delivery(stream.withColumn("_period", period_start), decide, read)

@@ -2,38 +2,75 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtable.functions.clock import interval, interval_start, interval_text, to_instant
+from flowtable.functions.clock import epoch_micros, micros
+from flowtable.functions.columns import ColumnOrName
+from flowtable.operators.joins import join_by_key
+from flowtable.plans.workspace import materialize, temporary_folder
+from flowtable.streaming.control import Run, StreamingJob
+from flowtable.streaming.deliveries import DELIVERY, DeliveryFolder
+from flowtable.streaming.sinks import SnapshotTable
 
 
 def join_within(
-    first: DataFrame, second: DataFrame, key: str, within: timedelta, disorder: timedelta = timedelta(seconds=1)
-) -> DataFrame:
-    """Pair each row of ``first`` with the rows of ``second`` that have its key and arrive up to ``within`` later.
+    left: DataFrame, right: DataFrame, run: Run, key: str, within: timedelta, disorder: timedelta = timedelta(0)
+) -> StreamingJob:
+    """Append each pair of a left row and a right row with the same key that arrives up to ``within`` after it.
 
-    The result has the key, the other columns of both streams except ``arrival_time``, and ``wait_micros``. A row
-    is forgotten once it can no longer match, assuming that deliveries are at most ``disorder`` out of order.
+    The result has the key, the other columns of both streams except ``arrival_time``, and ``wait_micros``. Between
+    deliveries only the rows that can still find a partner are kept; all others are forgotten. ``disorder`` is how
+    far a row's arrival time may lie behind that of rows delivered earlier, by either stream.
 
-    A slot of time is part of the join key. That spreads a busy key over many tasks, and a row is compared only
-    with those of its own slot instead of the key's whole backlog.
+    Each delivery is joined as a table. Spark's own stream-stream join sends all rows of a key to one task and makes
+    several state lookups per row, whereas this way a hot key is spread out and rows move in bulk.
     """
+    if within <= timedelta(0):
+        raise ValueError("the time bound must be positive")
+    spark = left.sparkSession
+    waiting = SnapshotTable(spark, run.path("waiting"))
+    output = DeliveryFolder(spark, run.path("output"))
+    patience = F.when(F.col("left").isNotNull(), micros(within + disorder)).otherwise(micros(disorder))
 
-    def prepared(stream: DataFrame, side: str, slot: Column) -> DataFrame:
-        timed = stream.withColumn(f"{side}_at", to_instant("arrival_time"))
-        watermarked = timed.withWatermark(f"{side}_at", interval_text(disorder))
-        return watermarked.withColumn(f"{side}_slot", slot).withColumnRenamed(key, f"{side}_key").drop("arrival_time")
-
-    own_slot = interval_start("arrival_time", within)
-    first_at, second_at = F.col("first_at"), F.col("second_at")
-    pairs = prepared(first, "first", F.explode(F.array(own_slot, own_slot + interval(within)))).join(
-        prepared(second, "second", own_slot),
-        (F.col("first_key") == F.col("second_key"))
-        & (F.col("first_slot") == F.col("second_slot"))
-        & (second_at >= first_at)
-        & (second_at <= first_at + interval(within)),
-    )
-    payload = [column for column in [*first.columns, *second.columns] if column not in (key, "arrival_time")]
-    wait = F.unix_micros(second_at) - F.unix_micros(first_at)
-    return pairs.select(F.col("first_key").alias(key), *payload, wait.alias("wait_micros"))
+    def match(rows: DataFrame, number: int) -> None:
+        rows = rows.withColumn("is_new", F.lit(True))
+        if number > 0:
+            rows = rows.unionByName(waiting.read(before=number).withColumn("is_new", F.lit(False)))
+        with temporary_folder(spark, "join") as folder:
+            known = materialize(rows, folder)
+            output.write(_new_pairs(known, key, micros(within)), number)
+            now = known.agg(F.max("at")).first()[0]
+            waiting.replace(known.where(F.col("at") + patience >= now).drop("is_new"), number)
+
+    both = unite_sides(left, right, key).withColumn("at", epoch_micros("arrival_time")).drop("arrival_time")
+    return run.for_each_delivery(both, match, lambda: output.read(output.finished()).drop(DELIVERY))
+
+
+def unite_sides(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """One stream of ``arrival_time``, a non-null key, and the other columns in the struct ``left`` or ``right``."""
+
+    def packed(stream: DataFrame, side: str) -> DataFrame:
+        payload = [column for column in stream.columns if column not in ("arrival_time", key)]
+        return stream.where(F.col(key).isNotNull()).select("arrival_time", key, F.struct(*payload).alias(side))
+
+    return packed(left, "left").unionByName(packed(right, "right"), allowMissingColumns=True)
+
+
+def unpack_side(united: DataFrame, side: str, *columns: ColumnOrName) -> DataFrame:
+    """The rows of one side of :func:`unite_sides`: the given columns, then the side's own."""
+    return united.where(F.col(side).isNotNull()).select(*columns, f"{side}.*")
+
+
+def _new_pairs(known: DataFrame, key: str, within: int) -> DataFrame:
+    """Time is cut into slots of the bound's length, so a row only meets those of its own and the next slot."""
+
+    def side(name: str, slot) -> DataFrame:
+        own = [F.col(column).alias(f"{name}_{column}") for column in ("at", "is_new")]
+        return unpack_side(known, name, key, slot.alias("slot"), *own)
+
+    slot = F.col("at") - F.pmod("at", F.lit(within))
+    wait = F.col("right_at") - F.col("left_at")
+    pairs = join_by_key(side("left", F.explode(F.array(slot, slot + within))), side("right", slot), [key, "slot"])
+    pairs = pairs.where(wait.between(0, within) & (F.col("left_is_new") | F.col("right_is_new")))
+    return pairs.withColumn("wait_micros", wait).drop("slot", "left_at", "right_at", "left_is_new", "right_is_new")

@@ -1,15 +1,18 @@
 """Feeding DataFrames to a stream: one by one through a queue, or by replaying a recorded table in order."""
 
+import math
 import uuid
-from collections.abc import Callable
+from fractions import Fraction
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
+from flowtable.functions.clock import epoch_micros, from_epoch_micros
 from flowtable.plans.storage import Location
-from flowtable.plans.workspace import new_folder, temporary_folder
-from flowtable.streaming.control import Run, StreamingJob
+from flowtable.plans.workspace import temporary_folder
+from flowtable.streaming.control import Run, StartJob
 
 
 class DatasetQueue:
@@ -28,48 +31,31 @@ class DatasetQueue:
 
     def put(self, rows: DataFrame) -> None:
         """Add rows. They are written aside first, so the stream never sees half a file."""
-        written = self._incoming / uuid.uuid4().hex
-        rows.write.parquet(written.path)
-        self._release(written)
+        name = uuid.uuid4().hex
+        rows.write.parquet((self._incoming / name).path)
+        (self._incoming / name).move_to(self._ready / name)
 
-    def put_in_parts(self, rows: DataFrame, part: Column, after_each: Callable[[], object]) -> None:
-        """Write rows in one pass, then release them by ascending integer ``part``, with a call after each part."""
-        written = self._incoming / uuid.uuid4().hex
-        rows.withColumn("_part", part).write.partitionBy("_part").parquet(written.path)
-        numbers = sorted(int(name.partition("=")[2]) for name in written.names() if name.startswith("_part="))
-        for number in numbers:
-            self._release(written / f"_part={number}")
-            after_each()
 
-    def _release(self, written: Location) -> None:
-        written.move_to(self._ready / uuid.uuid4().hex)
-
-
-def replay(
-    rows: DataFrame, position: Column, start: Callable[[DataFrame, Run], StreamingJob], deliveries: int = 2
-) -> DataFrame:
+def replay(rows: DataFrame, order: str, start: StartJob, deliveries: int = 2) -> DataFrame:
     """Backfill: run a streaming job over a recorded table, in order, and return its result.
 
     A file stream delivers a table's files in no useful order, and a watermark would then drop rows that were on
-    time. So the table is cut into ``deliveries`` equal ranges of the integer ``position``. The job runs once per
-    range and resumes from its checkpoint each time.
+    time. So the table is cut into equal ranges of ``order``, a non-null integer or time column. The job runs once
+    per range and resumes from its checkpoint each time.
     """
-    spark = rows.sparkSession
-    run = Run(new_folder(spark, "replay"))
-    lowest, highest = rows.agg(F.min(position), F.max(position)).first()
-    with temporary_folder(spark, "queue") as folder:
-        queue = DatasetQueue(spark, folder, rows.schema)
-        jobs = []
-
-        def catch_up() -> None:
+    if deliveries < 1:
+        raise ValueError("a replay needs at least one delivery")
+    is_time = isinstance(rows.schema[order].dataType, TimestampNTZType)
+    to_number, from_number = (epoch_micros, from_epoch_micros) if is_time else (F.lit, F.lit)
+    lowest, highest = (end or 0 for end in rows.agg(to_number(F.min(order)), to_number(F.max(order))).first())
+    width = Fraction(highest - lowest + 1, deliveries)
+    cuts = [lowest + math.ceil(index * width) for index in range(deliveries + 1)]
+
+    run = Run.over(rows)
+    with temporary_folder(rows.sparkSession, "queue") as folder:
+        queue = DatasetQueue(rows.sparkSession, folder, rows.schema)
+        for first, following in pairwise(sorted(set(cuts))):
+            queue.put(rows.where(F.col(order).between(from_number(first), from_number(following - 1))))
             with start(queue.stream(), run) as job:
-                jobs.append(job.wait())
-
-        if lowest is None:
-            queue.put(rows)
-            catch_up()
-        else:
-            width = float(highest - lowest + 1) / deliveries
-            part = F.least(F.floor((position - float(lowest)) / width), F.lit(deliveries - 1))
-            queue.put_in_parts(rows, part, catch_up)
-    return jobs[-1].result()
+                job.wait()
+    return job.result()
