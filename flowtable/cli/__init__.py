@@ -19,7 +19,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Wrong arguments end with a usage message before Spark is started."""
     options = build_parser().parse_args(arguments)
-    options.check(options)
+    if problem := options.command.check(options):
+        options.usage_error(problem)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("flowtable").setLevel(logging.INFO)
-    options.run(build_session(), options)
+    options.command.run(build_session(), options)

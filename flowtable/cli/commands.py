@@ -45,12 +45,7 @@ class Command:
         parser = commands.add_parser(name, help=summary, description=summary)
         for flag, settings in self.arguments:
             parser.add_argument(flag, **settings)
-
-        def check(options: Namespace) -> None:
-            if problem := self.check(options):
-                parser.error(problem)
-
-        parser.set_defaults(run=self.run, check=check)
+        parser.set_defaults(command=self, usage_error=parser.error)
 
 
 class CommandList(list[Command]):

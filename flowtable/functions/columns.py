@@ -30,7 +30,13 @@ def match(value: ColumnOrName, branches: Mapping[Any, Iterable[Any]], default: A
 
     ``match("answer", {True: ["y", "Y"], False: ["n", "N"]})``
     """
-    chosen = F.lit(default)
-    for outcome, alternatives in reversed(list(branches.items())):
-        chosen = F.when(as_column(value).isin(*alternatives), outcome).otherwise(chosen)
-    return chosen
+    conditions = {outcome: as_column(value).isin(*alternatives) for outcome, alternatives in branches.items()}
+    return first_true(conditions, default)
+
+
+def first_true(conditions: Mapping[Any, Column], default: Any = None) -> Column:
+    """The first outcome whose condition holds, else ``default``."""
+    chosen = F.when(F.lit(False), default)
+    for outcome, condition in conditions.items():
+        chosen = chosen.when(condition, outcome)
+    return chosen.otherwise(default)

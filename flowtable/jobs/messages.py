@@ -1,6 +1,7 @@
 """Streaming jobs on messages. Each takes a stream with a ``body`` and an ``arrival_time`` from any source."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,15 +34,16 @@ def count_words_per_batch(messages: DataFrame, run: Run, length: timedelta) -> S
 
 def rank_words_per_batch(messages: DataFrame, run: Run, length: timedelta, places: int) -> StreamingJob:
     """The most frequent words of each batch with their ``place``; ties go by code point."""
+    rank = partial(_rank_words, keys=["batch_start"], places=places)
+    return transform_batches(_arriving_words(messages), run, length, rank, summarise=_count_per_batch)
 
-    def count(words: DataFrame) -> DataFrame:
-        return count_by(words, "batch_start", "word")
 
-    def rank(counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy("batch_start", "word").agg(F.sum("n").alias("n"))
-        return top_rows_per_group(totals, ["batch_start"], places, F.desc("n"), "word")
-
-    return transform_batches(_arriving_words(messages), run, length, rank, summarise=count)
+def rank_words_per_window(
+    messages: DataFrame, run: Run, length: timedelta, slide: timedelta, places: int
+) -> StreamingJob:
+    """Like :func:`rank_words_per_batch` over a sliding window of arrival time."""
+    rank = partial(_rank_words, keys=["window_start", "window_end"], places=places)
+    return transform_windows(_arriving_words(messages), run, length, slide, rank, summarise=_count_per_batch)
 
 
 def count_words_per_window(
@@ -120,3 +122,12 @@ def _requests_and_replies(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _arriving_words(messages: DataFrame) -> DataFrame:
     return split_into_words(messages.select("arrival_time", "body"), "body")
+
+
+def _count_per_batch(words: DataFrame) -> DataFrame:
+    return count_by(words, "batch_start", "word")
+
+
+def _rank_words(counts: DataFrame, keys: list[str], places: int) -> DataFrame:
+    totals = counts.groupBy(*keys, "word").agg(F.sum("n").alias("n"))
+    return top_rows_per_group(totals, keys, places, F.desc("n"), "word")

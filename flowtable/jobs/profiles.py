@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtable.operators.grouping import count_by
+from flowtable.operators.ordering import number_rows
+from flowtable.plans.reuse import cached
 from flowtable.sources.files import read_table, write_table
 from flowtable.sources.json_lines import parse_objects
 from flowtable.sources.text import read_lines
@@ -19,6 +21,13 @@ def parse_profiles(lines: DataFrame) -> DataFrame:
     return parse_objects(lines, PROFILE_SCHEMA)
 
 
+def sort_by_age(lines: DataFrame) -> DataFrame:
+    """The ``name`` and ``age`` of all profiles, numbered from oldest to youngest and then by name; nulls come last."""
+    # A sort reads its input twice, first to choose its ranges, and parsing costs more than keeping the rows.
+    with cached(parse_profiles(lines).select("name", "age")) as people:
+        return number_rows(people, F.desc_nulls_last("age"), F.asc_nulls_last("name"))
+
+
 def export_names_and_ages(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write each profile's name and age to a new CSV folder, and return that folder read back."""
     people = parse_profiles(read_lines(spark, source)).select("name", "age")

@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from flowtable.functions.text import code_points, words
 from flowtable.operators.grouping import count_by
-from flowtable.operators.ordering import number_rows, top_rows
+from flowtable.operators.ordering import number_rows
 from flowtable.operators.pairs import flat_map
 from flowtable.sources.text import read_lines
 
-_UNICODE_SIZE = 0x110000
-
 
 def split_into_words(rows: DataFrame, text: str) -> DataFrame:
     """Replace the column ``text`` by one row per ``word``."""
@@ -33,8 +31,10 @@ def rank_words(rows: DataFrame, text: str) -> DataFrame:
 
 
 def list_letters(rows: DataFrame, text: str) -> DataFrame:
-    """The distinct upper-cased characters other than the space, numbered by code point."""
-    used = F.array_remove(F.array_distinct(code_points(F.upper(text))), " ")
-    letters = rows.select(F.explode(used).alias("letter")).distinct()
-    # There are no more characters than this, so the limit cuts nothing and one task can number them.
-    return top_rows(letters, _UNICODE_SIZE, "letter", name="row_no")
+    """The distinct upper-cased characters other than the space, numbered by code point.
+
+    Only the vocabulary is taken apart into characters, as it is far smaller than the texts.
+    """
+    vocabulary = split_into_words(rows.select(text), text).distinct()
+    letters = vocabulary.select(F.explode(code_points(F.upper("word"))).alias("letter")).distinct()
+    return number_rows(letters, "letter").withColumn("row_no", F.col("row_no").cast("int"))

@@ -6,6 +6,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowtable.functions.columns import first_true
+
 
 def assign_subsets(rows: DataFrame, id_column: str, shares: Mapping[str, float], seed: int) -> DataFrame:
     """Add a column ``subset`` with one of the names in ``shares``, drawn in proportion to its share.
@@ -17,7 +19,5 @@ def assign_subsets(rows: DataFrame, id_column: str, shares: Mapping[str, float],
         raise ValueError("give at least one share, and only positive ones")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column), 11) / 2.0**53 * sum(shares.values())
     *names, last = shares
-    subset = F.lit(last)
-    for name, bound in reversed(list(zip(names, accumulate(shares.values())))):
-        subset = F.when(draw < bound, name).otherwise(subset)
-    return rows.withColumn("subset", subset)
+    conditions = {name: draw < bound for name, bound in zip(names, accumulate(shares.values()))}
+    return rows.withColumn("subset", first_true(conditions, default=last))

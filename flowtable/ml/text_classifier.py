@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flowtable.ml.classifiers import NothingToLearn
 from flowtable.ml.text_features import hashing_stages
+from flowtable.plans.reuse import cached
 
 
 @dataclass(frozen=True)
@@ -32,9 +33,12 @@ class TextClassifier:
         labeled = texts.where(F.col(text).isNotNull() & F.col(label).isin(0, 1))
         if labeled.isEmpty():
             raise NothingToLearn("no text has a label of 0 or 1")
-        regression = LogisticRegression(maxIter=max_iterations, regParam=penalty)
-        pipeline = Pipeline(stages=[*hashing_stages("_text", buckets, "features"), regression])
-        return cls(pipeline.fit(labeled.select(F.col(text).alias("_text"), F.col(label).alias("label"))))
+        hashing = PipelineModel(hashing_stages("_text", buckets, "features"))
+        examples = hashing.transform(labeled.select(F.col(text).alias("_text"), F.col(label).alias("label")))
+        # The estimator reads its input twice before it keeps a copy, and hashing costs more than the fit.
+        with cached(examples.select("features", "label")) as training:
+            regression = LogisticRegression(maxIter=max_iterations, regParam=penalty).fit(training)
+        return cls(PipelineModel([*hashing.stages, regression]))
 
     @classmethod
     def load(cls, path: str) -> "TextClassifier":

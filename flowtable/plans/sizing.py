@@ -1,7 +1,11 @@
 """Size checks that decide whether to broadcast, how many tasks to use and where to keep state."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+_BYTES_PER_TASK = 32 << 20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which starts from the size of the files read. No job runs."""
@@ -23,11 +27,11 @@ def split_bytes(spark: SparkSession) -> int:
     return _settings(spark).filesMaxPartitionBytes()
 
 
-def task_count(rows: DataFrame, bytes_per_task: int = 32 << 20) -> int:
-    """Enough tasks to use every core and to give each about ``bytes_per_task`` of the estimated size."""
+def task_count(rows: DataFrame, growth: float = 1) -> int:
+    """Enough tasks to use every core and to keep each small, also if the rows are about to grow ``growth``-fold."""
     spark = rows.sparkSession
     # Joins and sources of unknown size are estimated as enormous, so the session's own setting is the ceiling.
-    needed = min(estimated_bytes(rows) // bytes_per_task, shuffle_partitions(spark))
+    needed = min(estimated_bytes(rows) * math.ceil(growth) // _BYTES_PER_TASK, shuffle_partitions(spark))
     return max(spark.sparkContext.defaultParallelism, needed)
 
 

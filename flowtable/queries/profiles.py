@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtable.jobs.profiles import count_hobbies, export_names_and_ages, parse_profiles
+from flowtable.jobs.profiles import count_hobbies, export_names_and_ages, parse_profiles, sort_by_age
 from flowtable.operators.grouping import count_by
-from flowtable.operators.ordering import number_rows
 from flowtable.plans.workspace import new_folder
 from flowtable.queries.tables import as_text_files, person_lines
 from flowtable.sources.json_lines import classify_lines, infer_member_kinds
@@ -86,8 +85,7 @@ PROFILES_COUNT_BY_AGE_SQL = f"SELECT age, count(*) AS n FROM {_PROFILES} GROUP B
 
 def profiles_sort_by_age(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number all profiles from oldest to youngest, then by name, with nulls last."""
-    people = _profiles(spark, sf_dir).select("name", "age")
-    return number_rows(people, F.desc_nulls_last("age"), F.asc_nulls_last("name"))
+    return sort_by_age(person_lines(spark, sf_dir, "profiles"))
 
 
 PROFILES_SORT_BY_AGE_SQL = f"""

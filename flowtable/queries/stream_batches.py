@@ -117,6 +117,21 @@ STREAM_TOPIC_WINDOW_WORD_COUNT_SQL = f"""
 """
 
 
+def stream_window_top_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every five minutes, rank the five most frequent words of the last ten minutes."""
+    job = partial(messages.rank_words_per_window, length=timedelta(minutes=10), slide=timedelta(minutes=5), places=5)
+    return run_stream(spark, sf_dir, "topic_messages", job)
+
+
+STREAM_WINDOW_TOP_WORDS_SQL = f"""
+    SELECT window_start, window_end,
+           (row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, word))::INT AS place,
+           word, count(*) AS n
+    FROM {sql.in_windows(sql.MESSAGE_WORDS, "arrival_time", 600, 300)}
+    GROUP BY window_start, window_end, word QUALIFY place <= 5
+"""
+
+
 def stream_window_count_reduce(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every ten seconds, the count, sum and extremes of the values of the last two minutes."""
     measures = {

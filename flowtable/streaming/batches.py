@@ -15,11 +15,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtable.functions.clock import interval_text, micros
+from flowtable.functions.clock import interval, interval_text, micros
 from flowtable.functions.columns import ColumnOrName, as_column
 from flowtable.operators.grouping import collect_sides, stack_sides
 from flowtable.operators.joins import join_by_key
 from flowtable.plans.reuse import cached
+from flowtable.plans.sizing import task_count
 from flowtable.streaming.control import Run, StreamingJob
 from flowtable.streaming.joins import unite_sides, unpack_side
 from flowtable.streaming.timelines import BEGINNING, IntervalTable, TimedParts, time_range
@@ -97,9 +98,12 @@ def reduce_windows(
         return _reduce(rows, ["batch_start", *keys], measures)
 
     def per_window(totals: DataFrame) -> DataFrame:
-        return _reduce(totals, ["window_start", "window_end", *keys], measures)
+        if keys:
+            # Even a hot key has only one total per batch, and moving those is cheaper than one copy per window.
+            totals = totals.repartition(task_count(totals, growth=length / slide), *keys)
+        return _reduce(_in_windows(totals, length, slide), ["window_start", "window_end", *keys], measures)
 
-    return transform_windows(_measured(stream, keys, measures), run, length, slide, per_window, per_batch)
+    return _over_windows(_measured(stream, keys, measures), run, length, slide, per_batch, per_window)
 
 
 def transform_windows(
@@ -115,18 +119,7 @@ def transform_windows(
     ``summarise`` still works by ``batch_start``. ``operation`` gets each of its rows once per window that holds it,
     with ``window_start`` and ``window_end`` as the keys.
     """
-    if not timedelta(0) < slide <= length:
-        raise ValueError("need 0 < slide <= length")
-    batch_length = timedelta(microseconds=math.gcd(micros(length), micros(slide)))
-    window = F.window("batch_start", interval_text(length), interval_text(slide))
-
-    def per_window(summaries: DataFrame) -> DataFrame:
-        others = [column for column in summaries.columns if column != "batch_start"]
-        windowed = summaries.select(window.alias("_window"), *others).select("_window.*", *others)
-        return operation(windowed.toDF("window_start", "window_end", *others))
-
-    batches = in_batches(stream, batch_length)
-    return _summarise_then_finish(batches, run, summarise, per_window, "window_start", length - batch_length)
+    return _over_windows(stream, run, length, slide, summarise, lambda rows: operation(_in_windows(rows, length, slide)))
 
 
 def join_batches(left: DataFrame, right: DataFrame, run: Run, length: timedelta, key: str) -> StreamingJob:
@@ -160,6 +153,26 @@ def _reduce(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure
     return rows.groupBy(*keys).agg(*(measure.reduce(F.col(name)).alias(name) for name, measure in measures.items()))
 
 
+def _in_windows(rows: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
+    """Replace ``batch_start`` by each window that holds it. Unlike a sliding ``window``, this keeps the partitioning."""
+    others = [column for column in rows.columns if column != "batch_start"]
+    latest = F.window("batch_start", interval_text(slide))["start"]
+    earliest = F.col("batch_start") - interval(length - timedelta(microseconds=1))
+    starts = F.explode(F.sequence("_latest", earliest, -interval(slide)))
+    windowed = rows.withColumn("_latest", latest).withColumn("window_start", starts)
+    return windowed.select("window_start", (F.col("window_start") + interval(length)).alias("window_end"), *others)
+
+
+def _over_windows(
+    stream: DataFrame, run: Run, length: timedelta, slide: timedelta, summarise: Operation, finish: Operation
+) -> StreamingJob:
+    if not timedelta(0) < slide <= length:
+        raise ValueError("need 0 < slide <= length")
+    batch_length = timedelta(microseconds=math.gcd(micros(length), micros(slide)))
+    batches = in_batches(stream, batch_length)
+    return _summarise_then_finish(batches, run, summarise, finish, "window_start", length - batch_length)
+
+
 def _summarise_then_finish(
     batches: DataFrame, run: Run, summarise: Operation, finish: Operation, time: str, reach: timedelta
 ) -> StreamingJob:
@@ -171,7 +184,7 @@ def _summarise_then_finish(
         summary = summarise(rows)
         if touched := summaries.add(summary, number):
             start = touched.first - micros(reach)
-            results.replace_from(start, finish(summaries.read(since=start)), number)
+            results.replace_from(start, finish(summaries.read(since=start, before=number + 1)), number)
         elif number == 0:
             results.replace_from(BEGINNING, finish(summary), number)
 

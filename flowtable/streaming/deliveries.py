@@ -1,13 +1,14 @@
 """Exactly-once Parquet output for ``foreachBatch``.
 
 Each attempt to write a delivery goes to a new folder and counts only once an empty marker file names it. Nothing
-is overwritten, renamed or deleted. Readers therefore never see half a delivery, on object stores as well, and a
-delivery that is replayed after a failure is not written again.
+is overwritten or renamed. Readers therefore never see half a delivery, on object stores as well, and a delivery
+that is replayed after a failure is not written again.
 """
 
 import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -37,19 +38,22 @@ class Delivery:
 
 
 class DeliveryFolder:
-    """A folder with one Parquet table per delivery."""
+    """A folder with one Parquet table per delivery. One job writes to it at a time; anyone may read."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._root = Location(spark, path)
         self._markers = self._root / "_finished"
+        self._written: list[Delivery] = []
 
     def finished(self, before: int | None = None) -> list[Delivery]:
-        """The finished deliveries in order, optionally only those with a number below ``before``."""
-        by_number = {delivery.number: delivery for delivery in map(Delivery.from_marker, self._markers.names())}
-        return [by_number[number] for number in sorted(by_number) if before is None or number < before]
+        """The finished deliveries in order.
 
-    def find(self, number: int) -> Delivery | None:
-        return next((delivery for delivery in self.finished() if delivery.number == number), None)
+        The writing job passes ``before`` to get those with a lower number. It knows what it has added since it
+        started, so a job that has run for months does not list the folder for every delivery.
+        """
+        if before is None:
+            return self._list()
+        return [delivery for delivery in (*self._inherited, *self._written) if delivery.number < before]
 
     def write(
         self,
@@ -59,23 +63,44 @@ class DeliveryFolder:
         partition_by: Sequence[str] = (),
     ) -> Delivery:
         """Write a delivery unless it is finished already. ``describe`` derives its facts from the written rows."""
-        if finished := self.find(number):
+        finished = self.finished(before=number + 1)
+        if finished and finished[-1].number == number:
             # A stateful operator upstream saves its state only when its output is read.
             rows.write.format("noop").mode("append").save()
-            return finished
-        delivery = Delivery(number, secrets.randbits(48), {})
-        rows.write.partitionBy(*partition_by).parquet(self._path(delivery))
+            return finished[-1]
+        delivery = Delivery(number, secrets.randbits(62), {})
+        rows.write.partitionBy(*partition_by).parquet(self._table(delivery).path)
         if describe:
             delivery.facts.update(describe(self.read([delivery], rows.schema)))
         (self._markers / delivery.marker).make_empty_file()
+        self._written.append(delivery)
         return delivery
 
     def read(self, deliveries: Sequence[Delivery], schema: StructType | None = None) -> DataFrame:
         """The rows of the given deliveries, each with the number of its own in the column ``_delivery``."""
         if not deliveries:
             raise LookupError(f"nothing has been published to {self._root.path} yet")
-        paths = [self._path(delivery) for delivery in deliveries]
+        paths = [self._table(delivery).path for delivery in deliveries]
         return self._root.spark.read.load(paths, "parquet", schema, basePath=self._root.path).drop("_attempt")
 
-    def _path(self, delivery: Delivery) -> str:
-        return (self._root / f"{DELIVERY}={delivery.number}" / f"_attempt={delivery.attempt}").path
+    def discard_before(self, number: int) -> None:
+        """Remove the deliveries below ``number`` that this very object wrote. Those of earlier runs stay."""
+        while self._written and self._written[0].number < number:
+            delivery = self._written.pop(0)
+            for made_here in (self._markers / delivery.marker, self._attempt(delivery)):
+                file_system, path = made_here.resolve()
+                file_system.delete(path, True)
+
+    @cached_property
+    def _inherited(self) -> list[Delivery]:
+        return self._list()
+
+    def _list(self) -> list[Delivery]:
+        by_number = {delivery.number: delivery for delivery in map(Delivery.from_marker, self._markers.names())}
+        return [by_number[number] for number in sorted(by_number)]
+
+    def _attempt(self, delivery: Delivery) -> Location:
+        return self._root / f"_attempt={delivery.attempt}"
+
+    def _table(self, delivery: Delivery) -> Location:
+        return self._attempt(delivery) / f"{DELIVERY}={delivery.number}"

@@ -60,7 +60,7 @@ def separate_late_rows(stream: DataFrame, run: Run, lateness: timedelta, period:
         if number > 0:
             seen = seen.unionByName(clock.read(before=number))
         clock.replace(seen.groupBy("_period").agg(F.max("event_time").alias("event_time")), number)
-        cutoffs = clock.read().select("_period", cutoff.alias("cutoff"))
+        cutoffs = clock.read(before=number + 1).select("_period", cutoff.alias("cutoff"))
         decided = look_up(rows, cutoffs, ["_period"]).withColumn("status", status)
         output.write(decided.select(*schema.names), number, partition_by=["status"])
 

@@ -15,13 +15,19 @@ _REMOVED = "_removed"
 
 
 class SnapshotTable:
-    """A table that every delivery replaces as a whole."""
+    """A table that every delivery replaces as a whole.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A replaced version stays for ``grace`` further deliveries, so that those who are reading it can finish.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, grace: int = 16):
         self._folder = DeliveryFolder(spark, path)
+        # A delivery that is replayed starts from the version before it.
+        self._grace = max(grace, 1)
 
     def replace(self, rows: DataFrame, number: int) -> None:
         self._folder.write(rows, number)
+        self._folder.discard_before(number - self._grace)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current when delivery ``before`` began."""
@@ -32,7 +38,7 @@ class UpsertTable:
     """A keyed table to which a delivery writes only the rows that changed; null is a key like any other.
 
     Reading takes each key's newest row. Every ``snapshot_every`` deliveries the whole table is written instead,
-    so a reader never opens more than that many, however long the job has run.
+    so a reader never opens more than that many. What is older than the previous snapshot is then discarded.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 16):
@@ -49,6 +55,7 @@ class UpsertTable:
         else:
             versions = self._folder.read(earlier).unionByName(changes.withColumn(DELIVERY, F.lit(number)))
             self._folder.write(self._newest(versions).where(~F.col(_REMOVED)), number, lambda _: {"snapshot": 1})
+            self._folder.discard_before(earlier[0].number)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current when delivery ``before`` began."""

@@ -46,8 +46,9 @@ class TimedParts:
         facts = self._folder.write(rows, number, describe).facts
         return TimeRange(**facts) if facts else None
 
-    def read(self, since: int) -> DataFrame:
-        reaching = [part for part in self._folder.finished() if part.facts and part.facts["last"] >= since]
+    def read(self, since: int, before: int) -> DataFrame:
+        """The rows from a time onward, out of the deliveries with a number below ``before``."""
+        reaching = [part for part in self._folder.finished(before) if part.facts and part.facts["last"] >= since]
         return self._folder.read(reaching).where(F.col(self._time) >= from_epoch_micros(since)).drop(DELIVERY)
 
 

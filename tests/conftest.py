@@ -4,13 +4,17 @@ from pathlib import Path
 import pytest
 
 from flowtable.session import build_session
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
+        "spark.default.parallelism": "8",
         "spark.driver.memory": "4g",
+        # Hundreds of tiny queries end before the JVM's optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -31,6 +35,22 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample(data_dir) -> str:
+    return str(data_dir / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd(spark, tmp_path_factory) -> str:
+    return str(write_odd_tables(tmp_path_factory.mktemp("odd")))
+
+
+@pytest.fixture(scope="session", params=["sample", "odd"])
+def tables(request) -> str:
+    """The smallest sample tables, and then tables of nothing but odd rows."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def setting(spark):
     """Change session settings for one test."""
@@ -41,7 +61,7 @@ def setting(spark):
         spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:

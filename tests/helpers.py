@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,6 +27,11 @@ def lines_frame(lines) -> DataFrame:
     return frame("line_id bigint, line string", enumerate(lines))
 
 
+def read_rows(folder: str, table: str, *columns: str) -> list[tuple]:
+    """Columns of an input table, read without Spark."""
+    return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values()))
+
+
 def evaluate(data_type: str, values, expression: Column) -> list:
     """The result of an expression over the column ``x`` for each of the values, in their order."""
     rows = frame(f"position int, x {data_type}", enumerate(values)).select("position", expression).collect()
@@ -110,3 +116,14 @@ def plain_words(text: str | None) -> list[str]:
 
 def plain_tokens(text: str) -> list[str]:
     return plain_words(re.sub("[\t-\r]", " ", text.lower()))
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Drop every cached block and all shuffle output, as the loss of all executors would."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    for cached_id in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached_id, True)
+    shuffles = environment.mapOutputTracker().shuffleStatuses().valuesIterator()
+    while shuffles.hasNext():
+        shuffles.next().removeOutputsOnExecutor(environment.executorId())

@@ -1,39 +1,98 @@
-"""Every ready-made query against the SQL that stands beside it."""
+"""Every ready-made query: its result against the SQL that stands beside it, and the shape of its plan."""
 
+import re
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pytest
 
 from flowtable.queries.catalogue import all_queries, sql_of
-from tests.helpers import assert_same_rows
-from tests.odd_tables import write_odd_tables
+from tests.helpers import assert_same_rows, bag, plain_words, plan_of, read_rows
 
-QUERIES_WITH_SQL = {name: query for name, query in all_queries().items() if sql_of(query)}
+QUERIES = all_queries()
 
 
-@pytest.fixture(scope="module", params=["sample", "odd"])
-def tables(request, data_dir, tmp_path_factory) -> Path:
-    return data_dir / "sf0.001" if request.param == "sample" else write_odd_tables(tmp_path_factory.mktemp("odd"))
-
-
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def database(tables):
     with duckdb.connect() as connection:
-        for file in tables.glob("*.parquet"):
+        for file in Path(tables).glob("*.parquet"):
             connection.read_parquet(str(file)).create_view(file.stem)
         yield connection
 
 
-@pytest.mark.parametrize("name", QUERIES_WITH_SQL)
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_of(query)])
 def test_query_matches_its_sql(spark, tables, database, name):
-    query = QUERIES_WITH_SQL[name]
-    actual, expected = database.from_arrow(query(spark, str(tables)).toArrow()), database.sql(sql_of(query))
+    result = QUERIES[name](spark, tables)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    actual, expected = database.from_arrow(result.toArrow()), database.sql(sql_of(QUERIES[name]))
     assert list(zip(actual.columns, actual.types)) == list(zip(expected.columns, expected.types))
     rows = actual.fetchall()
     assert rows
     assert_same_rows(rows, expected.fetchall())
+    assert not spark.streams.active
+
+
+def test_frequent_words_are_within_their_bounds(spark, tables):
+    counts = Counter(word for body, in read_rows(tables, "topic_messages", "body") for word in plain_words(body))
+    found, total = dict(QUERIES["approx_frequent_words"](spark, tables).collect()), counts.total()
+    assert {word for word, n in counts.items() if n >= 0.005 * total} <= found.keys()
+    assert all(counts[word] >= 0.004 * total and abs(n - counts[word]) <= 0.001 * total for word, n in found.items())
+
+
+def test_split_points_are_within_their_bounds(spark, tables, database):
+    numbers = [number for _, number in database.sql(sql_of(QUERIES["merge_sort_numbered"])).fetchall()]
+    cuts = dict(QUERIES["approx_sort_split_points"](spark, tables).collect())
+    assert sorted(cuts) == [1, 2, 3, 4] and set(cuts.values()) <= set(numbers)
+    for cut_no, boundary in cuts.items():
+        assert sum(number < boundary for number in numbers) <= (cut_no / 5 + 0.01) * len(numbers)
+        assert sum(number <= boundary for number in numbers) >= (cut_no / 5 - 0.01) * len(numbers)
+
+
+def test_all_rows_of_a_sender_lie_in_one_partition(spark, tables):
+    senders = Counter(sender for sender, in read_rows(tables, "topic_messages", "sender_id"))
+    locations = QUERIES["hash_repartition"](spark, tables).where("partition_no between 0 and 7")
+    assert bag(locations.drop("partition_no")) == bag(senders.items())
+
+
+def test_rebalanced_partitions_are_even(spark, tables):
+    sizes = dict(QUERIES["rebalance_partition_profile"](spark, tables).collect())
+    assert sorted(sizes) == list(range(10)) and max(sizes.values()) - min(sizes.values()) <= 1
+    assert sum(sizes.values()) == len(read_rows(tables, "rating_lines", "line"))
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [
+        ("word_list_edits", 0),
+        ("device_map_update", 0),
+        ("json_line_classify", 0),
+        ("tfidf_hashed", 0),
+        ("word_count", 1),
+        ("reduce_by_key", 1),
+        ("graph_degrees", 1),
+        ("student_table_scan", 1),
+        ("cogroup_user_activity", 1),
+        ("payment_reports_shared_input", 1),
+    ],
+)
+def test_query_shuffles_no_more_than_it_must(spark, sample, name, shuffles):
+    assert len(re.findall(r"\bExchange ", plan_of(QUERIES[name](spark, sample)))) == shuffles
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed", "columns"),
+    [
+        ("filter_lines_containing", "StringContains(body,Spark)", "message_id:bigint,body:string"),
+        ("profiles_count_by_age", "EqualTo(folder,profiles)", "folder:string,line:string"),
+        ("mean_by_key_truncated", "IsNotNull(pair_value)", "pair_key:string,pair_value:int"),
+        ("payment_reports_shared_input", "", "line:string"),
+    ],
+)
+def test_filters_and_columns_reach_a_single_scan(spark, sample, name, pushed, columns):
+    plan = plan_of(QUERIES[name](spark, sample), "formatted")
+    assert pushed in plan and re.findall("ReadSchema: struct<(.*)>", plan) == [columns]
 
 
 def test_every_query_says_what_it_does():
-    assert all(query.__doc__ for query in all_queries().values())
+    assert all(query.__doc__ for query in QUERIES.values())
