@@ -18,6 +18,7 @@ from flowtable.streaming.batches import (
     reduce_batches,
     reduce_windows,
     transform_batches,
+    transform_windows,
 )
 from flowtable.streaming.control import Run, StreamingJob
 from flowtable.streaming.event_time import count_in_windows, with_event_clock
