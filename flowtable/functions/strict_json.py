@@ -1,77 +1,78 @@
-"""Strict (RFC 8259) reading of JSON text, on top of Spark's lenient parser.
+"""Strict (RFC 8259) reading of JSON text, on top of Spark's lenient ``from_json``.
 
-``from_json`` ignores text after the first value and reports ``"42"`` and ``42`` alike. Two small rewrites
-close both gaps in a single parse:
+That function ignores text after the first value and reports ``"42"`` and ``42`` alike. Two small rewrites close
+both gaps in a single parse:
 
-* Every string literal, member names included, gets a mark as its first character. A member's value is then
-  either a marked string or the JSON text of a number, boolean, array or object.
-* The text is followed by an unmarked end element inside a wrapper. The text cannot forge that element, so it
-  is exactly one value if the end element is found right behind it.
+* The text is put into an array, followed by an end element with a random name that no text can forge. It is
+  exactly one value if the end element is found right behind it.
+* A string that would read like a value of another type gets a mark as its first character.
 
 The parser's own limits apply: numbers of over 1,000 digits and nesting about 1,000 deep are errors.
 """
 
+import re
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, NumericType, StringType, StructType
 
 from flowtable.functions.columns import ColumnOrName, as_column
 
-_MARK = "s"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
+_END = f"end{secrets.token_hex(6)}"
+_MARK = "~"
+# What the parser's text for a non-string can start with. It puts quotes around a number that overflows a double.
+_NON_STRING_STARTS = '-0123456789[{tf"'
+# A closing quote is never followed by one of these characters, so only opening quotes match in valid JSON.
+_AMBIGUOUS_STRING = rf':[ \t\r\n]*+"(?=(?!")[\\{re.escape(_MARK + _NON_STRING_STARTS)}])'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
-def parse_object(text: ColumnOrName) -> Column:
-    """Parse a text. Keep the result in a column and hand it to :func:`object_members`."""
-    return _parse_wrapped(text, "map<string,string>", '{"end":null}')
+def parse_object(text: ColumnOrName, names: Sequence[str] | None = None) -> Column:
+    """Parse a text, keeping all members or only the named ones. Put it in a column for :func:`object_members`."""
+    members = MapType(StringType(), StringType()) if names is None else _string_fields([*names, _END])
+    return _parse_wrapped(F.regexp_replace(text, _AMBIGUOUS_STRING, f"$0{_MARK}"), members, f'{{"{_END}":""}}')
 
 
 def object_members(parsed: ColumnOrName) -> Column:
-    """The top-level members in written order, or null if the text was not exactly one JSON object.
+    """The top-level members, or null if the text was not exactly one JSON object.
 
-    Read the result with :func:`member` and :func:`member_names`, and its elements with :func:`member_name` and
-    :func:`member_kind`.
+    Named members come as a struct that holds the last value of each. Otherwise they come as a map, which lists a
+    repeated name once per value. Read the values with :func:`typed_value` and :func:`value_kind`.
     """
-    values = _values(parsed)
-    return F.when(F.map_contains_key(F.get(values, 1), "end"), F.map_entries(F.get(values, 0)))
+    elements = _elements(parsed)
+    return F.when(F.get(elements, 1)[_END].isNotNull(), F.get(elements, 0))
 
 
 def is_array(text: ColumnOrName) -> Column:
     """True if the text is exactly one JSON array."""
-    ends_cleanly = F.get(_values(_parse_wrapped(text, "string", '"end"')), 1).eqNullSafe("end")
+    ends_cleanly = F.get(_elements(_parse_wrapped(text, StringType(), f'"{_END}"')), 1).eqNullSafe(_END)
     return as_column(text).rlike(r"\A[ \t\r\n]*+\[") & ends_cleanly
 
 
-def member(members: ColumnOrName, name: str, data_type: DataType) -> Column:
-    """The last member of that name if it is written as the given type and fits it, else null."""
-    members = as_column(members)
-    from_end = F.array_position(F.reverse(members["key"]), _MARK + name).cast("int")
-    value = F.get(members, F.size(members) - from_end)["value"]
-    if isinstance(data_type, StringType):
-        return F.when(value.startswith(_MARK), _unmarked(value))
-    if isinstance(data_type, BooleanType):
-        return F.when(value.isin("true", "false"), value == "true")
-    if isinstance(data_type, IntegralType | FractionalType):
-        return value.try_cast(data_type)
-    raise TypeError(f"member {name!r}: only strings, numbers and booleans can be declared, not {data_type}")
-
-
 def member_names(members: ColumnOrName) -> Column:
-    """The distinct member names, unescaped and ascending."""
-    return F.sort_array(F.array_distinct(F.transform(as_column(members)["key"], _unmarked)))
+    """The distinct names in a map of members, unescaped and ascending."""
+    return F.sort_array(F.array_distinct(F.map_keys(members)))
 
 
-def member_name(entry: ColumnOrName) -> Column:
-    """The unescaped name of one element of :func:`object_members`."""
-    return _unmarked(as_column(entry)["key"])
+def typed_value(value: ColumnOrName, data_type: DataType) -> Column:
+    """A member's value if it is written as the given type and fits it, else null."""
+    value = as_column(value)
+    if isinstance(data_type, StringType):
+        return F.when(value.startswith(_MARK), F.substr(value, F.lit(2))).when(_is_string(value), value)
+    if isinstance(data_type, BooleanType):
+        return F.when(value.isin("true", "false"), value == "true")
+    if isinstance(data_type, NumericType):
+        return F.when(~_is_string(value), value.try_cast(data_type))
+    raise TypeError(f"only strings, numbers and booleans can be declared as members, not {data_type}")
 
 
-def member_kind(entry: ColumnOrName) -> Column:
+def value_kind(value: ColumnOrName) -> Column:
     """'string', 'integer', 'number', 'boolean', 'array' or 'object'; null for a JSON null."""
-    value = as_column(entry)["value"]
+    value = as_column(value)
     return (
-        F.when(value.startswith(_MARK), "string")
+        F.when(_is_string(value), "string")
         .when(value.startswith("["), "array")
         .when(value.startswith("{"), "object")
         .when(value.isin("true", "false"), "boolean")
@@ -80,16 +81,22 @@ def member_kind(entry: ColumnOrName) -> Column:
     )
 
 
-def _parse_wrapped(text: ColumnOrName, element_type: str, end: str) -> Column:
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
-    wrapped = F.concat(F.lit('{"values":['), marked, F.lit(f",{end}]}}"))
-    return F.from_json(wrapped, f"values array<{element_type}>, broken string", _STRICT)
+def _is_string(value: Column) -> Column:
+    return ~F.substring(value, 1, 1).isin(*_NON_STRING_STARTS)
 
 
-def _values(parsed: ColumnOrName) -> Column:
-    parsed = as_column(parsed)
-    return F.when(parsed["broken"].isNull(), parsed["values"])
+def _string_fields(names: Sequence[str]) -> StructType:
+    fields = StructType()
+    for name in names:
+        fields.add(name, StringType())
+    return fields
 
 
-def _unmarked(text: Column) -> Column:
-    return F.substr(text, F.lit(len(_MARK) + 1))
+def _parse_wrapped(text: ColumnOrName, element: DataType, end: str) -> Column:
+    wrapped = F.concat(F.lit(f'{{"{_END}":['), text, F.lit(f",{end}]}}"))
+    return F.from_json(wrapped, StructType().add(_END, ArrayType(element)).add("broken", StringType()), _STRICT)
+
+
+def _elements(parsed: ColumnOrName) -> Column:
+    parsed = as_column(parsed)
+    return F.when(parsed["broken"].isNull(), parsed[_END])

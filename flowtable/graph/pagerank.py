@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from flowtable.graph.property_graph import PropertyGraph
 from flowtable.operators.grouping import count_by
 from flowtable.plans.reuse import cached
+from flowtable.plans.settings import overridden
 from flowtable.plans.sizing import task_count
 from flowtable.plans.skew import HotKeys
 from flowtable.plans.workspace import materialize, temporary_folder
@@ -57,6 +58,7 @@ def pagerank_until_settled(
     if tolerance <= 0:
         raise ValueError("the tolerance must be positive")
     inflow, change = F.col("inflow"), F.col("inflow") - F.col("before")
+    is_unsettled = damping * F.abs(change) > F.col("allowed")
     with _links(graph, damping) as links, temporary_folder(graph.edges.sparkSession, "pagerank") as folder:
         # One round from zero leaves every score at 1 - damping, so that round needs no computing.
         from_zero = links.next_rounds(links.first_round(start=1 - damping), _ROUNDS_PER_BLOCK - 2)
@@ -64,9 +66,9 @@ def pagerank_until_settled(
         earlier_total = None
         for done in range(2 * _ROUNDS_PER_BLOCK, max_rounds + 1, _ROUNDS_PER_BLOCK):
             before = state.select("vertex_id", "allowed", inflow.alias("before"))
-            advanced = links.next_rounds(state, _ROUNDS_PER_BLOCK).join(before, "vertex_id")
+            advanced = links.next_rounds(state, _ROUNDS_PER_BLOCK).join(before.hint("merge"), "vertex_id")
             state = materialize(advanced, f"{folder}/{done}")
-            unsettled, total = state.agg(F.count_if(damping * F.abs(change) > F.col("allowed")), F.sum(change)).first()
+            unsettled, total = state.agg(F.count_if(is_unsettled), F.sum(change)).first()
             if not unsettled:
                 logger.info("PageRank settled after %d rounds", done)
                 return materialize(_scores(graph, state, damping))
@@ -111,20 +113,29 @@ class _Links:
 def _links(graph: PropertyGraph, damping: float) -> Iterator[_Links]:
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    hot_sources = HotKeys.find(graph.edges, ["src_id"])
+    partitions = task_count(graph.edges)
+    # Scores must come out of each round partitioned like the edges, or Spark would move the edges to meet them.
+    same_plan_every_round = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    with overridden(graph.edges.sparkSession, same_plan_every_round):
+        hot_sources = HotKeys.find(graph.edges, ["src_id"])
+        with cached(_shares(graph.edges, hot_sources, partitions)) as shares:
+            yield _Links(shares, hot_sources, damping)
+
+
+def _shares(edges: DataFrame, hot_sources: HotKeys, partitions: int) -> DataFrame:
     keys = ["src_id", *hot_sources.salt_columns]
-    out_degrees = count_by(graph.edges, "src_id").withColumnRenamed("n", "out_degree")
-    shares = (
-        hot_sources.scatter(count_by(graph.edges, "src_id", "dst_id"))
-        .repartition(task_count(graph.edges), *keys)
-        .join(hot_sources.replicate(out_degrees), keys, "left")
+    out_degrees = count_by(edges, "src_id").withColumnRenamed("n", "out_degree")
+    return (
+        hot_sources.scatter(count_by(edges, "src_id", "dst_id"))
+        .repartition(partitions, *keys)
+        .join(hot_sources.replicate(out_degrees).hint("merge"), keys, "left")
         .select(*keys, "dst_id", (F.col("n") / F.col("out_degree")).alias("share"))
         .sortWithinPartitions(*keys)
     )
-    with cached(shares) as kept:
-        # Filling the cache first lets every later plan see how the rows are partitioned and sorted.
-        kept.count()
-        yield _Links(kept, hot_sources, damping)
 
 
 def _inflow(links: DataFrame, source_score: Column) -> DataFrame:

@@ -21,7 +21,7 @@ from flowtable.streaming.batches import (
     transform_windows,
 )
 from flowtable.streaming.control import Run, StreamingJob
-from flowtable.streaming.event_time import count_in_windows, with_event_clock
+from flowtable.streaming.event_time import count_in_windows, publish_window_counts, with_event_clock
 from flowtable.streaming.joins import join_within
 from flowtable.streaming.sinks import append_rows, publish_whole, upsert_changes
 from flowtable.streaming.sources import subscribe
@@ -73,9 +73,11 @@ def count_words_by_event_time(
     Without ``lateness`` every row counts, however late, and all windows are published after each delivery. With
     it, a window is appended once, when it closes, and then forgotten.
     """
-    words = split_into_words(with_event_clock(messages.select("event_time", "body"), lateness), "body")
-    publish = publish_whole if lateness is None else append_rows
-    return publish(count_in_windows(words, length, slide, ["word"]), run)
+    timed = messages.select("event_time", "body")
+    if lateness is None:
+        return publish_window_counts(split_into_words(timed, "body"), run, length, slide, ["word"])
+    words = split_into_words(with_event_clock(timed, lateness), "body")
+    return append_rows(count_in_windows(words, length, slide, ["word"]), run)
 
 
 def upsert_sender_counts(

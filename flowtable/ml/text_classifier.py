@@ -8,9 +8,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtable.ml.classifiers import NothingToLearn
+from flowtable.ml.classifiers import NothingToLearn, drop_training_summary
 from flowtable.ml.text_features import hashing_stages
 from flowtable.plans.reuse import cached
+from flowtable.plans.sizing import on_all_cores
 
 
 @dataclass(frozen=True)
@@ -34,10 +35,11 @@ class TextClassifier:
         if labeled.isEmpty():
             raise NothingToLearn("no text has a label of 0 or 1")
         hashing = PipelineModel(hashing_stages("_text", buckets, "features"))
-        examples = hashing.transform(labeled.select(F.col(text).alias("_text"), F.col(label).alias("label")))
+        labeled = on_all_cores(labeled).select(F.col(text).alias("_text"), F.col(label).alias("label"))
         # The estimator reads its input twice before it keeps a copy, and hashing costs more than the fit.
-        with cached(examples.select("features", "label")) as training:
+        with cached(hashing.transform(labeled).select("features", "label")) as training:
             regression = LogisticRegression(maxIter=max_iterations, regParam=penalty).fit(training)
+        drop_training_summary(regression)
         return cls(PipelineModel([*hashing.stages, regression]))
 
     @classmethod
@@ -50,6 +52,6 @@ class TextClassifier:
 
     def score(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the ``probability`` of label 1 and the ``prediction`` to a table or stream. Null texts are left out."""
-        scored = self.pipeline.transform(rows.where(F.col(text).isNotNull()).withColumn("_text", F.col(text)))
+        scored = self.pipeline.transform(on_all_cores(rows.dropna(subset=text)).withColumn("_text", F.col(text)))
         probability = vector_to_array(F.col("probability"))[1]
         return scored.select(*rows.columns, probability.alias("probability"), "prediction")

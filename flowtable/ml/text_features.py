@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -12,23 +13,24 @@ from flowtable.functions.text import tokens, words
 from flowtable.operators.grouping import count_by
 from flowtable.operators.joins import look_up
 from flowtable.plans.reuse import compute_once
+from flowtable.plans.sizing import on_all_cores
 from flowtable.plans.workspace import materialize
 
 
 def tfidf_terms(texts: DataFrame, text: str) -> DataFrame:
     """Replace ``text`` by one row per distinct token: ``term``, ``tf``, ``df`` and ``weight``. Null texts go.
 
-    The weight is ``tf * ln((N + 1) / (df + 1))`` for N texts. Terms are counted inside their row, without a
+    The weight is ``tf * ln((N + 1) / (df + 1))`` for N texts. Terms are counted once, inside their row, without a
     shuffle. Most terms occur in one text only, so the table of document frequencies lists just the others.
     """
     texts = texts.where(F.col(text).isNotNull())
     others = [column for column in texts.columns if column != text]
-    occurrences = texts.select(F.explode(F.array_distinct(tokens(text))).alias("term"))
-    shared_terms = materialize(count_by(occurrences, "term").where(F.col("n") > 1))
-    counts = texts.select(*others, F.inline(value_counts(tokens(text))).alias("term", "tf"))
+    split = compute_once(on_all_cores(texts), _tokens=tokens(text))
+    counts = materialize(split.select(*others, F.inline(value_counts("_tokens")).alias("term", "tf")))
+    shared_terms = materialize(count_by(counts, "term").where(F.col("n") > 1))
     df = F.coalesce("n", F.lit(1))
     weight = F.col("tf") * F.log((texts.count() + 1) / (df + 1))
-    joined = look_up(counts, shared_terms, ["term"], keys_from=occurrences)
+    joined = look_up(counts, shared_terms, ["term"])
     return joined.select(*others, "term", "tf", df.alias("df"), weight.alias("weight"))
 
 
@@ -38,9 +40,9 @@ def tfidf_buckets(texts: DataFrame, text: str, buckets: int) -> DataFrame:
     The model is one number per bucket whatever the vocabulary, so nothing is joined or shuffled.
     """
     others = [column for column in texts.columns if column != text]
-    hashed = texts.where(F.col(text).isNotNull())
-    for stage in hashing_stages(text, buckets, "counts"):
-        hashed = stage.transform(hashed)
+    hashing = PipelineModel(hashing_stages(text, buckets, "counts"))
+    # Fitting and weighting both read the counts, and storing them costs less than hashing twice.
+    hashed = materialize(hashing.transform(on_all_cores(texts.dropna(subset=text))).select(*others, "counts"))
     if hashed.isEmpty():
         weighted = hashed.withColumn("weights", F.col("counts"))
     else:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowtable.functions.text import words
 from flowtable.operators.grouping import count_by
-from flowtable.plans.sizing import task_count
+from flowtable.plans.sizing import on_all_cores, task_count
 from flowtable.plans.workspace import materialize
 
 # What the trainer keeps per word besides the word and its vectors, mostly its path in a Huffman tree.
@@ -32,7 +32,7 @@ def learn_embeddings(
     texts: DataFrame, id_column: str, text: str, size: int, seed: int = 0, model_bytes: int = 256 << 20
 ) -> Embeddings:
     """Learn vectors of ``size`` numbers from the non-null texts. A text without words gets zeros."""
-    corpus = texts.where(F.col(text).isNotNull()).select(id_column, words(text).alias("words"))
+    corpus = on_all_cores(texts.dropna(subset=text)).select(id_column, words(text).alias("words"))
     least_count, least_trained = _count_limits(corpus, size, model_bytes)
     if least_count is None:
         zeros = F.array_repeat(F.lit(0.0), size).alias("vector")

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 _BYTES_PER_TASK = 32 << 20
+_LEAST_BYTES_PER_TASK = 128 << 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -35,6 +36,20 @@ def task_count(rows: DataFrame, growth: float = 1) -> int:
     return max(spark.sparkContext.defaultParallelism, needed)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal a small input out over the idle cores, ahead of work that costs far more per row than a shuffle.
+
+    Spark reads a few megabytes of compressed files in one or two tasks, however many rows they hold. A stream, or an
+    input whose splits keep over half of the cores busy, is returned as it is, so large tables are never shuffled for this.
+    """
+    if rows.isStreaming:
+        return rows
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    splits = 1 + size // _settings(spark).filesOpenCostInBytes()
+    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks >= 2 * splits else rows
+
+
 def executor_memory_bytes(spark: SparkSession) -> int:
     """The heap that all present executors together have for data."""
     executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()

@@ -19,6 +19,11 @@ class Location:
         file_system, path = self.resolve()
         return file_system.exists(path)
 
+    def is_mounted(self) -> bool:
+        """True for a folder of the operating system, such as a network mount, as opposed to HDFS or an object store."""
+        file_system, _ = self.resolve()
+        return file_system.getUri().getScheme() == "file"
+
     def require_absent(self) -> None:
         """Fail before a job starts rather than at its final write."""
         if self.exists():

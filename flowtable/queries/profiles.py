@@ -96,8 +96,7 @@ PROFILES_SORT_BY_AGE_SQL = f"""
 def stream_young_hobby_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Watch the folder of profile files and count the hobbies of people under 25."""
     folder = _profile_files(spark, sf_dir)
-    with count_hobbies(spark, folder, Run.over(read_lines(spark, folder)), younger_than=25) as job:
-        return job.wait().result()
+    return count_hobbies(spark, folder, Run.over(read_lines(spark, folder)), younger_than=25).finish()
 
 
 STREAM_YOUNG_HOBBY_COUNTS_SQL = f"SELECT hobby, count(*) AS n FROM {_PROFILES} WHERE age < 25 GROUP BY hobby"

@@ -30,8 +30,7 @@ def stream_socket_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the words of each two-second batch of a line feed, with the recorded messages in place of a socket."""
     feed = open_lines(spark, folder=table_path(sf_dir, "topic_messages"), file_format="parquet")
     run = Run.over(load(spark, sf_dir, "topic_messages"))
-    with messages.count_words_per_batch(feed, run, timedelta(seconds=2)) as job:
-        return job.wait().result()
+    return messages.count_words_per_batch(feed, run, timedelta(seconds=2)).finish()
 
 
 STREAM_SOCKET_WORD_COUNT_SQL = f"""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from flowtable.jobs import messages
 from flowtable.queries import sql_fragments as sql
-from flowtable.queries.tables import load, run_stream
-from flowtable.streaming.control import Run, StreamingJob
+from flowtable.queries.tables import load, run_stream, watch
+from flowtable.streaming.control import Run
 from flowtable.streaming.queue import replay
 from flowtable.streaming.sinks import append_rows
 from flowtable.streaming.sources import subscribe
@@ -70,12 +70,9 @@ STREAM_EXACTLY_ONCE_FILTER_SQL = """
 
 def stream_union_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the streams of alerts and of audit messages into one, keeping duplicates."""
-
-    def job(stream: DataFrame, run: Run) -> StreamingJob:
-        united = subscribe(stream, "alerts").unionByName(subscribe(stream, "audit"))
-        return append_rows(united.select("message_id", "topic", "arrival_time", "body"), run)
-
-    return run_stream(spark, sf_dir, "topic_messages", job)
+    alerts, audit = (subscribe(watch(spark, sf_dir, "topic_messages"), topic) for topic in ("alerts", "audit"))
+    united = alerts.unionByName(audit).select("message_id", "topic", "arrival_time", "body")
+    return append_rows(united, Run.over(load(spark, sf_dir, "topic_messages"))).finish()
 
 
 STREAM_UNION_TOPICS_SQL = """

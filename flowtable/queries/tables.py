@@ -4,18 +4,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtable.plans.workspace import new_folder
+from flowtable.sources.cells import CELL_SCHEMA
 from flowtable.sources.text import write_lines
 from flowtable.streaming.control import Run, StartJob
 from flowtable.streaming.sources import parquet_stream
 
+_LINES = "line_id bigint, file_name string, line string"
+
+SCHEMAS = {
+    "topic_messages": (
+        "message_id bigint, topic string, thread_id bigint, sender_id bigint, "
+        "event_time timestamp_ntz, arrival_time timestamp_ntz, body string"
+    ),
+    "keyed_values": "pair_id bigint, pair_key string, pair_value int, arrival_time timestamp_ntz",
+    "rating_lines": _LINES,
+    "movie_lines": _LINES,
+    "payment_lines": _LINES,
+    "number_lines": _LINES,
+    "flower_lines": _LINES,
+    "person_lines": "line_id bigint, folder string, file_name string, line string",
+    "student_cells": CELL_SCHEMA,
+    "labeled_texts": "text_id bigint, text_body string, text_label double",
+    "graph_vertices": (
+        "vertex_id bigint, vertex_name string, vertex_kind string, "
+        "scores array<int>, devices array<struct<device:string,chip:string>>"
+    ),
+    "graph_edges": "src_id bigint, dst_id bigint, relation string",
+}
+
 
 def table_path(sf_dir: str, name: str) -> str:
+    """Where a table lies, as one Parquet file or a folder of them."""
     return f"{str(sf_dir).rstrip('/')}/{name}.parquet"
 
 
 def load(spark: SparkSession, sf_dir: str, name: str, *columns: str) -> DataFrame:
     """A table, or only the named columns of it."""
-    table = spark.read.parquet(table_path(sf_dir, name))
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(sf_dir, name))
     return table.select(*columns) if columns else table
 
 
@@ -31,7 +56,11 @@ def as_text_files(rows: DataFrame, line: str = "line") -> str:
     return folder
 
 
+def watch(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """A table as a stream of its files."""
+    return parquet_stream(spark, table_path(sf_dir, name), SCHEMAS[name])
+
+
 def run_stream(spark: SparkSession, sf_dir: str, name: str, start: StartJob) -> DataFrame:
     """The result of a streaming job that watches a table's files. It must not depend on the order of rows."""
-    with start(parquet_stream(spark, table_path(sf_dir, name)), Run.over(load(spark, sf_dir, name))) as job:
-        return job.wait().result()
+    return start(watch(spark, sf_dir, name), Run.over(load(spark, sf_dir, name))).finish()

@@ -4,10 +4,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Sorts leave checkpoints on shared storage, which Spark otherwise keeps for ever.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and iterative jobs run the same steps again and again; these let them share the compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the Python call site of every column expression triples the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str = "flowtable", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session without Spark's web page. The jobs also run in any session that a caller has.
 
     Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit`` or from ``settings``.
     """
-    return SparkSession.builder.appName(name).config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()

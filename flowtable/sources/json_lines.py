@@ -1,10 +1,13 @@
 """JSON documents held one per row in the column ``line``, read strictly. No line ever stops a job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtable.functions import strict_json
 from flowtable.plans.reuse import compute_once
+from flowtable.plans.sizing import on_all_cores
 from flowtable.sources.records import Schema, as_struct_type
 
 
@@ -26,11 +29,9 @@ def parse_objects(lines: DataFrame, schema: Schema) -> DataFrame:
     A member that is missing or of another type is null, so ``"age": "7"`` is not an integer. Names are
     case-sensitive, and of repeated members the last counts.
     """
-    columns = [
-        strict_json.member("_members", field.name, field.dataType).alias(field.name)
-        for field in as_struct_type(schema)
-    ]
-    return _with_members(lines).where(F.col("_members").isNotNull()).select(*columns)
+    fields, members = as_struct_type(schema), F.col("_members")
+    columns = [strict_json.typed_value(members[field.name], field.dataType).alias(field.name) for field in fields]
+    return _with_members(lines, fields.names).where(members.isNotNull()).select(*columns)
 
 
 def infer_member_kinds(lines: DataFrame) -> DataFrame:
@@ -39,10 +40,8 @@ def infer_member_kinds(lines: DataFrame) -> DataFrame:
     Integers mixed with fractions are 'number'. Any other mixture is 'string', as is a member that is always
     null. Every line is read, and the result is a table, so the number of distinct members is not limited.
     """
-    entries = _with_members(lines).select(F.explode("_members").alias("entry"))
-    seen = entries.select(
-        strict_json.member_name("entry").alias("member"), strict_json.member_kind("entry").alias("kind")
-    ).distinct()
+    entries = _with_members(lines).select(F.explode("_members").alias("member", "value"))
+    seen = entries.select("member", strict_json.value_kind("value").alias("kind")).distinct()
     kinds = F.sort_array(F.collect_set("kind"))
     widest = (
         F.when(F.size(kinds) == 1, F.get(kinds, 0))
@@ -52,7 +51,6 @@ def infer_member_kinds(lines: DataFrame) -> DataFrame:
     return seen.groupBy("member").agg(widest.alias("kind"))
 
 
-def _with_members(lines: DataFrame) -> DataFrame:
-    return compute_once(
-        lines, _parsed=strict_json.parse_object("line"), _members=strict_json.object_members("_parsed")
-    )
+def _with_members(lines: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    parsed = strict_json.parse_object("line", names)
+    return compute_once(on_all_cores(lines), _parsed=parsed, _members=strict_json.object_members("_parsed"))

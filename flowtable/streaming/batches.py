@@ -7,7 +7,6 @@ new batches plus the one that was still open. A delivery out of order costs more
 is ever dropped.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
@@ -15,18 +14,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtable.functions.clock import interval, interval_text, micros
+from flowtable.functions.clock import micros
 from flowtable.functions.columns import ColumnOrName, as_column
 from flowtable.operators.grouping import collect_sides, stack_sides
 from flowtable.operators.joins import join_by_key
+from flowtable.operators.windows import in_windows, interval_start, pane_length
 from flowtable.plans.reuse import cached
 from flowtable.plans.sizing import task_count
-from flowtable.streaming.control import Run, StreamingJob
+from flowtable.streaming.control import Operation, Run, StreamingJob, unchanged
 from flowtable.streaming.joins import unite_sides, unpack_side
 from flowtable.streaming.timelines import BEGINNING, IntervalTable, TimedParts, time_range
 
-Operation = Callable[[DataFrame], DataFrame]
-
 
 class Measure(NamedTuple):
     """An aggregate that can be applied again to its own results, such as ``Measure(F.max, "price")``."""
@@ -41,13 +39,12 @@ class Measure(NamedTuple):
 
 def in_batches(stream: DataFrame, length: timedelta) -> DataFrame:
     """Replace ``arrival_time`` by ``batch_start``."""
-    batch_start = F.window("arrival_time", interval_text(length))["start"]
     others = [column for column in stream.columns if column != "arrival_time"]
-    return stream.select(batch_start.alias("batch_start"), *others)
+    return stream.select(interval_start("arrival_time", length).alias("batch_start"), *others)
 
 
 def transform_batches(
-    stream: DataFrame, run: Run, length: timedelta, operation: Operation, summarise: Operation = lambda rows: rows
+    stream: DataFrame, run: Run, length: timedelta, operation: Operation, summarise: Operation = unchanged
 ) -> StreamingJob:
     """Apply any DataFrame operation, such as a ranking, to every batch.
 
@@ -90,8 +87,8 @@ def reduce_windows(
 ) -> StreamingJob:
     """One row per sliding window and key with its measures, partly filled windows included.
 
-    The work is incremental without needing an inverse function. A row is reduced once, into the longest batch
-    that divides both length and slide, and only those totals are combined into windows.
+    The work is incremental without needing an inverse function. A row is reduced once, into a batch that is one
+    pane of the windows, and only those totals are combined.
     """
 
     def per_batch(rows: DataFrame) -> DataFrame:
@@ -101,7 +98,8 @@ def reduce_windows(
         if keys:
             # Even a hot key has only one total per batch, and moving those is cheaper than one copy per window.
             totals = totals.repartition(task_count(totals, growth=length / slide), *keys)
-        return _reduce(_in_windows(totals, length, slide), ["window_start", "window_end", *keys], measures)
+        windowed = in_windows(totals, "batch_start", length, slide)
+        return _reduce(windowed, ["window_start", "window_end", *keys], measures)
 
     return _over_windows(_measured(stream, keys, measures), run, length, slide, per_batch, per_window)
 
@@ -112,14 +110,18 @@ def transform_windows(
     length: timedelta,
     slide: timedelta,
     operation: Operation,
-    summarise: Operation = lambda rows: rows,
+    summarise: Operation = unchanged,
 ) -> StreamingJob:
     """Like :func:`transform_batches` for sliding windows.
 
     ``summarise`` still works by ``batch_start``. ``operation`` gets each of its rows once per window that holds it,
     with ``window_start`` and ``window_end`` as the keys.
     """
-    return _over_windows(stream, run, length, slide, summarise, lambda rows: operation(_in_windows(rows, length, slide)))
+
+    def per_window(summaries: DataFrame) -> DataFrame:
+        return operation(in_windows(summaries, "batch_start", length, slide))
+
+    return _over_windows(stream, run, length, slide, summarise, per_window)
 
 
 def join_batches(left: DataFrame, right: DataFrame, run: Run, length: timedelta, key: str) -> StreamingJob:
@@ -153,24 +155,11 @@ def _reduce(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure
     return rows.groupBy(*keys).agg(*(measure.reduce(F.col(name)).alias(name) for name, measure in measures.items()))
 
 
-def _in_windows(rows: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
-    """Replace ``batch_start`` by each window that holds it. Unlike a sliding ``window``, this keeps the partitioning."""
-    others = [column for column in rows.columns if column != "batch_start"]
-    latest = F.window("batch_start", interval_text(slide))["start"]
-    earliest = F.col("batch_start") - interval(length - timedelta(microseconds=1))
-    starts = F.explode(F.sequence("_latest", earliest, -interval(slide)))
-    windowed = rows.withColumn("_latest", latest).withColumn("window_start", starts)
-    return windowed.select("window_start", (F.col("window_start") + interval(length)).alias("window_end"), *others)
-
-
 def _over_windows(
     stream: DataFrame, run: Run, length: timedelta, slide: timedelta, summarise: Operation, finish: Operation
 ) -> StreamingJob:
-    if not timedelta(0) < slide <= length:
-        raise ValueError("need 0 < slide <= length")
-    batch_length = timedelta(microseconds=math.gcd(micros(length), micros(slide)))
-    batches = in_batches(stream, batch_length)
-    return _summarise_then_finish(batches, run, summarise, finish, "window_start", length - batch_length)
+    pane = pane_length(length, slide)
+    return _summarise_then_finish(in_batches(stream, pane), run, summarise, finish, "window_start", length - pane)
 
 
 def _summarise_then_finish(

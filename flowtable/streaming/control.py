@@ -1,14 +1,15 @@
 """Starting, awaiting and stopping streaming jobs."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flowtable.plans.settings import defaulted
 from flowtable.plans.sizing import estimated_bytes, executor_memory_bytes
+from flowtable.plans.storage import Location
 from flowtable.plans.workspace import new_folder
 
 _ROCKSDB = {
@@ -17,6 +18,14 @@ _ROCKSDB = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a mounted folder, Spark's default way of committing a checkpoint file starts several shell processes. Hadoop's
+# plain file system renames just as atomically there, and it already keeps a checksum beside every file.
+_MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 # Compressed columns become objects on the heap, and the store keeps several versions of each.
 _STATE_BYTES_PER_INPUT_BYTE = 100
 
@@ -38,7 +47,13 @@ class StreamingJob:
         self.query.processAllAvailable()
         return self
 
+    def finish(self) -> DataFrame:
+        """Wait for a job that ends by itself, and return its result."""
+        with self:
+            return self.wait().result()
+
     def stop(self) -> None:
+        """End the query. A delivery that was under way is repeated when the job is started again."""
         self.query.stop()
 
     def __enter__(self) -> "StreamingJob":
@@ -79,7 +94,8 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.every // timedelta(milliseconds=1)} milliseconds")
-        with _defaults(spark, {} if self.small_state else _ROCKSDB):
+        # A query copies its settings when it starts, so they are only needed for that moment.
+        with defaulted(spark, self._settings(spark)):
             return StreamingJob(writer.option("checkpointLocation", self.path("checkpoint")).start(), result)
 
     def for_each_delivery(
@@ -92,23 +108,23 @@ class Run:
         """Call ``handle(rows, number)`` for every delivery. After a failure it gets the last one again."""
         return self.start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), result)
 
+    def _settings(self, spark: SparkSession) -> dict[str, str]:
+        """One state partition per core, and the state store and file handling that suit this run."""
+        settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        if not self.small_state:
+            settings |= _ROCKSDB
+        if Location(spark, self.folder).is_mounted():
+            settings |= _MOUNTED_CHECKPOINT
+        return settings
+
 
 StartJob = Callable[[DataFrame, Run], StreamingJob]
 """A streaming job with everything chosen but its input and its run."""
 
+Operation = Callable[[DataFrame], DataFrame]
+"""A step that a job applies to a table, with everything available that streams lack, such as sorts and rankings."""
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not chosen itself, plus one state partition per core.
 
-    A query copies its settings when it starts, so they are only set for that moment.
-    """
-    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **settings}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The operation that does nothing."""
+    return rows

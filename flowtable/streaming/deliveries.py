@@ -44,6 +44,7 @@ class DeliveryFolder:
         self._root = Location(spark, path)
         self._markers = self._root / "_finished"
         self._written: list[Delivery] = []
+        self._written_schema: StructType | None = None
 
     def finished(self, before: int | None = None) -> list[Delivery]:
         """The finished deliveries in order.
@@ -70,8 +71,9 @@ class DeliveryFolder:
             return finished[-1]
         delivery = Delivery(number, secrets.randbits(62), {})
         rows.write.partitionBy(*partition_by).parquet(self._table(delivery).path)
+        self._written_schema = rows.schema
         if describe:
-            delivery.facts.update(describe(self.read([delivery], rows.schema)))
+            delivery.facts.update(describe(self.read([delivery])))
         (self._markers / delivery.marker).make_empty_file()
         self._written.append(delivery)
         return delivery
@@ -81,7 +83,8 @@ class DeliveryFolder:
         if not deliveries:
             raise LookupError(f"nothing has been published to {self._root.path} yet")
         paths = [self._table(delivery).path for delivery in deliveries]
-        return self._root.spark.read.load(paths, "parquet", schema, basePath=self._root.path).drop("_attempt")
+        rows = self._root.spark.read.load(paths, "parquet", schema or self._written_schema, basePath=self._root.path)
+        return rows.drop("_attempt")
 
     def discard_before(self, number: int) -> None:
         """Remove the deliveries below ``number`` that this very object wrote. Those of earlier runs stay."""

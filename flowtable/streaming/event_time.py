@@ -8,22 +8,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowtable.functions.clock import from_instant, interval, interval_text, to_instant
+from flowtable.operators.grouping import count_by
 from flowtable.operators.joins import look_up
+from flowtable.operators.windows import in_windows, interval_start, pane_length
 from flowtable.streaming.control import Run, StreamingJob
 from flowtable.streaming.deliveries import DeliveryFolder
-from flowtable.streaming.sinks import SnapshotTable
+from flowtable.streaming.sinks import SnapshotTable, publish_whole
 
 _EVENT_INSTANT = "_event_instant"
 
 
-def with_event_clock(stream: DataFrame, lateness: timedelta | None = None) -> DataFrame:
+def with_event_clock(stream: DataFrame, lateness: timedelta) -> DataFrame:
     """Prepare a stream with an ``event_time`` for :func:`count_in_windows`. Rows without one are ignored.
 
-    With ``lateness``, a window closes and is forgotten once the greatest event time is that far past its end.
+    A window closes and is forgotten once the greatest event time is ``lateness`` past its end.
     Call this before splitting or filtering rows, so that every row moves the clock.
     """
     timed = stream.where(F.col("event_time").isNotNull()).withColumn(_EVENT_INSTANT, to_instant("event_time"))
-    return timed if lateness is None else timed.withWatermark(_EVENT_INSTANT, interval_text(lateness))
+    return timed.withWatermark(_EVENT_INSTANT, interval_text(lateness))
 
 
 def count_in_windows(clocked: DataFrame, length: timedelta, slide: timedelta, keys: Sequence[str]) -> DataFrame:
@@ -35,6 +37,22 @@ def count_in_windows(clocked: DataFrame, length: timedelta, slide: timedelta, ke
     )
 
 
+def publish_window_counts(
+    stream: DataFrame, run: Run, length: timedelta, slide: timedelta, keys: Sequence[str]
+) -> StreamingJob:
+    """Publish the counts of all windows of ``event_time`` after each delivery, so that no row is ever too late.
+
+    Nothing can be forgotten then, so the state holds one count per pane and key instead of one per window.
+    """
+
+    def per_window(counts: DataFrame) -> DataFrame:
+        windowed = in_windows(counts, "pane_start", length, slide)
+        return windowed.groupBy("window_start", "window_end", *keys).agg(F.sum("n").alias("n"))
+
+    paned = stream.withColumn("pane_start", interval_start("event_time", pane_length(length, slide)))
+    return publish_whole(count_by(paned, "pane_start", *keys), run, per_window)
+
+
 def separate_late_rows(stream: DataFrame, run: Run, lateness: timedelta, period: timedelta) -> StreamingJob:
     """Give every row a ``cutoff`` and a ``status``, and write each status to a folder of its own.
 
@@ -67,5 +85,4 @@ def separate_late_rows(stream: DataFrame, run: Run, lateness: timedelta, period:
     def read() -> DataFrame:
         return output.read(output.finished(), schema).select(*schema.names)
 
-    period_start = F.window("arrival_time", interval_text(period))["start"]
-    return run.for_each_delivery(stream.withColumn("_period", period_start), decide, read)
+    return run.for_each_delivery(stream.withColumn("_period", interval_start("arrival_time", period)), decide, read)

@@ -3,12 +3,12 @@
 Executors write them to shared storage. Unlike with Spark's memory sink, no result has to fit on one machine.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtable.streaming.control import Run, StreamingJob
+from flowtable.streaming.control import Operation, Run, StreamingJob, unchanged
 from flowtable.streaming.deliveries import DELIVERY, Delivery, DeliveryFolder
 
 _REMOVED = "_removed"
@@ -82,17 +82,21 @@ def append_rows(stream: DataFrame, run: Run) -> StreamingJob:
     return run.start(spark, writer, lambda: spark.read.schema(stream.schema).parquet(output))
 
 
-def publish_whole(aggregate: DataFrame, run: Run) -> StreamingJob:
-    """Complete mode: publish the whole aggregate after each delivery. No row is ever too late."""
+def publish_whole(aggregate: DataFrame, run: Run, prepare: Operation = unchanged) -> StreamingJob:
+    """Complete mode: after each delivery, pass the whole aggregate through ``prepare`` and publish it."""
     table = SnapshotTable(aggregate.sparkSession, run.path("output"))
-    return run.for_each_delivery(aggregate, table.replace, table.read, "complete")
+
+    def publish(whole: DataFrame, number: int) -> None:
+        table.replace(prepare(whole), number)
+
+    return run.for_each_delivery(aggregate, publish, table.read, "complete")
 
 
 def upsert_changes(
     aggregate: DataFrame,
     run: Run,
     keys: Sequence[str],
-    prepare: Callable[[DataFrame], DataFrame] = lambda changes: changes,
+    prepare: Operation = unchanged,
     remove_if: Column | bool = False,
 ) -> StreamingJob:
     """Update mode: after each delivery, pass the changed rows through ``prepare`` and upsert them by key."""

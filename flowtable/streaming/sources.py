@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowtable.functions.clock import from_instant
 
@@ -36,11 +37,11 @@ def text_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.text(folder).select(F.col("value").alias("body"), arrival_time.alias("arrival_time"))
 
 
-def parquet_stream(spark: SparkSession, path: str) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """The rows of a Parquet table, and of each file that is added to it later. The table may be a single file."""
     parent, slash, name = path.rstrip("/").rpartition("/")
     # A file stream refuses the path of a single file, but not a pattern that matches only that file.
-    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{parent}{slash}{{{name}}}")
+    return spark.readStream.schema(schema or spark.read.parquet(path).schema).parquet(f"{parent}{slash}{{{name}}}")
 
 
 def kafka_messages(spark: SparkSession, servers: str, topics: str) -> DataFrame:

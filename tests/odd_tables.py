@@ -12,6 +12,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flowtable.queries.tables import SCHEMAS
+
 INT_MAX, INT_MIN = 2**31 - 1, -(2**31)
 LONGEST = "9" * 18
 
@@ -103,19 +105,6 @@ VERTICES = [
 
 EDGES = [(1, 2, "a"), (1, 2, "a"), (1, 1, None), (2, 3, "b"), (3, 1, "b"), (-9, 4, "c"), (4, 2**62, "c"), (5, 4, "a")]
 
-SCHEMAS = {
-    "topic_messages": "message_id bigint, topic string, thread_id bigint, sender_id bigint, "
-    "event_time timestamp_ntz, arrival_time timestamp_ntz, body string",
-    "keyed_values": "pair_id bigint, pair_key string, pair_value int, arrival_time timestamp_ntz",
-    **dict.fromkeys(LINES, "line_id bigint, file_name string, line string"),
-    "person_lines": "line_id bigint, folder string, file_name string, line string",
-    "student_cells": "row_key string, col_family string, qualifier string, written_at timestamp_ntz, cell_value binary",
-    "labeled_texts": "text_id bigint, text_body string, text_label double",
-    "graph_vertices": "vertex_id bigint, vertex_name string, vertex_kind string, scores array<int>, "
-    "devices array<struct<device:string,chip:string>>",
-    "graph_edges": "src_id bigint, dst_id bigint, relation string",
-}
-
 
 def write_tables(folder: Path, rows_by_table: dict[str, list[tuple]]) -> Path:
     """Write all twelve tables; those that are not given stay empty."""

@@ -199,6 +199,11 @@ def damaged_documents() -> list[str]:
     return documents
 
 
+def declared_member(name: str, data_type):
+    members = strict_json.object_members(strict_json.parse_object("x", [name]))
+    return strict_json.typed_value(members[name], data_type)
+
+
 def test_json_is_read_exactly_as_strictly_as_the_standard_demands():
     documents = damaged_documents()
     members = strict_json.object_members(strict_json.parse_object("x"))
@@ -221,6 +226,20 @@ def test_json_is_read_exactly_as_strictly_as_the_standard_demands():
 )
 def test_a_member_counts_only_if_its_last_value_has_the_declared_type(data_type, expected):
     values = ['"7"', '""', '"\\u00e9\\n"', "7", "-0", "2147483648", "7.0", "1e1", "true", "null", "[7]", '{"v":7}']
-    member = strict_json.member(strict_json.object_members(strict_json.parse_object("x")), "v", data_type)
     documents = [f'{{"v":1, "v": {value} , "V":2}}' for value in values]
-    assert evaluate("string", documents, member) == [expected.get(value) for value in values]
+    assert evaluate("string", documents, declared_member("v", data_type)) == [expected.get(value) for value in values]
+
+
+def test_a_string_is_never_taken_for_another_type():
+    strings = ["7", "-7", "+7", " 7", "true", "false", "null", "NaN", "[1]", "{}", "~", "~7", '"', ':"7', "a:", ""]
+    spelled = {json.dumps(string): string for string in strings} | {'"\\u0037"': "7", "1e999": None}
+    documents = [f'{{"a:":"b:","v"\t: {value}}}' for value in spelled]
+    members = F.struct(*(declared_member("v", data_type) for data_type in (StringType(), IntegerType(), BooleanType())))
+    assert evaluate("string", documents, members) == [(string, None, None) for string in spelled.values()]
+
+
+def test_members_that_are_not_declared_are_checked_all_the_same():
+    documents = damaged_documents()
+    members = strict_json.object_members(strict_json.parse_object("x", ["absent"]))
+    expected = [isinstance(strictly_loaded(document), dict) for document in documents]
+    assert evaluate("string", documents, members.isNotNull()) == expected

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtable.jobs import messages, movies, numbers, profiles
+from flowtable.queries.tables import SCHEMAS
 from flowtable.streaming import sources
 from flowtable.streaming.batches import Measure, reduce_windows
 from flowtable.streaming.control import Run, StartJob, StreamingJob
@@ -20,7 +21,7 @@ from flowtable.streaming.queue import DatasetQueue
 from flowtable.streaming.sinks import SnapshotTable
 from flowtable.streaming.state import current_counts, update_state_by_key
 from tests.helpers import bag, frame, plain_words, text_folder
-from tests.odd_tables import SCHEMAS, START
+from tests.odd_tables import START
 
 TEN_SECONDS, FIVE_MINUTES, TEN_MINUTES = timedelta(seconds=10), timedelta(minutes=5), timedelta(minutes=10)
 

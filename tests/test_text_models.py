@@ -4,6 +4,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from flowtable.ml.classifiers import NothingToLearn
 from flowtable.ml.text_classifier import TextClassifier
@@ -80,6 +82,13 @@ def test_a_classifier_that_saw_one_label_predicts_it(label):
     assert bag(scored.select("probability", "prediction")) == bag([(label, label)] * 4)
 
 
+def test_a_classifier_scores_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    texts = frame("text string, label double", [("good", 1.0), ("bad", 0.0)])
+    scored = TextClassifier.fit(texts, "text", "label").score(texts, "text")
+    assert bag(scored.select("text", "prediction")) == bag(texts)
+
+
 def test_training_needs_a_labeled_text():
     with pytest.raises(NothingToLearn):
         TextClassifier.fit(frame("text string, label double", [("a", None), (None, 1.0)]), "text", "label")
