@@ -10,8 +10,9 @@ from flowtable.graph.pagerank import pagerank, pagerank_until_settled
 from flowtable.graph.property_graph import PropertyGraph
 from flowtable.jobs import files, flowers, movies, numbers, payments, people, profiles, students, words
 from flowtable.ml.text_classifier import TextClassifier
+from flowtable.ml.text_features import tfidf_terms
 from flowtable.operators.partitioning import by_remainder
-from flowtable.queries.catalogue import all_queries
+from flowtable.queries.catalogue import all_queries, purpose_of
 from flowtable.sources.cells import CellTable
 from flowtable.sources.files import FORMATS
 from flowtable.sources.jdbc import Database
@@ -23,6 +24,8 @@ COMMANDS = CommandList()
 _SOURCE = argument("source", "input file, folder or glob")
 _TARGET = argument("target", "output folder, which must not exist")
 _CELL_TABLE = argument("table", "folder of the cell table")
+_TEXTS = argument("texts", "Parquet table of texts")
+_TEXT = argument("--text", "column of the text", default="text_body")
 
 
 @COMMANDS.add(_SOURCE, *OUTPUT)
@@ -67,6 +70,12 @@ def load_payments(spark: SparkSession, options: Namespace) -> None:
     payments.validate_and_load(read_lines(spark, options.source), options.target)
 
 
+@COMMANDS.add(_SOURCE, *OUTPUT)
+def payment_reports(spark: SparkSession, options: Namespace) -> None:
+    """Sum up payment files per user, per product and overall."""
+    deliver(payments.summarise_payments(read_lines(spark, options.source)), options)
+
+
 @COMMANDS.add(
     argument("ratings", "files of user::movie::stars lines"),
     argument("movies", "files of movie::title lines"),
@@ -185,9 +194,9 @@ def classify_flowers(spark: SparkSession, options: Namespace) -> None:
 
 
 @COMMANDS.add(
-    argument("texts", "Parquet table of labeled texts"),
+    _TEXTS,
     argument("model", "folder for the model, which must not exist"),
-    argument("--text", "column of the text", default="text_body"),
+    _TEXT,
     argument("--label", "column of the 0/1 label", default="text_label"),
 )
 def train_text_classifier(spark: SparkSession, options: Namespace) -> None:
@@ -195,10 +204,17 @@ def train_text_classifier(spark: SparkSession, options: Namespace) -> None:
     TextClassifier.fit(spark.read.parquet(options.texts), options.text, options.label).save(options.model)
 
 
+@COMMANDS.add(_TEXTS, _TEXT, argument("--id", "column that identifies a text", default="text_id"), *OUTPUT)
+def weigh_terms(spark: SparkSession, options: Namespace) -> None:
+    """Give every term of every text its TF-IDF weight."""
+    deliver(tfidf_terms(spark.read.parquet(options.texts).select(options.id, options.text), options.text), options)
+
+
 @COMMANDS.add(
-    argument("name", "one of: %(choices)s", choices=all_queries(), metavar="name"),
+    argument("name", "one of the queries below", choices=all_queries(), metavar="name"),
     argument("tables", "folder with the Parquet tables"),
     *OUTPUT,
+    epilog="\n".join(f"{name}\n    {purpose_of(query)}" for name, query in all_queries().items()),
 )
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query."""

@@ -1,6 +1,6 @@
 """Declaring a subcommand next to the function that runs it."""
 
-from argparse import Namespace
+from argparse import Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
@@ -15,6 +15,7 @@ Check = Callable[[Namespace], str | None]
 
 
 def argument(name: str, description: str, **settings: Any) -> Argument:
+    """An argument or option, with the settings that ``argparse`` takes for it."""
     return name, {"help": description, **settings}
 
 
@@ -34,26 +35,36 @@ def deliver(result: DataFrame, options: Namespace) -> None:
 
 @dataclass(frozen=True)
 class Command:
-    """A subcommand, named after its function. ``check`` returns what is wrong with a combination of arguments."""
+    """A subcommand, named and described by its function.
+
+    ``check`` returns what is wrong with a combination of arguments, and ``epilog`` ends the command's help.
+    """
 
     run: Runner
     arguments: tuple[Argument, ...]
     check: Check
+    epilog: str | None
 
     def add_to(self, commands) -> None:
         name, summary = self.run.__name__.replace("_", "-"), self.run.__doc__
-        parser = commands.add_parser(name, help=summary, description=summary)
+        parser = commands.add_parser(
+            name, help=summary, description=summary, epilog=self.epilog, formatter_class=RawDescriptionHelpFormatter
+        )
         for flag, settings in self.arguments:
             parser.add_argument(flag, **settings)
         parser.set_defaults(command=self, usage_error=parser.error)
 
 
 class CommandList(list[Command]):
-    def add(self, *arguments: Argument, check: Check = lambda _: None) -> Callable[[Runner], Runner]:
+    """The subcommands of one module."""
+
+    def add(
+        self, *arguments: Argument, check: Check = lambda _: None, epilog: str | None = None
+    ) -> Callable[[Runner], Runner]:
         """Decorator that makes a function a subcommand."""
 
         def register(run: Runner) -> Runner:
-            self.append(Command(run, arguments, check))
+            self.append(Command(run, arguments, check, epilog))
             return run
 
         return register

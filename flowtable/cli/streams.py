@@ -6,17 +6,24 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from flowtable.cli.commands import CommandList, argument
-from flowtable.jobs import messages, profiles
+from flowtable.jobs import messages, movies, profiles
+from flowtable.sources.text import read_ordered_lines
 from flowtable.streaming.control import Run, StreamingJob
-from flowtable.streaming.sources import kafka_messages, open_lines, parquet_stream
+from flowtable.streaming.sources import kafka_messages, open_lines, parquet_stream, text_folder_lines
 
 COMMANDS = CommandList()
 
+
+def _duration(seconds: str) -> timedelta:
+    return timedelta(seconds=float(seconds))
+
+
 _RUN = (
     argument("run", "shared folder for checkpoint, state and output; give the same one to resume"),
-    argument("--seconds", "length of a batch, and how often to look for input", type=float, default=10),
+    argument("--seconds", "length of a batch, and how often to look for input", type=_duration, default="10"),
     argument("--once", "process the input there is and end", action="store_true"),
 )
+_MESSAGES = argument("folder", "folder to watch for Parquet files of messages")
 
 
 def _check_line_source(options: Namespace) -> str | None:
@@ -48,7 +55,7 @@ def stream_words(spark: SparkSession, options: Namespace) -> None:
         _follow(messages.count_all_words(lines, _run(options)))
     else:
         count = messages.count_words_per_batch if options.mode == "batch" else messages.count_words_across_batches
-        _follow(count(lines, _run(options), timedelta(seconds=options.seconds)))
+        _follow(count(lines, _run(options), options.seconds))
 
 
 @COMMANDS.add(
@@ -56,7 +63,7 @@ def stream_words(spark: SparkSession, options: Namespace) -> None:
     argument("topics", "comma-separated topics"),
     argument("--kafka", "bootstrap servers"),
     argument("--folder", "folder to watch for Parquet files of messages"),
-    argument("--window", "length of the window in seconds", type=float, default=120),
+    argument("--window", "length of the window in seconds", type=_duration, default="120"),
     check=_check_message_source,
 )
 def stream_topics(spark: SparkSession, options: Namespace) -> None:
@@ -65,8 +72,7 @@ def stream_topics(spark: SparkSession, options: Namespace) -> None:
         stream = kafka_messages(spark, options.kafka, options.topics)
     else:
         stream = parquet_stream(spark, options.folder)
-    length, slide = timedelta(seconds=options.window), timedelta(seconds=options.seconds)
-    _follow(messages.count_words_per_window(stream, _run(options), options.topics, length, slide))
+    _follow(messages.count_words_per_window(stream, _run(options), options.topics, options.window, options.seconds))
 
 
 @COMMANDS.add(
@@ -79,18 +85,51 @@ def stream_hobbies(spark: SparkSession, options: Namespace) -> None:
     _follow(profiles.count_hobbies(spark, options.folder, _run(options), options.under))
 
 
-@COMMANDS.add(
-    *_RUN,
-    argument("folder", "folder to watch for Parquet files of messages"),
-    argument("model", "folder of a saved text classifier"),
-)
+@COMMANDS.add(*_RUN, _MESSAGES, argument("model", "folder of a saved text classifier"))
 def stream_scores(spark: SparkSession, options: Namespace) -> None:
     """Score every message with a saved text classifier."""
     _follow(messages.score_messages(parquet_stream(spark, options.folder), _run(options), options.model))
 
 
+@COMMANDS.add(
+    *_RUN,
+    _MESSAGES,
+    argument("--window", "length of a window in seconds", type=_duration, default="600"),
+    argument("--slide", "seconds from one window to the next", type=_duration, default="300"),
+    argument("--lateness", "close a window this many seconds after its end, instead of never", type=_duration),
+)
+def stream_event_words(spark: SparkSession, options: Namespace) -> None:
+    """Count the words of messages in sliding windows of the sender's clock."""
+    stream = parquet_stream(spark, options.folder)
+    _follow(messages.count_words_by_event_time(stream, _run(options), options.window, options.slide, options.lateness))
+
+
+@COMMANDS.add(*_RUN, _MESSAGES, argument("--within", "seconds that a reply may take", type=_duration, default="600"))
+def stream_replies(spark: SparkSession, options: Namespace) -> None:
+    """Match requests to the replies of their thread."""
+    _follow(messages.match_replies(parquet_stream(spark, options.folder), _run(options), options.within))
+
+
+@COMMANDS.add(*_RUN, _MESSAGES, argument("text", "what a message must contain"))
+def stream_archive(spark: SparkSession, options: Namespace) -> None:
+    """Archive each message that contains a text exactly once."""
+    _follow(messages.archive_matching(parquet_stream(spark, options.folder), _run(options), options.text))
+
+
+@COMMANDS.add(
+    *_RUN,
+    argument("ratings", "folder to watch for files of user::movie::stars lines"),
+    argument("movies", "files of movie::title lines"),
+)
+def stream_top_movies(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table of the movies rated above four stars current."""
+    ratings = text_folder_lines(spark, options.ratings).withColumnRenamed("body", "line")
+    titles = movies.stored_titles(read_ordered_lines(spark, options.movies))
+    _follow(movies.track_top_rated(ratings, _run(options), titles))
+
+
 def _run(options: Namespace) -> Run:
-    return Run(options.run, None if options.once else timedelta(seconds=options.seconds))
+    return Run(options.run, None if options.once else options.seconds)
 
 
 def _follow(job: StreamingJob) -> None:

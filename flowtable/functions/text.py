@@ -2,6 +2,7 @@
 
 import re
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,6 +44,16 @@ def code_points(text: ColumnOrName) -> Column:
     return F.array_remove(F.split(text, ""), "")
 
 
+def composed(text: ColumnOrName) -> Column:
+    """The text in Unicode's composed form (NFC). Spark has no such function, so this one runs in Python."""
+
+    @F.pandas_udf("string")
+    def normalize(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFC")
+
+    return normalize(text)
+
+
 def is_blank(text: ColumnOrName) -> Column:
     """True if the text holds nothing but spaces and control characters (up to U+0020)."""
     return ~as_column(text).rlike(r"[^\x00-\x20]")

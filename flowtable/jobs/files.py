@@ -1,7 +1,10 @@
-"""Copying and converting folders of files. An output folder that exists is refused."""
+"""Copying, converting and describing folders of files. An output folder that exists is refused."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flowtable.plans.settings import overridden
+from flowtable.plans.workspace import materialize
 from flowtable.sources.files import read_table, read_untyped_csv, write_table
 from flowtable.sources.text import read_lines, write_lines
 
@@ -21,3 +24,24 @@ def convert_table(
 ) -> None:
     """Rewrite a table in another format."""
     write_table(read_table(spark, source, source_format, schema), target, target_format)
+
+
+def describe_json_columns(spark: SparkSession, path: str) -> DataFrame:
+    """Load JSON files without a schema, and list each ``column_name`` with its ``data_type`` and ``n_filled`` rows.
+
+    The types, nested ones included, are those that :func:`convert_table` would give the files.
+    """
+    # JSON tells 'name' from 'Name', and Spark refuses such a table unless it is told to do the same.
+    with overridden(spark, {"spark.sql.caseSensitive": "true"}):
+        return materialize(_describe_columns(spark.read.json(path, mode="DROPMALFORMED")))
+
+
+def _describe_columns(table: DataFrame) -> DataFrame:
+    # Names may hold dots and backticks, so the columns are addressed by position.
+    positional = table.toDF(*(f"c{index}" for index in range(len(table.columns))))
+    columns = [
+        F.struct(F.lit(name), F.lit(data_type), F.count(position))
+        for (name, data_type), position in zip(table.dtypes, positional.columns)
+    ]
+    listed = F.array(*columns).cast("array<struct<column_name:string,data_type:string,n_filled:bigint>>")
+    return positional.select(listed.alias("columns")).select(F.inline("columns"))

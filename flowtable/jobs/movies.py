@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flowtable.functions.numbers import mean_sort_key
 from flowtable.functions.text import split_fields, tuple_text
 from flowtable.jobs.payments import PAYMENT
-from flowtable.operators.grouping import cogroup
+from flowtable.operators.grouping import cogroup, cogroup_in_pages
 from flowtable.operators.joins import join_by_key, look_up
 from flowtable.operators.ordering import top_rows_per_group
 from flowtable.plans.storage import Location
@@ -25,6 +25,7 @@ RATING = RecordLayout("user string, movie_id bigint, stars decimal(18,9)", "::")
 MOVIE = RecordLayout("movie_id bigint, title string, genres string", "::", optional_fields=1)
 
 _RATED_MOVIE = RecordLayout("user_id bigint, movie_id bigint", "::")
+_USER_RATING = RecordLayout("user_id bigint, movie_id bigint, stars decimal(18,9)", "::")
 
 
 def rating_totals(rating_lines: DataFrame) -> DataFrame:
@@ -77,10 +78,26 @@ def user_activity(payment_lines: DataFrame, rating_lines: DataFrame) -> DataFram
     return cogroup(["user_id"], {"payments": payments, "movies": _RATED_MOVIE.parse(rating_lines.select("line"))})
 
 
+def fans_and_critics(rating_lines: DataFrame, liked_from: Decimal | int, page_size: int) -> DataFrame:
+    """Per ``movie_id``, the sorted users whose rating says that they ``liked`` it and those who ``disliked`` it.
+
+    A blockbuster has too many raters for one row, so the lists come in pages that are numbered by ``page_no``.
+    """
+    ratings = materialize(_USER_RATING.parse(rating_lines.select("line")))
+    likes = F.col("stars") >= liked_from
+    sides = {"liked": ratings.where(likes).drop("stars"), "disliked": ratings.where(~likes).drop("stars")}
+    return cogroup_in_pages(["movie_id"], sides, page_size)
+
+
+def stored_titles(movie_lines: DataFrame) -> DataFrame:
+    """The ``title`` of each ``movie_id`` as a stored table, which a stream can read for every delivery."""
+    return materialize(catalogue(movie_lines).select("movie_id", "title"))
+
+
 def track_top_rated(rating_lines: DataFrame, run: Run, titles: DataFrame, above: Decimal | int = 4) -> StreamingJob:
     """Keep a table of the movies whose mean is above the limit: upsert those that rise, remove those that fall.
 
-    ``titles`` has one ``title`` per ``movie_id``, as in :func:`catalogue`. Every delivery reads it, so store it first.
+    ``titles`` has one ``title`` per ``movie_id``, as :func:`stored_titles` gives them.
     """
 
     def with_titles(changed: DataFrame) -> DataFrame:

@@ -18,6 +18,11 @@ class Evaluation(NamedTuple):
     accuracy: float | None
     weighted_f1: float | None
 
+    def report(self) -> DataFrame:
+        """The confusion counts, with both scores repeated in every row."""
+        scores = {"accuracy": self.accuracy, "weighted_f1": self.weighted_f1}
+        return self.confusion.withColumns({name: F.lit(score).cast("double") for name, score in scores.items()})
+
 
 def evaluate(predictions: DataFrame, labels: Sequence[str]) -> Evaluation:
     """Count the confusions between the classes ``labels``, and derive accuracy and weighted F1 from the counts."""

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from flowtable.functions.columns import first_true
 
+TRAIN_TEST = {"train": 0.7, "test": 0.3}
+
 
 def assign_subsets(rows: DataFrame, id_column: str, shares: Mapping[str, float], seed: int) -> DataFrame:
     """Add a column ``subset`` with one of the names in ``shares``, drawn in proportion to its share.

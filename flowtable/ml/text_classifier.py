@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtable.ml.classifiers import NothingToLearn, drop_training_summary
+from flowtable.ml.evaluation import Evaluation, evaluate
+from flowtable.ml.split import TRAIN_TEST, assign_subsets
 from flowtable.ml.text_features import hashing_stages
 from flowtable.plans.reuse import cached
 from flowtable.plans.sizing import on_all_cores
@@ -55,3 +57,16 @@ class TextClassifier:
         scored = self.pipeline.transform(on_all_cores(rows.dropna(subset=text)).withColumn("_text", F.col(text)))
         probability = vector_to_array(F.col("probability"))[1]
         return scored.select(*rows.columns, probability.alias("probability"), "prediction")
+
+
+def evaluate_on_held_out(texts: DataFrame, text: str, label: str, seed: int = 0) -> Evaluation:
+    """Train on 70% of the labeled texts and score the others.
+
+    The split is drawn by text, not by row, so that no copy of a test text is among the training texts.
+    """
+    split = assign_subsets(texts.where(F.col(label).isin(0, 1)).select(text, label), text, TRAIN_TEST, seed)
+    trains = F.col("subset") == "train"
+    scored = TextClassifier.fit(split.where(trains), text, label).score(split.where(~trains), text)
+    classes = {"label": label, "predicted": "prediction"}
+    as_digits = [F.col(column).cast("int").cast("string").alias(name) for name, column in classes.items()]
+    return evaluate(scored.select(*as_digits), ["0", "1"])

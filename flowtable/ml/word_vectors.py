@@ -71,7 +71,8 @@ def _with_rare_words(trained: DataFrame, averaged: DataFrame, id_column: str, si
     def per_coordinate(aggregate) -> Column:
         return F.array(*(aggregate(F.col("vector")[index]) for index in range(size))).alias("vector")
 
-    occurrences = averaged.select(id_column, "vector", F.size("words").alias("length"), F.explode("words").alias("word"))
+    length, word = F.size("words").alias("length"), F.explode("words").alias("word")
+    occurrences = averaged.select(id_column, "vector", length, word)
     # The trained words fit the model's budget. All others are rarer than these, so none of them is a hot key.
     rare = materialize(occurrences.join(F.broadcast(trained.select("word")), "word", "left_anti"))
     inferred = rare.groupBy("word").agg(per_coordinate(F.avg))

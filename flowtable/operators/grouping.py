@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flowtable.functions.numbers import exact_sum, truncated_quotient
 from flowtable.operators.joins import look_up
 from flowtable.operators.ordering import number_rows
+from flowtable.plans.workspace import materialize
 
 
 def count_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -35,6 +36,7 @@ def cogroup(keys: Sequence[str], sides: Mapping[str, DataFrame]) -> DataFrame:
 
     Each side holds the keys and one value column, and its name in ``sides`` becomes the name of its list. There is
     no join: the sides are united, and every task packs its values of a key into one record before a single shuffle.
+    Where a key may have too many values for one row, use :func:`cogroup_in_pages`.
     """
     return collect_sides(stack_sides(keys, sides), keys, list(sides))
 
@@ -66,15 +68,21 @@ def group_in_pages(pairs: DataFrame, key: str, value: str, name: str, page_size:
 
     No value is left out, and no task or row ever holds a whole key, however large the key is.
     """
+    return cogroup_in_pages([key], {name: pairs.select(key, value)}, page_size)
+
+
+def cogroup_in_pages(keys: Sequence[str], sides: Mapping[str, DataFrame], page_size: int) -> DataFrame:
+    """Like :func:`cogroup` with every list cut as by :func:`group_in_pages`. A shorter side ends in empty pages.
+
+    One balanced sort numbers all values, and a value's page follows from how far it is behind the first of its list.
+    """
     if page_size < 1:
         raise ValueError("a page must hold at least one value")
+    numbered = number_rows(stack_sides(keys, sides), *keys, "_side", *sides)
     # Inside a struct, a null key joins like any other.
-    keyed = pairs.select(F.struct(key).alias("group"), value)
-    numbered = number_rows(keyed, F.col("group")[key], value)
-    starts = numbered.groupBy("group").agg(F.min("row_no").alias("first_row_no"))
-    page_no = truncated_quotient(F.col("row_no") - F.col("first_row_no"), F.lit(page_size))
-    return (
-        look_up(numbered, starts, ["group"])
-        .groupBy(F.col("group")[key].alias(key), page_no.alias("page_no"))
-        .agg(F.sort_array(F.collect_list(F.struct(value)))[value].alias(name))
-    )
+    listed = numbered.select(F.struct(*keys, "_side").alias("_list"), "row_no", *sides)
+    extents = listed.groupBy("_list").agg(F.min("row_no").alias("_first"), F.count("*").alias("_length"))
+    long_lists = materialize(extents.where(F.col("_length") > page_size))
+    page_no = F.coalesce(truncated_quotient(F.col("row_no") - F.col("_first"), F.lit(page_size)), F.lit(0))
+    paged = look_up(listed, long_lists, ["_list"]).select("_list.*", page_no.alias("page_no"), *sides)
+    return collect_sides(paged, [*keys, "page_no"], list(sides))

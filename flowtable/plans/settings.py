@@ -1,7 +1,7 @@
 """Session settings that one job needs for a while. The caller's own values are back afterwards."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,7 +22,6 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
-def defaulted(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
-    """Like :func:`overridden`, but only for the settings that the session has not chosen itself."""
-    unchosen = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    return overridden(spark, unchosen)
+def unchosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the defaults for which the session has no value of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

@@ -40,7 +40,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a small input out over the idle cores, ahead of work that costs far more per row than a shuffle.
 
     Spark reads a few megabytes of compressed files in one or two tasks, however many rows they hold. A stream, or an
-    input whose splits keep over half of the cores busy, is returned as it is, so large tables are never shuffled for this.
+    input whose splits keep over half of the cores busy, is returned as it is: a large table is never shuffled.
     """
     if rows.isStreaming:
         return rows

@@ -54,6 +54,11 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def purpose_of(query: Query) -> str:
+    """What a query does, in one sentence."""
+    return inspect.getdoc(query).splitlines()[0]
+
+
 def sql_of(query: Query) -> str | None:
     """The DuckDB statement that stands beside a query, if it has one."""
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

@@ -96,6 +96,23 @@ LIST_MAP_AND_FOLD_SQL = """
 """
 
 
+def list_reduce_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reduce each vertex's scores by subtraction from both ends, without a starting value; null if it has none."""
+    present = F.array_compact("scores").cast("array<bigint>")
+    return compute_once(load(spark, sf_dir, "graph_vertices"), present=present).select(
+        "vertex_id",
+        arrays.reduce_left("present", operator.sub).alias("from_left"),
+        arrays.reduce_right("present", operator.sub).alias("from_right"),
+    )
+
+
+LIST_REDUCE_SCORES_SQL = """
+    SELECT vertex_id, list_reduce(present, lambda done, s: done - s) AS from_left,
+           list_reduce(list_reverse(present), lambda done, s: s - done) AS from_right
+    FROM (SELECT *, nullif(list_filter(scores, lambda s: s IS NOT NULL), [])::BIGINT[] AS present FROM graph_vertices)
+"""
+
+
 def range_sequences_and_sums(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each vertex with n scores: the odd numbers up to n, and the sums of k*k and of 2^k for k from 1 to n."""
     n = F.coalesce(F.array_size("scores"), F.lit(0))
@@ -125,6 +142,18 @@ def device_map_update(spark: SparkSession, sf_dir: str) -> DataFrame:
 DEVICE_MAP_UPDATE_SQL = f"SELECT * FROM {_FINAL_DEVICES}"
 
 
+def device_map_put(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give every vertex a VelmoPad with a Quorvex T1 chip, in place of any that it has, and list the entries."""
+    updated = maps.put_all("chips", F.create_map(F.lit("VelmoPad"), F.lit("Quorvex T1")))
+    return _device_maps(spark, sf_dir).select("vertex_id", F.explode(updated).alias("device", "chip"))
+
+
+DEVICE_MAP_PUT_SQL = f"""
+    SELECT * FROM {_FINAL_DEVICES} WHERE device <> 'VelmoPad'
+    UNION ALL SELECT vertex_id, 'VelmoPad', 'Quorvex T1' FROM graph_vertices
+"""
+
+
 def device_map_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each vertex, the devices with a Quorvex chip, and whether it has a VelmoPad."""
     matching = maps.filter_values("chips", lambda chip: chip.contains("Quorvex"))

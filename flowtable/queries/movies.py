@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtable.jobs import movies
-from flowtable.plans.workspace import materialize, new_folder
+from flowtable.plans.workspace import new_folder
 from flowtable.queries import sql_fragments as sql
 from flowtable.queries.tables import as_text_files, load
 from flowtable.streaming.queue import replay
@@ -92,9 +92,25 @@ COGROUP_USER_ACTIVITY_SQL = f"""
 """
 
 
+def cogroup_movie_raters_in_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each movie, the users who gave it three stars or more beside those who gave fewer, in pages of 1,000."""
+    return movies.fans_and_critics(load(spark, sf_dir, "rating_lines"), liked_from=3, page_size=1_000)
+
+
+COGROUP_MOVIE_RATERS_IN_PAGES_SQL = f"""
+    SELECT movie_id, page_no, coalesce(list(user_id ORDER BY user_id) FILTER (stars >= 3), []) AS liked,
+           coalesce(list(user_id ORDER BY user_id) FILTER (stars < 3), []) AS disliked
+    FROM (
+        SELECT *, (row_number() OVER (PARTITION BY movie_id, stars >= 3 ORDER BY user_id) - 1) // 1000 AS page_no
+        FROM {_RATING_FIELDS} WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND stars IS NOT NULL
+    )
+    GROUP BY movie_id, page_no
+"""
+
+
 def stream_top_rated_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a table of the movies above four stars current while ratings arrive, with a restart midway."""
-    titles = materialize(movies.catalogue(load(spark, sf_dir, "movie_lines")).select("movie_id", "title"))
+    titles = movies.stored_titles(load(spark, sf_dir, "movie_lines"))
     ratings = load(spark, sf_dir, "rating_lines", "line_id", "line")
     return replay(ratings, "line_id", partial(movies.track_top_rated, titles=titles))
 

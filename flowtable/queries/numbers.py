@@ -11,7 +11,7 @@ from flowtable.operators.sketches import split_points
 from flowtable.plans.workspace import new_folder, temporary_folder
 from flowtable.queries import sql_fragments as sql
 from flowtable.queries.tables import as_text_files, load
-from flowtable.sources.ranges import integer_slices
+from flowtable.sources.generated import integer_slices
 from flowtable.sources.text import read_numbered_files
 from flowtable.streaming.control import Run
 from flowtable.streaming.queue import DatasetQueue

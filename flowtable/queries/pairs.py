@@ -6,10 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtable.functions.columns import match
+from flowtable.functions.text import composed
 from flowtable.operators import grouping, pairs, reducing
 from flowtable.queries.tables import load
 
 
+def _add(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return pc.add_checked(left, right).to_numpy()
+
+
+def _farther_from_zero(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.where(left + right >= 0, np.maximum(left, right), np.minimum(left, right))
+
+
+_RULES = {"total": _add, "extreme": _farther_from_zero}
+
+
 def map_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add 10 to every value and keep the keys."""
     table = load(spark, sf_dir, "keyed_values", "pair_id", "pair_key", "pair_value")
@@ -19,6 +31,18 @@ def map_values(spark: SparkSession, sf_dir: str) -> DataFrame:
 MAP_VALUES_SQL = "SELECT pair_id, pair_key, pair_value::BIGINT + 10 AS mapped_value FROM keyed_values"
 
 
+def count_by_normalized_key(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count the pairs of each key, taking the Unicode spellings of one text as the same key.
+
+    The rule runs in Python, so the pairs are counted first and it sees each spelling only once.
+    """
+    spellings = grouping.count_by(load(spark, sf_dir, "keyed_values"), "pair_key")
+    return pairs.map_values(spellings, "pair_key", composed).groupBy("pair_key").agg(F.sum("n").alias("n"))
+
+
+COUNT_BY_NORMALIZED_KEY_SQL = "SELECT nfc_normalize(pair_key) AS pair_key, count(*) AS n FROM keyed_values GROUP BY 1"
+
+
 def keys_and_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the pairs apart into their keys and their values."""
     return pairs.stack_keys_and_values(load(spark, sf_dir, "keyed_values"), "pair_key", "pair_value")
@@ -58,16 +82,8 @@ MEAN_BY_KEY_TRUNCATED_SQL = """
 
 def reduce_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reduce each key's values by two rules: add them, and keep the one farthest from zero."""
-
-    def add(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return pc.add_checked(left, right).to_numpy()
-
-    def farther_from_zero(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return np.where(left + right >= 0, np.maximum(left, right), np.minimum(left, right))
-
-    rules = {"total": add, "extreme": farther_from_zero}
     value = F.col("pair_value").cast("long")
-    reduced = reducing.reduce_by_key(load(spark, sf_dir, "keyed_values"), "pair_key", value, rules)
+    reduced = reducing.reduce_by_key(load(spark, sf_dir, "keyed_values"), "pair_key", value, _RULES)
     return reduced.withColumn("extreme", F.col("extreme").cast("int"))
 
 
@@ -110,6 +126,17 @@ GLOBAL_REDUCE_SQL = """
 """
 
 
+def global_reduce_by_rule(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reduce the values of the whole collection by two rules: add them, and keep the one farthest from zero."""
+    return reducing.reduce_all(load(spark, sf_dir, "keyed_values"), F.col("pair_value").cast("long"), _RULES)
+
+
+GLOBAL_REDUCE_BY_RULE_SQL = """
+    SELECT sum(value)::BIGINT AS total, first(value ORDER BY abs(value) DESC, value DESC) AS extreme
+    FROM (SELECT pair_value::BIGINT AS value FROM keyed_values WHERE pair_value IS NOT NULL) HAVING count(*) > 0
+"""
+
+
 def group_values_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One sorted list per vertex of the targets of its edges."""
     return grouping.group_values(load(spark, sf_dir, "graph_edges"), ["src_id"], "dst_id", "dst_ids")

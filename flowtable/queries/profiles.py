@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtable.jobs.files import describe_json_columns
 from flowtable.jobs.profiles import count_hobbies, export_names_and_ages, parse_profiles, sort_by_age
 from flowtable.operators.grouping import count_by
 from flowtable.plans.workspace import new_folder
@@ -14,7 +15,8 @@ from flowtable.streaming.control import Run
 # DuckDB also accepts trailing commas, NaN and Infinity, so those are looked for outside string literals.
 _DOCUMENTS = r"""(
     SELECT line, regexp_replace(line, '"([^"\\]|\\.)*"', '""', 'g') AS skeleton,
-           CASE WHEN json_valid(line) AND NOT regexp_matches(skeleton, '(?i),\s*[]}]|nan|inf') THEN line::JSON END AS doc
+           CASE WHEN json_valid(line) AND NOT regexp_matches(skeleton, '(?i),\s*[]}]|nan|inf')
+                THEN line::JSON END AS doc
     FROM person_lines WHERE folder = 'profiles'
 )"""
 
@@ -58,6 +60,11 @@ PROFILES_INFER_SCHEMA_SQL = f"""
 """
 
 
+def profiles_inferred_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the profile files as a table with inferred types, and report each column's type and filled rows."""
+    return describe_json_columns(spark, _profile_files(spark, sf_dir))
+
+
 def profiles_json_to_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the name and age of every profile as CSV and read the export back."""
     return export_names_and_ages(spark, _profile_files(spark, sf_dir), new_folder(spark, "export"))

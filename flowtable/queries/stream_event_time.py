@@ -72,7 +72,8 @@ def stream_drop_late_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 STREAM_DROP_LATE_ROWS_SQL = f"""
     SELECT message_id, max(event_time) OVER earlier_periods - INTERVAL 10 MINUTE AS cutoff,
-           CASE WHEN event_time IS NULL THEN 'no_time' WHEN event_time <= cutoff THEN 'dropped' ELSE 'kept' END AS status
+           CASE WHEN event_time IS NULL THEN 'no_time' WHEN event_time <= cutoff THEN 'dropped'
+                ELSE 'kept' END AS status
     FROM topic_messages
     WINDOW earlier_periods AS (
         ORDER BY {sql.interval_start("arrival_time", 1800)} GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING

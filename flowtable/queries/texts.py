@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowtable.functions.columns import constant
 from flowtable.functions.text import tokens
 from flowtable.jobs.messages import score_messages
-from flowtable.ml.text_classifier import TextClassifier
+from flowtable.ml.text_classifier import TextClassifier, evaluate_on_held_out
 from flowtable.ml.text_features import count_vectors, fit_vocabulary, tfidf_buckets, tfidf_terms
 from flowtable.ml.word_vectors import learn_embeddings
 from flowtable.plans.workspace import temporary_folder
@@ -93,6 +93,11 @@ def text_classifier_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     return TextClassifier.fit(texts, "text_body", "text_label").score(texts, "text_body")
 
 
+def text_classifier_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Confusion counts, accuracy and weighted F1 of the text classifier on labeled texts that it has not seen."""
+    return evaluate_on_held_out(load(spark, sf_dir, "labeled_texts"), "text_body", "text_label").report()
+
+
 def stream_text_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save the text classifier, then score the message stream with the reloaded model."""
     with temporary_folder(spark, "model") as model_path:

@@ -6,6 +6,7 @@ place: a write adds versions, and a scan picks the newest.
 
 import time
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,9 +57,12 @@ class CellTable:
             return self.spark.read.schema(CELL_SCHEMA).parquet()
         return self.spark.read.schema(CELL_SCHEMA).parquet(self.path)
 
-    def scan(self, family: str, schema: Schema) -> DataFrame:
-        """The current state as typed rows; see :func:`newest_rows`."""
-        return newest_rows(self.cells(), family, schema)
+    def scan(self, family: str, schema: Schema, as_of: datetime | None = None) -> DataFrame:
+        """The current state as typed rows, or the state at the UTC time ``as_of``; see :func:`newest_rows`."""
+        cells = self.cells()
+        if as_of is not None:
+            cells = cells.where(F.col("written_at") <= F.lit(as_of.isoformat()).cast("timestamp_ntz"))
+        return newest_rows(cells, family, schema)
 
     def append(self, cells: DataFrame) -> None:
         """Add cells with the version times that they have."""

@@ -9,6 +9,7 @@ from flowtable.plans.storage import Location
 from flowtable.sources.text import protect_leading_mark
 
 FORMATS = ("parquet", "json", "csv")
+WRITE_MODES = ("errorifexists", "append", "ignore")
 
 # RFC 4180 quoting. Spark's defaults trim values and treat backslashes as escapes.
 _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -17,11 +18,13 @@ _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTraili
 def write_table(rows: DataFrame, path: str, file_format: str, mode: str = "errorifexists") -> None:
     """Write a folder from which :func:`read_table` gets the same values back. CSV files have no header.
 
-    ``mode`` is one of Spark's save modes. CSV cannot hold the null rows of a one-column table, which would be
-    blank lines.
+    ``mode`` says what to do if the folder exists: fail, 'append' to it or 'ignore' the rows. Nothing is ever
+    overwritten. CSV cannot hold the null rows of a one-column table, which would be blank lines.
     """
     _check_format(file_format)
-    if mode in ("error", "errorifexists"):
+    if mode not in WRITE_MODES:
+        raise ValueError(f"the mode must be one of {', '.join(WRITE_MODES)}, not {mode!r}")
+    if mode == "errorifexists":
         Location(rows.sparkSession, path).require_absent()
     options = {}
     if file_format == "csv":

@@ -7,11 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flowtable.plans.settings import defaulted
-from flowtable.plans.sizing import estimated_bytes, executor_memory_bytes
+from flowtable.plans.settings import overridden, unchosen
+from flowtable.plans.sizing import estimated_bytes, executor_memory_bytes, task_count
 from flowtable.plans.storage import Location
 from flowtable.plans.workspace import new_folder
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,6 +29,8 @@ _MOUNTED_CHECKPOINT = {
 }
 # Compressed columns become objects on the heap, and the store keeps several versions of each.
 _STATE_BYTES_PER_INPUT_BYTE = 100
+# Each partition of the state commits its own files after every delivery, however few rows it holds.
+_LEAST_INPUT_BYTES_PER_PARTITION = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -72,20 +75,25 @@ class Run:
         every: How often to look for new input. Without it the job processes what is there and then ends.
         small_state: Keep Spark's aggregation state on the heap, which is several times faster than RocksDB on disk
             but must fit in memory. A state store that the session names is used either way.
+        partitions: How many partitions shuffles and state have; a checkpoint keeps the number that it began with.
+            The default is the session's ``spark.sql.shuffle.partitions`` if that is set, else one per core.
     """
 
     folder: str
     every: timedelta | None = None
     small_state: bool = False
+    partitions: int | None = None
 
     @classmethod
     def over(cls, recorded: DataFrame, every: timedelta | None = None) -> "Run":
         """A run in scratch space for an input that is complete, so that its size bounds that of the state."""
-        spark = recorded.sparkSession
-        fits = estimated_bytes(recorded) * _STATE_BYTES_PER_INPUT_BYTE <= executor_memory_bytes(spark)
-        return cls(new_folder(spark, "stream"), every, small_state=fits)
+        spark, size = recorded.sparkSession, estimated_bytes(recorded)
+        fits = size * _STATE_BYTES_PER_INPUT_BYTE <= executor_memory_bytes(spark)
+        partitions = min(task_count(recorded), 1 + size // _LEAST_INPUT_BYTES_PER_PARTITION)
+        return cls(new_folder(spark, "stream"), every, small_state=fits, partitions=partitions)
 
     def path(self, name: str) -> str:
+        """A subfolder of the run's folder."""
         return f"{self.folder.rstrip('/')}/{name}"
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, result: Callable[[], DataFrame]) -> StreamingJob:
@@ -95,7 +103,7 @@ class Run:
         else:
             writer = writer.trigger(processingTime=f"{self.every // timedelta(milliseconds=1)} milliseconds")
         # A query copies its settings when it starts, so they are only needed for that moment.
-        with defaulted(spark, self._settings(spark)):
+        with overridden(spark, self._settings(spark)):
             return StreamingJob(writer.option("checkpointLocation", self.path("checkpoint")).start(), result)
 
     def for_each_delivery(
@@ -109,13 +117,13 @@ class Run:
         return self.start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), result)
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
-        """One state partition per core, and the state store and file handling that suit this run."""
-        settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        """The partition count, state store and file handling that suit this run."""
+        defaults = {_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
         if not self.small_state:
-            settings |= _ROCKSDB
+            defaults |= _ROCKSDB
         if Location(spark, self.folder).is_mounted():
-            settings |= _MOUNTED_CHECKPOINT
-        return settings
+            defaults |= _MOUNTED_CHECKPOINT
+        return unchosen(spark, defaults) | ({_PARTITIONS: str(self.partitions)} if self.partitions else {})
 
 
 StartJob = Callable[[DataFrame, Run], StreamingJob]

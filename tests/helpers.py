@@ -7,19 +7,16 @@ from collections import Counter
 from contextlib import redirect_stdout
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+
+from flowtable.sources.generated import small_table
 
 
 def frame(schema: str, rows, partitions: int = 3) -> DataFrame:
     """A DataFrame of the rows, dealt out over several partitions in no particular order."""
-    struct = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    return SparkSession.active().createDataFrame(table, struct).repartition(partitions)
+    return small_table(SparkSession.active(), rows, schema).repartition(partitions)
 
 
 def lines_frame(lines) -> DataFrame:

@@ -78,6 +78,7 @@ PERSON_LINES = {
 }
 
 CELLS = [
+    ("1", "info", "name", -1_000, b"long ago"),
     ("1", "info", "name", 0, b"replaced"),
     ("2", "info", "name", 0, b"older"),
     ("2", "info", "name", 1, None),

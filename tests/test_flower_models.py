@@ -10,7 +10,13 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from flowtable.jobs.flowers import commonest_against_rest, decision_tree, elastic_net, parse_flowers
+from flowtable.jobs.flowers import (
+    commonest_against_rest,
+    decision_tree,
+    elastic_net,
+    feature_importances,
+    parse_flowers,
+)
 from flowtable.ml.classifiers import FittedClassifier, fit_classifier
 from flowtable.ml.evaluation import evaluate
 from flowtable.ml.indexing import LabelIndex
@@ -112,7 +118,8 @@ def test_an_evaluation_counts_the_held_out_predictions(spark, tables, predict, r
     held_out = predictions[predictions["subset"] == "test"]
     counts = Counter(zip(held_out["label"], held_out["predicted"]))
     rows = report(spark, tables).collect()
-    assert {row[:2]: row.n for row in rows} == {pair: counts[pair] for pair in product(set(predictions["label"]), repeat=2)}
+    pairs = product(set(predictions["label"]), repeat=2)
+    assert {row[:2]: row.n for row in rows} == {pair: counts[pair] for pair in pairs}
     assert {row.accuracy for row in rows} == {accuracy(held_out) if len(held_out) else None}
 
 
@@ -131,3 +138,15 @@ def test_a_fitted_classifier_can_be_inspected_saved_and_used_without_labels(tmp_
     reloaded = FittedClassifier(PipelineModel.load(str(tmp_path / "model")))
     predicted = reloaded.predict(flowers.drop("label")).select("line_id", "predicted")
     assert bag(predicted) == bag(flowers.select("line_id", "label"))
+
+
+def test_only_the_feature_that_tells_the_species_apart_is_important():
+    lines = [f"1 {size % 3} {size} 1 {'large' if size > 9 else 'small'}" for size in range(25)]
+    flowers = parse_flowers(lines_frame([*lines, "", "? 1 1 1 small"]))
+    assert dict(feature_importances(flowers, decision_tree()).collect()) == {"f1": 0, "f2": 0, "f3": 1, "f4": 0}
+    assert feature_importances(flowers.where("false"), decision_tree()).collect() == []
+
+
+def test_importances_are_shares_of_one_whole(spark, sample):
+    importances = dict(flower_queries.flower_tree_importances(spark, sample).collect())
+    assert min(importances.values()) >= 0 and sum(importances.values()) == pytest.approx(1)

@@ -92,7 +92,8 @@ def test_mean_sort_key_orders_means_that_doubles_cannot_tell_apart():
 
 def test_match_takes_the_first_branch_or_the_default():
     branches = {"vowel": ["a", "e"], "early": ["a", "b"]}
-    assert evaluate("string", ["a", "b", "z", None], match("x", branches, "other")) == ["vowel", "early", *["other"] * 2]
+    outcomes = evaluate("string", ["a", "b", "z", None], match("x", branches, "other"))
+    assert outcomes == ["vowel", "early", "other", "other"]
     assert evaluate("int", [1], first_true({}, default=5)) == [5]
 
 

@@ -46,7 +46,8 @@ def nulls_first(values: list) -> list:
 
 def skewed(spark, size: int = 60_000):
     """Identical rows with key 0 make up a third of the table."""
-    return spark.range(size, numPartitions=16).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    return spark.range(size, numPartitions=16).select(key.alias("key"))
 
 
 def test_truncated_mean_rounds_toward_zero():
@@ -76,11 +77,33 @@ def test_pages_add_up_to_the_whole_group(pair_table, odd_pairs):
     assert bag(grouping.group_in_pages(pair_table, "key", "value", "values", page_size=7)) == bag(expected)
 
 
+def test_the_shorter_side_of_a_paged_cogroup_ends_in_empty_pages():
+    left = frame("key int, number int", [(None, 5), (None, None), (None, 5), (None, 1), (None, 9), (1, 2)])
+    right = frame("key int, text string", [(None, "b"), (None, "a"), (None, "c"), (3, None)])
+    assert bag(grouping.cogroup_in_pages(["key"], {"numbers": left, "texts": right}, page_size=2)) == bag(
+        [
+            (None, 0, [None, 1], ["a", "b"]),
+            (None, 1, [5, 5], ["c"]),
+            (None, 2, [9], []),
+            (1, 0, [2], []),
+            (3, 0, [], [None]),
+        ]
+    )
+
+
+def test_the_pages_of_a_hot_key_are_built_by_many_tasks(spark, no_broadcast):
+    hot = spark.range(60_000, numPartitions=16).select(F.lit(0).alias("key"), "id")
+    pages = grouping.group_in_pages(hot, "key", "id", "ids", page_size=100)
+    assert largest_partition_share(pages) < 0.25
+    assert bag(pages) == bag((0, page, list(range(100 * page, 100 * page + 100))) for page in range(600))
+
+
 @pytest.mark.parametrize("rows_per_batch", ["3", "10000"])
 def test_reduce_by_key_applies_the_callers_rules(pair_table, odd_pairs, setting, rows_per_batch):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
     reduced = reducing.reduce_by_key(pair_table, "key", "value", {"total": operator.add, "divisor": np.gcd})
-    assert bag(reduced) == bag((key, sum(values), math.gcd(*values)) for key, values in values_by_key(odd_pairs).items())
+    expected = [(key, sum(values), math.gcd(*values)) for key, values in values_by_key(odd_pairs).items()]
+    assert bag(reduced) == bag(expected)
 
 
 def test_reduce_by_key_works_on_text():
@@ -150,7 +173,8 @@ def test_look_up_spreads_a_hot_key_and_keeps_every_row(spark, no_broadcast):
 
 def test_join_is_exact_with_a_different_hot_key_on_each_side(spark, no_broadcast):
     left = skewed(spark).union(spark.range(1, 2)).withColumn("left", F.col("key") * 2)
-    right = skewed(spark).select((F.col("key") + 1).alias("key")).union(spark.range(2)).withColumn("right", -F.col("key"))
+    right = skewed(spark).select((F.col("key") + 1).alias("key")).union(spark.range(2))
+    right = right.withColumn("right", -F.col("key"))
     joined = joins.join_by_key(left, right, ["key"])
     assert largest_partition_share(joined) < 0.25
     assert bag(joined) == bag(left.join(right, "key"))

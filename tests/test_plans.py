@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from flowtable.operators.ordering import number_rows
 from flowtable.plans import workspace
 from flowtable.plans.reuse import cached, compute_once
-from flowtable.plans.sizing import fits_broadcast, task_count
+from flowtable.plans.settings import overridden, unchosen
+from flowtable.plans.sizing import fits_broadcast, on_all_cores, task_count
 from flowtable.plans.skew import HotKeys
 from flowtable.sources.jdbc import Database
-from tests.helpers import bag, lose_executor_data, plan_of
+from tests.helpers import bag, largest_partition_share, lose_executor_data, plan_of
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
@@ -64,6 +65,21 @@ def test_sizes_decide_on_broadcasts_and_task_counts(spark, setting):
     assert [task_count(large, growth) for growth in (1, 12, 100)] == [32, 384, 1000]
 
 
+def test_only_a_small_input_is_dealt_out_to_idle_cores(spark):
+    tiny, small, large = (spark.range(rows, numPartitions=1) for rows in (100, 2**18, 2**27))
+    assert on_all_cores(tiny) is tiny and on_all_cores(large) is large
+    assert largest_partition_share(on_all_cores(small)) == 1 / spark.sparkContext.defaultParallelism
+
+
+def test_the_callers_settings_come_back_even_after_a_failure(spark):
+    wanted = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
+    assert unchosen(spark, wanted) == {"spark.sql.adaptive.enabled": "false"}
+    with pytest.raises(ZeroDivisionError), overridden(spark, wanted):
+        assert {name: spark.conf.get(name) for name in wanted} == wanted
+        raise ZeroDivisionError
+    assert [spark.conf.get(name, None) for name in wanted] == ["8", None]
+
+
 def test_even_keys_are_left_unsalted(spark):
     rows = spark.range(100_000)
     hot = HotKeys.find(rows, ["id"])

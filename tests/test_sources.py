@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flowtable.jobs.files import describe_json_columns
 from flowtable.operators.partitioning import by_remainder
 from flowtable.sources import files, json_lines, text
 from flowtable.sources.cells import CELL_SCHEMA, CellTable
+from flowtable.sources.generated import integer_slices
 from flowtable.sources.jdbc import Database
-from flowtable.sources.ranges import integer_slices
 from flowtable.sources.records import Int32, RecordLayout, as_struct_type
 from tests.helpers import bag, frame, lines_frame, text_folder, written_files
 
@@ -59,6 +60,29 @@ def test_tables_survive_every_format(spark, tmp_path, file_format):
     assert bag(files.read_table(spark, path, file_format, table.schema)) == bag(rows * 2)
 
 
+def test_a_table_is_never_overwritten(spark, tmp_path):
+    path = str(tmp_path / "out")
+    files.write_table(spark.range(3), path, "parquet")
+    files.write_table(spark.range(5), path, "parquet", mode="ignore")
+    with pytest.raises(ValueError, match="errorifexists, append, ignore"):
+        files.write_table(spark.range(5), path, "parquet", mode="overwrite")
+    assert files.read_table(spark, path, "parquet").count() == 3
+
+
+def test_inferred_columns_are_listed_with_their_types_and_fill(spark, tmp_path):
+    lines = ['{"a":1,"A":"x","b.c":[1]}', '{"a":2.5,"`":{"d":true},"e":null}', "{broken", ""]
+    assert bag(describe_json_columns(spark, text_folder(tmp_path / "in", lines))) == bag(
+        [
+            ("a", "double", 2),
+            ("A", "string", 1),
+            ("b.c", "array<bigint>", 1),
+            ("`", "struct<d:boolean>", 1),
+            ("e", "string", 0),
+        ]
+    )
+    assert describe_json_columns(spark, text_folder(tmp_path / "none", ["{}"])).collect() == []
+
+
 def test_a_json_table_needs_no_schema(spark, tmp_path):
     table = files.read_table(spark, text_folder(tmp_path / "in", ['{"age":3}', '{"name":"a"}']), "json")
     assert table.dtypes == [("age", "bigint"), ("name", "string")]
@@ -72,12 +96,14 @@ def test_an_unknown_format_is_refused(spark, tmp_path):
 
 def test_untyped_csv_converts_nothing(spark, tmp_path):
     source = text_folder(tmp_path / "in", ['007, a ,"x,y",dropped', "", " \t", ",,", "one"])
-    assert bag(files.read_untyped_csv(spark, source, 3)) == bag([("007", " a ", "x,y"), [None] * 3, ("one", None, None)])
+    expected = [("007", " a ", "x,y"), (None, None, None), ("one", None, None)]
+    assert bag(files.read_untyped_csv(spark, source, 3)) == bag(expected)
 
 
 @pytest.mark.parametrize("count", [0, 3, 52])
 def test_integer_slices_are_consecutive(spark, count):
-    expected = [(num, index) for index in range(5) for num in range(index * count // 5 + 1, (index + 1) * count // 5 + 1)]
+    starts = [index * count // 5 + 1 for index in range(6)]
+    expected = [(num, index) for index in range(5) for num in range(starts[index], starts[index + 1])]
     assert bag(integer_slices(spark, 1, count, 5)) == bag(expected)
 
 
@@ -125,13 +151,22 @@ def test_a_put_adds_versions_and_the_last_record_wins(spark, tmp_path):
     table = CellTable(spark, str(tmp_path / "cells"))
     assert table.scan("info", "name string").collect() == []
     table.append(frame(CELL_SCHEMA, [("1", "info", "name", datetime(2999, 1, 1), b"ahead of the clock")]))
-    records = frame("at int, row_key string, name string, age int", [(9, "1", "", -1), (2, "1", "a", 5), (4, "2", "é", None)])
+    rows = [(9, "1", "", -1), (2, "1", "a", 5), (4, "2", "é", None)]
+    records = frame("at int, row_key string, name string, age int", rows)
     for loads in (1, 2):
         assert table.put(records, "info", order="at") == 3
         assert bag(table.scan("info", "name string, age int")) == bag([("1", "", -1), ("2", "é", None)])
         assert table.cells().drop("cell_value").distinct().count() == 1 + 6 * loads
 
 
+def test_a_scan_can_look_back_to_an_earlier_time(spark, tmp_path):
+    table = CellTable(spark, str(tmp_path / "cells"))
+    versions = [("1", 1, b"first"), ("1", 2, None), ("1", 3, b"third"), ("2", 3, b"new")]
+    table.append(frame(CELL_SCHEMA, [(key, "info", "name", datetime(2020, 1, day), v) for key, day, v in versions]))
+    states = [bag(table.scan("info", "name string", as_of=datetime(2020, 1, day))) for day in (1, 2, 3)]
+    assert states == [bag([("1", "first")]), bag([("1", None)]), bag([("1", "third"), ("2", "new")])]
+
+
 @pytest.fixture
 def database(spark) -> Database:
     return Database.in_process(spark)

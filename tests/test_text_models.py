@@ -8,6 +8,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from flowtable.ml.classifiers import NothingToLearn
+from flowtable.ml.split import TRAIN_TEST, assign_subsets
 from flowtable.ml.text_classifier import TextClassifier
 from flowtable.ml.text_features import count_vectors, fit_vocabulary
 from flowtable.ml.word_vectors import learn_embeddings
@@ -63,11 +64,25 @@ def test_count_vectors_follow_the_order_of_the_vocabulary():
 def test_the_classifier_is_close_to_the_exact_minimiser(spark, tables):
     scored = sorted(text_queries.text_classifier_predict(spark, tables).collect())
     assert [row[:3] for row in scored] == present_texts(tables)
-    errors = np.abs([row.probability for row in scored] - exact_probabilities(tables, [row.text_body for row in scored]))
+    exact = exact_probabilities(tables, [row.text_body for row in scored])
+    errors = np.abs([row.probability for row in scored] - exact)
     assert errors.mean() <= 0.02 and errors[[row.text_label is None for row in scored]].mean() <= 0.02
     assert all(row.prediction == (row.probability > 0.5) for row in scored)
 
 
+def test_held_out_texts_are_scored_as_by_an_exact_fit_on_the_others(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    labeled = frame("text string, label double", (row[1:] for row in present_texts(folder) if row[2] is not None))
+    split = assign_subsets(labeled, "text", TRAIN_TEST, seed=0).toPandas()
+    train, test = (split[split["subset"] == name] for name in TRAIN_TEST)
+    assert not set(train["text"]) & set(test["text"])
+    problem = LogisticProblem(hashed_counts(train["text"], 1_000), train["label"].to_numpy(), l1=0, l2=0.005)
+    exact_accuracy = ((problem.probabilities(hashed_counts(test["text"], 1_000)) > 0.5) == test["label"]).mean()
+    report = text_queries.text_classifier_evaluation(spark, folder).collect()
+    assert len(report) == 4 and sum(row.n for row in report) == len(test)
+    assert report[0].accuracy == pytest.approx(exact_accuracy, abs=0.02)
+
+
 def test_a_stream_is_scored_by_the_reloaded_classifier(spark, tables):
     messages = sorted(row for row in read_rows(tables, "topic_messages", "message_id", "body") if row[1] is not None)
     ids, probabilities, _ = zip(*sorted(text_queries.stream_text_scoring(spark, tables).collect()))
@@ -94,7 +109,7 @@ def test_training_needs_a_labeled_text():
         TextClassifier.fit(frame("text string, label double", [("a", None), (None, 1.0)]), "text", "label")
 
 
-@pytest.mark.parametrize("model_bytes", [pytest.param(1 << 20, id="all trained"), pytest.param(23_000, id="rare words")])
+@pytest.mark.parametrize("model_bytes", [1 << 20, 23_000], ids=["all trained", "rare words"])
 def test_every_word_gets_a_vector_and_a_text_is_their_mean(model_bytes):
     texts = dict(enumerate([*TEXTS, "w1 rare w2 rare"]))
     embeddings = learn_embeddings(frame("id int, text string", texts.items()), "id", "text", 5, model_bytes=model_bytes)
