@@ -6,7 +6,7 @@ a plain pattern first. Whatever does not match, or does not fit the type, become
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, LongType, NumericType
+from pyspark.sql.types import DecimalType, DoubleType, IntegralType, LongType, NumericType
 
 from flowtable.functions.columns import ColumnOrName, as_column
 
@@ -16,12 +16,21 @@ _FRACTION = r"[+-]?[0-9]{1,9}(?:\.[0-9]{1,9})?"
 _PADDING = r"[\x00-\x20]*+"
 
 
+def number_pattern(data_type: NumericType) -> str:
+    """The regular expression for a plainly written number of that type."""
+    return _INTEGER if isinstance(data_type, IntegralType) else _FRACTION
+
+
+def holds_any_match(data_type: NumericType) -> bool:
+    """True if the type is known to be wide enough for every text that matches its pattern."""
+    return data_type in (LongType(), DoubleType(), DecimalType(18, 9))
+
+
 def parse_number(text: ColumnOrName, data_type: NumericType = LongType(), *, padded: bool = False) -> Column:
     """Read plain decimal text as ``data_type``; ``padded`` allows blanks around it."""
-    digits = _INTEGER if isinstance(data_type, IntegralType) else _FRACTION
     padding = _PADDING if padded else ""
     text = as_column(text)
-    return F.when(text.rlike(rf"\A{padding}{digits}{padding}\z"), text.try_cast(data_type))
+    return F.when(text.rlike(rf"\A{padding}{number_pattern(data_type)}{padding}\z"), text.try_cast(data_type))
 
 
 def truncated_quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:

@@ -33,7 +33,7 @@ def largest_payments(spark: SparkSession, path: str, places: int) -> DataFrame:
 def secondary_sort(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write the lines that start with two integers to a new folder, descending by both, and return them numbered."""
     Location(spark, target).require_absent()
-    keyed = _LEADING_KEYS.check(read_lines(spark, source)).where(F.col("status") == "ok")
+    keyed = _LEADING_KEYS.parse(read_lines(spark, source), keep_line=True)
     numbered = number_rows(
         keyed.select("first_key", "second_key", "line"), F.desc("first_key"), F.desc("second_key"), "line"
     )

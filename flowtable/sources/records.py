@@ -2,15 +2,17 @@
 
 import dataclasses
 import logging
+import re
 import typing
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, NumericType, StringType, StructField, StructType
 
-from flowtable.functions.numbers import parse_number
-from flowtable.functions.text import is_blank, split_fields
+from flowtable.functions.numbers import holds_any_match, number_pattern
+from flowtable.functions.text import is_blank
 from flowtable.plans.reuse import compute_once
 
 logger = logging.getLogger(__name__)
@@ -45,6 +47,7 @@ class LineCounts(NamedTuple):
     skipped: int
 
     def logged(self, subject: str) -> "LineCounts":
+        """Log the counts, as a warning if any line was skipped, and return them."""
         level = logging.WARNING if self.skipped else logging.INFO
         logger.log(level, "%s: loaded %d lines, skipped %d", subject, self.loaded, self.skipped)
         return self
@@ -54,6 +57,9 @@ class LineCounts(NamedTuple):
 class RecordLayout:
     """How to read a record from the column ``line``. Fields are neither trimmed nor unquoted.
 
+    One pattern checks the whole line. Each field is then cut out by an expression of its own, so a job pays only
+    for the fields that it uses.
+
     Attributes:
         schema: The fields in order; strings and numbers.
         delimiter: The literal text between fields. Trailing empty fields count as missing.
@@ -70,48 +76,96 @@ class RecordLayout:
     optional_fields: int = 0
     non_empty: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        if not self.delimiter:
+            raise ValueError("the delimiter must not be empty")
+
     def check(self, lines: DataFrame) -> DataFrame:
         """Add each line's ``status`` and its typed fields, which are null unless the status is 'ok'.
 
         The status is the first that applies of 'blank', 'field_count', 'bad_number', 'empty_field' and 'ok'.
         """
-        with_record, status = self._inspect(lines)
-        checked = compute_once(with_record, status=status)
-        record = F.when(F.col("status") == "ok", F.col("_record"))
-        return checked.withColumn("_record", record).select(*lines.columns, "status", "_record.*")
-
-    def parse(self, lines: DataFrame) -> DataFrame:
+        any_fields = [self._text_pattern] * len(self._fields)
+        status = (
+            F.when(self._is_record(), "ok")
+            .when(F.col("line").isNull() | is_blank("line"), "blank")
+            .when(~self._matches(any_fields), "field_count")
+            .when(~self._has_types(non_empty=()), "bad_number")
+            .otherwise("empty_field")
+        )
+        values = [F.when(F.col("status") == "ok", value).alias(name) for name, value in self._values().items()]
+        return compute_once(self._with_text(lines), status=status).select(*lines.columns, "status", *values)
+
+    def parse(self, lines: DataFrame, keep_line: bool = False) -> DataFrame:
         """Replace ``line`` by the typed fields and skip malformed lines. Other columns stay."""
-        with_record, status = self._inspect(lines)
-        others = [column for column in lines.columns if column != "line"]
-        return with_record.where(status == "ok").select(*others, "_record.*")
+        others = [column for column in lines.columns if keep_line or column != "line"]
+        values = [value.alias(name) for name, value in self._values().items()]
+        return self._with_text(lines).where(self._is_record()).select(*others, *values)
 
     def count_lines(self, lines: DataFrame) -> LineCounts:
         """Run a job that counts the well-formed and the malformed lines."""
-        with_record, status = self._inspect(lines)
-        loaded, total = with_record.agg(F.count_if(status == "ok"), F.count("*")).first()
+        loaded, total = self._with_text(lines).agg(F.count_if(self._is_record()), F.count("*")).first()
         return LineCounts(loaded, total - loaded)
 
-    def _inspect(self, lines: DataFrame) -> tuple[DataFrame, Column]:
-        schema = as_struct_type(self.schema)
-        record = F.struct(*(self._typed(F.get("_fields", index), field) for index, field in enumerate(schema)))
-        with_record = compute_once(lines, _fields=split_fields("line", self.delimiter), _record=record)
-
-        width = F.size("_fields")
-        wrong_width = width < len(schema) - self.optional_fields
-        if not self.extra_fields:
-            wrong_width |= width > len(schema)
-        status = F.when(F.col("line").isNull() | is_blank("line"), "blank").when(wrong_width, "field_count")
-        for index, field in enumerate(schema):
-            if isinstance(field.dataType, NumericType):
-                status = status.when((width > index) & F.col("_record")[field.name].isNull(), "bad_number")
-        for name in self.non_empty:
-            status = status.when(F.col("_record")[name] == "", "empty_field")
-        return with_record, status.otherwise("ok")
-
-    def _typed(self, text: Column, field: StructField) -> Column:
+    @cached_property
+    def _fields(self) -> list[StructField]:
+        return as_struct_type(self.schema).fields
+
+    @property
+    def _required(self) -> int:
+        return max(1, len(self._fields) - self.optional_fields)
+
+    @property
+    def _separator(self) -> str:
+        """One character that is part of no field. A line feed stands in for a delimiter that is not such a one."""
+        return self.delimiter if re.fullmatch(r"[^-+.0-9]", self.delimiter) else "\n"
+
+    @property
+    def _text_pattern(self) -> str:
+        return f"[^{re.escape(self._separator)}]*+"
+
+    def _with_text(self, lines: DataFrame) -> DataFrame:
+        """Add the line with separators between its fields and none behind the last."""
+        text, separator = F.col("line"), F.lit(self._separator)
+        if self._separator != self.delimiter:
+            text = F.replace(text, F.lit(self.delimiter), separator)
+        return compute_once(lines, _text=F.rtrim(text, separator))
+
+    def _values(self) -> dict[str, Column]:
+        values = {}
+        for index, field in enumerate(self._fields):
+            text = F.substring_index(F.substring_index("_text", self._separator, index + 1), self._separator, -1)
+            values[field.name] = F.when(self._has_field(index), text).try_cast(field.dataType)
+        return values
+
+    def _has_field(self, index: int) -> Column:
+        if index < self._required:
+            return F.lit(True)
+        return F.substring_index("_text", self._separator, index) != F.col("_text")
+
+    def _is_record(self) -> Column:
+        needs_a_digit = any(isinstance(field.dataType, NumericType) for field in self._fields[: self._required])
+        return self._has_types(self.non_empty) & (needs_a_digit or ~is_blank("line"))
+
+    def _has_types(self, non_empty: tuple[str, ...]) -> Column:
+        condition = self._matches([self._field_pattern(field, field.name in non_empty) for field in self._fields])
+        for index, (field, value) in enumerate(zip(self._fields, self._values().values())):
+            if isinstance(field.dataType, NumericType) and not holds_any_match(field.dataType):
+                condition &= value.isNotNull() | ~self._has_field(index)
+        return condition
+
+    def _field_pattern(self, field: StructField, non_empty: bool) -> str:
+        separator = re.escape(self._separator)
         if isinstance(field.dataType, StringType):
-            return text.alias(field.name)
+            return f"[^{separator}]++" if non_empty else self._text_pattern
         if isinstance(field.dataType, NumericType):
-            return parse_number(text, field.dataType, padded=self.padded_numbers).alias(field.name)
+            padding = rf"[\x00-\x20&&[^{separator}]]*+" if self.padded_numbers else ""
+            return padding + number_pattern(field.dataType) + padding
         raise TypeError(f"field {field.name!r} must be a string or a number, not {field.dataType}")
+
+    def _matches(self, patterns: list[str]) -> Column:
+        separator = re.escape(self._separator)
+        required = separator.join(patterns[: self._required])
+        optional = "".join(rf"(?:\z|{separator}{pattern})" for pattern in patterns[self._required :])
+        end = rf"(?:\z|{separator})" if self.extra_fields else r"\z"
+        return F.col("_text").rlike(rf"\A(?!\z){required}{optional}{end}")

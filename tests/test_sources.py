@@ -1,12 +1,14 @@
 """Readers and writers, mostly by exact round trips."""
 
+import re
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from flowtable.jobs.files import describe_json_columns
 from flowtable.operators.partitioning import by_remainder
@@ -15,7 +17,7 @@ from flowtable.sources.cells import CELL_SCHEMA, CellTable
 from flowtable.sources.generated import integer_slices
 from flowtable.sources.jdbc import Database
 from flowtable.sources.records import Int32, RecordLayout, as_struct_type
-from tests.helpers import bag, frame, lines_frame, text_folder, written_files
+from tests.helpers import bag, frame, lines_frame, plain_fields, text_folder, written_files
 
 AWKWARD_TEXTS = [None, "", " ", " a ", ",", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#", "﻿a", "\x00", "é", "é"]
 
@@ -134,6 +136,49 @@ def test_every_line_gets_the_first_status_that_applies():
     assert layout.count_lines(lines) == (2, len(malformed))
 
 
+def plain_record(line: str, layout: RecordLayout, fields: list[StructField]) -> tuple:
+    """The status and the fields of a line, for layouts of strings and one-byte integers."""
+    texts = plain_fields(line, layout.delimiter)
+    values = [plain_value(text, field, layout.padded_numbers) for text, field in zip(texts, fields)]
+    problems = {
+        "blank": not line.strip(),
+        "field_count": len(texts) < len(fields) - layout.optional_fields
+        or (len(texts) > len(fields) and not layout.extra_fields),
+        "bad_number": None in values,
+        "empty_field": any(value == "" and field.name in layout.non_empty for value, field in zip(values, fields)),
+    }
+    status = next((problem for problem, applies in problems.items() if applies), "ok")
+    values = values if status == "ok" else []
+    return status, *values, *[None] * (len(fields) - len(values))
+
+
+def plain_value(text: str, field: StructField, padded: bool) -> str | int | None:
+    if field.dataType == StringType():
+        return text
+    digits = text.strip() if padded else text
+    return int(digits) if re.fullmatch("[+-]?[0-9]+", digits) and -128 <= int(digits) <= 127 else None
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        RecordLayout("a string, b tinyint", "::", non_empty=("a",)),
+        RecordLayout("a tinyint, b string, c tinyint", "::", padded_numbers=True, optional_fields=1),
+        RecordLayout("a tinyint, b tinyint", " ", padded_numbers=True, extra_fields=False),
+        RecordLayout("a tinyint, b tinyint", "-"),
+        RecordLayout("a string, b string, c string", ":", extra_fields=False, optional_fields=2),
+    ],
+)
+def test_every_short_line_is_read_as_by_splitting_it(layout):
+    pieces = dict.fromkeys([layout.delimiter, ":", " ", "-", "7"])
+    lines = sorted({"".join(line) for length in range(7) for line in product(pieces, repeat=length)})
+    fields = as_struct_type(layout.schema).fields
+    expected = [(line, *plain_record(line, layout, fields)) for line in lines]
+    table = frame("line string", zip(lines))
+    assert bag(layout.check(table)) == bag(expected)
+    assert bag(layout.parse(table)) == bag(row[2:] for row in expected if row[1] == "ok")
+
+
 def test_one_deviating_line_changes_a_members_kind():
     lines = ['{"n":1,"i":123456789012345678901234,"b":true,"a":[],"o":{},"z":null,"m":1}'] * 50
     lines += ['{"n":1e0,"m":false,"o":null,"N":"x"}', '{"i":"broken"', '[{"i":"inside an array"}]']
