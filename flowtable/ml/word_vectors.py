@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flowtable.functions.text import words
 from flowtable.operators.grouping import count_by
+from flowtable.operators.joins import look_up
 from flowtable.plans.sizing import on_all_cores, task_count
 from flowtable.plans.workspace import materialize
 
@@ -73,10 +74,10 @@ def _with_rare_words(trained: DataFrame, averaged: DataFrame, id_column: str, si
 
     length, word = F.size("words").alias("length"), F.explode("words").alias("word")
     occurrences = averaged.select(id_column, "vector", length, word)
-    # The trained words fit the model's budget. All others are rarer than these, so none of them is a hot key.
+    # The trained words fit the model's budget, which bounds this broadcast.
     rare = materialize(occurrences.join(F.broadcast(trained.select("word")), "word", "left_anti"))
     inferred = rare.groupBy("word").agg(per_coordinate(F.avg))
-    parts = rare.drop("vector").join(inferred, "word")
+    parts = look_up(rare.drop("vector"), inferred, ["word"], "inner")
     parts = parts.select(id_column, per_coordinate(lambda coordinate: coordinate / F.col("length")))
     texts = averaged.select(id_column, "vector").union(parts).groupBy(id_column).agg(per_coordinate(F.sum))
     return Embeddings(trained.union(inferred), texts)

@@ -14,6 +14,9 @@ from flowtable.plans.storage import Location
 from flowtable.plans.workspace import temporary_folder
 from flowtable.streaming.control import Run, StartJob
 
+# A task reads whole row groups, so small ones let all cores share a dataset that only a few tasks wrote.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 class DatasetQueue:
     """A queue of datasets in a shared folder. They can be added while its stream runs, and each is read once."""
@@ -26,13 +29,14 @@ class DatasetQueue:
         self._ready.make_folder()
 
     def stream(self) -> DataFrame:
+        """The rows of every dataset that is in the queue or is put there later."""
         reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
         return reader.parquet(self._ready.path)
 
     def put(self, rows: DataFrame) -> None:
         """Add rows. They are written aside first, so the stream never sees half a file."""
         name = uuid.uuid4().hex
-        rows.write.parquet((self._incoming / name).path)
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet((self._incoming / name).path)
         (self._incoming / name).move_to(self._ready / name)
 
 
