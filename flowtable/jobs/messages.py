@@ -93,9 +93,12 @@ def archive_matching(messages: DataFrame, run: Run, text: str) -> StreamingJob:
     return append_rows(keep_containing(messages, "body", text).withColumn("n_chars", F.length("body")), run)
 
 
-def match_replies(messages: DataFrame, run: Run, within: timedelta) -> StreamingJob:
-    """Append each pair of a request and a reply of the same thread that arrives up to ``within`` after it."""
-    return join_within(*_requests_and_replies(messages), run, "thread_id", within)
+def match_replies(messages: DataFrame, run: Run, within: timedelta, disorder: timedelta = timedelta(0)) -> StreamingJob:
+    """Append each pair of a request and a reply of the same thread that arrives up to ``within`` after it.
+
+    ``disorder`` is how far a message's arrival time may lie behind that of the messages delivered before it.
+    """
+    return join_within(*_requests_and_replies(messages), run, "thread_id", within, disorder)
 
 
 def pair_replies_per_batch(messages: DataFrame, run: Run, length: timedelta) -> StreamingJob:

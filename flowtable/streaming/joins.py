@@ -15,13 +15,16 @@ from flowtable.streaming.sinks import SnapshotTable
 
 
 def join_within(
-    left: DataFrame, right: DataFrame, run: Run, key: str, within: timedelta, disorder: timedelta = timedelta(0)
+    left: DataFrame, right: DataFrame, run: Run, key: str, within: timedelta, disorder: timedelta | None = None
 ) -> StreamingJob:
     """Append each pair of a left row and a right row with the same key that arrives up to ``within`` after it.
 
     The result has the key, the other columns of both streams except ``arrival_time``, and ``wait_micros``. Between
-    deliveries only the rows that can still find a partner are kept; all others are forgotten. ``disorder`` is how
-    far a row's arrival time may lie behind that of rows delivered earlier, by either stream.
+    deliveries only the rows that can still find a partner are kept; all others are forgotten.
+
+    By default each stream must come in order, and either may run ahead by any amount: a row waits until the other
+    stream has passed it. With ``disorder``, rows may lie that far behind the newest of both streams, and are
+    forgotten by that common clock, so an idle stream holds nothing back.
 
     Each delivery is joined as a table. Spark's own stream-stream join sends all rows of a key to one task and makes
     several state lookups per row, whereas this way a hot key is spread out and rows move in bulk.
@@ -31,7 +34,6 @@ def join_within(
     spark = left.sparkSession
     waiting = SnapshotTable(spark, run.path("waiting"))
     output = DeliveryFolder(spark, run.path("output"))
-    patience = F.when(F.col("left").isNotNull(), micros(within + disorder)).otherwise(micros(disorder))
 
     def match(rows: DataFrame, number: int) -> None:
         rows = rows.withColumn("is_new", F.lit(True))
@@ -40,8 +42,7 @@ def join_within(
         with temporary_folder(spark, "join") as folder:
             known = materialize(rows, folder)
             output.write(_new_pairs(known, key, micros(within)), number)
-            now = known.agg(F.max("at")).first()[0]
-            waiting.replace(known.where(F.col("at") + patience >= now).drop("is_new"), number)
+            waiting.replace(_can_still_match(known, within, disorder).drop("is_new"), number)
 
     both = unite_sides(left, right, key).withColumn("at", epoch_micros("arrival_time")).drop("arrival_time")
     return run.for_each_delivery(both, match, lambda: output.read(output.finished()).drop(DELIVERY))
@@ -62,6 +63,17 @@ def unpack_side(united: DataFrame, side: str, *columns: ColumnOrName) -> DataFra
     return united.where(F.col(side).isNotNull()).select(*columns, f"{side}.*")
 
 
+def _can_still_match(known: DataFrame, within: timedelta, disorder: timedelta | None) -> DataFrame:
+    is_left, at = F.col("left").isNotNull(), F.col("at")
+    if disorder is None:
+        newest_left, newest_right = known.agg(F.max(F.when(is_left, at)), F.max(F.when(~is_left, at))).first()
+        earliest_partner = F.when(is_left, newest_right).otherwise(newest_left)
+    else:
+        earliest_partner = F.lit(known.agg(F.max(at) - micros(disorder)).first()[0])
+    latest_partner = F.when(is_left, at + micros(within)).otherwise(at)
+    return known.where(earliest_partner.isNull() | (earliest_partner <= latest_partner))
+
+
 def _new_pairs(known: DataFrame, key: str, within: int) -> DataFrame:
     """Time is cut into slots of the bound's length, so a row only meets those of its own and the next slot."""
 

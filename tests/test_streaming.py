@@ -11,14 +11,18 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtable.functions.text import words
 from flowtable.jobs import messages, movies, numbers, profiles
+from flowtable.operators import pairs
+from flowtable.operators.partitioning import rebalance
 from flowtable.queries.tables import SCHEMAS
 from flowtable.streaming import sources
 from flowtable.streaming.batches import Measure, reduce_windows
 from flowtable.streaming.control import Run, StartJob, StreamingJob
 from flowtable.streaming.event_time import separate_late_rows
+from flowtable.streaming.joins import join_within
 from flowtable.streaming.queue import DatasetQueue
-from flowtable.streaming.sinks import SnapshotTable
+from flowtable.streaming.sinks import SnapshotTable, append_rows
 from flowtable.streaming.state import current_counts, update_state_by_key
 from tests.helpers import bag, frame, plain_words, text_folder
 from tests.odd_tables import START
@@ -136,6 +140,28 @@ def test_a_time_bound_join_includes_both_ends_and_forgets_old_rows(spark, tmp_pa
     assert SnapshotTable(spark, feed.run.path("waiting")).read().count() == 1
 
 
+def test_either_stream_of_a_time_bound_join_may_run_ahead(spark, tmp_path):
+    def start(stream: DataFrame, run: Run) -> StreamingJob:
+        left, right = (stream.select("arrival_time", "key", side).dropna() for side in ("asked", "answered"))
+        return join_within(left, right, run, "key", TEN_SECONDS)
+
+    feed = Feed(tmp_path, start, "arrival_time timestamp_ntz, key int, asked int, answered int")
+    asked_first = [(at(0), 1, 1, None), (at(5_000), 1, 2, None)]
+    answered_next = [(at(1), 1, None, 3), (at(9_001), 1, None, 4)]
+    pairs = feed.deliver(asked_first, answered_next, [(at(9_000), 1, 5, None), (at(9_999), 1, 6, None)])
+    assert bag(pairs) == bag([(1, 1, 3, 1_000_000), (1, 5, 4, 1_000_000)])
+    assert bag(SnapshotTable(spark, feed.run.path("waiting")).read().select("left.asked")) == bag([(5,), (6,)])
+
+
+def test_row_operators_and_repartitioning_work_on_streams(tmp_path):
+    def start(stream: DataFrame, run: Run) -> StreamingJob:
+        shouted = pairs.map_values(pairs.keep_containing(rebalance(stream, 3), "body", "a"), "body", F.upper)
+        return append_rows(pairs.flat_map(shouted, "body", words, "word"), run)
+
+    written = Feed(tmp_path, start, "body string").deliver([("a b",), ("c",), (None,), ("a",)])
+    assert bag(written) == bag(zip("AAB"))
+
+
 def test_running_totals_carry_over_restarts_and_never_fall(spark, tmp_path):
     feed = Feed(tmp_path, partial(messages.count_words_across_batches, length=TEN_SECONDS))
     history = deliver_disordered(feed).where(F.col("word").isin("a", "c"))
