@@ -14,7 +14,7 @@ from flowtable.ml.text_features import tfidf_terms
 from flowtable.operators.partitioning import by_remainder
 from flowtable.queries.catalogue import all_queries, purpose_of
 from flowtable.sources.cells import CellTable
-from flowtable.sources.files import FORMATS
+from flowtable.sources.files import FORMATS, read_table, write_table
 from flowtable.sources.jdbc import Database
 from flowtable.sources.json_lines import classify_lines, infer_member_kinds
 from flowtable.sources.text import read_lines, read_ordered_lines
@@ -99,12 +99,12 @@ def copy_text(spark: SparkSession, options: Namespace) -> None:
     _TARGET,
     argument("target_format", "format of the output", choices=FORMATS),
     argument("--schema", "columns of the input, such as 'name string, age int'"),
+    argument("--single-lines", "no CSV value holds a line break, so large files can be split", action="store_true"),
 )
 def convert(spark: SparkSession, options: Namespace) -> None:
     """Rewrite a table in another file format."""
-    files.convert_table(
-        spark, options.source, options.source_format, options.target, options.target_format, options.schema
-    )
+    table = read_table(spark, options.source, options.source_format, options.schema, not options.single_lines)
+    write_table(table, options.target, options.target_format)
 
 
 @COMMANDS.add(_SOURCE, *OUTPUT)

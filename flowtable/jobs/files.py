@@ -1,11 +1,11 @@
-"""Copying, converting and describing folders of files. An output folder that exists is refused."""
+"""Copying and describing folders of files. An output folder that exists is refused."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtable.plans.settings import overridden
 from flowtable.plans.workspace import materialize
-from flowtable.sources.files import read_table, read_untyped_csv, write_table
+from flowtable.sources.files import read_untyped_csv, write_table
 from flowtable.sources.text import read_lines, write_lines
 
 
@@ -19,17 +19,10 @@ def copy_csv(spark: SparkSession, source: str, target: str, width: int) -> None:
     write_table(read_untyped_csv(spark, source, width), target, "csv")
 
 
-def convert_table(
-    spark: SparkSession, source: str, source_format: str, target: str, target_format: str, schema: str | None = None
-) -> None:
-    """Rewrite a table in another format."""
-    write_table(read_table(spark, source, source_format, schema), target, target_format)
-
-
 def describe_json_columns(spark: SparkSession, path: str) -> DataFrame:
     """Load JSON files without a schema, and list each ``column_name`` with its ``data_type`` and ``n_filled`` rows.
 
-    The types, nested ones included, are those that :func:`convert_table` would give the files.
+    The types, nested ones included, are those that the files get when they are read as a table.
     """
     # JSON tells 'name' from 'Name', and Spark refuses such a table unless it is told to do the same.
     with overridden(spark, {"spark.sql.caseSensitive": "true"}):

@@ -45,7 +45,10 @@ def number_rows(rows: DataFrame, *order: ColumnOrName, name: str = "row_no") ->
 
 
 def top_rows(rows: DataFrame, count: int, *order: ColumnOrName, name: str = "place") -> DataFrame:
-    """The first ``count`` rows of the order, numbered from 1. Each task passes on only its own best."""
+    """The first ``count`` rows of the order, numbered from 1.
+
+    Each task passes on only its own best, so the window that numbers them sees no more than ``count`` rows.
+    """
     place = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(count).select(place.alias(name), *rows.columns)
 

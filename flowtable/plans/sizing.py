@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 _BYTES_PER_TASK = 32 << 20
-_LEAST_BYTES_PER_TASK = 128 << 10
+_LEAST_BYTES_PER_TASK = 256 << 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:

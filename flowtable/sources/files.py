@@ -36,17 +36,20 @@ def write_table(rows: DataFrame, path: str, file_format: str, mode: str = "error
 
 
 def read_table(
-    spark: SparkSession, path: str, file_format: str, schema: StructType | str | None = None
+    spark: SparkSession, path: str, file_format: str, schema: StructType | str | None = None, line_breaks: bool = True
 ) -> DataFrame:
     """Read a table folder. Null and empty stay distinct; padding, quotes and line breaks survive.
 
     Without a schema, Parquet brings its own, JSON is scanned to infer one, and CSV columns are text.
+    A CSV file whose values may hold ``line_breaks`` is read by one task, so turn that off for huge single files.
     """
     _check_format(file_format)
     options = {}
     if file_format == "csv":
         # Only unquoted empty fields are null if the spelling of null is one that no file holds.
-        options = {**_CSV_DIALECT, "lineSep": "\n", "multiLine": "true", "nullValue": uuid.uuid4().hex}
+        options = {**_CSV_DIALECT, "nullValue": uuid.uuid4().hex}
+        if line_breaks:
+            options |= {"multiLine": "true", "lineSep": "\n"}
     return spark.read.load(path, file_format, schema, **options)
 
 

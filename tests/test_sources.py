@@ -17,7 +17,7 @@ from flowtable.sources.cells import CELL_SCHEMA, CellTable
 from flowtable.sources.generated import integer_slices
 from flowtable.sources.jdbc import Database
 from flowtable.sources.records import Int32, RecordLayout, as_struct_type
-from tests.helpers import bag, frame, lines_frame, plain_fields, text_folder, written_files
+from tests.helpers import bag, frame, largest_partition_share, lines_frame, plain_fields, text_folder, written_files
 
 AWKWARD_TEXTS = [None, "", " ", " a ", ",", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#", "﻿a", "\x00", "é", "é"]
 
@@ -62,6 +62,13 @@ def test_tables_survive_every_format(spark, tmp_path, file_format):
     assert bag(files.read_table(spark, path, file_format, table.schema)) == bag(rows * 2)
 
 
+def test_a_csv_file_without_line_breaks_is_read_by_several_tasks(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "500")
+    source = text_folder(tmp_path / "in", ['"a,b",,""'] * 400)
+    table = files.read_table(spark, source, "csv", "first string, second string, third string", line_breaks=False)
+    assert bag(table) == bag([("a,b", None, "")] * 400) and largest_partition_share(table) < 0.25
+
+
 def test_a_table_is_never_overwritten(spark, tmp_path):
     path = str(tmp_path / "out")
     files.write_table(spark.range(3), path, "parquet")
