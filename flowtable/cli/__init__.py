@@ -9,6 +9,7 @@ from flowtable.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser for all subcommands."""
     parser = argparse.ArgumentParser(prog="flowtable", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for command in (*batch.COMMANDS, *streams.COMMANDS):

@@ -46,6 +46,7 @@ class Command:
     epilog: str | None
 
     def add_to(self, commands) -> None:
+        """Declare the subcommand and its arguments to ``argparse``."""
         name, summary = self.run.__name__.replace("_", "-"), self.run.__doc__
         parser = commands.add_parser(
             name, help=summary, description=summary, epilog=self.epilog, formatter_class=RawDescriptionHelpFormatter

@@ -16,6 +16,8 @@ STUDENT = RecordLayout(f"row_key string, {COLUMNS}", non_empty=("row_key",))
 
 
 class StudentScan(NamedTuple):
+    """The current row of every student, and their number."""
+
     students: DataFrame
     total: int
 

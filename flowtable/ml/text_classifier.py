@@ -46,6 +46,7 @@ class TextClassifier:
 
     @classmethod
     def load(cls, path: str) -> "TextClassifier":
+        """Read a model that :meth:`save` wrote."""
         return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:

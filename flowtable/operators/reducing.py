@@ -1,9 +1,10 @@
 """Reductions: by a caller's rule, in a given order, and of products too large for any number type."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +16,9 @@ ArrayRule = Callable[[np.ndarray, np.ndarray], np.ndarray]
 _CHUNK_BYTES = 32 << 20
 
 
-def reduce_by_key(pairs: DataFrame, key: str, value: ColumnOrName, rules: Mapping[str, ArrayRule]) -> DataFrame:
+def reduce_by_key(
+    pairs: DataFrame, keys: Sequence[str], value: ColumnOrName, rules: Mapping[str, ArrayRule]
+) -> DataFrame:
     """Reduce each key's non-null values with two-argument rules; every rule gives one column.
 
     A rule must be associative and commutative and keep the type of the values. It is called on two NumPy arrays
@@ -23,9 +26,8 @@ def reduce_by_key(pairs: DataFrame, key: str, value: ColumnOrName, rules: Mappin
     before the shuffle, so a key of any size leaves it as one row per 32 MB. For plain sums, minima and maxima,
     ``groupBy().agg()`` does the same without leaving the JVM.
     """
-    value = as_column(value)
-    rules = dict(rules)
-    seeded = pairs.where(value.isNotNull()).select(key, *(value.alias(name) for name in rules))
+    keys, value, rules = list(keys), as_column(value), dict(rules)
+    seeded = pairs.where(value.isNotNull()).select(*keys, *(value.alias(name) for name in rules))
 
     def reduce_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = [], 0
@@ -33,44 +35,68 @@ def reduce_by_key(pairs: DataFrame, key: str, value: ColumnOrName, rules: Mappin
             chunk.append(batch)
             size += batch.nbytes
             if size >= _CHUNK_BYTES:
-                yield _reduce(chunk, key, rules)
+                yield _reduce(chunk, keys, rules)
                 chunk, size = [], 0
         if chunk:
-            yield _reduce(chunk, key, rules)
+            yield _reduce(chunk, keys, rules)
 
     def reduce_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_key = []
         for batch in batches:
-            reduced = _reduce([*open_key, batch], key, rules)
+            reduced = _reduce([*open_key, batch], keys, rules)
             yield reduced[:-1]
             open_key = [reduced[-1:]]
         yield from open_key
 
     partial = seeded.mapInArrow(reduce_chunks, seeded.schema)
-    return partial.repartition(key).sortWithinPartitions(key).mapInArrow(reduce_sorted, seeded.schema)
+    return partial.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(reduce_sorted, seeded.schema)
 
 
-def _reduce(batches: list[pa.RecordBatch], key: str, rules: Mapping[str, ArrayRule]) -> pa.RecordBatch:
+def _reduce(batches: list[pa.RecordBatch], keys: list[str], rules: Mapping[str, ArrayRule]) -> pa.RecordBatch:
     """One row per key, in order of first appearance. Each pass halves all keys' values with one call per rule."""
-    table = pa.Table.from_batches(batches)
-    keys = table[key].combine_chunks().dictionary_encode(null_encoding="encode")
-    order = np.argsort(keys.indices.to_numpy())
-    groups = keys.indices.to_numpy()[order]
-    columns = [table[name].to_numpy()[order] for name in rules]
-    while len(groups) > len(keys.dictionary):
-        group_starts = np.flatnonzero(np.diff(groups, prepend=-1))
-        is_left = (np.arange(len(groups)) - group_starts[groups]) % 2 == 0
+    rows = pa.concat_batches(batches)
+    groups = _group_numbers(rows, keys)
+    order = np.argsort(groups)
+    groups = groups[order]
+    columns = [rows[name].to_numpy(zero_copy_only=False)[order] for name in rules]
+    key_rows = order[_run_starts(groups)]
+    while len(groups) > len(key_rows):
+        is_left = (np.arange(len(groups)) - _run_starts(groups)[groups]) % 2 == 0
         right = np.flatnonzero(~is_left)
         for values, rule in zip(columns, rules.values()):
             values[right - 1] = rule(values[right - 1], values[right])
         groups, columns = groups[is_left], [values[is_left] for values in columns]
-    return pa.record_batch([keys.dictionary, *columns], schema=table.schema)
+    return pa.record_batch([*(rows[key].take(key_rows) for key in keys), *columns], schema=rows.schema)
+
+
+def _group_numbers(rows: pa.RecordBatch, keys: list[str]) -> np.ndarray:
+    """Number the distinct keys from 0 in order of first appearance, and give each row its key's number."""
+    numbers = np.zeros(len(rows), np.int64)
+    for key in keys:
+        codes = rows[key].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        numbers = pa.array(numbers * len(rows) + codes).dictionary_encode().indices.to_numpy().astype(np.int64)
+    return numbers
+
+
+def _run_starts(ascending: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(ascending, prepend=-1))
 
 
 def reduce_all(rows: DataFrame, value: ColumnOrName, rules: Mapping[str, ArrayRule]) -> DataFrame:
     """Like :func:`reduce_by_key` for a whole column: one row, or none if there is no value."""
     pairs = rows.select(F.lit(0).alias("_all"), as_column(value).alias("_value"))
-    return reduce_by_key(pairs, "_all", "_value", rules).drop("_all")
+    return reduce_by_key(pairs, ["_all"], "_value", rules).drop("_all")
+
+
+def add_checked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Rule: add. Unlike NumPy's addition, it fails on an overflow instead of wrapping around."""
+    return pc.add_checked(left, right).to_numpy()
+
+
+def farther_from_zero(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Rule: keep the value that is farther from zero, and the positive one on a tie."""
+    high, low = np.maximum(left, right), np.minimum(left, right)
+    return np.where(low >= -high, high, low)
 
 
 def subtract_in_order(pairs: DataFrame, key: str, value: str, order: str) -> DataFrame:

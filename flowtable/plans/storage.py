@@ -16,6 +16,7 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
+        """True if a file or folder is there."""
         file_system, path = self.resolve()
         return file_system.exists(path)
 
@@ -30,10 +31,12 @@ class Location:
             raise FileExistsError(f"output folder already exists: {self.path}")
 
     def make_folder(self) -> None:
+        """Make the folder and its parents, unless they exist."""
         file_system, path = self.resolve()
         file_system.mkdirs(path)
 
     def make_empty_file(self) -> None:
+        """Make a file without content; one that exists is refused."""
         file_system, path = self.resolve()
         file_system.create(path, False).close()
 
@@ -49,6 +52,7 @@ class Location:
         return sorted(entry.rpartition("/")[2] for entry in listing.split("\n") if entry)
 
     def move_to(self, target: "Location") -> None:
+        """Rename the file or folder."""
         file_system, path = self.resolve()
         if not file_system.rename(path, target.resolve()[1]):
             raise OSError(f"could not move {self.path} to {target.path}")

@@ -62,7 +62,7 @@ NUMBER_RANGE_SOURCE_SQL = """
 
 
 def stream_queue_remainders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Queue each file as a dataset for a running job that counts remainders modulo ten, until the queue is empty."""
+    """Queue the files for a running job that counts each one's remainders modulo ten, until the queue is empty."""
     datasets = load(spark, sf_dir, "number_lines", "file_name", "line")
     run = Run.over(datasets, every=timedelta(milliseconds=100))
     with temporary_folder(spark, "queue") as folder:

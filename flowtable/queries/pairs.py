@@ -1,7 +1,5 @@
 """Mapping, grouping and reducing (key, value) pairs."""
 
-import numpy as np
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,16 +8,7 @@ from flowtable.functions.text import composed
 from flowtable.operators import grouping, pairs, reducing
 from flowtable.queries.tables import load
 
-
-def _add(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return pc.add_checked(left, right).to_numpy()
-
-
-def _farther_from_zero(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.where(left + right >= 0, np.maximum(left, right), np.minimum(left, right))
-
-
-_RULES = {"total": _add, "extreme": _farther_from_zero}
+_RULES = {"total": reducing.add_checked, "extreme": reducing.farther_from_zero}
 
 
 def map_values(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -83,7 +72,7 @@ MEAN_BY_KEY_TRUNCATED_SQL = """
 def reduce_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reduce each key's values by two rules: add them, and keep the one farthest from zero."""
     value = F.col("pair_value").cast("long")
-    reduced = reducing.reduce_by_key(load(spark, sf_dir, "keyed_values"), "pair_key", value, _RULES)
+    reduced = reducing.reduce_by_key(load(spark, sf_dir, "keyed_values"), ["pair_key"], value, _RULES)
     return reduced.withColumn("extreme", F.col("extreme").cast("int"))
 
 

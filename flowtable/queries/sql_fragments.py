@@ -12,10 +12,12 @@ def fields(text: str, delimiter: str) -> str:
 
 
 def words(text: str) -> str:
+    """The list of pieces between single spaces."""
     return fields(text, " ")
 
 
 def trimmed(text: str) -> str:
+    """The text without spaces and control characters at its ends."""
     return rf"regexp_replace({text}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 
 
@@ -30,6 +32,7 @@ def upper(text: str) -> str:
 
 
 def interval_start(time: str, seconds: int) -> str:
+    """The start of the epoch-aligned interval that holds the time."""
     return f"time_bucket(INTERVAL {seconds} SECOND, {time}, TIMESTAMP '1970-01-01')"
 
 

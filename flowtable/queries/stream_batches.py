@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtable.jobs import messages
+from flowtable.operators.reducing import farther_from_zero
 from flowtable.queries import sql_fragments as sql
 from flowtable.queries.tables import load, run_stream, table_path
-from flowtable.streaming.batches import Measure, reduce_batches, reduce_windows
+from flowtable.streaming.batches import Measure, reduce_batches, reduce_windows, reduce_windows_by_rule
 from flowtable.streaming.control import Run, StreamingJob
 from flowtable.streaming.sources import open_lines
 
 _BATCH = timedelta(seconds=10)
 _WINDOW = timedelta(minutes=2)
+_LONG_WINDOW = timedelta(minutes=10)
+_LONG_SLIDE = timedelta(minutes=5)
 _BATCH_START = f"{sql.interval_start('arrival_time', 10)} AS batch_start"
 
 
@@ -118,7 +121,7 @@ STREAM_TOPIC_WINDOW_WORD_COUNT_SQL = f"""
 
 def stream_window_top_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every five minutes, rank the five most frequent words of the last ten minutes."""
-    job = partial(messages.rank_words_per_window, length=timedelta(minutes=10), slide=timedelta(minutes=5), places=5)
+    job = partial(messages.rank_words_per_window, length=_LONG_WINDOW, slide=_LONG_SLIDE, places=5)
     return run_stream(spark, sf_dir, "topic_messages", job)
 
 
@@ -155,7 +158,7 @@ def stream_keyed_window_sum(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def job(pairs: DataFrame, run: Run) -> StreamingJob:
         present, measures = pairs.dropna(subset="pair_value"), {"total": Measure(F.sum, "pair_value")}
-        return reduce_windows(present, run, timedelta(minutes=10), timedelta(minutes=5), ["pair_key"], measures)
+        return reduce_windows(present, run, _LONG_WINDOW, _LONG_SLIDE, ["pair_key"], measures)
 
     return run_stream(spark, sf_dir, "keyed_values", job)
 
@@ -164,3 +167,20 @@ STREAM_KEYED_WINDOW_SUM_SQL = f"""
     SELECT window_start, window_end, pair_key, sum(pair_value)::BIGINT AS total
     FROM {sql.in_windows("keyed_values", "arrival_time", 600, 300)} WHERE pair_value IS NOT NULL GROUP BY ALL
 """
+
+
+def stream_keyed_window_extreme(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every five minutes, reduce each key's values of the last ten minutes to the one farthest from zero."""
+
+    def job(pairs: DataFrame, run: Run) -> StreamingJob:
+        wide = pairs.withColumn("extreme", F.col("pair_value").cast("long"))
+        return reduce_windows_by_rule(wide, run, _LONG_WINDOW, _LONG_SLIDE, ["pair_key"], "extreme", farther_from_zero)
+
+    return run_stream(spark, sf_dir, "keyed_values", job)
+
+
+STREAM_KEYED_WINDOW_EXTREME_SQL = f"""
+    SELECT window_start, window_end, pair_key,
+           first(pair_value::BIGINT ORDER BY abs(pair_value::BIGINT) DESC, pair_value DESC) AS extreme
+    FROM {sql.in_windows("keyed_values", "arrival_time", 600, 300)} WHERE pair_value IS NOT NULL GROUP BY ALL
+"""

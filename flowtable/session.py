@@ -12,7 +12,7 @@ _SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
-    # Recording the Python call site of every column expression triples the calls into the JVM.
+    # Recording the Python call site of every column expression costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -18,6 +18,7 @@ from flowtable.functions.clock import micros
 from flowtable.functions.columns import ColumnOrName, as_column
 from flowtable.operators.grouping import collect_sides, stack_sides
 from flowtable.operators.joins import join_by_key
+from flowtable.operators.reducing import ArrayRule, reduce_by_key
 from flowtable.operators.windows import in_windows, interval_start, pane_length
 from flowtable.plans.reuse import cached
 from flowtable.plans.sizing import task_count
@@ -27,13 +28,17 @@ from flowtable.streaming.timelines import BEGINNING, IntervalTable, TimedParts,
 
 
 class Measure(NamedTuple):
-    """An aggregate that can be applied again to its own results, such as ``Measure(F.max, "price")``."""
+    """An aggregate that can be applied again to its own results, such as ``Measure(F.max, "price")``.
+
+    A mean is not one; measure a sum and a count instead.
+    """
 
     reduce: Callable[[Column], Column]
     of: ColumnOrName
 
     @classmethod
     def row_count(cls) -> "Measure":
+        """The number of rows, as a sum of ones, because counts cannot be counted again."""
         return cls(F.sum, F.lit(1))
 
 
@@ -71,8 +76,11 @@ def reduce_batches(
             return
         with cached(_reduce(rows, batch_keys, measures)) as new:
             if touched := time_range(new, "batch_start"):
-                merged = new.unionByName(results.read(since=touched.first, before=number))
-                results.replace_from(touched.first, _reduce(merged, batch_keys, measures), number)
+                published = results.read(since=touched.first, before=number)
+                # Every sum widens a decimal, and the files of one table must agree on their types.
+                same_types = [F.col(field.name).cast(field.dataType) for field in new.schema]
+                merged = _reduce(new.unionByName(published), batch_keys, measures).select(*same_types)
+                results.replace_from(touched.first, merged, number)
 
     return run.for_each_delivery(in_batches(_measured(stream, keys, measures), length), update, results.read)
 
@@ -124,6 +132,20 @@ def transform_windows(
     return _over_windows(stream, run, length, slide, summarise, per_window)
 
 
+def reduce_windows_by_rule(
+    stream: DataFrame, run: Run, length: timedelta, slide: timedelta, keys: Sequence[str], value: str, rule: ArrayRule
+) -> StreamingJob:
+    """Like :func:`reduce_windows` for a rule that Spark has no aggregate for; see ``reduce_by_key``.
+
+    With a slide as long as the window, each batch is reduced on its own.
+    """
+
+    def per(*times: str) -> Operation:
+        return lambda rows: reduce_by_key(rows, [*times, *keys], value, {value: rule})
+
+    return transform_windows(stream, run, length, slide, per("window_start", "window_end"), per("batch_start"))
+
+
 def join_batches(left: DataFrame, right: DataFrame, run: Run, length: timedelta, key: str) -> StreamingJob:
     """Inner join of two streams by key within each batch. Their other columns must have different names."""
     keys = ["batch_start", key]

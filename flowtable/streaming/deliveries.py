@@ -28,11 +28,13 @@ class Delivery:
 
     @property
     def marker(self) -> str:
+        """The name of the file that declares this write finished."""
         fields = {"number": self.number, "attempt": self.attempt, **self.facts}
         return "_".join(f"{name}={value}" for name, value in fields.items())
 
     @classmethod
     def from_marker(cls, marker: str) -> "Delivery":
+        """The inverse of :attr:`marker`."""
         fields = {name: int(value) for name, value in (field.split("=") for field in marker.split("_"))}
         return cls(fields.pop("number"), fields.pop("attempt"), fields)
 

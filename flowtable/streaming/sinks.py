@@ -26,6 +26,7 @@ class SnapshotTable:
         self._grace = max(grace, 1)
 
     def replace(self, rows: DataFrame, number: int) -> None:
+        """Publish the rows as the version of delivery ``number``."""
         self._folder.write(rows, number)
         self._folder.discard_before(number - self._grace)
 

@@ -62,6 +62,7 @@ def subscribe(messages: DataFrame, topics: str) -> DataFrame:
 
 
 def topic_names(topics: str) -> list[str]:
+    """The names in a comma-separated list, of which there must be at least one."""
     names = [name.strip() for name in topics.split(",") if name.strip()]
     if not names:
         raise ValueError("name at least one topic")

@@ -36,8 +36,8 @@ def update_state_by_key(
 
         lambda values, old: {"peak": F.greatest(old["peak"], F.max(values))}
 
-    It also runs for keys without new values. A new key starts from ``initial``, and a key whose new state fails
-    ``keep_if`` is forgotten.
+    Around the aggregates it may use any expression, a ``pandas_udf`` included. It also runs for keys without new
+    values. A new key starts from ``initial``, and a key whose new state fails ``keep_if`` is forgotten.
     """
     states = SnapshotTable(stream.sparkSession, run.path("output"))
 

@@ -19,6 +19,8 @@ END = 10**18
 
 
 class TimeRange(NamedTuple):
+    """The earliest and the latest time of some rows."""
+
     first: int
     last: int
 
@@ -60,6 +62,7 @@ class IntervalTable:
         self._time = time
 
     def replace_from(self, start: int, rows: DataFrame, number: int) -> None:
+        """Publish delivery ``number``, whose rows from ``start`` onward take the place of all earlier ones there."""
         current = rows.where(F.col(self._time) >= from_epoch_micros(start))
         self._folder.write(current, number, lambda _: {"start": start})
 

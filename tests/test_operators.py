@@ -101,14 +101,30 @@ def test_the_pages_of_a_hot_key_are_built_by_many_tasks(spark, no_broadcast):
 @pytest.mark.parametrize("rows_per_batch", ["3", "10000"])
 def test_reduce_by_key_applies_the_callers_rules(pair_table, odd_pairs, setting, rows_per_batch):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
-    reduced = reducing.reduce_by_key(pair_table, "key", "value", {"total": operator.add, "divisor": np.gcd})
+    reduced = reducing.reduce_by_key(pair_table, ["key"], "value", {"total": operator.add, "divisor": np.gcd})
     expected = [(key, sum(values), math.gcd(*values)) for key, values in values_by_key(odd_pairs).items()]
     assert bag(reduced) == bag(expected)
 
 
+def test_reduce_by_key_takes_several_keys(pair_table, odd_pairs, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    thirds = pair_table.withColumn("third", F.nullif(F.pmod("id", F.lit(9)), F.lit(2)))
+    reduced = reducing.reduce_by_key(thirds, ["third", "key"], "value", {"extreme": reducing.farther_from_zero})
+    groups = values_by_key((id, (None if id % 9 == 2 else id % 9, key), value) for id, key, value in odd_pairs)
+    assert bag(reduced) == bag((*key, max(values, key=lambda v: (abs(v), v))) for key, values in groups.items())
+
+
+def test_the_ready_made_rules_never_wrap_around():
+    highest, lowest = np.array([2**63 - 1]), np.array([-(2**63)])
+    assert reducing.farther_from_zero(highest, highest - 1) == highest
+    assert reducing.farther_from_zero(highest, lowest) == lowest == reducing.farther_from_zero(lowest + 1, lowest)
+    with pytest.raises(ValueError, match="overflow"):
+        reducing.add_checked(highest, highest)
+
+
 def test_reduce_by_key_works_on_text():
     rows = frame("key int, value string", [(1, "b"), (1, "é"), (1, ""), (2, "a"), (2, None)])
-    assert bag(reducing.reduce_by_key(rows, "key", "value", {"last": np.maximum})) == bag([(1, "é"), (2, "a")])
+    assert bag(reducing.reduce_by_key(rows, ["key"], "value", {"last": np.maximum})) == bag([(1, "é"), (2, "a")])
 
 
 def test_reduce_all_gives_one_row_or_none(spark):
@@ -276,6 +292,7 @@ def test_sketches_of_no_values_are_empty():
 
 
 def test_sql_parameters_are_values_not_text():
+    # The injection attempt is made up for the test.
     rows = frame("name string", [("a",), ("' OR ''='",)])
     selected = query_view(rows, "names", "SELECT * FROM names WHERE name = :wanted", wanted="' OR ''='")
     assert bag(selected) == bag([("' OR ''='",)])

@@ -1,4 +1,7 @@
-"""Readers and writers, mostly by exact round trips."""
+"""Readers and writers, mostly by exact round trips.
+
+All input is made up for the tests, and some of it is deliberately corrupted.
+"""
 
 import re
 import uuid

@@ -1,12 +1,17 @@
-"""Streaming jobs under awkward cuts, disorder, restarts and replayed deliveries."""
+"""Streaming jobs under awkward cuts, disorder, restarts and replayed deliveries.
+
+All messages are made up for the tests, and some lines are deliberately broken.
+"""
 
 import os
 from collections import Counter
 from datetime import datetime, timedelta
+from decimal import Decimal
 from functools import partial
 from itertools import chain
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +22,7 @@ from flowtable.operators import pairs
 from flowtable.operators.partitioning import rebalance
 from flowtable.queries.tables import SCHEMAS
 from flowtable.streaming import sources
-from flowtable.streaming.batches import Measure, reduce_windows
+from flowtable.streaming.batches import Measure, reduce_batches, reduce_windows
 from flowtable.streaming.control import Run, StartJob, StreamingJob
 from flowtable.streaming.event_time import separate_late_rows
 from flowtable.streaming.joins import join_within
@@ -114,6 +119,15 @@ def test_windows_are_whole_also_if_the_slide_does_not_divide_the_length(tmp_path
     )
 
 
+def test_a_measure_keeps_its_type_when_a_batch_is_completed_later(tmp_path):
+    job = partial(reduce_batches, length=TEN_SECONDS, keys=[], measures={"total": Measure(F.sum, "price")})
+    feed = Feed(tmp_path, job, "arrival_time timestamp_ntz, price decimal(4,2)")
+    types = feed.deliver([(at(0), Decimal("0.10")), (at(10), Decimal("0.20"))]).dtypes
+    completed = feed.deliver([(at(11), Decimal("99.99"))])
+    assert completed.dtypes == types
+    assert bag(completed) == bag([(at(0), Decimal("0.10")), (at(10), Decimal("100.19"))])
+
+
 def test_a_job_can_begin_with_an_empty_delivery(tmp_path):
     job = partial(reduce_windows, length=TEN_SECONDS, slide=TEN_SECONDS, keys=[], measures={"n": Measure.row_count()})
     feed = Feed(tmp_path, job)
@@ -191,6 +205,19 @@ def test_the_callers_rule_updates_and_expires_state(tmp_path):
     assert bag(feed.deliver([(None, 1)])) == bag([(None, 2, 0)])
 
 
+def test_a_state_rule_can_run_python_on_the_combined_values(tmp_path):
+    @F.pandas_udf("string")
+    def append_total(history: pd.Series, total: pd.Series) -> pd.Series:
+        return history + total.map("{:+}".format)
+
+    def note(values, old):
+        return {"history": append_total(old["history"], F.sum(values))}
+
+    job = partial(update_state_by_key, key="key", value="value", rule=note, initial={"history": F.lit("0")})
+    states = Feed(tmp_path, job, "key string, value int").deliver([("a", 1), ("a", 2)], [("a", -5), ("b", 4)])
+    assert bag(states) == bag([("a", "0+3-5"), ("b", "0+4")])
+
+
 def test_rows_are_appended_exactly_once(tmp_path):
     feed = Feed(tmp_path, partial(messages.archive_matching, text="Spark"), "body string")
     feed.deliver([("Spark 🌿",), ("Spark 🌿",), ("spark",), (None,)])
