@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flowtable.functions.columns import ColumnOrName, as_column
+from flowtable.functions.numbers import truncated_quotient
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -31,7 +32,7 @@ def interval(duration: timedelta) -> Column:
 
 def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds since 1970."""
-    return ((as_column(time) - F.expr(_EPOCH)).cast("decimal(18,6)") * 1_000_000).cast("long")
+    return truncated_quotient(as_column(time) - F.expr(_EPOCH), interval(timedelta(microseconds=1)))
 
 
 def from_epoch_micros(count: Column | int) -> Column:

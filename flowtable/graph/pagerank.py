@@ -3,9 +3,9 @@
 Parallel edges and self-loops each count. A vertex without outgoing edges passes nothing on, and scores are not
 rescaled.
 
-The edges are shuffled once and then stay where they are; a round moves only one number per vertex. Edges into a
-popular vertex are summed on every task before the shuffle, and the edges of a prolific source are spread over many
-tasks. Every few rounds the scores are written to shared storage, so a lost executor costs at most those rounds.
+The edges are shuffled once and then stay where they are. In a round, each task sums what its edges carry and sends
+one number per target, so a popular vertex is no burden; the edges of a prolific source are spread over many tasks.
+Every few rounds the scores are written to shared storage, so a lost executor costs at most those rounds.
 """
 
 import logging

@@ -40,7 +40,7 @@ class TextClassifier:
         labeled = on_all_cores(labeled).select(F.col(text).alias("_text"), F.col(label).alias("label"))
         # The estimator reads its input twice before it keeps a copy, and hashing costs more than the fit.
         with cached(hashing.transform(labeled).select("features", "label")) as training:
-            regression = LogisticRegression(maxIter=max_iterations, regParam=penalty).fit(training)
+            regression = LogisticRegression(maxIter=max_iterations, regParam=penalty, rawPredictionCol="").fit(training)
         drop_training_summary(regression)
         return cls(PipelineModel([*hashing.stages, regression]))
 

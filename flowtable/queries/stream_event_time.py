@@ -17,7 +17,7 @@ _SLIDE = timedelta(minutes=5)
 _LATENESS = timedelta(minutes=10)
 _DELIVERIES = 2
 
-# The messages once per window that was still open when their delivery began.
+# The messages once per window that was still open when their delivery began, for tables that need no more deliveries.
 _IN_OPEN_WINDOWS = f"""(
     WITH delivered AS {sql.in_deliveries("topic_messages", _DELIVERIES)}
     SELECT * FROM {sql.in_windows("delivered", "event_time", 600, 300)} AS message

@@ -1,21 +1,24 @@
 """Feeding DataFrames to a stream: one by one through a queue, or by replaying a recorded table in order."""
 
-import math
 import uuid
-from fractions import Fraction
-from itertools import pairwise
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
-from flowtable.functions.clock import epoch_micros, from_epoch_micros
+from flowtable.functions.clock import epoch_micros
+from flowtable.functions.numbers import truncated_quotient
+from flowtable.plans.sizing import estimated_bytes
 from flowtable.plans.storage import Location
 from flowtable.plans.workspace import temporary_folder
 from flowtable.streaming.control import Run, StartJob
 
 # A task reads whole row groups, so small ones let all cores share a dataset that only a few tasks wrote.
 _ROW_GROUP_BYTES = 4 << 20
+_DELIVERY_BYTES_PER_CORE = 1 << 30
+# A source of unknown size is estimated as enormous. Beyond this number, deliveries grow instead.
+_MOST_DELIVERIES = 100
 
 
 class DatasetQueue:
@@ -35,31 +38,60 @@ class DatasetQueue:
 
     def put(self, rows: DataFrame) -> None:
         """Add rows. They are written aside first, so the stream never sees half a file."""
-        name = uuid.uuid4().hex
-        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet((self._incoming / name).path)
-        (self._incoming / name).move_to(self._ready / name)
+        self._release(self._write_aside(rows))
 
+    def put_in_steps(self, rows: DataFrame, step: Column) -> Iterator[int]:
+        """Add the rows by ascending value of the integer ``step``, pausing after each. They are read only once."""
+        written = self._write_aside(rows.withColumn("_step", step), "_step")
+        folders = {int(name.partition("=")[2]): written / name for name in written.names() if "=" in name}
+        for number in sorted(folders):
+            self._release(folders[number])
+            yield number
 
-def replay(rows: DataFrame, order: str, start: StartJob, deliveries: int = 2) -> DataFrame:
+    def _write_aside(self, rows: DataFrame, *partition_by: str) -> Location:
+        folder = self._incoming / uuid.uuid4().hex
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy(*partition_by).parquet(folder.path)
+        return folder
+
+    def _release(self, dataset: Location) -> None:
+        dataset.move_to(self._ready / uuid.uuid4().hex)
+
+
+def replay(rows: DataFrame, order: str, start: StartJob, min_deliveries: int = 2) -> DataFrame:
     """Backfill: run a streaming job over a recorded table, in order, and return its result.
 
     A file stream delivers a table's files in no useful order, and a watermark would then drop rows that were on
     time. So the table is cut into equal ranges of ``order``, a non-null integer or time column. The job runs once
-    per range and resumes from its checkpoint each time.
+    per range and resumes from its checkpoint each time. A large table gets more ranges, of about 1 GB per core, so
+    that the job can forget old state between them.
     """
-    if deliveries < 1:
+    if min_deliveries < 1:
         raise ValueError("a replay needs at least one delivery")
-    is_time = isinstance(rows.schema[order].dataType, TimestampNTZType)
-    to_number, from_number = (epoch_micros, from_epoch_micros) if is_time else (F.lit, F.lit)
-    lowest, highest = (end or 0 for end in rows.agg(to_number(F.min(order)), to_number(F.max(order))).first())
-    width = Fraction(highest - lowest + 1, deliveries)
-    cuts = [lowest + math.ceil(index * width) for index in range(deliveries + 1)]
-
-    run = Run.over(rows)
+    run, delivery = Run.over(rows), _range_number(rows, order, max(min_deliveries, _deliveries_by_size(rows)))
     with temporary_folder(rows.sparkSession, "queue") as folder:
         queue = DatasetQueue(rows.sparkSession, folder, rows.schema)
-        for first, following in pairwise(sorted(set(cuts))):
-            queue.put(rows.where(F.col(order).between(from_number(first), from_number(following - 1))))
+        if delivery is None:
+            queue.put(rows)
+            return start(queue.stream(), run).finish()
+        for _ in queue.put_in_steps(rows, delivery):
             with start(queue.stream(), run) as job:
                 job.wait()
-    return job.result()
+        return job.result()
+
+
+def _deliveries_by_size(rows: DataFrame) -> int:
+    delivery_bytes = rows.sparkSession.sparkContext.defaultParallelism * _DELIVERY_BYTES_PER_CORE
+    return min(1 + estimated_bytes(rows) // delivery_bytes, _MOST_DELIVERIES)
+
+
+def _range_number(rows: DataFrame, order: str, ranges: int) -> Column | None:
+    """In which of the equal ranges of ``order`` a row lies; None if there are no rows."""
+    to_number = epoch_micros if isinstance(rows.schema[order].dataType, TimestampNTZType) else _as_long
+    lowest, highest = rows.agg(to_number(F.min(order)), to_number(F.max(order))).first()
+    if lowest is None:
+        return None
+    return truncated_quotient(to_number(F.col(order)) - lowest, F.lit((highest - lowest) // ranges + 1))
+
+
+def _as_long(number: Column) -> Column:
+    return number.cast("long")

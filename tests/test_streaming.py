@@ -26,7 +26,7 @@ from flowtable.streaming.batches import Measure, reduce_batches, reduce_windows
 from flowtable.streaming.control import Run, StartJob, StreamingJob
 from flowtable.streaming.event_time import separate_late_rows
 from flowtable.streaming.joins import join_within
-from flowtable.streaming.queue import DatasetQueue
+from flowtable.streaming.queue import DatasetQueue, replay
 from flowtable.streaming.sinks import SnapshotTable, append_rows
 from flowtable.streaming.state import current_counts, update_state_by_key
 from tests.helpers import bag, frame, plain_words, text_folder
@@ -288,6 +288,25 @@ def test_datasets_can_be_queued_while_the_job_runs(spark, tmp_path):
     assert not job.query.isActive
 
 
+def test_a_replay_delivers_a_large_table_in_more_steps_and_in_order(spark, monkeypatch):
+    monkeypatch.setattr("flowtable.streaming.queue.estimated_bytes", lambda _: 100 << 40)
+    deliveries = []
+
+    def start(stream: DataFrame, run: Run) -> StreamingJob:
+        return run.for_each_delivery(stream, lambda rows, _: deliveries.append(bag(rows)), lambda: spark.range(0))
+
+    replay(frame("id int", zip([9_999, -1, 1_050, 250, 0, 250])), "id", start)
+    assert [sorted(id for id, in rows.elements()) for rows in deliveries] == [[-1, 0], [250, 250], [1_050], [9_999]]
+
+
+def test_each_file_added_to_a_watched_table_counts_once(spark, tmp_path):
+    table, run = str(tmp_path / "messages"), Run(str(tmp_path / "run"))
+    for files in (1, 2):
+        frame(SCHEMAS["topic_messages"], [message(3)]).write.mode("append").parquet(table)
+        counted = messages.count_words_per_batch(sources.parquet_stream(spark, table), run, TEN_SECONDS).finish()
+        assert bag(counted) == bag([(at(0), "a", files)])
+
+
 def test_each_file_of_a_watched_folder_counts_once(spark, tmp_path):
     for files in (1, 2):
         folder = text_folder(tmp_path / "in", ['{"age":24,"hobby":"chess"}', '{"age":25,"hobby":"chess"}', "{broken"])
