@@ -66,27 +66,20 @@ def count_across_batches(stream: DataFrame, run: Run, length: timedelta, key: st
     """
     history = DeliveryFolder(stream.sparkSession, run.path("history"))
     totals = _totals(stream.sparkSession, run, key)
-    per_key = Window.partitionBy(key)
 
     def update(rows: DataFrame, number: int) -> None:
-        # Counting comes first, so the window holds one row per batch of the delivery even for a hot key.
         steps = count_by(rows, key, "batch_start").withColumn("_is_new", F.lit(True))
         if number > 0:
             carried = totals.read(before=number).withColumnRenamed("running_total", "n")
             steps = steps.unionByName(carried.withColumn("_is_new", F.lit(False)))
-        reached = F.max(F.when(~F.col("_is_new"), F.col("batch_start"))).over(per_key)
-        running = steps.select(
-            F.greatest("batch_start", reached).alias("batch_start"),
-            key,
-            F.sum("n").over(per_key.orderBy("_is_new", steps["batch_start"])).alias("running_total"),
-            "_is_new",
-        )
-        changes = running.where("_is_new").drop("_is_new")
-        written = history.read([history.write(changes, number)], changes.schema)
-        totals.upsert(_greatest(written, [key], ["batch_start", "running_total"]), number)
+        written = history.read([history.write(_add_up(steps, key), number)])
+        totals.upsert(written.where("_is_last").select(key, "batch_start", "running_total"), number)
 
     def read_history() -> DataFrame:
-        return _greatest(history.read(history.finished()), ["batch_start", key], ["running_total"])
+        # A batch can have several totals only where one delivery ends and the next carries on.
+        rows, at_a_seam = history.read(history.finished()), F.col("_is_last") | F.col("_carries_on")
+        seams = rows.where(at_a_seam).groupBy("batch_start", key).agg(F.max("running_total").alias("running_total"))
+        return seams.union(rows.where(~at_a_seam).select(*seams.columns))
 
     return run.for_each_delivery(in_batches(stream.select("arrival_time", key), length), update, read_history)
 
@@ -100,5 +93,19 @@ def _totals(spark: SparkSession, run: Run, key: str) -> UpsertTable:
     return UpsertTable(spark, run.path("totals"), [key])
 
 
-def _greatest(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.max(value).alias(value) for value in values))
+def _add_up(steps: DataFrame, key: str) -> DataFrame:
+    """The running total after each new step. A step is a count, so even a hot key has only one per batch."""
+    in_order = Window.partitionBy(key).orderBy("_is_new", "batch_start")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = steps.withColumns(
+        {
+            "running_total": F.sum("n").over(so_far),
+            "_reached": F.max(F.when(~F.col("_is_new"), F.col("batch_start"))).over(so_far),
+            "_is_last": F.lead("n").over(in_order).isNull(),
+        }
+    )
+    counted_in = F.greatest("batch_start", "_reached")
+    carries_on = counted_in.eqNullSafe(F.col("_reached"))
+    return running.where("_is_new").select(
+        counted_in.alias("batch_start"), key, "running_total", "_is_last", carries_on.alias("_carries_on")
+    )

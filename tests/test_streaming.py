@@ -184,6 +184,12 @@ def test_running_totals_carry_over_restarts_and_never_fall(spark, tmp_path):
     assert dict(totals.collect()) == words_between(-10, 80)
 
 
+def test_a_batch_has_one_total_however_often_it_is_continued(tmp_path):
+    feed = Feed(tmp_path, partial(messages.count_words_across_batches, length=TEN_SECONDS))
+    history = feed.deliver([message(0), message(20)], [message(1), message(11), message(21), message(30), message(40)])
+    assert bag(history.drop("word")) == bag([(at(0), 1), (at(20), 5), (at(30), 6), (at(40), 7)])
+
+
 def test_the_complete_count_is_published_after_each_delivery(tmp_path):
     feed = Feed(tmp_path, messages.count_all_words)
     assert dict(feed.deliver([message(0, "a b a")]).collect()) == {"a": 2, "b": 1}
