@@ -1,3 +1,5 @@
+"""One Spark session for all tests, the input tables, and settings that last for one test."""
+
 import os
 from pathlib import Path
 
@@ -14,14 +16,14 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "8",
         "spark.driver.memory": "4g",
         # Hundreds of tiny queries end before the JVM's optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # An odd offset with daylight saving shows up any result that depends on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("flowtable-tests", settings)
     session.sparkContext.setLogLevel("OFF")
