@@ -9,6 +9,7 @@ import pytest
 
 from flowtable.queries.catalogue import all_queries, sql_of
 from tests.helpers import assert_same_rows, bag, plain_words, plan_of, read_rows
+from tests.odd_tables import write_tables
 
 QUERIES = all_queries()
 
@@ -33,6 +34,23 @@ def test_query_matches_its_sql(spark, tables, database, name):
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "merge_sort_numbered",
+        "pagerank_fixed_rounds",
+        "tfidf_hashed",
+        "flower_tree_predict",
+        "stream_stateful_word_count",
+        "stream_join_time_bound",
+        "stream_append_closed_windows",
+        "stream_drop_late_rows",
+    ],
+)
+def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
+    assert QUERIES[name](spark, str(write_tables(tmp_path, {}))).collect() == []
+
+
 def test_frequent_words_are_within_their_bounds(spark, tables):
     counts = Counter(word for body, in read_rows(tables, "topic_messages", "body") for word in plain_words(body))
     found, total = dict(QUERIES["approx_frequent_words"](spark, tables).collect()), counts.total()
