@@ -1,25 +1,28 @@
-"""Word2Vec vectors for every word of a corpus, and for every text as the mean of its words.
+"""Vectors for every word of a corpus, learned from its neighbours, and for every text as the mean of its words.
 
-Spark's trainer runs in one task unless told otherwise and holds its whole vocabulary on every machine. Here it runs
-on all cores, and only on as many of the most frequent words as fit a fixed budget. If the vocabulary is larger, each
-remaining word gets the mean of the contexts that it occurs in, which takes only joins and aggregations.
+The vectors are the leading factors of the table of how often two words stand near each other, scaled by the words'
+frequencies, which is the kind of table that Word2Vec factorises implicitly. They are found by subspace iteration:
+a word's next vector is the sum of its neighbours' vectors, and then all vectors are centred and decorrelated.
+The vectors always stay in a table. Only their means and their small covariance matrix are collected.
 """
 
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtable.functions.text import words
 from flowtable.operators.grouping import count_by
 from flowtable.operators.joins import look_up
-from flowtable.plans.sizing import on_all_cores, task_count
-from flowtable.plans.workspace import materialize
+from flowtable.plans.sizing import on_all_cores
+from flowtable.plans.workspace import materialize, temporary_folder
 
-# What the trainer keeps per word besides the word and its vectors, mostly its path in a Huffman tree.
-_BYTES_PER_WORD = 500
+# A few factors more than wanted make the wanted ones converge sooner.
+_SPARE_FACTORS = 3
+# Added to every word's count, so that a few rare words that occur only with each other do not claim a factor.
+_PRIOR_COUNT = 5
 
 
 class Embeddings(NamedTuple):
@@ -30,54 +33,55 @@ class Embeddings(NamedTuple):
 
 
 def learn_embeddings(
-    texts: DataFrame, id_column: str, text: str, size: int, seed: int = 0, model_bytes: int = 256 << 20
+    texts: DataFrame, id_column: str, text: str, size: int, span: int = 16, rounds: int = 4, seed: int = 0
 ) -> Embeddings:
-    """Learn vectors of ``size`` numbers from the non-null texts. A text without words gets zeros."""
-    corpus = on_all_cores(texts.dropna(subset=text)).select(id_column, words(text).alias("words"))
-    least_count, least_trained = _count_limits(corpus, size, model_bytes)
-    if least_count is None:
-        zeros = F.array_repeat(F.lit(0.0), size).alias("vector")
-        return Embeddings(corpus.select(F.explode("words").alias("word"), zeros), corpus.select(id_column, zeros))
-    if least_trained is None:
-        raise ValueError(f"not even the most frequent words fit a model of {model_bytes} bytes")
-
-    model = Word2Vec(
-        inputCol="words",
-        outputCol="vector",
-        vectorSize=size,
-        minCount=least_trained,
-        numPartitions=task_count(texts),
-        seed=seed,
-    ).fit(corpus)
-    as_array = {"vector": vector_to_array(F.col("vector"))}
-    trained = materialize(model.getVectors().withColumns(as_array))
-    averaged = model.transform(corpus).withColumns(as_array)
-    if least_trained == least_count:
-        return Embeddings(trained, averaged.select(id_column, "vector"))
-    return _with_rare_words(trained, averaged, id_column, size)
-
-
-def _count_limits(corpus: DataFrame, size: int, model_bytes: int) -> tuple[int | None, int | None]:
-    """The lowest count of any word, and the lowest count down to which all words fit the budget."""
-    counts = count_by(corpus.select(F.explode("words").alias("word")), "word")
-    # T occurrences give fewer than sqrt(2T) different counts, so this table is small for any corpus.
-    sizes = counts.groupBy("n").agg(F.sum(F.octet_length("word") + 8 * size + _BYTES_PER_WORD).alias("bytes"))
-    needed = sizes.withColumn("bytes", F.sum("bytes").over(Window.orderBy(F.desc("n"))))
-    return tuple(needed.agg(F.min("n"), F.min(F.when(F.col("bytes") <= model_bytes, F.col("n")))).first())
-
-
-def _with_rare_words(trained: DataFrame, averaged: DataFrame, id_column: str, size: int) -> Embeddings:
-    """In ``averaged``, a text's untrained words have counted as zeros. Give them vectors and add their part."""
-
-    def per_coordinate(aggregate) -> Column:
-        return F.array(*(aggregate(F.col("vector")[index]) for index in range(size))).alias("vector")
-
-    length, word = F.size("words").alias("length"), F.explode("words").alias("word")
-    occurrences = averaged.select(id_column, "vector", length, word)
-    # The trained words fit the model's budget, which bounds this broadcast.
-    rare = materialize(occurrences.join(F.broadcast(trained.select("word")), "word", "left_anti"))
-    inferred = rare.groupBy("word").agg(per_coordinate(F.avg))
-    parts = look_up(rare.drop("vector"), inferred, ["word"], "inner")
-    parts = parts.select(id_column, per_coordinate(lambda coordinate: coordinate / F.col("length")))
-    texts = averaged.select(id_column, "vector").union(parts).groupBy(id_column).agg(per_coordinate(F.sum))
-    return Embeddings(trained.union(inferred), texts)
+    """Learn vectors of ``size`` numbers from the non-null texts. A text without words gets zeros.
+
+    A word's neighbours are the other words of its passage; texts are cut into passages of ``span`` words.
+    """
+    corpus = on_all_cores(texts.dropna(subset=text)).withColumn("_text", F.monotonically_increasing_id())
+    listed = materialize(corpus.select(id_column, "_text", F.posexplode_outer(words(text)).alias("_place", "word")))
+    occurrences = listed.dropna(subset="word").select("_text", F.expr(f"_place div {span} AS _passage"), "word")
+    factors = [f"factor{index}" for index in range(size + _SPARE_FACTORS)]
+
+    with temporary_folder(texts.sparkSession, "word-vectors") as folder:
+        chance = {name: F.xxhash64("word", F.lit(name), F.lit(seed)) / 2.0**63 for name in factors}
+        start = {name: draw / F.sqrt(F.col("n") + _PRIOR_COUNT) for name, draw in chance.items()}
+        vectors = _principal_axes(materialize(count_by(occurrences, "word").withColumns(start), f"{folder}/0"), factors)
+        for done in range(1, rounds + 1):
+            summed = materialize(_sum_neighbours(occurrences, vectors, factors), f"{folder}/{done}")
+            vectors = _principal_axes(summed, factors, equalize=done < rounds)
+        vectors = materialize(vectors.select("word", F.array(*factors[:size]).alias("vector")))
+
+    mean = F.array(*(F.zeroifnull(F.avg(F.col("vector")[index])) for index in range(size)))
+    means = look_up(listed, vectors, ["word"]).groupBy("_text", id_column).agg(mean.alias("vector"))
+    return Embeddings(vectors, means.drop("_text"))
+
+
+def _sum_neighbours(occurrences: DataFrame, vectors: DataFrame, factors: list[str]) -> DataFrame:
+    """A passage's total less a word's own vector gives the sum of its neighbours without listing any pair."""
+    passage = Window.partitionBy("_text", "_passage")
+    placed = look_up(occurrences, vectors.drop("n"), ["word"], "inner")
+    around = placed.select("word", *((F.sum(name).over(passage) - F.col(name)).alias(name) for name in factors))
+    count = F.count("*")
+    return around.groupBy("word").agg(
+        count.alias("n"), *((F.sum(name) / (count + _PRIOR_COUNT)).alias(name) for name in factors)
+    )
+
+
+def _principal_axes(vectors: DataFrame, factors: list[str], equalize: bool = True) -> DataFrame:
+    """Centre the vectors and turn them to their principal axes, widest first. ``equalize`` makes all equally wide."""
+    pairs = list(combinations_with_replacement(factors, 2))
+    terms, weight = [*factors, *(f"{a} * {b}" for a, b in pairs)], f"(n + {_PRIOR_COUNT})"
+    moments = vectors.selectExpr(*(f"zeroifnull(sum({weight} * {term}) / sum({weight}))" for term in terms)).first()
+    means, products = np.array(moments[: len(factors)]), np.zeros((len(factors), len(factors)))
+    products[np.triu_indices(len(factors))] = moments[len(factors) :]
+    variances, axes = np.linalg.eigh(products - np.outer(means, means), UPLO="U")
+    if equalize:
+        # A tiny vocabulary spans fewer axes than there are factors; the others stay zero.
+        axes = axes / np.sqrt(np.where(variances > 1e-12 * products.trace(), variances, np.inf))
+
+    def along(axis: np.ndarray) -> str:
+        return " + ".join(f"({name} - {mean:.17e}) * {part:.17e}" for name, mean, part in zip(factors, means, axis))
+
+    return vectors.selectExpr("word", "n", *(f"{along(axis)} AS {name}" for name, axis in zip(factors, axes.T[::-1])))
