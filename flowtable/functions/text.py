@@ -34,9 +34,19 @@ def words(text: ColumnOrName) -> Column:
     return split_fields(text, " ")
 
 
+def lower_case(text: ColumnOrName) -> Column:
+    """The text in lower case by Unicode's rules. Plain ``lower`` follows the JVM's locale, in which I may not give i."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY").cast("string")
+
+
+def upper_case(text: ColumnOrName) -> Column:
+    """The text in upper case by Unicode's rules, whatever the JVM's locale."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY").cast("string")
+
+
 def tokens(text: ColumnOrName) -> Column:
-    """The lower-cased pieces between ASCII white space, as ``pyspark.ml.feature.Tokenizer`` gives them."""
-    return words(F.regexp_replace(F.lower(text), r"[\t-\r]", " "))
+    """The lower-cased pieces between ASCII white space, as the text models see them."""
+    return words(F.regexp_replace(lower_case(text), r"[\t-\r]", " "))
 
 
 def code_points(text: ColumnOrName) -> Column:

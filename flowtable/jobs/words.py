@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtable.functions.text import code_points, words
+from flowtable.functions.text import code_points, upper_case, words
 from flowtable.operators.grouping import count_by
 from flowtable.operators.ordering import number_rows
 from flowtable.operators.pairs import flat_map
@@ -36,5 +36,5 @@ def list_letters(rows: DataFrame, text: str) -> DataFrame:
     Only the vocabulary is taken apart into characters, as it is far smaller than the texts.
     """
     vocabulary = split_into_words(rows.select(text), text).distinct()
-    letters = vocabulary.select(F.explode(code_points(F.upper("word"))).alias("letter")).distinct()
+    letters = vocabulary.select(F.explode(code_points(upper_case("word"))).alias("letter")).distinct()
     return number_rows(letters, "letter").withColumn("row_no", F.col("row_no").cast("int"))

@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, Tokenizer
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,10 +53,15 @@ def tfidf_buckets(texts: DataFrame, text: str, buckets: int) -> DataFrame:
     return weighted.select(*others, F.inline(entries).alias("bucket_no", "tf", "weight"))
 
 
-def hashing_stages(text: str, buckets: int, output: str) -> list[Tokenizer | HashingTF]:
-    """Pipeline stages from a non-null text to the vector of its hashed token counts."""
+def hashing_stages(text: str, buckets: int, output: str) -> list[Transformer]:
+    """Pipeline stages from a non-null text to the vector of its hashed token counts.
+
+    ``Tokenizer`` would lower the case by the JVM's locale, so a saved model could score differently elsewhere.
+    """
+    lowered = f"CAST(collate(lower(collate(`{text}`, 'UNICODE')), 'UTF8_BINARY') AS STRING)"
     return [
-        Tokenizer(inputCol=text, outputCol="tokens"),
+        SQLTransformer(statement=f"SELECT *, {lowered} AS _lowered FROM __THIS__"),
+        RegexTokenizer(inputCol="_lowered", outputCol="tokens", pattern=r"\s", minTokenLength=0, toLowercase=False),
         HashingTF(inputCol="tokens", outputCol=output, numFeatures=buckets),
     ]
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtable.functions import arrays, maps
-from flowtable.functions.text import split_fields, words
+from flowtable.functions.text import split_fields, upper_case, words
 from flowtable.operators.pairs import flat_map
 from flowtable.plans.reuse import compute_once
 from flowtable.queries import sql_fragments as sql
@@ -44,7 +44,7 @@ def word_list_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.get("words", 2).alias("third"),
         arrays.tail("words").alias("tail"),
         F.array_prepend("words", "a").alias("prepended"),
-        F.transform("words", lambda word: F.upper(word)).alias("upper_words"),
+        F.transform("words", upper_case).alias("upper_words"),
         F.transform("words", lambda word: F.length(word)).alias("lengths"),
     )
 

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from flowtable.functions.text import tokens, upper_case
 from flowtable.ml.classifiers import NothingToLearn
 from flowtable.ml.split import TRAIN_TEST, assign_subsets
 from flowtable.ml.text_classifier import TextClassifier
-from flowtable.ml.text_features import count_vectors, fit_vocabulary
+from flowtable.ml.text_features import count_vectors, fit_vocabulary, tfidf_buckets
 from flowtable.ml.word_vectors import learn_embeddings
 from flowtable.queries import texts as text_queries
 from tests.exact_models import LogisticProblem, hashed_counts
@@ -109,10 +110,32 @@ def test_training_needs_a_labeled_text():
         TextClassifier.fit(frame("text string, label double", [("a", None), (None, 1.0)]), "text", "label")
 
 
-@pytest.mark.parametrize("model_bytes", [1 << 20, 23_000], ids=["all trained", "rare words"])
-def test_every_word_gets_a_vector_and_a_text_is_their_mean(model_bytes):
+def test_tokens_and_saved_models_do_not_depend_on_the_locale(spark, tmp_path):
+    texts = frame("text string, label double", [("index é", 1.0), ("other é", 0.0)])
+    TextClassifier.fit(texts, "text", "label").save(str(tmp_path / "model"))
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        both = frame("text string", zip(["index é", "INDEX É"]))
+        assert bag(both.select(tokens("text"), upper_case("text"))) == bag([(["index", "é"], "INDEX É")] * 2)
+        assert set(bag(tfidf_buckets(both, "text", 2_000)).values()) == {2}
+        scored = TextClassifier.load(str(tmp_path / "model")).score(both, "text")
+        assert len({row.probability for row in scored.collect()}) == 1
+    finally:
+        locales.setDefault(usual)
+
+
+def test_words_with_the_same_neighbours_get_close_vectors_however_rare():
+    sentences = ["cat purrs softly", "car drives fast"] * 20 + ["kitten purrs softly", "lorry drives fast"]
+    vectors = dict(learn_embeddings(frame("id int, text string", enumerate(sentences)), "id", "text", 1).words.collect())
+    sides = {word: np.sign(vector[0]) for word, vector in vectors.items()}
+    assert sides["kitten"] == sides["cat"] == -sides["car"] == -sides["lorry"] != 0
+
+
+def test_every_word_gets_a_vector_and_a_text_is_their_mean():
     texts = dict(enumerate([*TEXTS, "w1 rare w2 rare"]))
-    embeddings = learn_embeddings(frame("id int, text string", texts.items()), "id", "text", 5, model_bytes=model_bytes)
+    embeddings = learn_embeddings(frame("id int, text string", texts.items()), "id", "text", 5)
     words = embeddings.words.collect()
     assert max(Counter(word for word, _ in words).values()) == 1
     del texts[TEXTS.index(None)]
