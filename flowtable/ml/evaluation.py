@@ -1,13 +1,13 @@
 """How well ``predicted`` agrees with ``label``. The predictions are read once for all measures."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtable.functions.columns import constant
+from flowtable.ml.indexing import LabelIndex
 from flowtable.operators.grouping import count_by
+from flowtable.plans.sizing import task_count
 from flowtable.plans.workspace import materialize
 
 
@@ -24,12 +24,13 @@ class Evaluation(NamedTuple):
         return self.confusion.withColumns({name: F.lit(score).cast("double") for name, score in scores.items()})
 
 
-def evaluate(predictions: DataFrame, labels: Sequence[str]) -> Evaluation:
-    """Count the confusions between the classes ``labels``, and derive accuracy and weighted F1 from the counts."""
+def evaluate(predictions: DataFrame, classes: LabelIndex) -> Evaluation:
+    """Count the confusions between the classes, and derive accuracy and weighted F1 from the counts."""
     counts = materialize(count_by(predictions, "label", "predicted"))
-    classes = constant(list(labels), "array<string>")
-    zeros = predictions.sparkSession.range(1, numPartitions=1).select(F.explode(classes).alias("label"))
-    zeros = zeros.select("label", F.explode(classes).alias("predicted"), F.lit(0).alias("n"))
+    size = classes.labels.count()
+    each_class = F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("label_index")
+    grid = classes.labels.repartition(task_count(classes.labels, growth=size)).select("label", each_class)
+    zeros = classes.decode(grid, "predicted").select("label", "predicted", F.lit(0).alias("n"))
     confusion = counts.unionByName(zeros).groupBy("label", "predicted").agg(F.sum("n").alias("n"))
     return Evaluation(confusion, *_scores(counts))
 

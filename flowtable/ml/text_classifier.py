@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flowtable.ml.classifiers import NothingToLearn, drop_training_summary
 from flowtable.ml.evaluation import Evaluation, evaluate
+from flowtable.ml.indexing import LabelIndex
 from flowtable.ml.split import TRAIN_TEST, assign_subsets
 from flowtable.ml.text_features import hashing_stages
 from flowtable.plans.reuse import cached
@@ -70,4 +71,4 @@ def evaluate_on_held_out(texts: DataFrame, text: str, label: str, seed: int = 0)
     scored = TextClassifier.fit(split.where(trains), text, label).score(split.where(~trains), text)
     classes = {"label": label, "predicted": "prediction"}
     as_digits = [F.col(column).cast("int").cast("string").alias(name) for name, column in classes.items()]
-    return evaluate(scored.select(*as_digits), ["0", "1"])
+    return evaluate(scored.select(*as_digits), LabelIndex.of(texts.sparkSession, ["0", "1"]))

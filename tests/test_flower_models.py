@@ -7,7 +7,6 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from flowtable.jobs.flowers import (
@@ -16,6 +15,9 @@ from flowtable.jobs.flowers import (
     elastic_net,
     feature_importances,
     parse_flowers,
+    train_and_evaluate,
+    train_and_predict,
+    train_and_rank,
 )
 from flowtable.ml.classifiers import FittedClassifier, fit_classifier
 from flowtable.ml.evaluation import evaluate
@@ -123,19 +125,19 @@ def test_an_evaluation_counts_the_held_out_predictions(spark, tables, predict, r
     assert {row.accuracy for row in rows} == {accuracy(held_out) if len(held_out) else None}
 
 
-def test_weighted_f1_weighs_each_label_by_its_rows():
+def test_weighted_f1_weighs_each_label_by_its_rows(spark):
     outcomes = [("a", "a")] * 3 + [("a", "b"), ("b", "b"), ("b", "c")]
-    evaluation = evaluate(frame("label string, predicted string", outcomes), ["a", "b", "c"])
+    evaluation = evaluate(frame("label string, predicted string", outcomes), LabelIndex.of(spark, ["a", "b", "c"]))
     assert evaluation.accuracy == pytest.approx(4 / 6)
     assert evaluation.weighted_f1 == pytest.approx((4 * 6 / 7 + 2 * 2 / 4) / 6)
 
 
-def test_a_fitted_classifier_can_be_inspected_saved_and_used_without_labels(tmp_path):
+def test_a_fitted_classifier_can_be_inspected_saved_and_used_without_labels(spark, tmp_path):
     flowers = parse_flowers(lines_frame(f"{size} 1 1 1 {'large' if size > 9 else 'small'}" for size in range(25)))
     classifier = fit_classifier(flowers, *decision_tree())
-    assert classifier.labels == ["large", "small"] and classifier.model.depth == 1
-    classifier.pipeline.save(str(tmp_path / "model"))
-    reloaded = FittedClassifier(PipelineModel.load(str(tmp_path / "model")))
+    assert bag(classifier.classes.labels) == bag([(0, "large"), (1, "small")]) and classifier.model.depth == 1
+    classifier.save(str(tmp_path / "model"))
+    reloaded = FittedClassifier.load(spark, str(tmp_path / "model"))
     predicted = reloaded.predict(flowers.drop("label")).select("line_id", "predicted")
     assert bag(predicted) == bag(flowers.select("line_id", "label"))
 
@@ -150,3 +152,24 @@ def test_only_the_feature_that_tells_the_species_apart_is_important():
 def test_importances_are_shares_of_one_whole(spark, sample):
     importances = dict(flower_queries.flower_tree_importances(spark, sample).collect())
     assert min(importances.values()) >= 0 and sum(importances.values()) == pytest.approx(1)
+
+
+def test_a_thousand_stray_labels_stop_no_model():
+    lines = [f"{size} 1 1 1 {'large' if size > 9 else 'small'}" for size in range(25)] * 200
+    flowers = parse_flowers(lines_frame([*lines, *(f"5 1 1 1 stray{number}" for number in range(1_001))]))
+    assert commonest_against_rest(flowers, elastic_net()).count() == 5
+    for method in (decision_tree(), elastic_net(max_iterations=5)):
+        evaluation = train_and_evaluate(flowers, method)
+        assert evaluation.confusion.count() == 1_003**2 and evaluation.accuracy > 0.4
+
+
+@pytest.mark.parametrize("method", [decision_tree, elastic_net])
+def test_class_probabilities_add_up_and_put_the_prediction_first(spark, sample, method):
+    flowers = parse_flowers(spark.read.parquet(f"{sample}/flower_lines.parquet"))
+    ranked = train_and_rank(flowers, method()).drop("features").toPandas().sort_values(["line_id", "place"])
+    species = sorted(set(ranked["label"]))
+    for _, own in ranked.groupby("line_id"):
+        assert sorted(own["candidate"]) == species and own["place"].tolist() == list(range(1, len(species) + 1))
+        assert own["probability"].sum() == pytest.approx(1) and own["probability"].is_monotonic_decreasing
+    winners = ranked[ranked["place"] == 1][["line_id", "candidate", "probability"]].itertuples(index=False)
+    assert bag(winners) == bag(train_and_predict(flowers, method()).rows.select("line_id", "predicted", "probability"))
