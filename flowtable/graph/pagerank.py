@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flowtable.graph.property_graph import PropertyGraph
 from flowtable.operators.grouping import count_by
 from flowtable.plans.reuse import cached
-from flowtable.plans.settings import overridden
+from flowtable.plans.settings import in_session, side_session
 from flowtable.plans.sizing import task_count
 from flowtable.plans.skew import HotKeys
 from flowtable.plans.workspace import materialize, temporary_folder
@@ -120,10 +120,10 @@ def _links(graph: PropertyGraph, damping: float) -> Iterator[_Links]:
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.codegen.useIdInClassName": "false",
     }
-    with overridden(graph.edges.sparkSession, same_plan_every_round):
-        hot_sources = HotKeys.find(graph.edges, ["src_id"])
-        with cached(_shares(graph.edges, hot_sources, partitions)) as shares:
-            yield _Links(shares, hot_sources, damping)
+    edges = in_session(graph.edges, side_session(graph.edges.sparkSession, same_plan_every_round))
+    hot_sources = HotKeys.find(edges, ["src_id"])
+    with cached(_shares(edges, hot_sources, partitions)) as shares:
+        yield _Links(shares, hot_sources, damping)
 
 
 def _shares(edges: DataFrame, hot_sources: HotKeys, partitions: int) -> DataFrame:
@@ -148,6 +148,7 @@ def _score(inflow: Column, damping: float) -> Column:
 
 
 def _scores(graph: PropertyGraph, inflow: DataFrame, damping: float) -> DataFrame:
+    inflow = in_session(inflow, graph.edges.sparkSession)
     others = graph.declared.select("vertex_id").union(graph.edges.select("src_id"))
     everyone = inflow.select("vertex_id", "inflow").unionByName(others, allowMissingColumns=True)
     return everyone.groupBy("vertex_id").agg(_score(F.max("inflow"), damping).alias("score"))

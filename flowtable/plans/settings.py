@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @contextmanager
@@ -22,6 +22,20 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other settings, for long work that must not affect the caller's own queries."""
+    side = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        side.conf.set(name, value)
+    return side
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows, to be computed under the settings of another session of the same application."""
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.queryExecution().analyzed()), spark)
+
+
 def unchosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of the defaults for which the session has no value of its own."""
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

@@ -13,8 +13,6 @@ from flowtable.plans.sizing import shuffle_partitions
 
 _SAMPLE_SHARE = 0.01
 _SMALLEST_HOT_KEY = 5_000
-# A key ranked below this holds under a thousandth of the rows. It is joined unsplit, like any other.
-_MOST_HOT_KEYS = 1_000
 
 
 @dataclass(frozen=True)
@@ -33,8 +31,10 @@ class HotKeys:
         """Estimate from a sample which keys hold over half of one task's fair share of the rows."""
         hashes = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0).select(F.xxhash64(*keys).alias("hash"))
         counts = hashes.rollup("hash").count().where(F.col("count") >= _SMALLEST_HOT_KEY * _SAMPLE_SHARE)
-        heaviest = dict(counts.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS + 1).collect())
-        piece_size = heaviest.pop(None, 0) / shuffle_partitions(rows.sparkSession) / 2
+        # No more keys than this can each hold over half of a task's share.
+        most_keys = 2 * shuffle_partitions(rows.sparkSession)
+        heaviest = dict(counts.orderBy(F.desc("count")).limit(most_keys + 1).collect())
+        piece_size = heaviest.pop(None, 0) / most_keys
         hashes_by_pieces = defaultdict(list)
         for key_hash, count in heaviest.items():
             if count > piece_size:
