@@ -1,6 +1,7 @@
 """Reductions: by a caller's rule, in a given order, and of products too large for any number type."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -9,25 +10,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtable.functions.columns import ColumnOrName, as_column
-from flowtable.operators.ordering import number_rows
+from flowtable.operators.ordering import number_rows, sort_rows
 
-ArrayRule = Callable[[np.ndarray, np.ndarray], np.ndarray]
+ArrayRule = Callable[[np.ndarray, np.ndarray], np.ndarray | tuple[np.ndarray, ...]]
+"""Combines two NumPy arrays element by element. Structs come as record arrays and go back as a tuple of fields."""
 
 _CHUNK_BYTES = 32 << 20
 
 
+@dataclass(frozen=True)
+class NativeRule:
+    """A rule together with a Spark aggregate that computes the same, so that values need not leave the JVM."""
+
+    combine: ArrayRule
+    aggregate: Callable[[Column], Column]
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self.combine(left, right)
+
+
 def reduce_by_key(
     pairs: DataFrame, keys: Sequence[str], value: ColumnOrName, rules: Mapping[str, ArrayRule]
 ) -> DataFrame:
     """Reduce each key's non-null values with two-argument rules; every rule gives one column.
 
-    A rule must be associative and commutative and keep the type of the values. It is called on two NumPy arrays
-    and combines them element by element, like ``operator.add`` or ``np.gcd``. Every task reduces its own rows
-    before the shuffle, so a key of any size leaves it as one row per 32 MB. For plain sums, minima and maxima,
-    ``groupBy().agg()`` does the same without leaving the JVM.
+    A rule must be associative and commutative and keep the type of the values, like ``operator.add`` or ``np.gcd``.
+    Every task reduces its own rows before the shuffle, so a key of any size leaves it as one row per 32 MB. If all
+    rules are a :class:`NativeRule`, no Python runs at all.
     """
     keys, value, rules = list(keys), as_column(value), dict(rules)
     seeded = pairs.where(value.isNotNull()).select(*keys, *(value.alias(name) for name in rules))
+    if all(isinstance(rule, NativeRule) for rule in rules.values()):
+        results = {name: rule.aggregate(F.col(name)).cast(seeded.schema[name].dataType) for name, rule in rules.items()}
+        return seeded.groupBy(*keys).agg(*(result.alias(name) for name, result in results.items()))
+    return _reduce_twice(seeded, keys, [], rules)
+
+
+def reduce_in_order(
+    pairs: DataFrame, keys: Sequence[str], value: ColumnOrName, order: str, rules: Mapping[str, ArrayRule]
+) -> DataFrame:
+    """Like :func:`reduce_by_key` by ascending ``order``, for rules that are associative but not commutative.
+
+    A balanced sort gives every task a range, each task reduces its range, and only those results are combined, in
+    order. So no task needs a whole key. Without keys, all values are reduced to one row, or none if there is none.
+    """
+    keys, value = ["_all", *keys], as_column(value)
+    present = pairs.where(value.isNotNull()).select(*keys[1:], F.col(order).alias("_order"), value.alias("_value"))
+    ranges = sort_rows(present, *keys[1:], "_order").withColumn("_all", F.lit(0))
+    seeded = ranges.select(*keys, "_order", *(F.col("_value").alias(name) for name in rules))
+    return _reduce_twice(seeded, keys, ["_order"], dict(rules)).drop("_all", "_order")
+
+
+def _reduce_twice(seeded: DataFrame, keys: list[str], order: list[str], rules: dict[str, ArrayRule]) -> DataFrame:
+    """Reduce within each task, and then the tasks' results by key."""
 
     def reduce_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = [], 0
@@ -49,24 +84,40 @@ def reduce_by_key(
         yield from open_key
 
     partial = seeded.mapInArrow(reduce_chunks, seeded.schema)
-    return partial.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(reduce_sorted, seeded.schema)
+    return partial.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(reduce_sorted, seeded.schema)
 
 
 def _reduce(batches: list[pa.RecordBatch], keys: list[str], rules: Mapping[str, ArrayRule]) -> pa.RecordBatch:
-    """One row per key, in order of first appearance. Each pass halves all keys' values with one call per rule."""
+    """The first row of each key, with its values reduced in their order.
+
+    Each pass halves all keys' values with one call per rule, by combining neighbours.
+    """
     rows = pa.concat_batches(batches)
     groups = _group_numbers(rows, keys)
-    order = np.argsort(groups)
+    order = np.argsort(groups, kind="stable")
     groups = groups[order]
-    columns = [rows[name].to_numpy(zero_copy_only=False)[order] for name in rules]
+    columns = [_to_numpy(rows[name])[order] for name in rules]
     key_rows = order[_run_starts(groups)]
     while len(groups) > len(key_rows):
         is_left = (np.arange(len(groups)) - _run_starts(groups)[groups]) % 2 == 0
         right = np.flatnonzero(~is_left)
         for values, rule in zip(columns, rules.values()):
-            values[right - 1] = rule(values[right - 1], values[right])
+            combined = rule(values[right - 1], values[right])
+            values[right - 1] = np.rec.fromarrays(combined) if isinstance(combined, tuple) else combined
         groups, columns = groups[is_left], [values[is_left] for values in columns]
-    return pa.record_batch([*(rows[key].take(key_rows) for key in keys), *columns], schema=rows.schema)
+    firsts = rows.drop_columns(list(rules)).take(key_rows).columns
+    return pa.record_batch([*firsts, *map(_to_arrow, columns)], schema=rows.schema)
+
+
+def _to_numpy(values: pa.Array) -> np.ndarray:
+    if isinstance(values, pa.StructArray):
+        return np.rec.fromarrays(list(map(_to_numpy, values.flatten())), names=values.type.names)
+    return values.to_numpy(zero_copy_only=False)
+
+
+def _to_arrow(values: np.ndarray) -> pa.Array | np.ndarray:
+    names = values.dtype.names
+    return pa.StructArray.from_arrays([_to_arrow(values[name]) for name in names], names) if names else values
 
 
 def _group_numbers(rows: pa.RecordBatch, keys: list[str]) -> np.ndarray:
@@ -99,6 +150,16 @@ def farther_from_zero(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.where(low >= -high, high, low)
 
 
+def _farthest_from_zero(values: Column) -> Column:
+    low, high = F.min(values), F.max(values)
+    # The sum overflows only if both have the same sign, which either of them then tells.
+    return F.when(F.coalesce(F.try_add(low, high), low) >= 0, high).otherwise(low)
+
+
+ADD = NativeRule(add_checked, F.sum)
+FARTHER_FROM_ZERO = NativeRule(farther_from_zero, _farthest_from_zero)
+
+
 def subtract_in_order(pairs: DataFrame, key: str, value: str, order: str) -> DataFrame:
     """Reduce each key's non-null integers by subtraction, taking them by ascending ``order``.
 

@@ -8,7 +8,9 @@ from flowtable.functions.text import composed
 from flowtable.operators import grouping, pairs, reducing
 from flowtable.queries.tables import load
 
-_RULES = {"total": reducing.add_checked, "extreme": reducing.farther_from_zero}
+_RULES = {"total": reducing.ADD, "extreme": reducing.FARTHER_FROM_ZERO}
+_CHECKSUM_MODULUS = 1_000_000_007
+_CHECKSUM_BASE = 31
 
 
 def map_values(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -96,6 +98,37 @@ ORDERED_REDUCE_BY_KEY_SQL = """
 """
 
 
+def ordered_reduce_by_rule(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Checksum the sequence of each key's values, and of all values, forwards and backwards."""
+
+    def append(left, right):
+        digest = left["digest"] * right["shift"] + right["digest"]
+        return digest % _CHECKSUM_MODULUS, left["shift"] * right["shift"] % _CHECKSUM_MODULUS
+
+    rules = {"checksum": append, "swapped": lambda left, right: append(right, left)}
+    digest = F.pmod(F.col("pair_value").cast("long"), F.lit(_CHECKSUM_MODULUS))
+    value = F.struct(digest.alias("digest"), F.lit(_CHECKSUM_BASE).cast("long").alias("shift"))
+    present = load(spark, sf_dir, "keyed_values").dropna(subset="pair_value")
+    by_key = reducing.reduce_in_order(present, ["pair_key"], value, "pair_id", rules).withColumn("scope", F.lit("key"))
+    overall = reducing.reduce_in_order(present, [], value, "pair_id", rules).withColumn("scope", F.lit("all"))
+    both = by_key.unionByName(overall, allowMissingColumns=True)
+    return both.select("scope", "pair_key", *(F.col(name)["digest"].alias(name) for name in rules))
+
+
+_APPEND_SQL = f"lambda done, v: (done * {_CHECKSUM_BASE} + v) % {_CHECKSUM_MODULUS}"
+
+ORDERED_REDUCE_BY_RULE_SQL = f"""
+    SELECT if(grouping(pair_key) = 0, 'key', 'all') AS scope, pair_key,
+           list_reduce(list(digest ORDER BY pair_id), {_APPEND_SQL}) AS checksum,
+           list_reduce(list(digest ORDER BY pair_id DESC), {_APPEND_SQL}) AS swapped
+    FROM (
+        SELECT *, (pair_value::BIGINT % {_CHECKSUM_MODULUS} + {_CHECKSUM_MODULUS}) % {_CHECKSUM_MODULUS} AS digest
+        FROM keyed_values WHERE pair_value IS NOT NULL
+    )
+    GROUP BY ROLLUP (pair_key) HAVING count(*) > 0
+"""
+
+
 def global_reduce(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count all pairs and reduce their values to a sum and to a product, given as sign and logarithm."""
     return load(spark, sf_dir, "keyed_values").agg(

@@ -14,6 +14,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from flowtable.operators import grouping, joins, ordering, pairs, partitioning, reducing, sketches
+from flowtable.operators.folding import NON_NEGATIVE_BALANCE, fold_in_order
 from flowtable.operators.sql import query_view
 from tests.helpers import bag, frame, largest_partition_share, plan_of
 
@@ -122,6 +123,33 @@ def test_the_ready_made_rules_never_wrap_around():
         reducing.add_checked(highest, highest)
 
 
+def test_native_rules_agree_with_their_python_form_at_the_limits():
+    limit = 2**63 - 1
+    lists = {"high": [limit, 1, -limit], "low": [-limit - 1, -1], "mixed": [-limit - 1, limit], "tie": [-3, 3]}
+    rows = frame("key string, value bigint", [(key, value) for key, values in lists.items() for value in values])
+    expected = bag((key, max(values, key=lambda v: (abs(v), v))) for key, values in lists.items())
+    for rule in (reducing.FARTHER_FROM_ZERO, reducing.farther_from_zero):
+        assert bag(reducing.reduce_by_key(rows, ["key"], "value", {"extreme": rule})) == expected
+
+
+def test_an_ordered_reduce_keeps_the_order_across_tasks_and_batches(pair_table, odd_pairs, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    value, rules = F.concat("value", F.lit(";")), {"joined": operator.add}
+    by_key = {key: "".join(f"{value};" for value in values) for key, values in values_by_key(odd_pairs).items()}
+    assert dict(reducing.reduce_in_order(pair_table, ["key"], value, "id", rules).collect()) == by_key
+    overall = "".join(f"{value};" for *_, value in odd_pairs if value is not None)
+    assert bag(reducing.reduce_in_order(pair_table, [], value, "id", rules)) == bag([(overall,)])
+
+
+@pytest.mark.parametrize("fold", [NON_NEGATIVE_BALANCE, NON_NEGATIVE_BALANCE._replace(shorten=None)])
+def test_a_fold_carries_on_from_earlier_states(pair_table, odd_pairs, setting, fold):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    earlier = fold_in_order(pair_table.where("id < 500"), "key", "value", ["id"], fold)
+    folded = fold_in_order(pair_table.where("id >= 500"), "key", "value", ["id"], fold, earlier)
+    expected = [(key, reduce(fold.rule, values, 0), len(values)) for key, values in values_by_key(odd_pairs).items()]
+    assert bag(folded) == bag([*expected, ("valueless", 0, 0)])
+
+
 def test_reduce_by_key_works_on_text():
     rows = frame("key int, value string", [(1, "b"), (1, "é"), (1, ""), (2, "a"), (2, None)])
     assert bag(reducing.reduce_by_key(rows, ["key"], "value", {"last": np.maximum})) == bag([(1, "é"), (2, "a")])
