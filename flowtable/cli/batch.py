@@ -6,8 +6,10 @@ from decimal import Decimal
 from pyspark.sql import SparkSession
 
 from flowtable.cli.commands import OUTPUT, CommandList, argument, deliver
+from flowtable.graph.components import connected_components
 from flowtable.graph.pagerank import pagerank, pagerank_until_settled
 from flowtable.graph.property_graph import PropertyGraph
+from flowtable.graph.triangles import count_triangles
 from flowtable.jobs import files, flowers, movies, numbers, payments, people, profiles, students, words
 from flowtable.ml.text_classifier import TextClassifier
 from flowtable.ml.text_features import tfidf_terms
@@ -26,6 +28,10 @@ _TARGET = argument("target", "output folder, which must not exist")
 _CELL_TABLE = argument("table", "folder of the cell table")
 _TEXTS = argument("texts", "Parquet table of texts")
 _TEXT = argument("--text", "column of the text", default="text_body")
+_GRAPH = (
+    argument("vertices", "Parquet table with vertex_id"),
+    argument("edges", "Parquet table with src_id and dst_id"),
+)
 
 
 @COMMANDS.add(_SOURCE, *OUTPUT)
@@ -46,10 +52,16 @@ def merge_sort(spark: SparkSession, options: Namespace) -> None:
     numbers.merge_sort(spark, options.source, options.target)
 
 
-@COMMANDS.add(_SOURCE, _TARGET, argument("--files", "number of files", type=int, default=10))
+@COMMANDS.add(
+    _SOURCE,
+    _TARGET,
+    argument("--files", "number of files", type=int, default=10),
+    argument("--in-folders", "write each file as a folder of parts, in parallel", action="store_true"),
+)
 def spread_numbers(spark: SparkSession, options: Namespace) -> None:
     """Write each integer to the file that its remainder picks."""
-    numbers.spread_over_files(read_lines(spark, options.source), options.target, by_remainder, options.files)
+    lines = read_lines(spark, options.source)
+    numbers.spread_over_files(lines, options.target, by_remainder, options.files, options.in_folders)
 
 
 @COMMANDS.add(_SOURCE, argument("--places", "length of the ranking", type=int, default=5), *OUTPUT)
@@ -163,8 +175,7 @@ def scan_students(spark: SparkSession, options: Namespace) -> None:
 
 
 @COMMANDS.add(
-    argument("vertices", "Parquet table with vertex_id"),
-    argument("edges", "Parquet table with src_id and dst_id"),
+    *_GRAPH,
     argument("--damping", "share of a score that is passed on", type=float, default=0.85),
     argument("--tolerance", "relative error at which to stop", type=float, default=0.001),
     argument("--rounds", "run exactly this many rounds instead", type=int),
@@ -172,13 +183,29 @@ def scan_students(spark: SparkSession, options: Namespace) -> None:
 )
 def rank_vertices(spark: SparkSession, options: Namespace) -> None:
     """Score the vertices of a graph by PageRank."""
-    graph = PropertyGraph(spark.read.parquet(options.vertices), spark.read.parquet(options.edges))
+    graph = _read_graph(spark, options)
     if options.rounds is None:
         deliver(pagerank_until_settled(graph, options.tolerance, options.damping), options)
     else:
         deliver(pagerank(graph, options.rounds, options.damping), options)
 
 
+@COMMANDS.add(*_GRAPH, *OUTPUT)
+def find_components(spark: SparkSession, options: Namespace) -> None:
+    """Give every vertex of a graph its connected component."""
+    deliver(connected_components(_read_graph(spark, options)), options)
+
+
+@COMMANDS.add(*_GRAPH, *OUTPUT)
+def find_triangles(spark: SparkSession, options: Namespace) -> None:
+    """Count the neighbours and the triangles of every vertex of a graph."""
+    deliver(count_triangles(_read_graph(spark, options)), options)
+
+
+def _read_graph(spark: SparkSession, options: Namespace) -> PropertyGraph:
+    return PropertyGraph(spark.read.parquet(options.vertices), spark.read.parquet(options.edges))
+
+
 @COMMANDS.add(
     _SOURCE,
     argument("--method", "kind of classifier", choices=("logistic", "tree"), default="tree"),

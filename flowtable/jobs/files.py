@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtable.plans.settings import overridden
-from flowtable.plans.workspace import materialize
+from flowtable.plans.workspace import materialize, temporary_folder
 from flowtable.sources.files import read_untyped_csv, write_table
+from flowtable.sources.json_lines import keep_objects
 from flowtable.sources.text import read_lines, write_lines
 
 
@@ -22,11 +23,13 @@ def copy_csv(spark: SparkSession, source: str, target: str, width: int) -> None:
 def describe_json_columns(spark: SparkSession, path: str) -> DataFrame:
     """Load JSON files without a schema, and list each ``column_name`` with its ``data_type`` and ``n_filled`` rows.
 
-    The types, nested ones included, are those that the files get when they are read as a table.
+    Only lines that are one JSON object count. The types, nested ones included, are those that these lines get when
+    they are read as a table. If member names are data and too many for a table, use ``infer_member_kinds``.
     """
     # JSON tells 'name' from 'Name', and Spark refuses such a table unless it is told to do the same.
-    with overridden(spark, {"spark.sql.caseSensitive": "true"}):
-        return materialize(_describe_columns(spark.read.json(path, mode="DROPMALFORMED")))
+    with temporary_folder(spark, "objects") as objects, overridden(spark, {"spark.sql.caseSensitive": "true"}):
+        write_lines(keep_objects(read_lines(spark, path)), objects)
+        return materialize(_describe_columns(spark.read.json(objects, mode="DROPMALFORMED")))
 
 
 def _describe_columns(table: DataFrame) -> DataFrame:

@@ -9,15 +9,12 @@ from flowtable.operators.grouping import count_by
 from flowtable.operators.ordering import number_rows
 from flowtable.operators.partitioning import Placement
 from flowtable.plans.reuse import compute_once
-from flowtable.plans.sizing import estimated_bytes, shuffle_partitions
 from flowtable.plans.storage import Location
-from flowtable.sources.text import read_lines, write_lines, write_numbered_files
+from flowtable.sources.text import read_lines, write_lines, write_numbered_files, write_numbered_folders
 from flowtable.streaming.control import Run, StreamingJob
 from flowtable.streaming.queue import DatasetQueue
 from flowtable.streaming.sinks import upsert_changes
 
-_LARGEST_FILE_BYTES = 4 << 30
-
 
 def parse_numbers(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by its integer, ``num``."""
@@ -38,14 +35,15 @@ def merge_sort(spark: SparkSession, source: str, target: str) -> DataFrame:
     return numbered
 
 
-def spread_over_files(lines: DataFrame, target: str, placement: Placement, file_count: int) -> None:
+def spread_over_files(
+    lines: DataFrame, target: str, placement: Placement, file_count: int, in_folders: bool = False
+) -> None:
     """Write each number to the numbered file that the placement rule picks.
 
-    Once the input exceeds 4 GB per file, every file is written as several parts in parallel.
+    With ``in_folders``, each file becomes a folder whose parts all tasks write in parallel.
     """
-    parts = 1 + estimated_bytes(lines) // (file_count * _LARGEST_FILE_BYTES)
-    parts = min(parts, shuffle_partitions(lines.sparkSession)) if lines.inputFiles() else 1
-    write_numbered_files(parse_numbers(lines), target, "num", placement, file_count, parts)
+    write = write_numbered_folders if in_folders else write_numbered_files
+    write(parse_numbers(lines), target, "num", placement, file_count)
 
 
 def count_remainders(queue: DatasetQueue, run: Run, modulus: int) -> StreamingJob:

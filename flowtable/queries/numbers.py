@@ -44,7 +44,7 @@ def partition_by_remainder(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write each number to the file named by its remainder modulo ten, and read the files back."""
     target, file_count = new_folder(spark, "remainders"), 10
     spread_over_files(load(spark, sf_dir, "number_lines", "line"), target, by_remainder, file_count)
-    return read_numbered_files(spark, target, file_count).select("file_no", F.col("line").cast("long").alias("num"))
+    return read_numbered_files(spark, target).select("file_no", F.col("line").cast("long").alias("num"))
 
 
 PARTITION_BY_REMAINDER_SQL = f"SELECT ((num % 10 + 10) % 10)::INT AS file_no, num FROM {_NUMBERS}"

@@ -3,16 +3,19 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
+from flowtable.functions.text import is_blank
 from flowtable.plans.storage import Location
-from flowtable.sources.text import protect_leading_mark
+from flowtable.sources.text import protect_leading_mark, read_lines
 
 FORMATS = ("parquet", "json", "csv")
 WRITE_MODES = ("errorifexists", "append", "ignore")
 
 # RFC 4180 quoting. Spark's defaults trim values and treat backslashes as escapes.
 _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,]*+'
 
 
 def write_table(rows: DataFrame, path: str, file_format: str, mode: str = "errorifexists") -> None:
@@ -58,8 +61,11 @@ def read_untyped_csv(spark: SparkSession, path: str, width: int) -> DataFrame:
 
     Empty and missing fields are null, fields beyond ``width`` are dropped, and blank lines are skipped.
     """
-    schema = StructType([StructField(f"c{index}", StringType()) for index in range(width)])
-    return spark.read.schema(schema).options(**_CSV_DIALECT).csv(path)
+    schema = ", ".join(f"c{index} string" for index in range(width))
+    # The parser fails on a line with very many fields, so it never gets to see those that are dropped.
+    wanted = F.regexp_extract("line", rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{0,{width - 1}}}+", 0)
+    records = read_lines(spark, path).where(~is_blank("line"))
+    return records.select(F.inline(F.array(F.from_csv(wanted, schema, _CSV_DIALECT))))
 
 
 def _check_format(file_format: str) -> None:

@@ -23,6 +23,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return _with_members(lines).select(*lines.columns, outcome.alias("outcome"), members.alias("members"))
 
 
+def keep_objects(lines: DataFrame) -> DataFrame:
+    """The lines that are exactly one JSON object, unchanged."""
+    return _with_members(lines, []).where(F.col("_members").isNotNull()).select(*lines.columns)
+
+
 def parse_objects(lines: DataFrame, schema: Schema) -> DataFrame:
     """One row of the declared schema per line that is a JSON object; other lines are skipped.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtable.functions.columns import ColumnOrName, as_column
-from flowtable.operators.partitioning import Placement, partition_number
+from flowtable.operators.partitioning import Placement, partition_by_key, partition_number
 from flowtable.plans.sizing import estimated_bytes, split_bytes
 from flowtable.plans.storage import Location
 
@@ -42,22 +42,25 @@ def protect_leading_mark(text: Column) -> Column:
     return F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
 
 
-def write_numbered_files(
-    rows: DataFrame, path: str, column: str, placement: Placement, file_count: int, parts: int = 1
-) -> None:
+def write_numbered_files(rows: DataFrame, path: str, column: str, placement: Placement, file_count: int) -> None:
     """Write each value of ``column`` as a line to the file ``part-N`` whose number the placement rule picks.
 
-    One task writes one file. For data too large for that, ``parts`` cuts every file into that many, written in
-    parallel: file N then goes on in ``N + file_count``, ``N + 2 * file_count`` and so on.
+    One task writes one file. For data too large for that, there is :func:`write_numbered_folders`.
     """
-    task = partition_number(column, file_count, placement)
-    if parts > 1:
-        task += F.spark_partition_id() % parts * file_count
-    placed = rows.select(column, task.alias("_task")).repartitionById(file_count * parts, "_task")
-    write_lines(placed, path, column)
+    write_lines(partition_by_key(rows.select(column), column, file_count, placement), path, column)
 
 
-def read_numbered_files(spark: SparkSession, path: str, file_count: int) -> DataFrame:
+def read_numbered_files(spark: SparkSession, path: str) -> DataFrame:
     """Read back what :func:`write_numbered_files` wrote: ``file_no`` and ``line``."""
-    part_number = F.regexp_extract("_metadata.file_name", r"\Apart-([0-9]+)", 1).cast("int")
-    return spark.read.text(path).select((part_number % file_count).alias("file_no"), F.col("value").alias("line"))
+    number = F.regexp_extract("_metadata.file_name", r"\Apart-([0-9]+)", 1).cast("int")
+    return spark.read.text(path).select(number.alias("file_no"), F.col("value").alias("line"))
+
+
+def write_numbered_folders(rows: DataFrame, path: str, column: str, placement: Placement, file_count: int) -> None:
+    """Like :func:`write_numbered_files`, with a folder ``file_no=N`` in place of each file.
+
+    Every task writes its own part of each folder, so nothing is shuffled and no number has a single writer.
+    """
+    Location(rows.sparkSession, path).require_absent()
+    number = partition_number(column, file_count, placement).alias("file_no")
+    rows.dropna(subset=column).select(F.col(column).cast("string"), number).write.partitionBy("file_no").text(path)

@@ -43,14 +43,29 @@ def test_ordered_lines_follow_file_and_position_across_splits(spark, tmp_path, s
     assert [row.line for row in read.orderBy("line_id").collect()] == lines
 
 
-@pytest.mark.parametrize("parts", [1, 3])
-def test_numbered_files_hold_what_the_rule_sends_there(spark, tmp_path, parts):
+def test_numbered_files_hold_what_the_rule_sends_there(spark, tmp_path):
     numbers = [number for number in range(-20, 50) if number % 10 != 4]
-    text.write_numbered_files(frame("num int", zip(numbers)), str(tmp_path / "out"), "num", by_remainder, 10, parts)
+    text.write_numbered_files(frame("num int", zip(numbers)), str(tmp_path / "out"), "num", by_remainder, 10)
     written = written_files(tmp_path / "out")
-    assert all(int(line) % 10 == number % 10 for number, lines in written.items() for line in lines)
-    assert (len(written) == 9) == (parts == 1)
-    assert bag(text.read_numbered_files(spark, str(tmp_path / "out"), 10)) == bag((n % 10, str(n)) for n in numbers)
+    assert len(written) == 9 and all(int(line) % 10 == number for number, lines in written.items() for line in lines)
+    assert bag(text.read_numbered_files(spark, str(tmp_path / "out"))) == bag((n % 10, str(n)) for n in numbers)
+
+
+def test_numbered_folders_are_written_by_all_tasks(spark, tmp_path):
+    numbers = [0] * 30 + list(range(-20, 20))
+    text.write_numbered_folders(frame("num int", zip(numbers)), str(tmp_path / "out"), "num", by_remainder, 10)
+    assert len(list((tmp_path / "out" / "file_no=0").glob("part-*"))) == 3
+    assert bag(spark.read.text(str(tmp_path / "out"))) == bag((str(n), n % 10) for n in numbers)
+
+
+def test_untyped_csv_drops_any_number_of_further_fields(spark, tmp_path):
+    source = text_folder(tmp_path / "in", ['"a,""b",,c' + ',"x,y",z' * 12_500, '"' + '""' * 50_000 + '",b'])
+    assert bag(files.read_untyped_csv(spark, source, 3)) == bag([('a,"b', None, "c"), ('"' * 50_000, "b", None)])
+
+
+def test_only_lines_of_one_strict_object_fill_inferred_columns(spark, tmp_path):
+    lines = ['{"name":"a"}', '[{"name":"b"},{"name":"c"}]', "{'name':'d'}", '{"name":"e"} and more']
+    assert bag(describe_json_columns(spark, text_folder(tmp_path / "in", lines))) == bag([("name", "string", 1)])
 
 
 @pytest.mark.parametrize("file_format", files.FORMATS)
