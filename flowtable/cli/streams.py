@@ -3,7 +3,7 @@
 from argparse import Namespace
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from flowtable.cli.commands import CommandList, argument
 from flowtable.jobs import messages, movies, profiles
@@ -24,6 +24,8 @@ _RUN = (
     argument("--once", "process the input there is and end", action="store_true"),
 )
 _MESSAGES = argument("folder", "folder to watch for Parquet files of messages")
+# Only for jobs whose result does not depend on the order of rows.
+_LIMIT = argument("--delivery-bytes", "take at most this many bytes of waiting files at a time", type=int)
 
 
 def _check_line_source(options: Namespace) -> str | None:
@@ -46,11 +48,14 @@ def _check_message_source(options: Namespace) -> str | None:
         choices=("batch", "running", "history"),
         default="batch",
     ),
+    _LIMIT,
     check=_check_line_source,
 )
 def stream_words(spark: SparkSession, options: Namespace) -> None:
     """Count the words of lines from a socket or a watched folder."""
-    lines = open_lines(spark, host=options.host, port=options.port, folder=options.folder)
+    lines = open_lines(
+        spark, host=options.host, port=options.port, folder=options.folder, delivery_bytes=options.delivery_bytes
+    )
     if options.mode == "running":
         _follow(messages.count_all_words(lines, _run(options)))
     else:
@@ -64,6 +69,7 @@ def stream_words(spark: SparkSession, options: Namespace) -> None:
     argument("--kafka", "bootstrap servers"),
     argument("--folder", "folder to watch for Parquet files of messages"),
     argument("--window", "length of the window in seconds", type=_duration, default="120"),
+    _LIMIT,
     check=_check_message_source,
 )
 def stream_topics(spark: SparkSession, options: Namespace) -> None:
@@ -71,7 +77,7 @@ def stream_topics(spark: SparkSession, options: Namespace) -> None:
     if options.kafka:
         stream = kafka_messages(spark, options.kafka, options.topics)
     else:
-        stream = parquet_stream(spark, options.folder)
+        stream = _limited_messages(spark, options)
     _follow(messages.count_words_per_window(stream, _run(options), options.topics, options.window, options.seconds))
 
 
@@ -79,16 +85,17 @@ def stream_topics(spark: SparkSession, options: Namespace) -> None:
     *_RUN,
     argument("folder", "folder to watch for JSON profiles"),
     argument("--under", "age limit", type=int, default=25),
+    _LIMIT,
 )
 def stream_hobbies(spark: SparkSession, options: Namespace) -> None:
     """Keep a count per hobby of young people."""
-    _follow(profiles.count_hobbies(spark, options.folder, _run(options), options.under))
+    _follow(profiles.count_hobbies(spark, options.folder, _run(options), options.under, options.delivery_bytes))
 
 
-@COMMANDS.add(*_RUN, _MESSAGES, argument("model", "folder of a saved text classifier"))
+@COMMANDS.add(*_RUN, _MESSAGES, argument("model", "folder of a saved text classifier"), _LIMIT)
 def stream_scores(spark: SparkSession, options: Namespace) -> None:
     """Score every message with a saved text classifier."""
-    _follow(messages.score_messages(parquet_stream(spark, options.folder), _run(options), options.model))
+    _follow(messages.score_messages(_limited_messages(spark, options), _run(options), options.model))
 
 
 @COMMANDS.add(
@@ -104,16 +111,22 @@ def stream_event_words(spark: SparkSession, options: Namespace) -> None:
     _follow(messages.count_words_by_event_time(stream, _run(options), options.window, options.slide, options.lateness))
 
 
-@COMMANDS.add(*_RUN, _MESSAGES, argument("--within", "seconds that a reply may take", type=_duration, default="600"))
+@COMMANDS.add(
+    *_RUN,
+    _MESSAGES,
+    argument("--within", "seconds that a reply may take", type=_duration, default="600"),
+    argument("--disorder", "promise that no message lags the newest of either topic by more seconds", type=_duration),
+)
 def stream_replies(spark: SparkSession, options: Namespace) -> None:
     """Match requests to the replies of their thread."""
-    _follow(messages.match_replies(parquet_stream(spark, options.folder), _run(options), options.within))
+    stream = parquet_stream(spark, options.folder)
+    _follow(messages.match_replies(stream, _run(options), options.within, options.disorder))
 
 
-@COMMANDS.add(*_RUN, _MESSAGES, argument("text", "what a message must contain"))
+@COMMANDS.add(*_RUN, _MESSAGES, argument("text", "what a message must contain"), _LIMIT)
 def stream_archive(spark: SparkSession, options: Namespace) -> None:
     """Archive each message that contains a text exactly once."""
-    _follow(messages.archive_matching(parquet_stream(spark, options.folder), _run(options), options.text))
+    _follow(messages.archive_matching(_limited_messages(spark, options), _run(options), options.text))
 
 
 @COMMANDS.add(
@@ -128,6 +141,10 @@ def stream_top_movies(spark: SparkSession, options: Namespace) -> None:
     _follow(movies.track_top_rated(ratings, _run(options), titles))
 
 
+def _limited_messages(spark: SparkSession, options: Namespace) -> DataFrame:
+    return parquet_stream(spark, options.folder, delivery_bytes=options.delivery_bytes)
+
+
 def _run(options: Namespace) -> Run:
     return Run(options.run, None if options.once else options.seconds)
 

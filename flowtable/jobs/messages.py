@@ -93,10 +93,11 @@ def archive_matching(messages: DataFrame, run: Run, text: str) -> StreamingJob:
     return append_rows(keep_containing(messages, "body", text).withColumn("n_chars", F.length("body")), run)
 
 
-def match_replies(messages: DataFrame, run: Run, within: timedelta, disorder: timedelta = timedelta(0)) -> StreamingJob:
+def match_replies(messages: DataFrame, run: Run, within: timedelta, disorder: timedelta | None = None) -> StreamingJob:
     """Append each pair of a request and a reply of the same thread that arrives up to ``within`` after it.
 
-    ``disorder`` is how far a message's arrival time may lie behind that of the messages delivered before it.
+    Each topic must come in order, and either may run ahead of the other by any amount. If instead no message lies
+    more than ``disorder`` behind any that was delivered before it, say so, and an idle topic holds no rows back.
     """
     return join_within(*_requests_and_replies(messages), run, "thread_id", within, disorder)
 
@@ -112,16 +113,22 @@ def list_threads_per_batch(messages: DataFrame, run: Run, length: timedelta) ->
     return cogroup_batches({"request_ids": requests, "reply_ids": replies}, run, length, "thread_id")
 
 
+def page_messages_per_batch(messages: DataFrame, run: Run, length: timedelta, key: str, page_size: int) -> StreamingJob:
+    """For each batch and non-null ``key``, the sorted ``request_ids`` and ``reply_ids`` in pages of ``page_size``."""
+    requests, replies = _requests_and_replies(messages, key)
+    return cogroup_batches({"request_ids": requests, "reply_ids": replies}, run, length, key, page_size)
+
+
 def score_messages(messages: DataFrame, run: Run, model_path: str) -> StreamingJob:
     """Load a saved text classifier and append the ``probability`` and ``prediction`` of every ``message_id``."""
     scored = TextClassifier.load(model_path).score(messages.select("message_id", "body"), "body")
     return append_rows(scored.drop("body"), run)
 
 
-def _requests_and_replies(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _requests_and_replies(messages: DataFrame, key: str = "thread_id") -> tuple[DataFrame, DataFrame]:
     def side(topic: str, name: str) -> DataFrame:
-        threaded = subscribe(messages, topic).where(F.col("thread_id").isNotNull())
-        return threaded.select("arrival_time", "thread_id", F.col("message_id").alias(name))
+        keyed = subscribe(messages, topic).where(F.col(key).isNotNull())
+        return keyed.select("arrival_time", key, F.col("message_id").alias(name))
 
     return side("requests", "request_id"), side("replies", "reply_id")
 

@@ -35,7 +35,9 @@ def export_names_and_ages(spark: SparkSession, source: str, target: str) -> Data
     return read_table(spark, target, "csv", people.schema)
 
 
-def count_hobbies(spark: SparkSession, folder: str, run: Run, younger_than: int) -> StreamingJob:
+def count_hobbies(
+    spark: SparkSession, folder: str, run: Run, younger_than: int, delivery_bytes: int | None = None
+) -> StreamingJob:
     """Watch a folder of profile files and publish the count per ``hobby`` of people below an age."""
-    profiles = parse_profiles(text_folder_lines(spark, folder).select(F.col("body").alias("line")))
+    profiles = parse_profiles(text_folder_lines(spark, folder, delivery_bytes).select(F.col("body").alias("line")))
     return publish_whole(count_by(profiles.where(F.col("age") < younger_than), "hobby"), run)

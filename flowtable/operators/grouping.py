@@ -1,6 +1,6 @@
 """Counts, means and lists per key. Null is a key like any other."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -76,13 +76,24 @@ def cogroup_in_pages(keys: Sequence[str], sides: Mapping[str, DataFrame], page_s
 
     One balanced sort numbers all values, and a value's page follows from how far it is behind the first of its list.
     """
+    return page_sides(stack_sides(keys, sides), keys, list(sides), page_size)
+
+
+def page_sides(
+    stacked: DataFrame,
+    keys: Sequence[str],
+    sides: Sequence[str],
+    page_size: int,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """The second half of :func:`cogroup_in_pages`. ``store`` keeps the small table of where long lists begin."""
     if page_size < 1:
         raise ValueError("a page must hold at least one value")
-    numbered = number_rows(stack_sides(keys, sides), *keys, "_side", *sides)
+    numbered = number_rows(stacked, *keys, "_side", *sides)
     # Inside a struct, a null key joins like any other.
     listed = numbered.select(F.struct(*keys, "_side").alias("_list"), "row_no", *sides)
     extents = listed.groupBy("_list").agg(F.min("row_no").alias("_first"), F.count("*").alias("_length"))
-    long_lists = materialize(extents.where(F.col("_length") > page_size))
+    long_lists = store(extents.where(F.col("_length") > page_size))
     page_no = F.coalesce(truncated_quotient(F.col("row_no") - F.col("_first"), F.lit(page_size)), F.lit(0))
     paged = look_up(listed, long_lists, ["_list"]).select("_list.*", page_no.alias("page_no"), *sides)
-    return collect_sides(paged, [*keys, "page_no"], list(sides))
+    return collect_sides(paged, [*keys, "page_no"], sides)

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowtable.jobs import movies
 from flowtable.plans.workspace import new_folder
 from flowtable.queries import sql_fragments as sql
-from flowtable.queries.tables import as_text_files, load
-from flowtable.streaming.queue import replay
+from flowtable.queries.tables import as_text_files, load, replay_stream
 
 _RATING_FIELDS = f"""(
     SELECT {sql.number("f[1]")} AS user_id, {sql.number("f[2]")} AS movie_id,
@@ -112,7 +111,7 @@ def stream_top_rated_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a table of the movies above four stars current while ratings arrive, with a restart midway."""
     titles = movies.stored_titles(load(spark, sf_dir, "movie_lines"))
     ratings = load(spark, sf_dir, "rating_lines", "line_id", "line")
-    return replay(ratings, "line_id", partial(movies.track_top_rated, titles=titles))
+    return replay_stream(ratings, "line_id", partial(movies.track_top_rated, titles=titles))
 
 
 STREAM_TOP_RATED_MOVIES_SQL = f"""

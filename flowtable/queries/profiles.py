@@ -7,7 +7,7 @@ from flowtable.jobs.files import describe_json_columns
 from flowtable.jobs.profiles import count_hobbies, export_names_and_ages, parse_profiles, sort_by_age
 from flowtable.operators.grouping import count_by
 from flowtable.plans.workspace import new_folder
-from flowtable.queries.tables import as_text_files, person_lines
+from flowtable.queries.tables import as_text_files, delivery_bytes, person_lines
 from flowtable.sources.json_lines import classify_lines, infer_member_kinds
 from flowtable.sources.text import read_lines
 from flowtable.streaming.control import Run
@@ -103,7 +103,8 @@ PROFILES_SORT_BY_AGE_SQL = f"""
 def stream_young_hobby_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Watch the folder of profile files and count the hobbies of people under 25."""
     folder = _profile_files(spark, sf_dir)
-    return count_hobbies(spark, folder, Run.over(read_lines(spark, folder)), younger_than=25).finish()
+    run = Run.over(read_lines(spark, folder))
+    return count_hobbies(spark, folder, run, younger_than=25, delivery_bytes=delivery_bytes(spark)).finish()
 
 
 STREAM_YOUNG_HOBBY_COUNTS_SQL = f"SELECT hobby, count(*) AS n FROM {_PROFILES} WHERE age < 25 GROUP BY hobby"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flowtable.jobs import messages
 from flowtable.operators.reducing import farther_from_zero
 from flowtable.queries import sql_fragments as sql
-from flowtable.queries.tables import load, run_stream, table_path
+from flowtable.queries.tables import delivery_bytes, load, run_stream, table_path
 from flowtable.streaming.batches import Measure, reduce_batches, reduce_windows, reduce_windows_by_rule
 from flowtable.streaming.control import Run, StreamingJob
 from flowtable.streaming.sources import open_lines
@@ -31,7 +31,8 @@ STREAM_FOLDER_WORD_COUNT_SQL = f"SELECT {_BATCH_START}, word, count(*) AS n FROM
 
 def stream_socket_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the words of each two-second batch of a line feed, with the recorded messages in place of a socket."""
-    feed = open_lines(spark, folder=table_path(sf_dir, "topic_messages"), file_format="parquet")
+    folder = table_path(sf_dir, "topic_messages")
+    feed = open_lines(spark, folder=folder, file_format="parquet", delivery_bytes=delivery_bytes(spark))
     run = Run.over(load(spark, sf_dir, "topic_messages"))
     return messages.count_words_per_batch(feed, run, timedelta(seconds=2)).finish()
 
@@ -106,6 +107,25 @@ STREAM_COGROUP_SQL = f"""
 """
 
 
+def stream_cogroup_in_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each ten-minute batch and sender, list requests and replies side by side in pages of 20."""
+    job = partial(messages.page_messages_per_batch, length=_LONG_WINDOW, key="sender_id", page_size=20)
+    return run_stream(spark, sf_dir, "topic_messages", job)
+
+
+STREAM_COGROUP_IN_PAGES_SQL = f"""
+    SELECT batch_start, sender_id, page_no,
+           coalesce(list(message_id ORDER BY message_id) FILTER (topic = 'requests'), []) AS request_ids,
+           coalesce(list(message_id ORDER BY message_id) FILTER (topic = 'replies'), []) AS reply_ids
+    FROM (
+        SELECT *, {sql.interval_start("arrival_time", 600)} AS batch_start,
+               (row_number() OVER (PARTITION BY batch_start, sender_id, topic ORDER BY message_id) - 1) // 20 AS page_no
+        FROM topic_messages WHERE sender_id IS NOT NULL AND topic IN ('requests', 'replies')
+    )
+    GROUP BY ALL
+"""
+
+
 def stream_topic_window_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every ten seconds, count the words of the last two minutes of requests and replies."""
     job = partial(messages.count_words_per_window, topics="requests,replies", length=_WINDOW, slide=_BATCH)

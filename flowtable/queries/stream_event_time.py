@@ -7,19 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowtable.jobs import messages
 from flowtable.queries import sql_fragments as sql
-from flowtable.queries.tables import load, run_stream
+from flowtable.queries.tables import REPLAY_DELIVERIES, load, replay_stream, run_stream
 from flowtable.streaming.control import StartJob
 from flowtable.streaming.event_time import separate_late_rows
-from flowtable.streaming.queue import replay
 
 _LENGTH = timedelta(minutes=10)
 _SLIDE = timedelta(minutes=5)
 _LATENESS = timedelta(minutes=10)
-_DELIVERIES = 2
 
-# The messages once per window that was still open when their delivery began, for tables that need no more deliveries.
+# The messages once per window that was still open when their delivery began, for the default number of deliveries.
 _IN_OPEN_WINDOWS = f"""(
-    WITH delivered AS {sql.in_deliveries("topic_messages", _DELIVERIES)}
+    WITH delivered AS {sql.in_deliveries("topic_messages", REPLAY_DELIVERIES)}
     SELECT * FROM {sql.in_windows("delivered", "event_time", 600, 300)} AS message
     WHERE window_end + INTERVAL 10 MINUTE > (
         SELECT coalesce(max(event_time), '-infinity') FROM delivered WHERE delivery < message.delivery
@@ -83,4 +81,4 @@ STREAM_DROP_LATE_ROWS_SQL = f"""
 
 def _replay(spark: SparkSession, sf_dir: str, column: str, job: StartJob) -> DataFrame:
     recorded = load(spark, sf_dir, "topic_messages", "arrival_time", "event_time", column)
-    return replay(recorded, "arrival_time", job, _DELIVERIES)
+    return replay_stream(recorded, "arrival_time", job)

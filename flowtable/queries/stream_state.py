@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtable.jobs import messages
+from flowtable.operators.folding import NON_NEGATIVE_BALANCE
 from flowtable.queries import sql_fragments as sql
-from flowtable.queries.tables import load, run_stream, watch
+from flowtable.queries.tables import load, replay_stream, run_stream, watch
 from flowtable.streaming.control import Run
-from flowtable.streaming.queue import replay
 from flowtable.streaming.sinks import append_rows
 from flowtable.streaming.sources import subscribe
-from flowtable.streaming.state import State, update_state_by_key
+from flowtable.streaming.state import State, fold_state_by_key, update_state_by_key
 
 
 def stream_running_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ STREAM_RUNNING_WORD_COUNT_SQL = f"SELECT word, count(*) AS n FROM {sql.MESSAGE_W
 def stream_stateful_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Record how each word's total grows from one five-second batch to the next, with a restart midway."""
     job = partial(messages.count_words_across_batches, length=timedelta(seconds=5))
-    return replay(load(spark, sf_dir, "topic_messages", "arrival_time", "body"), "arrival_time", job)
+    return replay_stream(load(spark, sf_dir, "topic_messages", "arrival_time", "body"), "arrival_time", job)
 
 
 STREAM_STATEFUL_WORD_COUNT_SQL = f"""
@@ -48,7 +48,7 @@ def stream_keyed_state_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     zero = {"total": F.lit(0), "n": F.lit(0)}
     job = partial(update_state_by_key, key="pair_key", value="pair_value", rule=add_values, initial=zero)
     recorded = load(spark, sf_dir, "keyed_values", "arrival_time", "pair_key", "pair_value")
-    return replay(recorded, "arrival_time", job)
+    return replay_stream(recorded, "arrival_time", job)
 
 
 STREAM_KEYED_STATE_RESUME_SQL = """
@@ -57,10 +57,31 @@ STREAM_KEYED_STATE_RESUME_SQL = """
 """
 
 
+def stream_keyed_state_fold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fold each key's values, in order, into a balance that never falls below zero, with a restart midway."""
+    order = ["arrival_time", "pair_id"]
+    job = partial(fold_state_by_key, key="pair_key", value="change", order=order, fold=NON_NEGATIVE_BALANCE)
+    change = F.col("pair_value").cast("long").alias("change")
+    recorded = load(spark, sf_dir, "keyed_values").select(*order, "pair_key", change)
+    return replay_stream(recorded, "arrival_time", job).withColumnRenamed("state", "balance")
+
+
+STREAM_KEYED_STATE_FOLD_SQL = """
+    SELECT pair_key,
+           list_reduce(
+               list(coalesce(pair_value, 0)::BIGINT ORDER BY arrival_time, pair_id),
+               lambda balance, change: greatest(0, balance + change), 0::BIGINT
+           ) AS balance,
+           count(pair_value) AS n
+    FROM keyed_values GROUP BY pair_key
+"""
+
+
 def stream_exactly_once_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append each message that mentions 'Spark' to a folder exactly once, with a restart midway."""
     recorded = load(spark, sf_dir, "topic_messages", "arrival_time", "message_id", "body")
-    return replay(recorded, "arrival_time", partial(messages.archive_matching, text="Spark")).drop("arrival_time")
+    job = partial(messages.archive_matching, text="Spark")
+    return replay_stream(recorded, "arrival_time", job).drop("arrival_time")
 
 
 STREAM_EXACTLY_ONCE_FILTER_SQL = """
@@ -83,7 +104,7 @@ STREAM_UNION_TOPICS_SQL = """
 def stream_join_time_bound(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Match each request to the replies of its thread that arrive within ten minutes, across deliveries."""
     recorded = load(spark, sf_dir, "topic_messages", "arrival_time", "topic", "thread_id", "message_id")
-    return replay(recorded, "arrival_time", partial(messages.match_replies, within=timedelta(minutes=10)))
+    return replay_stream(recorded, "arrival_time", partial(messages.match_replies, within=timedelta(minutes=10)))
 
 
 STREAM_JOIN_TIME_BOUND_SQL = """

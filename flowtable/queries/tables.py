@@ -7,8 +7,11 @@ from flowtable.plans.workspace import new_folder
 from flowtable.sources.cells import CELL_SCHEMA
 from flowtable.sources.text import write_lines
 from flowtable.streaming.control import Run, StartJob
+from flowtable.streaming.queue import replay
 from flowtable.streaming.sources import parquet_stream
 
+REPLAY_DELIVERIES = 2
+
 _LINES = "line_id bigint, file_name string, line string"
 
 SCHEMAS = {
@@ -58,7 +61,18 @@ def as_text_files(rows: DataFrame, line: str = "line") -> str:
 
 def watch(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files."""
-    return parquet_stream(spark, table_path(sf_dir, name), SCHEMAS[name])
+    return parquet_stream(spark, table_path(sf_dir, name), SCHEMAS[name], delivery_bytes(spark))
+
+
+def delivery_bytes(spark: SparkSession) -> int:
+    """How much of a watched table one delivery takes: ``spark.flowtable.stream.deliveryBytes``, or 1 GB per core."""
+    return int(spark.conf.get("spark.flowtable.stream.deliveryBytes", None) or spark.sparkContext.defaultParallelism << 30)
+
+
+def replay_stream(recorded: DataFrame, order: str, start: StartJob) -> DataFrame:
+    """The result of a streaming job that gets a table in order, in ``spark.flowtable.replay.deliveries`` ranges."""
+    deliveries = recorded.sparkSession.conf.get("spark.flowtable.replay.deliveries", str(REPLAY_DELIVERIES))
+    return replay(recorded, order, start, int(deliveries))
 
 
 def run_stream(spark: SparkSession, sf_dir: str, name: str, start: StartJob) -> DataFrame:

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from flowtable.functions.clock import micros
 from flowtable.functions.columns import ColumnOrName, as_column
-from flowtable.operators.grouping import collect_sides, stack_sides
+from flowtable.operators.grouping import collect_sides, page_sides, stack_sides
 from flowtable.operators.joins import join_by_key
 from flowtable.operators.reducing import ArrayRule, reduce_by_key
 from flowtable.operators.windows import in_windows, interval_start, pane_length
 from flowtable.plans.reuse import cached
 from flowtable.plans.sizing import task_count
+from flowtable.plans.workspace import checkpoint
 from flowtable.streaming.control import Operation, Run, StreamingJob, unchanged
 from flowtable.streaming.joins import unite_sides, unpack_side
 from flowtable.streaming.timelines import BEGINNING, IntervalTable, TimedParts, time_range
@@ -156,14 +157,20 @@ def join_batches(left: DataFrame, right: DataFrame, run: Run, length: timedelta,
     return transform_batches(unite_sides(left, right, key), run, length, join)
 
 
-def cogroup_batches(sides: Mapping[str, DataFrame], run: Run, length: timedelta, key: str) -> StreamingJob:
+def cogroup_batches(
+    sides: Mapping[str, DataFrame], run: Run, length: timedelta, key: str, page_size: int | None = None
+) -> StreamingJob:
     """One row per batch and key with one ascending list per stream, named as in ``sides``.
 
-    Each stream holds ``arrival_time``, the key and one value column.
+    Each stream holds ``arrival_time``, the key and one value column. With ``page_size``, the lists are cut into rows
+    of that many values, numbered by ``page_no``, and no task or row holds a whole key.
     """
 
     def lists(stacked: DataFrame) -> DataFrame:
-        return collect_sides(stacked, ["batch_start", key], list(sides))
+        if page_size is None:
+            return collect_sides(stacked, ["batch_start", key], list(sides))
+        # Unlike a scratch table, a checkpoint is cleaned up while the stream runs on.
+        return page_sides(stacked, ["batch_start", key], list(sides), page_size, store=checkpoint)
 
     return transform_batches(stack_sides(["arrival_time", key], sides), run, length, lists)
 

@@ -5,6 +5,7 @@ is overwritten or renamed. Readers therefore never see half a delivery, on objec
 that is replayed after a failure is not written again.
 """
 
+import logging
 import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -15,8 +16,13 @@ from pyspark.sql.types import StructType
 
 from flowtable.plans.storage import Location
 
+logger = logging.getLogger(__name__)
+
 DELIVERY = "_delivery"
 
+# The attempts that this process has written and not yet removed. It never removes any others.
+_made_here: set[int] = set()
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -45,7 +51,6 @@ class DeliveryFolder:
     def __init__(self, spark: SparkSession, path: str):
         self._root = Location(spark, path)
         self._markers = self._root / "_finished"
-        self._written: list[Delivery] = []
         self._written_schema: StructType | None = None
 
     def finished(self, before: int | None = None) -> list[Delivery]:
@@ -56,7 +61,7 @@ class DeliveryFolder:
         """
         if before is None:
             return self._list()
-        return [delivery for delivery in (*self._inherited, *self._written) if delivery.number < before]
+        return [delivery for delivery in self._known if delivery.number < before]
 
     def write(
         self,
@@ -77,7 +82,8 @@ class DeliveryFolder:
         if describe:
             delivery.facts.update(describe(self.read([delivery])))
         (self._markers / delivery.marker).make_empty_file()
-        self._written.append(delivery)
+        self._known.append(delivery)
+        _made_here.add(delivery.attempt)
         return delivery
 
     def read(self, deliveries: Sequence[Delivery], schema: StructType | None = None) -> DataFrame:
@@ -89,15 +95,22 @@ class DeliveryFolder:
         return rows.drop("_attempt")
 
     def discard_before(self, number: int) -> None:
-        """Remove the deliveries below ``number`` that this very object wrote. Those of earlier runs stay."""
-        while self._written and self._written[0].number < number:
-            delivery = self._written.pop(0)
-            for made_here in (self._markers / delivery.marker, self._attempt(delivery)):
-                file_system, path = made_here.resolve()
+        """Remove the deliveries below ``number`` that this process wrote, also before a restart of its job.
+
+        What an earlier process left is not this one's to remove. It is logged once, and never read again.
+        """
+        while self._known and self._known[0].number < number:
+            delivery = self._known.pop(0)
+            if delivery.attempt not in _made_here:
+                logger.info("%s is superseded and can be removed", self._attempt(delivery).path)
+                continue
+            _made_here.remove(delivery.attempt)
+            for location in (self._markers / delivery.marker, self._attempt(delivery)):
+                file_system, path = location.resolve()
                 file_system.delete(path, True)
 
     @cached_property
-    def _inherited(self) -> list[Delivery]:
+    def _known(self) -> list[Delivery]:
         return self._list()
 
     def _list(self) -> list[Delivery]:

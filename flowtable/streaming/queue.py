@@ -2,6 +2,8 @@
 
 import uuid
 from collections.abc import Iterator
+from contextlib import ExitStack
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +11,14 @@ from pyspark.sql.types import StructType, TimestampNTZType
 
 from flowtable.functions.clock import epoch_micros
 from flowtable.functions.numbers import truncated_quotient
-from flowtable.plans.sizing import estimated_bytes
 from flowtable.plans.storage import Location
 from flowtable.plans.workspace import temporary_folder
 from flowtable.streaming.control import Run, StartJob
+from flowtable.streaming.sources import file_reader
 
 # A task reads whole row groups, so small ones let all cores share a dataset that only a few tasks wrote.
 _ROW_GROUP_BYTES = 4 << 20
-_DELIVERY_BYTES_PER_CORE = 1 << 30
-# A source of unknown size is estimated as enormous. Beyond this number, deliveries grow instead.
-_MOST_DELIVERIES = 100
+_REPLAY_POLL = timedelta(milliseconds=20)
 
 
 class DatasetQueue:
@@ -31,9 +31,9 @@ class DatasetQueue:
         self._ready = Location(spark, folder) / "ready"
         self._ready.make_folder()
 
-    def stream(self) -> DataFrame:
-        """The rows of every dataset that is in the queue or is put there later."""
-        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
+    def stream(self, delivery_bytes: int | None = None) -> DataFrame:
+        """The rows of every dataset that is in the queue or is put there later; see ``file_reader`` for the limit."""
+        reader = file_reader(self._spark, delivery_bytes).schema(self._schema).option("recursiveFileLookup", "true")
         return reader.parquet(self._ready.path)
 
     def put(self, rows: DataFrame) -> None:
@@ -57,31 +57,31 @@ class DatasetQueue:
         dataset.move_to(self._ready / uuid.uuid4().hex)
 
 
-def replay(rows: DataFrame, order: str, start: StartJob, min_deliveries: int = 2) -> DataFrame:
+def replay(rows: DataFrame, order: str, start: StartJob, deliveries: int = 2) -> DataFrame:
     """Backfill: run a streaming job over a recorded table, in order, and return its result.
 
     A file stream delivers a table's files in no useful order, and a watermark would then drop rows that were on
-    time. So the table is cut into equal ranges of ``order``, a non-null integer or time column. The job runs once
-    per range and resumes from its checkpoint each time. A large table gets more ranges, of about 1 GB per core, so
-    that the job can forget old state between them.
+    time. So the table is cut into ``deliveries`` equal ranges of ``order``, a non-null integer or time column. More
+    of them let the job forget old state sooner. A watermark moves once per delivery, so their number is part of what
+    such a job computes, and it never follows from the size of the table or the cluster. Halfway through, the job is
+    stopped and resumes from its checkpoint.
     """
-    if min_deliveries < 1:
+    if deliveries < 1:
         raise ValueError("a replay needs at least one delivery")
-    run, delivery = Run.over(rows), _range_number(rows, order, max(min_deliveries, _deliveries_by_size(rows)))
-    with temporary_folder(rows.sparkSession, "queue") as folder:
+    run, delivery = Run.over(rows, _REPLAY_POLL), _range_number(rows, order, deliveries)
+    with temporary_folder(rows.sparkSession, "queue") as folder, ExitStack() as running:
         queue = DatasetQueue(rows.sparkSession, folder, rows.schema)
         if delivery is None:
             queue.put(rows)
-            return start(queue.stream(), run).finish()
-        for _ in queue.put_in_steps(rows, delivery):
-            with start(queue.stream(), run) as job:
-                job.wait()
-        return job.result()
-
-
-def _deliveries_by_size(rows: DataFrame) -> int:
-    delivery_bytes = rows.sparkSession.sparkContext.defaultParallelism * _DELIVERY_BYTES_PER_CORE
-    return min(1 + estimated_bytes(rows) // delivery_bytes, _MOST_DELIVERIES)
+            return running.enter_context(start(queue.stream(), run)).drain().result()
+        job, restarted = None, False
+        for number in queue.put_in_steps(rows, delivery):
+            job = job or running.enter_context(start(queue.stream(), run))
+            result = job.drain().result
+            if not restarted and 2 * (number + 1) >= deliveries:
+                running.close()
+                job, restarted = None, True
+        return result()
 
 
 def _range_number(rows: DataFrame, order: str, ranges: int) -> Column | None:

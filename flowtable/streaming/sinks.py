@@ -58,10 +58,15 @@ class UpsertTable:
             self._folder.write(self._newest(versions).where(~F.col(_REMOVED)), number, lambda _: {"snapshot": 1})
             self._folder.discard_before(earlier[0].number)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current when delivery ``before`` began."""
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that were current when delivery ``before`` began.
+
+        With a table of ``keys``, the rows of all other keys are left out as they are scanned.
+        """
         deliveries = self._since_snapshot(before)
         versions = self._folder.read(deliveries)
+        if keys is not None:
+            versions = versions.join(keys, [versions[key].eqNullSafe(keys[key]) for key in self._keys], "left_semi")
         newest = self._newest(versions) if len(deliveries) > 1 else versions
         return newest.where(~F.col(_REMOVED)).drop(_REMOVED, DELIVERY)
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from flowtable.functions.clock import from_instant
@@ -14,6 +15,7 @@ def open_lines(
     port: int | None = None,
     folder: str | None = None,
     file_format: str = "text",
+    delivery_bytes: int | None = None,
 ) -> DataFrame:
     """Open a line source: either a host and a port, or a folder of 'text' files or recorded 'parquet' messages."""
     if folder is None and host and port:
@@ -22,7 +24,17 @@ def open_lines(
         raise ValueError("give either a host and a port, or a folder")
     if file_format not in ("text", "parquet"):
         raise ValueError(f"a watched folder holds 'text' or 'parquet' files, not {file_format!r}")
-    return text_folder_lines(spark, folder) if file_format == "text" else parquet_stream(spark, folder)
+    watch = text_folder_lines if file_format == "text" else parquet_stream
+    return watch(spark, folder, delivery_bytes=delivery_bytes)
+
+
+def file_reader(spark: SparkSession, delivery_bytes: int | None) -> DataStreamReader:
+    """A reader that takes at most ``delivery_bytes`` of files per delivery, but at least one file.
+
+    A failure then repeats only that much work. Waiting files come in no useful order, so the limit is for jobs
+    whose result does not depend on the order of rows.
+    """
+    return spark.readStream.option("maxBytesPerTrigger", delivery_bytes) if delivery_bytes else spark.readStream
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -31,17 +43,21 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return feed.select(F.col("value").alias("body"), from_instant("timestamp").alias("arrival_time"))
 
 
-def text_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+def text_folder_lines(spark: SparkSession, folder: str, delivery_bytes: int | None = None) -> DataFrame:
     """The lines of each file that appears in a folder, once. They arrive at the file's modification time."""
     arrival_time = from_instant("_metadata.file_modification_time")
-    return spark.readStream.text(folder).select(F.col("value").alias("body"), arrival_time.alias("arrival_time"))
+    lines = file_reader(spark, delivery_bytes).text(folder)
+    return lines.select(F.col("value").alias("body"), arrival_time.alias("arrival_time"))
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def parquet_stream(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, delivery_bytes: int | None = None
+) -> DataFrame:
     """The rows of a Parquet table, and of each file that is added to it later. The table may be a single file."""
     parent, slash, name = path.rstrip("/").rpartition("/")
+    reader = file_reader(spark, delivery_bytes).schema(schema or spark.read.parquet(path).schema)
     # A file stream refuses the path of a single file, but not a pattern that matches only that file.
-    return spark.readStream.schema(schema or spark.read.parquet(path).schema).parquet(f"{parent}{slash}{{{name}}}")
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
 def kafka_messages(spark: SparkSession, servers: str, topics: str) -> DataFrame:

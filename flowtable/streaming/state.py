@@ -1,21 +1,24 @@
 """State per key that lasts for the whole stream.
 
 ``applyInPandasWithState`` sends every row of a key to one Python call, which a hot key turns into one endless
-task. Here state is a stored table, and each delivery is folded into it by an ordinary aggregation, which combines
-rows on all tasks before the shuffle.
+task. Here state is a stored table, and the rows of a delivery are combined on all tasks before they meet it.
+A delivery shuffles and writes only the state of the keys that it touches.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowtable.operators.folding import Fold, fold_in_order
 from flowtable.operators.grouping import count_by
+from flowtable.plans.workspace import materialize, temporary_folder
 from flowtable.streaming.batches import in_batches
 from flowtable.streaming.control import Run, StreamingJob
 from flowtable.streaming.deliveries import DeliveryFolder
-from flowtable.streaming.sinks import SnapshotTable, UpsertTable
+from flowtable.streaming.sinks import UpsertTable
 
 State = Mapping[str, Column]
 UpdateRule = Callable[[Column, State], State]
@@ -29,34 +32,61 @@ def update_state_by_key(
     rule: UpdateRule,
     initial: State,
     keep_if: Column | bool = True,
+    visit_idle_keys: bool = False,
 ) -> StreamingJob:
-    """After each delivery, set every key's state to ``rule(new values, old state)`` and publish all states.
+    """After each delivery, set the state of each of its keys to ``rule(new values, old state)``.
 
     The rule reads the new values through aggregate functions that skip nulls::
 
         lambda values, old: {"peak": F.greatest(old["peak"], F.max(values))}
 
-    Around the aggregates it may use any expression, a ``pandas_udf`` included. It also runs for keys without new
-    values. A new key starts from ``initial``, and a key whose new state fails ``keep_if`` is forgotten.
+    Around the aggregates it may use any expression, a ``pandas_udf`` included. A new key starts from ``initial``,
+    and a key whose new state fails ``keep_if`` is forgotten. A rule that ages idle keys needs ``visit_idle_keys``,
+    which runs it for every stored key and makes each delivery cost as much as the whole state.
     """
-    states = SnapshotTable(stream.sparkSession, run.path("output"))
+    states = UpsertTable(stream.sparkSession, run.path("output"), [key])
 
     def stored(name: str) -> Column:
         return F.when(F.count("_stored") > 0, F.first(name, ignorenulls=True)).otherwise(initial[name])
 
-    def update(rows: DataFrame, number: int) -> None:
+    def apply_rule(rows: DataFrame, earlier: DataFrame | None, number: int) -> None:
         old = initial
-        if number > 0:
-            earlier = states.read(before=number).withColumn("_stored", F.lit(True))
-            rows = rows.unionByName(earlier, allowMissingColumns=True)
+        if earlier is not None:
+            rows = rows.unionByName(earlier.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
             old = {name: stored(name) for name in initial}
         new = rule(F.col("_value"), old)
         updated = rows.groupBy(key).agg(*(new[name].alias(name) for name in initial))
-        states.replace(updated.where(F.lit(keep_if)), number)
+        if earlier is not None:
+            # Arithmetic widens a decimal, and the files of one table must agree on their types.
+            updated = updated.select(*(F.col(field.name).cast(field.dataType) for field in earlier.schema))
+        states.upsert(updated, number, remove_if=~F.lit(keep_if).eqNullSafe(True))
+
+    def update(rows: DataFrame, number: int) -> None:
+        if visit_idle_keys and number > 0:
+            apply_rule(rows, states.read(before=number), number)
+        else:
+            with _with_touched_state(rows, states, key, number) as (rows, earlier):
+                apply_rule(rows, earlier, number)
 
     return run.for_each_delivery(stream.select(key, F.col(value).alias("_value")), update, states.read)
 
 
+def fold_state_by_key(
+    stream: DataFrame, run: Run, key: str, value: str, order: Sequence[str], fold: Fold
+) -> StreamingJob:
+    """Fold each key's non-null values into its ``state`` by a two-argument rule, and count them in ``n``.
+
+    Deliveries are taken as they come, and the values within one by ascending ``order``. State never expires.
+    """
+    states = UpsertTable(stream.sparkSession, run.path("output"), [key])
+
+    def update(rows: DataFrame, number: int) -> None:
+        with _with_touched_state(rows, states, key, number) as (rows, earlier):
+            states.upsert(fold_in_order(rows, key, value, order, fold, earlier), number)
+
+    return run.for_each_delivery(stream.select(*dict.fromkeys([key, value, *order])), update, states.read)
+
+
 def count_across_batches(stream: DataFrame, run: Run, length: timedelta, key: str) -> StreamingJob:
     """Carry each key's row count from batch to batch.
 
@@ -68,11 +98,12 @@ def count_across_batches(stream: DataFrame, run: Run, length: timedelta, key: st
     totals = _totals(stream.sparkSession, run, key)
 
     def update(rows: DataFrame, number: int) -> None:
-        steps = count_by(rows, key, "batch_start").withColumn("_is_new", F.lit(True))
-        if number > 0:
-            carried = totals.read(before=number).withColumnRenamed("running_total", "n")
-            steps = steps.unionByName(carried.withColumn("_is_new", F.lit(False)))
-        written = history.read([history.write(_add_up(steps, key), number)])
+        with _with_touched_state(count_by(rows, key, "batch_start"), totals, key, number) as (steps, earlier):
+            steps = steps.withColumn("_is_new", F.lit(True))
+            if earlier is not None:
+                carried = earlier.withColumnRenamed("running_total", "n")
+                steps = steps.unionByName(carried.withColumn("_is_new", F.lit(False)))
+            written = history.read([history.write(_add_up(steps, key), number)])
         totals.upsert(written.where("_is_last").select(key, "batch_start", "running_total"), number)
 
     def read_history() -> DataFrame:
@@ -89,6 +120,22 @@ def current_counts(spark: SparkSession, run: Run, key: str) -> DataFrame:
     return _totals(spark, run, key).read()
 
 
+@contextmanager
+def _with_touched_state(
+    rows: DataFrame, states: UpsertTable, key: str, number: int
+) -> Iterator[tuple[DataFrame, DataFrame | None]]:
+    """A delivery's rows and the stored state of their keys, which is None in the first delivery.
+
+    The rows are stored for the while, so they are computed once and Spark knows whether their keys fit a broadcast.
+    """
+    if number == 0:
+        yield rows, None
+        return
+    with temporary_folder(rows.sparkSession, "delivery") as folder:
+        stored = materialize(rows, folder)
+        yield stored, states.read(before=number, keys=stored.select(key).distinct())
+
+
 def _totals(spark: SparkSession, run: Run, key: str) -> UpsertTable:
     return UpsertTable(spark, run.path("totals"), [key])
 

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -45,6 +46,14 @@ def test_query_matches_its_sql(spark, tables, database, name):
         "stream_join_time_bound",
         "stream_append_closed_windows",
         "stream_drop_late_rows",
+        "word2vec_text_vectors",
+        "ordered_reduce_by_rule",
+        "graph_connected_components",
+        "graph_triangle_counts",
+        "flower_class_probabilities",
+        "flower_tree_evaluation",
+        "stream_keyed_state_fold",
+        "stream_cogroup_in_pages",
     ],
 )
 def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
@@ -58,6 +67,38 @@ def test_frequent_words_are_within_their_bounds(spark, tables):
     assert all(counts[word] >= 0.004 * total and abs(n - counts[word]) <= 0.001 * total for word, n in found.items())
 
 
+def test_late_window_counts_lie_between_the_timely_and_all_rows_at_any_parallelism(spark, sample, setting, monkeypatch):
+    setting("spark.flowtable.replay.deliveries", "4")
+    results = []
+    for partitions in (1, 3):
+        monkeypatch.setattr("flowtable.streaming.control._LEAST_INPUT_BYTES_PER_PARTITION", 1)
+        monkeypatch.setattr("flowtable.streaming.control.task_count", lambda _, count=partitions: count)
+        rows = QUERIES["stream_update_late_windows"](spark, sample).collect()
+        results.append(Counter({(row.window_start, row.sender_id): row.n for row in rows}))
+
+    messages = [row for row in read_rows(sample, "topic_messages", "arrival_time", "event_time", "sender_id") if row[1]]
+    timely, everything, slide = Counter(), Counter(), timedelta(minutes=5)
+    for arrival, event, sender in messages:
+        start = event - (event - datetime(1970, 1, 1)) % slide
+        windows = [(start, sender), (start - slide, sender)]
+        everything.update(windows)
+        if max(other for earlier, other, _ in messages if earlier <= arrival) - event < 2 * slide:
+            timely.update(windows)
+    assert timely <= results[0] <= everything and results[0] == results[1] != everything
+
+
+def test_inferred_profile_columns_are_filled_by_no_more_rows_than_there_are_profiles(spark, tables):
+    filled = {row.column_name: row.n_filled for row in QUERIES["profiles_inferred_columns"](spark, tables).collect()}
+    members = QUERIES["profiles_infer_schema"](spark, tables).collect()
+    assert filled.keys() <= {row[0] for row in members}
+    assert 0 < max(filled.values()) <= QUERIES["profiles_next_age"](spark, tables).count()
+
+
+def test_rules_with_a_native_aggregate_stay_in_the_jvm(spark, sample):
+    assert "MapInArrow" not in plan_of(QUERIES["reduce_by_key"](spark, sample))
+    assert "MapInArrow" in plan_of(QUERIES["ordered_reduce_by_rule"](spark, sample))
+
+
 def test_split_points_are_within_their_bounds(spark, tables, database):
     numbers = [number for _, number in database.sql(sql_of(QUERIES["merge_sort_numbered"])).fetchall()]
     cuts = dict(QUERIES["approx_sort_split_points"](spark, tables).collect())

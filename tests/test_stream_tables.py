@@ -5,7 +5,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from flowtable.streaming.sinks import SnapshotTable, UpsertTable
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, plan_of
 
 
 def stored_deliveries(folder) -> list[int]:
@@ -25,15 +25,34 @@ def test_a_failed_write_is_invisible_and_a_replayed_one_is_ignored(spark, tmp_pa
     assert (table.read().count(), table.read(before=1).count()) == (2, 1)
 
 
-def test_a_job_discards_only_the_old_versions_that_it_wrote_itself(spark, tmp_path):
+def test_old_versions_are_discarded_however_often_the_job_restarts(spark, tmp_path):
+    for number in range(6):
+        SnapshotTable(spark, str(tmp_path), grace=1).replace(spark.range(number), number)
+    assert stored_deliveries(tmp_path) == [4, 5]
+    assert SnapshotTable(spark, str(tmp_path)).read().count() == 5
+
+
+def test_what_another_process_wrote_is_never_removed(spark, tmp_path, monkeypatch, caplog):
     SnapshotTable(spark, str(tmp_path)).replace(spark.range(1), 0)
+    monkeypatch.setattr("flowtable.streaming.deliveries._made_here", set())
     table = SnapshotTable(spark, str(tmp_path), grace=1)
-    for number in range(1, 5):
-        table.replace(spark.range(number), number)
-    assert stored_deliveries(tmp_path) == [0, 3, 4]
+    with caplog.at_level("INFO", "flowtable"):
+        for number in range(1, 5):
+            table.replace(spark.range(number), number)
+    assert stored_deliveries(tmp_path) == [0, 3, 4] and caplog.text.count("superseded") == 1
     assert table.read().count() == 4
 
 
+def test_reading_a_few_keys_drops_the_others_before_any_shuffle(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["key"])
+    table.upsert(frame("key string, value int", [("a", 1), ("b", 1), (None, 1)]), 0)
+    table.upsert(frame("key string, value int", [("b", 2), (None, 2)]), 1)
+    touched = table.read(keys=frame("key string", zip([None, "a", "new"])))
+    plan = plan_of(touched)
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    assert bag(touched) == bag([("a", 1), (None, 2)])
+
+
 def test_upserts_and_removals_hold_across_snapshots(spark, tmp_path):
     table, expected = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every=2), {}
     deliveries = [{"a": 1, None: 1}, {"b": None}, {"a": -1}, {None: 2, "c": -1}, {"a": 3}, {}, {"b": -1}]

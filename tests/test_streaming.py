@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from flowtable.functions.text import words
 from flowtable.jobs import messages, movies, numbers, profiles
+from flowtable.ml.text_classifier import TextClassifier
 from flowtable.operators import pairs
+from flowtable.operators.folding import Fold
 from flowtable.operators.partitioning import rebalance
 from flowtable.queries.tables import SCHEMAS
 from flowtable.streaming import sources
@@ -28,7 +30,7 @@ from flowtable.streaming.event_time import separate_late_rows
 from flowtable.streaming.joins import join_within
 from flowtable.streaming.queue import DatasetQueue, replay
 from flowtable.streaming.sinks import SnapshotTable, append_rows
-from flowtable.streaming.state import current_counts, update_state_by_key
+from flowtable.streaming.state import current_counts, fold_state_by_key, update_state_by_key
 from tests.helpers import bag, frame, plain_words, text_folder
 from tests.odd_tables import START
 
@@ -146,7 +148,7 @@ def test_rows_of_a_batch_meet_across_deliveries(tmp_path):
 
 def test_a_time_bound_join_includes_both_ends_and_forgets_old_rows(spark, tmp_path):
     reply = partial(message, topic="replies")
-    feed = Feed(tmp_path, partial(messages.match_replies, within=TEN_MINUTES))
+    feed = Feed(tmp_path, partial(messages.match_replies, within=TEN_MINUTES, disorder=timedelta(0)))
     feed.deliver([], [reply(99, id=1), reply(100, id=2)], [message(100, id=3), reply(700, id=4)])
     feed.replay_last_delivery()
     pairs = feed.deliver([reply(700, id=5), reply(700.000001, id=6)])
@@ -154,6 +156,26 @@ def test_a_time_bound_join_includes_both_ends_and_forgets_old_rows(spark, tmp_pa
     assert SnapshotTable(spark, feed.run.path("waiting")).read().count() == 1
 
 
+@pytest.mark.parametrize("ahead", ["requests", "replies"])
+def test_no_reply_is_lost_when_one_topic_runs_ahead(spark, tmp_path, ahead):
+    topics = {
+        "requests": [message(1_000 * thread, id=thread, thread=thread) for thread in range(8)],
+        "replies": [message(1_000 * thread + 5, id=-thread, thread=thread, topic="replies") for thread in range(8)],
+    }
+    feed = Feed(tmp_path, partial(messages.match_replies, within=TEN_MINUTES))
+    pairs = feed.deliver(topics.pop(ahead), *topics.values())
+    assert bag(pairs) == bag((thread, thread, -thread, 5_000_000) for thread in range(8))
+    assert SnapshotTable(spark, feed.run.path("waiting")).read().count() == 1
+
+
+def test_the_pages_of_a_hot_thread_add_up_to_its_lists(tmp_path):
+    feed = Feed(tmp_path, partial(messages.page_messages_per_batch, length=TEN_SECONDS, key="thread_id", page_size=40))
+    first, second = ([message(1, id=id) for id in range(start, 100, 2)] for start in (0, 1))
+    pages = feed.deliver(first, [*second, message(2, id=7, topic="replies")]).orderBy("page_no").collect()
+    assert [(len(page.request_ids), page.reply_ids) for page in pages] == [(40, [7]), (40, []), (20, [])]
+    assert list(chain(*(page.request_ids for page in pages))) == list(range(100))
+
+
 def test_either_stream_of_a_time_bound_join_may_run_ahead(spark, tmp_path):
     def start(stream: DataFrame, run: Run) -> StreamingJob:
         left, right = (stream.select("arrival_time", "key", side).dropna() for side in ("asked", "answered"))
@@ -204,13 +226,45 @@ def test_the_callers_rule_updates_and_expires_state(tmp_path):
 
     initial = {"peak": F.lit(0), "idle": F.lit(0)}
     job = partial(update_state_by_key, key="key", value="value", rule=track, initial=initial, keep_if=F.col("idle") < 2)
-    feed = Feed(tmp_path, job, "key string, value int")
+    feed = Feed(tmp_path, partial(job, visit_idle_keys=True), "key string, value int")
     feed.deliver([("a", 5), ("a", 7), (None, -3)], [(None, 2)])
     feed.replay_last_delivery()
     assert bag(feed.job.result()) == bag([("a", 7, 1), (None, 2, 0)])
     assert bag(feed.deliver([(None, 1)])) == bag([(None, 2, 0)])
 
 
+def test_a_delivery_writes_only_the_state_of_its_own_keys(spark, tmp_path):
+    def add(values, old):
+        return {"total": old["total"] + F.sum(values)}
+
+    job = partial(update_state_by_key, key="key", value="value", rule=add, initial={"total": F.lit(0)})
+    feed = Feed(tmp_path, job, "key int, value int")
+    states = feed.deliver([(key, 1) for key in range(100)], [(7, 2)])
+    assert dict(states.collect()) == dict.fromkeys(range(100), 1) | {7: 3}
+    (second,) = Path(feed.run.path("output")).glob("*/_delivery=1")
+    assert bag(spark.read.parquet(str(second)).select("key", "total")) == bag([(7, 3)])
+
+
+def test_values_are_folded_into_state_in_order_across_restarts(tmp_path):
+    spell = Fold(">", lambda text, letter: text + letter, "string")
+    job = partial(fold_state_by_key, key="key", value="letter", order=["place"], fold=spell)
+    feed = Feed(tmp_path, job, "place int, key string, letter string")
+    assert bag(feed.deliver([(2, None, "b"), (1, None, "a"), (3, "idle", None)])) == bag([(None, ">ab", 2), ("idle", ">", 0)])
+    feed.deliver([], [(5, None, "d"), (4, None, "c"), (6, "new", "e")])
+    feed.replay_last_delivery()
+    assert bag(feed.job.result()) == bag([(None, ">abcd", 4), ("idle", ">", 0), ("new", ">e", 1)])
+
+
+def test_scoring_resumes_without_losing_or_repeating_a_message(tmp_path):
+    labeled = frame("text string, label double", [("good", 1.0), ("bad", 0.0)])
+    TextClassifier.fit(labeled, "text", "label").save(str(tmp_path / "model"))
+    feed = Feed(tmp_path, partial(messages.score_messages, model_path=str(tmp_path / "model")))
+    feed.deliver([message(0, "good", id=1), message(0, "good", id=1)])
+    feed.replay_last_delivery()
+    scored = feed.deliver([message(1, "BAD", id=2), message(2, None, id=3)])
+    assert bag(scored.select("message_id", "prediction")) == bag([(1, 1.0), (1, 1.0), (2, 0.0)])
+
+
 def test_a_state_rule_can_run_python_on_the_combined_values(tmp_path):
     @F.pandas_udf("string")
     def append_total(history: pd.Series, total: pd.Series) -> pd.Series:
@@ -294,15 +348,24 @@ def test_datasets_can_be_queued_while_the_job_runs(spark, tmp_path):
     assert not job.query.isActive
 
 
-def test_a_replay_delivers_a_large_table_in_more_steps_and_in_order(spark, monkeypatch):
-    monkeypatch.setattr("flowtable.streaming.queue.estimated_bytes", lambda _: 100 << 40)
-    deliveries = []
+def test_a_replay_delivers_as_many_ranges_as_asked_for_and_restarts_once(spark):
+    deliveries, starts = [], []
 
     def start(stream: DataFrame, run: Run) -> StreamingJob:
+        starts.append(len(deliveries))
         return run.for_each_delivery(stream, lambda rows, _: deliveries.append(bag(rows)), lambda: spark.range(0))
 
-    replay(frame("id int", zip([9_999, -1, 1_050, 250, 0, 250])), "id", start)
-    assert [sorted(id for id, in rows.elements()) for rows in deliveries] == [[-1, 0], [250, 250], [1_050], [9_999]]
+    replay(frame("id int", zip([9_999, -1, 1_050, 250, 0, 250, 6_000])), "id", start, deliveries=100)
+    ranges = [sorted(id for id, in rows.elements()) for rows in deliveries]
+    assert ranges == [[-1, 0], [250, 250], [1_050], [6_000], [9_999]] and starts == [0, 4]
+    assert not spark.streams.active
+
+
+def test_limited_deliveries_read_all_files_and_give_the_same_counts(spark, tmp_path):
+    folder = text_folder(tmp_path / "in", ["a b"] * 10, ["b c"] * 10, ["a"] * 20)
+    with messages.count_all_words(sources.open_lines(spark, folder=folder, delivery_bytes=50), Run(f"{tmp_path}/run")) as job:
+        assert dict(job.wait().result().collect()) == {"a": 30, "b": 20, "c": 10}
+        assert sum(step.numInputRows > 0 for step in job.query.recentProgress) == 3
 
 
 def test_each_file_added_to_a_watched_table_counts_once(spark, tmp_path):
