@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowtable.graph.components import find_roots
 from flowtable.llm.columns import Carried, named, text_of
-from flowtable.llm.components import connected_components
 from flowtable.llm.minhash import MinHash
 from flowtable.operators.joins import join_by_key, look_up
 from flowtable.plans.sizing import on_all_cores
@@ -87,12 +87,12 @@ def _link(rows: DataFrame, distinct: DataFrame, minhash: MinHash, percent: int,
     sets = materialize(texts.select("node", "size", minhash.shingles("text").alias("shingles")), f"{folder}/sets")
 
     links = _confirmed(stars.select("node", "other").distinct(), sets, percent)
-    roots = connected_components(links, f"{folder}/by-stars")
+    roots = find_roots(links, f"{folder}/by-stars")
     unsettled = materialize(_unsettled_nodes(stars, roots), f"{folder}/unsettled")
     if unsettled.isEmpty():
         return roots
     bridges = _confirmed(_possible_bridges(sets.join(unsettled, "node"), percent, folder), sets, percent)
-    return connected_components(roots.union(bridges), f"{folder}/by-bridges")
+    return find_roots(roots.union(bridges), f"{folder}/by-bridges")
 
 
 def _shared_buckets(distinct: DataFrame) -> DataFrame:
