@@ -20,6 +20,9 @@ from flowtable.plans.workspace import materialize, temporary_folder
 
 _SHELLS_PER_DOUBLING = 16
 _REWEIGHTED_SHARE = 0.975
+_DRAWN_STARTS = 2
+# The first steps take only these parts of the support, to learn the local shape before a tight cluster is in reach.
+_WARM_UP = (0.25, 0.5)
 
 
 class RobustDistances:
@@ -57,10 +60,10 @@ class RobustDistances:
     def _fit_pools(self, points: DataFrame, folder: str) -> DataFrame:
         keys = ["pool", "start"]
         estimates = materialize(self._starts(points), f"{folder}/start")
-        trials = points.withColumn("start", F.explode(F.array(F.lit("mean"), F.lit("median"))))
-        for step in range(self._steps):
+        trials = points.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(1 + _DRAWN_STARTS))))
+        for step, part in enumerate([*_WARM_UP, *[1] * self._steps]):
             placed = look_up(trials, estimates, keys, "inner")
-            estimates = materialize(self._concentrate(placed, keys), f"{folder}/step-{step}")
+            estimates = materialize(self._concentrate(placed, keys, part * self._support), f"{folder}/step-{step}")
         best = _first(estimates, "pool", "log_det", "start").drop("start")
 
         # The innermost points of a normal sample spread less than the sample, by a known factor.
@@ -71,21 +74,24 @@ class RobustDistances:
         return self._estimates(inliers.groupBy("pool").agg(*self._moments("avg")), ["pool"])
 
     def _starts(self, points: DataFrame) -> DataFrame:
-        """Two first estimates per pool: the classical one, and a ball around the medians."""
+        """The first estimates of each pool: the classical one, and balls around the medians and drawn points."""
         # An exact median counts each distinct value, and rounding keeps those few.
-        medians = [F.expr(f"median(round(x{i}, 1)) AS median{i}") for i in self._axes]
-        pools = points.groupBy("pool").agg(F.count("*").alias("n"), *self._moments("avg"), *medians)
-        classical = ["'mean' AS start", *self._moment_names()]
-        central = ["'median' AS start", *(f"median{i} AS m{i}" for i in self._axes)]
-        central += [f"median{i} * median{j} AS m{i}_{j}" for i, j in self._pairs]
-        both = f"inline(array(struct({', '.join(classical)}), struct({', '.join(central)})))"
-        return self._estimates(pools.where(F.col("n") >= self._least_rows).selectExpr("pool", both), ["pool", "start"])
-
-    def _concentrate(self, placed: DataFrame, keys: list[str]) -> DataFrame:
+        centres = [[f"median(round(x{i}, 1))" for i in self._axes]]
+        for seed in range(_DRAWN_STARTS):
+            centres.append([f"min_by(x{i}, xxhash64({seed}, {', '.join(self._features)}))" for i in self._axes])
+        classical = [f"avg({term})" for term in self._moment_terms()]
+        balls = [centre + [f"{centre[i]} * {centre[j]}" for i, j in self._pairs] for centre in centres]
+        starts = ", ".join(f"struct({number}, {', '.join(own)})" for number, own in enumerate([classical, *balls]))
+        pools = points.groupBy("pool").agg(F.count("*").alias("n"), F.expr(f"array({starts}) AS starts"))
+        pools = pools.where(F.col("n") >= self._least_rows)
+        each_start = F.inline("starts").alias("start", *self._moment_names())
+        return self._estimates(pools.select("pool", each_start), ["pool", "start"])
+
+    def _concentrate(self, placed: DataFrame, keys: list[str], support: float) -> DataFrame:
         shell = F.floor(F.log2(1 + self._distance()) * _SHELLS_PER_DOUBLING).alias("shell")
         shells = placed.groupBy(*keys, shell).agg(F.count("*").alias("n"), *self._moments("sum"))
         group = Window.partitionBy(*keys)
-        wanted = F.ceil(F.sum("n").over(group) * self._support)
+        wanted = F.ceil(F.sum("n").over(group) * support)
         inside = F.sum("n").over(group.orderBy("shell")) - F.col("n")
         # The shell in which the support ends counts with the part of it that is still wanted.
         taken = shells.withColumn("part", F.least((wanted - inside) / F.col("n"), F.lit(1.0))).where("part > 0")
@@ -109,9 +115,12 @@ class RobustDistances:
     def _moment_names(self) -> list[str]:
         return [f"m{i}" for i in self._axes] + [f"m{i}_{j}" for i, j in self._pairs]
 
+    def _moment_terms(self) -> list[str]:
+        return [f"x{i}" for i in self._axes] + [f"x{i} * x{j}" for i, j in self._pairs]
+
     def _moments(self, aggregate: str) -> list[Column]:
-        terms = [f"x{i}" for i in self._axes] + [f"x{i} * x{j}" for i, j in self._pairs]
-        return [F.expr(f"{aggregate}({term}) AS {name}") for term, name in zip(terms, self._moment_names())]
+        named_terms = zip(self._moment_names(), self._moment_terms())
+        return [F.expr(f"{aggregate}({term}) AS {name}") for name, term in named_terms]
 
 
 def _swept(i: int, j: int, axis: int) -> str:
