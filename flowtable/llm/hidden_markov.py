@@ -40,7 +40,9 @@ class HiddenMarkovModel:
         initial, transitions, emitted = counts[0], counts[1 : states + 1], counts[states + 1 :].T
         occupancy, sightings = _normalized(emitted.sum(axis=1) + _PRIOR_COUNT), emitted.sum(axis=0)
         state_given_symbol = (emitted + _PRIOR_SIGHTINGS * occupancy[:, None]) / (sightings + _PRIOR_SIGHTINGS)
-        emissions = _normalized(state_given_symbol * (sightings + _PRIOR_COUNT))
+        # Good and Turing: symbols that were never seen together weigh about as much as those that were seen once.
+        unseen = (np.count_nonzero(sightings.round() == 1) + 1) / len(sightings)
+        emissions = _normalized(state_given_symbol * (sightings + unseen))
         return cls(_normalized(initial + _PRIOR_COUNT), _normalized(transitions + _PRIOR_COUNT), emissions, occupancy)
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
