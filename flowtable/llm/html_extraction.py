@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtable.llm.columns import Carried, map_texts, text_of
-from flowtable.llm.html_blocks import Block, Page
+from flowtable.llm.html_blocks import Block, Element, Page
 from flowtable.llm.html_features import Shape, describe_blocks
 from flowtable.llm.min_cut import source_side
 
@@ -26,7 +26,7 @@ _PRIOR_STRENGTH = 0.1
 _NEWTON_STEPS = 20
 _ODDS_BY_MARK = {-1: -20.0, 0: 0.0, 1: 3.0}
 # The cost of separating two blocks, by the number of levels up to an element that holds both.
-_TIE_BY_LEVELS = (1.2, 0.8, 0.4, 0.2)
+_TIE_BY_LEVELS = (2.0, 1.5, 0.6, 0.3)
 _CAPACITY_UNITS = 1000
 
 
@@ -84,17 +84,23 @@ def main_text(html: str, weights: Shape = PRIOR_WEIGHTS) -> str:
 
 def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
     """Each block with the one before it, and with the last one of the same tag and parent if others lie between."""
-    last_of_kind = {}
+    last_of_kind, lines = {}, Counter(block.element for block in blocks)
     for number, block in enumerate(blocks):
-        kind = (block.element.parent, block.element.tag)
-        for earlier in {number - 1, last_of_kind.get(kind, -1)} - {-1}:
-            a, b = blocks[earlier].element, block.element
-            for strength in _TIE_BY_LEVELS:
-                if a.contains(block.element) and b.contains(blocks[earlier].element):
-                    yield earlier, number, round(_CAPACITY_UNITS * strength)
-                    break
-                a, b = a.parent or a, b.parent or b
-        last_of_kind[kind] = number
+        own = block.element
+        for earlier in {number - 1, last_of_kind.get((own.parent, own.tag), -1)} - {-1}:
+            other = blocks[earlier].element
+            # One of several lines in an element lies a level below that element.
+            levels = _levels_apart(own, other) + (own is not other and lines[own] + lines[other] > 2)
+            if levels < len(_TIE_BY_LEVELS):
+                yield earlier, number, round(_CAPACITY_UNITS * _TIE_BY_LEVELS[levels])
+        last_of_kind[own.parent, own.tag] = number
+
+
+def _levels_apart(one: Element, other: Element) -> int:
+    above_one, above_other, levels = one, other, 0
+    while levels < len(_TIE_BY_LEVELS) and not (above_one.contains(other) and above_other.contains(one)):
+        above_one, above_other, levels = above_one.parent or above_one, above_other.parent or above_other, levels + 1
+    return levels
 
 
 def _count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ from flowtable.llm.html_blocks import Block, Element, Page
 
 _NOTICE = re.compile(r"cookie|©|copyright|all rights reserved|privacy policy|newsletter|advertisement|sponsored")
 _LONGEST_NOTICE = 300
+_SHORTEST_LEAD = 60
 _SENTENCE_ENDS = tuple(".!?:…。！？\"”»)")
 
 
@@ -45,15 +46,27 @@ def describe_blocks(page: Page) -> list[Evidence]:
         inherited = element.parent is not None and central[element.parent.number]
         central.append(element is centre or inherited or (alike and (centre.names != "" or centre.tag == "section")))
 
-    evidence = []
+    headline, evidence = _headline(page, surrounding, central), []
     for block in page.blocks:
         in_article = article is not None and article.contains(block.element)
-        is_title = block.element.tag == "h1" and (in_article or (centre.parent is not None and centre.contains(block.element)))
+        # The article's own headline stays even if it sits in a header.
+        is_title = block.element.tag == "h1" and centre.parent and (article or centre).contains(block.element)
         marked = -1 if surrounding[block.holder.number] and not is_title else int(in_article)
-        evidence.append(Evidence(_shape(block, central[block.element.number]), marked))
+        evidence.append(Evidence(_shape(block, central[block.element.number] or block is headline), marked))
     return evidence
 
 
+def _headline(page: Page, surrounding: list[bool], central: list[bool]) -> Block | None:
+    """The last headline up to the first central block. It often stands beside the article's body, not in it."""
+    headline = None
+    for block in page.blocks:
+        if block.element.tag == "h1" and not surrounding[block.holder.number]:
+            headline = block
+        if central[block.element.number]:
+            break
+    return headline
+
+
 def _shape(block: Block, central: bool) -> Shape:
     text = block.text
     return Shape(
@@ -87,26 +100,30 @@ def _surroundings(page: Page) -> list[bool]:
 
 
 def _centre(page: Page, surrounding: list[bool]) -> Element:
-    """The element with the most prose close below it. A headline or an article's name there counts manifold."""
-    prose, titled = Counter({page.elements[0]: 0}), set()
-    for block in page.blocks:
-        if surrounding[block.holder.number]:
-            continue
-        container, weight = block.element, len(block.text) * (1 - block.link_share)
-        if container.parent and not container.article_like:
-            container = container.parent.block
-        for share in (1, 1 / 3):
-            prose[container] += share * weight
-            if block.element.tag == "h1" and share == 1:
-                titled.add(container)
-            if not container.parent:
-                break
-            container = container.parent.block
+    """The element with the most prose close below it.
+
+    It counts manifold where the markup suggests an article, and around the first paragraph after a headline.
+    """
+    blocks = [block for block in page.blocks if not surrounding[block.holder.number]]
+    lines = Counter(block.element for block in blocks) + Counter(block.element.parent for block in blocks)
+    prose, around_lead, after_headline = Counter({page.elements[0]: 0}), set(), False
+    for block in blocks:
+        own, weight = block.element, len(block.text) * (1 - block.link_share)
+        holds_lines = own.tag != "p" and (own.article_like or lines[own] > 1)
+        container = own if holds_lines else _outer_block(own)
+        prose[container] += weight
+        if container.parent:
+            prose[_outer_block(container)] += weight / 3
+        if after_headline and weight >= _SHORTEST_LEAD:
+            around_lead |= {container, _outer_block(container)}
+        after_headline = own.tag == "h1" or (after_headline and weight < _SHORTEST_LEAD)
 
     def standing(element: Element) -> float:
-        if element.parent is None:
-            return prose[element] / 4
-        title = 6 if element in titled else 2 if element.parent.block in titled else 1
-        return prose[element] * title * (6 if element.tag == "article" else 3 if element.article_like else 1)
+        by_markup = 6 if element.tag == "article" else 3 if element.article_like else 1 if element.parent else 1 / 4
+        return prose[element] * by_markup * (5 if element in around_lead else 1)
 
     return max(prose, key=standing)
+
+
+def _outer_block(element: Element) -> Element:
+    return element.parent.block if element.parent else element
