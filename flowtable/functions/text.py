@@ -35,7 +35,7 @@ def words(text: ColumnOrName) -> Column:
 
 
 def lower_case(text: ColumnOrName) -> Column:
-    """The text in lower case by Unicode's rules. Plain ``lower`` follows the JVM's locale, in which I may not give i."""
+    """The text in lower case by Unicode's rules. Plain ``lower`` follows the JVM's locale instead."""
     return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY").cast("string")
 
 

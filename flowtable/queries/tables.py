@@ -66,7 +66,8 @@ def watch(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 def delivery_bytes(spark: SparkSession) -> int:
     """How much of a watched table one delivery takes: ``spark.flowtable.stream.deliveryBytes``, or 1 GB per core."""
-    return int(spark.conf.get("spark.flowtable.stream.deliveryBytes", None) or spark.sparkContext.defaultParallelism << 30)
+    default = spark.sparkContext.defaultParallelism << 30
+    return int(spark.conf.get("spark.flowtable.stream.deliveryBytes", str(default)))
 
 
 def replay_stream(recorded: DataFrame, order: str, start: StartJob) -> DataFrame:

@@ -165,7 +165,7 @@ def test_no_reply_is_lost_when_one_topic_runs_ahead(spark, tmp_path, ahead):
     feed = Feed(tmp_path, partial(messages.match_replies, within=TEN_MINUTES))
     pairs = feed.deliver(topics.pop(ahead), *topics.values())
     assert bag(pairs) == bag((thread, thread, -thread, 5_000_000) for thread in range(8))
-    assert SnapshotTable(spark, feed.run.path("waiting")).read().count() == 1
+    assert bag(SnapshotTable(spark, feed.run.path("waiting")).read().select("thread_id")) == bag([(7,), (7,)])
 
 
 def test_the_pages_of_a_hot_thread_add_up_to_its_lists(tmp_path):
@@ -249,7 +249,8 @@ def test_values_are_folded_into_state_in_order_across_restarts(tmp_path):
     spell = Fold(">", lambda text, letter: text + letter, "string")
     job = partial(fold_state_by_key, key="key", value="letter", order=["place"], fold=spell)
     feed = Feed(tmp_path, job, "place int, key string, letter string")
-    assert bag(feed.deliver([(2, None, "b"), (1, None, "a"), (3, "idle", None)])) == bag([(None, ">ab", 2), ("idle", ">", 0)])
+    first = feed.deliver([(2, None, "b"), (1, None, "a"), (3, "idle", None)])
+    assert bag(first) == bag([(None, ">ab", 2), ("idle", ">", 0)])
     feed.deliver([], [(5, None, "d"), (4, None, "c"), (6, "new", "e")])
     feed.replay_last_delivery()
     assert bag(feed.job.result()) == bag([(None, ">abcd", 4), ("idle", ">", 0), ("new", ">e", 1)])
@@ -363,7 +364,8 @@ def test_a_replay_delivers_as_many_ranges_as_asked_for_and_restarts_once(spark):
 
 def test_limited_deliveries_read_all_files_and_give_the_same_counts(spark, tmp_path):
     folder = text_folder(tmp_path / "in", ["a b"] * 10, ["b c"] * 10, ["a"] * 20)
-    with messages.count_all_words(sources.open_lines(spark, folder=folder, delivery_bytes=50), Run(f"{tmp_path}/run")) as job:
+    lines = sources.open_lines(spark, folder=folder, delivery_bytes=50)
+    with messages.count_all_words(lines, Run(str(tmp_path / "run"))) as job:
         assert dict(job.wait().result().collect()) == {"a": 30, "b": 20, "c": 10}
         assert sum(step.numInputRows > 0 for step in job.query.recentProgress) == 3
 

@@ -128,7 +128,8 @@ def test_tokens_and_saved_models_do_not_depend_on_the_locale(spark, tmp_path):
 
 def test_words_with_the_same_neighbours_get_close_vectors_however_rare():
     sentences = ["cat purrs softly", "car drives fast"] * 20 + ["kitten purrs softly", "lorry drives fast"]
-    vectors = dict(learn_embeddings(frame("id int, text string", enumerate(sentences)), "id", "text", 1).words.collect())
+    texts = frame("id int, text string", enumerate(sentences))
+    vectors = dict(learn_embeddings(texts, "id", "text", 1).words.collect())
     sides = {word: np.sign(vector[0]) for word, vector in vectors.items()}
     assert sides["kitten"] == sides["cat"] == -sides["car"] == -sides["lorry"] != 0
 
