@@ -23,7 +23,7 @@ from flowtable.llm.min_cut import source_side
 PRIOR_WEIGHTS = Shape(constant=-3.0, length=0.35, links=-8.0, sentence=0.7, headline=2.0, notice=-1.5, central=4.5)
 
 _PRIOR_STRENGTH = 0.1
-_NEWTON_STEPS = 20
+_FITTING_STEPS = 20
 _ODDS_BY_MARK = {-1: -20.0, 0: 0.0, 1: 3.0}
 # The cost of separating two blocks, by the number of levels up to an element that holds both.
 _TIE_BY_LEVELS = (2.0, 1.5, 0.6, 0.3)
@@ -49,9 +49,10 @@ def fit_block_weights(pages: DataFrame, sample_pages: int = 2000, html: str = "h
     shapes, labels, shares, weights = table[:, :-2], table[:, -2], table[:, -1] / table[:, -1].sum(), prior
     # The loss is nowhere more curved than this, so every step lowers it.
     curvature = (shapes.T * shares) @ shapes / 4 + _PRIOR_STRENGTH * np.eye(len(prior))
-    for _ in range(_NEWTON_STEPS):
+    for _ in range(_FITTING_STEPS):
         errors = 1 / (1 + np.exp(-shapes @ weights)) - labels
-        weights = weights - np.linalg.solve(curvature, shapes.T @ (shares * errors) + _PRIOR_STRENGTH * (weights - prior))
+        gradient = shapes.T @ (shares * errors) + _PRIOR_STRENGTH * (weights - prior)
+        weights = weights - np.linalg.solve(curvature, gradient)
     return Shape(*weights.tolist())
 
 

@@ -98,7 +98,8 @@ class PieceLattice:
     def __init__(self, path: str | Path):
         self.processor = processor = SentencePieceProcessor(model_proto=Path(path).read_bytes())
         numbers = list(range(processor.get_piece_size()))
-        self.pieces, scores, self.unknown = processor.id_to_piece(numbers), processor.get_score(numbers), processor.unk_id()
+        self.pieces, self.unknown = processor.id_to_piece(numbers), processor.unk_id()
+        scores = processor.get_score(numbers)
         kinds = (processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte)
         special = np.any([is_kind(numbers) for is_kind in kinds], axis=0)
         self.ids = {self.pieces[number]: number for number in numbers if not special[number]}

@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def _documents_with_fold(spark: SparkSession, sf_dir: str, folds: int, held_out_fold: int) -> DataFrame:
-    """The documents and whether each is ``held_out``. For one without an id that is null, and nothing learns from it."""
+    """The documents and whether each is ``held_out``. Without an id that is null, and nothing learns from it."""
     fold = F.crc32(F.col("doc_id").cast("string")) % folds
     return read_table(spark, sf_dir, "documents").withColumn("held_out", fold == held_out_fold)
 
@@ -151,14 +151,17 @@ words AS (SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS pl
 repeats AS (
     SELECT doc, place
     FROM (
-        SELECT doc, place, list(word) OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS run
+        SELECT doc, place,
+               list(word) OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS run
         FROM words
     )
     WHERE len(run) = 5
     QUALIFY count(*) OVER (PARTITION BY doc, run) > 1
 ),
 covered AS (
-    SELECT doc, count(DISTINCT word) AS n FROM (SELECT doc, unnest(range(place, place + 5)) AS word FROM repeats) GROUP BY doc
+    SELECT doc, count(DISTINCT word) AS n
+    FROM (SELECT doc, unnest(range(place, place + 5)) AS word FROM repeats)
+    GROUP BY doc
 )
 SELECT doc_id, len(words) AS n_words,
        length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
@@ -171,14 +174,15 @@ FROM docs LEFT JOIN covered USING (doc)
 
 SHORT_NOTICES_SQL = rf"""
 WITH docs AS MATERIALIZED (
-    SELECT row_number() OVER () AS doc, doc_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    SELECT row_number() OVER () AS doc, doc_id,
+           regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM documents
 ),
 words AS (SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM docs),
 runs AS (
-    SELECT doc, place,
-           string_agg(word || ' ', '') OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS run
+    SELECT doc, place, string_agg(word || ' ', '') OVER ahead AS run
     FROM words
+    WINDOW ahead AS (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
 ),
 places AS (
     SELECT doc, place, label

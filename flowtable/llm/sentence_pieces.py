@@ -27,8 +27,10 @@ State = tuple[int, int]
 Matrix = dict[tuple[State, State], tuple[float, list[State]]]
 
 _WORD_MARK = "▁"
+_NONCHARACTER = "\uffff"
 _CHUNK = pa.struct({"before": pa.string(), "body": pa.string(), "after": pa.string()})
 _TRANSFER = pa.struct({"entry": pa.list_(pa.int64()), "exit": pa.list_(pa.int64()), "weight": pa.float64()})
+_BORDERS = {"row": "long", "chunk_no": "int", "entry": "int", "exit": "int"}
 _MATRIX_BATCH_BYTES = 1 << 19
 _DECODE_BATCH_IDS = 1 << 20
 
@@ -106,12 +108,13 @@ def _encode_in_chunks(rows: DataFrame, carried: list[str], lattice: PieceLattice
     chunks = materialize(chunks.select(*keys, "chunk.*", *on_first).repartition(*keys))
 
     matrices = chunks.select(*keys, _transfer_matrix(lattice).alias("matrix"))
-    borders = matrices.groupBy("row").applyInArrow(_scan, "row long, chunk_no int, entry int, exit int")
+    borders = matrices.groupBy("row").applyInArrow(_scan, ", ".join(map(" ".join, _BORDERS.items())))
     own_text = F.expr("concat(substr(body, entry + 1), left(after, exit))")
-    traced = chunks.join(borders.hint("shuffle_hash"), keys).withColumn("ids", _trace(own_text, lattice, normalize=False))
-    in_order = F.sort_array(F.collect_list(F.struct("chunk_no", "ids")))["ids"]
+    bordered = chunks.join(borders.hint("shuffle_hash"), keys)
+    traced = bordered.withColumn("ids", _trace(own_text, lattice, normalize=False))
+    ids = F.flatten(F.sort_array(F.collect_list(F.struct("chunk_no", "ids")))["ids"])
     firsts = [F.first(name, ignorenulls=True).alias(name) for name in carried]
-    return traced.groupBy("row").agg(*firsts, F.count("*").alias("n_chunks"), F.flatten(in_order).alias("ids")).drop("row")
+    return traced.groupBy("row").agg(*firsts, F.count("*").alias("n_chunks"), ids.alias("ids")).drop("row")
 
 
 def _split(text: str, lattice: PieceLattice, chunk_chars: int) -> Column:
@@ -147,7 +150,7 @@ def _transfers(chunks: list[tuple[str, str, str]], lattice: PieceLattice) -> lis
         # Between two places that all paths pass, the text adds the same weight to every entry.
         cuts = np.flatnonzero(lattice.sure_cuts(code_points_of([body])[0])[1:-1]) + 1
         if len(cuts):
-            body = f"{body[: cuts[0]]}￿{body[cuts[-1] :]}"
+            body = body[: cuts[0]] + _NONCHARACTER + body[cuts[-1] :]
         for entry in _entry_states(before, body, lattice):
             trials.append((number, entry, len(after)))
             texts.append(body[entry[0] :] + after)
@@ -179,7 +182,7 @@ def _scan(chunks: pa.Table) -> pa.Table:
     while len(matrices) > 1:
         matrices = [*map(max_plus, matrices[::2], matrices[1::2]), *matrices[len(matrices) // 2 * 2 :]]
     overhangs = pa.array([overhang for overhang, _ in max(matrices[0].values())[1]], pa.int32())
-    return chunks.select(["row", "chunk_no"]).append_column("entry", overhangs[:-1]).append_column("exit", overhangs[1:])
+    return pa.table([chunks["row"], chunks["chunk_no"], overhangs[:-1], overhangs[1:]], names=list(_BORDERS))
 
 
 def _trace(text: Column | str, lattice: PieceLattice, normalize: bool) -> Column:

@@ -72,7 +72,8 @@ def count_tokens(
     texts = F.transform("parts.text", lambda text: F.make_valid_utf8(F.coalesce(text, F.lit(""))))
     rows = rows.select(*carried.aliases, F.arrow_udf(count, _COUNTS)("parts.name", texts).alias("counts"))
     each = F.posexplode_outer("counts.sections").alias("section_no", "own")
-    return carried.restore(rows.select(*carried.aliases, "counts.doc_tokens", each), "section_no", "own.*", "doc_tokens")
+    rows = rows.select(*carried.aliases, "counts.doc_tokens", each)
+    return carried.restore(rows, "section_no", "own.*", "doc_tokens")
 
 
 def _attribute(encoder: Encoder, texts: pa.Array, names: pa.Array, parts: pa.Array, crossing: str) -> pa.Array:

@@ -21,6 +21,7 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{seed}">{prose(seed, 3)}</a>' for seed
 COMMENTS = "".join(f'<div class="c"><a href="/u">User</a><p>{prose(seed, 70)}</p></div>' for seed in range(10, 16))
 NOTICE = "We use cookies to improve this site. By going on you accept that."
 HALVES = BODY.replace("<p>Short", "|<p>Short").split("|")
+SCRAPS = '< > </ /> <p> </p> <a href= " <nav> <article> <h1> <td> <tr> </div> <div & x.'.split()
 
 LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{TITLE}{BODY}</article>"
@@ -31,11 +32,13 @@ LAYOUTS = {
     f"<div><h3>About</h3><p>{prose(3, 30)}</p>{LINKS}</div><div>© Someone</div>",
     "title beside the body": f"<div>{LINKS}</div><div>{TITLE}<div>{BODY}</div><div>{COMMENTS}</div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}<tr><td>© Someone</table>",
-    "line breaks": f"<div>{LINKS}</div><div><div>{TITLE}{'<br><br>'.join(ARTICLE[1:])}</div><div>{prose(3, 20)}</div></div>",
-    "insertions": f'<article><header>{TITLE}</header>{HALVES[0]}<div class="ad">{prose(3)}</div>{LINKS}<form><p>{prose(4)}'
-    f'<button>Go</button></form>{HALVES[1]}<section id="comments">{COMMENTS}</section></article>',
+    "line breaks": f"<div>{LINKS}</div><div><div>{TITLE}{'<br><br>'.join(ARTICLE[1:])}</div>"
+    f"<div>{prose(3, 20)}</div></div>",
+    "insertions": f'<article><header>{TITLE}</header>{HALVES[0]}<div class="ad">{prose(3)}</div>{LINKS}'
+    f'<form><p>{prose(4)}<button>Go</button></form>{HALVES[1]}<section id="comments">{COMMENTS}</section></article>',
     "sections": f'<div>{LINKS}</div><div>{TITLE}<div class="a">{HALVES[0]}</div><div class="a">{HALVES[1]}</div></div>',
-    "teasers": f"<article>{TITLE}{BODY}</article><div><article><h2><a href=x>Next</a></h2><p>{prose(3, 30)}</article></div>",
+    "teasers": f"<article>{TITLE}{BODY}</article>"
+    f"<div><article><h2><a href=x>Next</a></h2><p>{prose(3, 30)}</article></div>",
     "one big form": f'<body class="nav-open"><form><div>{LINKS}</div><div>{TITLE}{BODY}</div></form>',
     "bare": f"{TITLE}{BODY}",
 }
@@ -90,7 +93,7 @@ def test_broken_markup_is_read_as_far_as_it_makes_sense(source, blocks):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ /> <p> </p> <a href= \" <nav> <article> <h1> <td> <tr> </div> <div & x.".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_an_error(parts):
     assert all(line == " ".join(line.split()) for line in main_text("".join(parts)).split("\n"))
 

@@ -53,7 +53,8 @@ def families() -> list[str]:
 @pytest.mark.parametrize("size", [3, 30, 3_000])
 def test_densified_signatures_agree_in_proportion_to_the_similarity(size):
     hashes = mix(np.arange(1, 400 * size + 1, dtype=np.uint64)).reshape(100, 4 * size)
-    left, right = (MinHash().signatures(own.ravel(), np.full(100, 3 * size)) for own in (hashes[:, size:], hashes[:, :-size]))
+    half_alike = hashes[:, size:], hashes[:, :-size]
+    left, right = (MinHash().signatures(sets.ravel(), np.full(100, 3 * size)) for sets in half_alike)
     assert (left == right).mean() == pytest.approx(0.5, abs=0.02)
     assert all(np.isin(signature, own).all() for signature, own in zip(left, hashes))
 
@@ -90,7 +91,8 @@ def test_a_similarity_of_exactly_the_limit_links_even_if_executors_are_lost(spar
 
 def test_one_row_of_each_group_stays_with_all_its_columns():
     original = prose(1, 200)
-    staying = [(1, original, "x"), (5, prose(2), None), (5, prose(3), "x"), (None, prose(4), "x"), (7, "", "x"), (8, "", "x")]
+    staying = [(1, original, "x"), (5, prose(2), None), (5, prose(3), "x"), (None, prose(4), "x")]
+    staying += [(7, "", "x"), (8, "", "x")]
     going = [(2, original.upper(), "x"), (3, f"{original} more", "x"), (None, original, "x"), *staying[1:4]]
     kept = drop_near_duplicates(frame("doc_id bigint, text string, kept string", staying + going))
     assert bag(kept) == bag(staying)

@@ -17,8 +17,8 @@ def test_a_third_of_outliers_does_not_move_the_estimate():
     inliers = chance.multivariate_normal([0, 50], [[400, 380], [380, 400]], 1_000)
     # Each coordinate of these is ordinary; only together they are far off.
     outliers = chance.normal([35, 15], 3, (500, 2))
-    rows = frame("key string, a double, b double", [(None, *point) for point in np.vstack([inliers, outliers]).tolist()])
-    rows = rows.union(frame("key string, a double, b double", [("small", 0.0, 50.0), ("small", 35.0, 15.0)]))
+    points = [(None, *point) for point in np.vstack([inliers, outliers]).tolist()]
+    rows = frame("key string, a double, b double", [*points, ("small", 0.0, 50.0), ("small", 35.0, 15.0)])
     robust = RobustDistances([F.col("a"), F.col("b")], ["key"], support=0.6, steps=8, least_rows=10)
     measured = robust.measure(rows, robust.fit(rows), "squared").toPandas()
 
@@ -48,7 +48,8 @@ def test_a_text_is_judged_among_its_own_source_and_copies_set_no_norm():
 def test_a_tiny_table_is_judged_by_the_fixed_rules_alone_without_python(monkeypatch):
     plans, materialize = [], quality.materialize
     monkeypatch.setattr(quality, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
-    texts = [None, prose(1, 9), prose(1, 10), "a b c d e " * 2 + prose(2, 40), "a b c d e " * 2 + prose(2, 39), "# " * 5]
+    twice = "a b c d e " * 2
+    texts = [None, prose(1, 9), prose(1, 10), twice + prose(2, 40), twice + prose(2, 39), "# " * 5]
     docs = frame(DOCUMENT, [(number, text, None, None) for number, text in enumerate(texts)])
     judged = judge_quality(docs, QualityRules(steps=1))
     rows = sorted(judged.collect())
