@@ -20,6 +20,12 @@ def text_of(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(named(name).cast("string"), F.lit("")))
 
 
+def row_key(text: str, *others: str) -> Column:
+    """A 128-bit digest of a text and other columns, by which a second scan finds rows again without needing an id."""
+    values = F.struct(*(named(name).alias(f"c{index}") for index, name in enumerate(others)))
+    return F.unhex(F.md5(F.concat(F.to_json(values), text_of(text))))
+
+
 @dataclass(frozen=True)
 class Carried:
     """Input columns that travel through an operator under names that cannot clash with the operator's own."""

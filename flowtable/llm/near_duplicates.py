@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtable.graph.components import find_roots
-from flowtable.llm.columns import Carried, named, text_of
+from flowtable.llm.columns import Carried, named, row_key, text_of
 from flowtable.llm.minhash import MinHash
 from flowtable.operators.joins import join_by_key, look_up
 from flowtable.plans.sizing import on_all_cores
@@ -54,9 +54,7 @@ def drop_near_duplicates(
 
 
 def _keyed(docs: DataFrame, carried: Carried, doc_id: str, text: str) -> DataFrame:
-    """The inputs, and a ``row_key`` by which a second scan finds a row again even if its id is null or repeated."""
-    rows = on_all_cores(carried.select(docs, id=named(doc_id), text=text_of(text)))
-    return rows.withColumn("row_key", F.unhex(F.md5(F.concat(F.to_json(F.struct("id")), "text"))))
+    return on_all_cores(carried.select(docs, id=named(doc_id), text=text_of(text), row_key=row_key(text, doc_id)))
 
 
 def _group(rows: DataFrame, minhash: MinHash, percent: int) -> DataFrame:

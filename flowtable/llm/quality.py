@@ -2,7 +2,7 @@
 
 Every text is reduced to a vector of statistics. A document is rejected if its vector lies far, by Mahalanobis
 distance, from the minimum covariance determinant estimate of its group, which the junk in that group cannot move.
-Everything runs as Spark SQL. The texts are read once, and only their statistics are shuffled.
+Everything runs as Spark SQL. Judging reads the texts once and shuffles only their statistics.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtable.functions.columns import let
-from flowtable.llm.columns import Carried, named, text_of
+from flowtable.llm.columns import Carried, named, row_key, text_of
 from flowtable.llm.robust_covariance import RobustDistances
+from flowtable.operators.joins import look_up
 from flowtable.plans.reuse import compute_once
 from flowtable.plans.sizing import on_all_cores
 from flowtable.plans.workspace import materialize
@@ -60,16 +61,6 @@ def judge_quality(
     A null language or source is a group of its own, and equal rows get equal verdicts.
     """
     carried = Carried(keep)
-    return carried.restore(_verdicts(docs, rules, text, carried), *_BASE, "base_failed", "kept", "distance")
-
-
-def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> DataFrame:
-    """The rows that ``judge_quality`` keeps, unchanged."""
-    carried = Carried(docs.columns)
-    return carried.restore(_verdicts(docs, rules, text, carried).where("kept"))
-
-
-def _verdicts(docs: DataFrame, rules: QualityRules, text: str, carried: Carried) -> DataFrame:
     keys = {f"key{index}": named(name) for index, name in enumerate(rules.group_by)}
     rows = on_all_cores(carried.select(docs, text=text_of(text), **keys))
     repetitive = 100 * F.col("n_repeat_words") > rules.most_repeat_percent * F.col("n_words")
@@ -80,7 +71,18 @@ def _verdicts(docs: DataFrame, rules: QualityRules, text: str, carried: Carried)
     measured = robust.measure(statistics, robust.fit(statistics.where("NOT base_failed")), "squared")
     distance = F.sqrt(F.col("squared") * F.col("n_words") / (F.col("n_words") + _NOISY_WORDS))
     measured = measured.withColumn("distance", F.when(~F.col("base_failed"), distance))
-    return measured.withColumn("kept", ~F.col("base_failed") & (F.zeroifnull("distance") <= rules.most_distance))
+    judged = measured.withColumn("kept", ~F.col("base_failed") & (F.zeroifnull("distance") <= rules.most_distance))
+    return carried.restore(judged, *_BASE, "base_failed", "kept", "distance")
+
+
+def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> DataFrame:
+    """The rows that ``judge_quality`` keeps, unchanged. No copy of the texts is stored on the way."""
+    key, carried = row_key(text, *rules.group_by), Carried(docs.columns)
+    inputs = docs.select(named(text), *map(named, rules.group_by), key.alias("_key"))
+    verdicts = materialize(judge_quality(inputs, rules, text, keep=["_key"]).select("_key", "kept"))
+    rejected = verdicts.where("NOT kept").distinct().hint("shuffle_hash")
+    marked = look_up(carried.select(docs, _key=key), rejected, ["_key"], keys_from=verdicts)
+    return carried.restore(marked.where(F.col("kept").isNull()))
 
 
 def _statistics(rows: DataFrame) -> DataFrame:
