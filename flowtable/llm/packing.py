@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowtable.functions.columns import let
 from flowtable.llm.arrays import binaries_of, bounded_slices, bytes_of
 from flowtable.llm.byte_bpe import ByteBpe, Encoder
 from flowtable.llm.columns import Carried, named, text_of
@@ -53,16 +54,8 @@ def pack_documents(
     width = stored_type.itemsize
 
     rows = on_all_cores(carried.select(docs, id=named(doc_id), text=text_of(text)))
-    rows = compute_once(rows, doc_ids=_encode("text", bpe, end_id, stored_type))
-    rows = rows.withColumn("doc_tokens", (F.octet_length("doc_ids") / width).cast("long"))
-    cut = F.transform(
-        F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(sequence_length)),
-        lambda start: F.struct(start, _slice("doc_ids", start, F.lit(sequence_length), width)),
-    )
-    pieces = rows.select(*carried.aliases, "id", "doc_tokens", F.inline(cut).alias("first", "stored"))
-    size = (F.octet_length("stored") / width).cast("int")
-    pieces = pieces.withColumns({"size": size, "digest": F.xxhash64("stored"), "piece": F.monotonically_increasing_id()})
-    pieces = materialize(pieces)
+    encoded = compute_once(rows, doc_ids=_encode("text", bpe, end_id, stored_type)).drop("text")
+    pieces = materialize(_cut(encoded, sequence_length, width))
 
     plan = plan_packing(dict(pieces.groupBy("size").count().collect()), sequence_length, most_padding)
     order = (F.desc("size"), "id", "first", "digest")
@@ -70,7 +63,7 @@ def pack_documents(
     places = _place(ranked.select("piece", (F.col("number") - 1).alias("rank")), plan)
 
     placed = pieces.join(places.hint("shuffle_hash"), "piece")
-    ids = _widen(_slice("stored", F.col("skip"), F.col("length"), width), stored_type)
+    ids = _widen(_slice(F.col("stored"), F.col("skip"), F.col("length"), width), stored_type)
     placed = placed.withColumns({"start": F.col("first") + F.col("skip"), "ids": ids})
     return carried.restore(placed, "start", "length", "doc_tokens", "sequence_id", "offset", "ids")
 
@@ -88,6 +81,19 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 20
     return sequences.select("sequence_id", F.col("parts.length").alias("lengths"), F.concat(ids, padding).alias("ids"))
 
 
+def _cut(encoded: DataFrame, length: int, width: int) -> DataFrame:
+    """Replace ``doc_ids`` by numbered pieces: the ``size`` ids that are ``stored`` for each, from the ``first`` on."""
+    counted = encoded.withColumn("doc_tokens", (F.octet_length("doc_ids") / width).cast("long"))
+    firsts = F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(length))
+
+    def parts_of(ids: Column) -> Column:
+        return F.transform(firsts, lambda first: F.struct(first, _slice(ids, first, F.lit(length), width)))
+
+    pieces = counted.select("*", F.inline(let(F.col("doc_ids"), parts_of)).alias("first", "stored")).drop("doc_ids")
+    size = (F.octet_length("stored") / width).cast("int")
+    return pieces.withColumns({"size": size, "digest": F.xxhash64("stored"), "piece": F.monotonically_increasing_id()})
+
+
 def _place(ranked: DataFrame, plan: list[Placement]) -> DataFrame:
     """Join each ``rank`` to the placements that cover it. Ranks meet them in blocks, which makes it an equi-join."""
     block_size = sum(placement.count for placement in plan) // max(len(plan), 1) + 1
@@ -118,8 +124,8 @@ def _encode(text: str, bpe: ByteBpe, end_id: int, id_type: np.dtype) -> Column:
     return F.arrow_udf(encode, "binary")(text)
 
 
-def _slice(ids: str, skip: Column, length: Column, width: int) -> Column:
-    return F.col(ids).substr((skip * width + 1).cast("int"), (length * width).cast("int"))
+def _slice(ids: Column, skip: Column, length: Column, width: int) -> Column:
+    return ids.substr((skip * width + 1).cast("int"), (length * width).cast("int"))
 
 
 def _widen(ids: Column, stored_type: np.dtype) -> Column:
