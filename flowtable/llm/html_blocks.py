@@ -31,7 +31,7 @@ _BLOCKS = frozenset(
 _INVISIBLE = frozenset("audio button canvas datalist iframe object select svg template video".split())
 # Elements that say nothing about structure, and are often left open or closed out of order.
 _IGNORED = frozenset("b big body em font head html i s small strong u".split())
-# The open elements that a start tag ends, and those beyond which it does not look for them.
+# The open elements that a start tag ends.
 _IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 # Elements, and words in class, id and role names, that mark what surrounds an article, and the article.
@@ -81,18 +81,20 @@ class Block:
 
 
 class Page:
-    """The ``elements`` and the ``blocks`` of a page, both in page order."""
+    """The ``title`` of a page, and its ``elements`` and ``blocks`` in page order."""
 
     def __init__(self, html: str):
         root = Element("root")
         root.block = root
-        self.elements, self.blocks = [root], []
+        self.title, self.elements, self.blocks = "", [root], []
         self._current, self._open, self._runs = root, Counter(), []
         read = 0
         for match in _MARKUP.finditer(html):
             self._add_text(html[read : match.start()])
-            read, (_, closing, tag, attributes) = match.end(), match.groups()
-            if tag and (tag := tag.lower()) not in _IGNORED:
+            read, (raw_tag, closing, tag, attributes) = match.end(), match.groups()
+            if raw_tag and raw_tag.lower() == "title" and not self.title:
+                self.title = " ".join(_decoded(match[0].partition(">")[2].rpartition("<")[0]).split())
+            elif tag and (tag := tag.lower()) not in _IGNORED:
                 if tag in _BLOCKS:
                     self._end_block()
                 if closing:
@@ -107,8 +109,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if text and not self._current.hidden:
-            decoded = unescape(_ENDLESS_REFERENCE.sub("&#0", text)) if "&" in text else text
-            self._runs.append((decoded, self._current))
+            self._runs.append((_decoded(text), self._current))
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "a":
@@ -155,6 +156,10 @@ class Page:
             self.blocks.append(Block(text, holder.block, holder, linked / sum(sizes)))
 
 
+def _decoded(text: str) -> str:
+    return unescape(_ENDLESS_REFERENCE.sub("&#0", text)) if "&" in text else text
+
+
 def _read_attributes(element: Element, source: str) -> None:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     element.in_link |= "href" in values

@@ -20,7 +20,9 @@ from flowtable.llm.html_features import Shape, describe_blocks
 from flowtable.llm.min_cut import source_side
 
 # Log odds per unit of each feature. Fitting starts from them, and keeps them where the pages say nothing.
-PRIOR_WEIGHTS = Shape(constant=-3.0, length=0.35, links=-8.0, sentence=0.7, headline=2.0, notice=-1.5, central=4.5)
+PRIOR_WEIGHTS = Shape(
+    constant=-3.0, length=0.35, links=-8.0, sentence=0.7, headline=3.0, notice=-1.5, central=4.5, listed=-6.0
+)
 
 _PRIOR_STRENGTH = 0.1
 _FITTING_STEPS = 20

@@ -7,13 +7,18 @@ from typing import NamedTuple
 from flowtable.llm.html_blocks import Block, Element, Page
 
 _NOTICE = re.compile(r"cookie|©|copyright|all rights reserved|privacy policy|newsletter|advertisement|sponsored")
-_LONGEST_NOTICE = 300
-_SHORTEST_LEAD = 60
 _SENTENCE_ENDS = tuple(".!?:…。！？\"”»)")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_LONGEST_NOTICE = 300
+_SHORTEST_PARAGRAPH = 60
 
 
 class Shape(NamedTuple):
-    """What a block looks like, in a few steps per feature. ``central``: it lies where most of the page's prose does."""
+    """What a block looks like, in a few steps per feature.
+
+    ``central``: it lies where the page's prose is concentrated. ``listed``: it belongs to one of several like
+    records with a byline, as comments and teasers are.
+    """
 
     constant: float
     length: float
@@ -22,6 +27,7 @@ class Shape(NamedTuple):
     headline: float
     notice: float
     central: float
+    listed: float
 
 
 class Evidence(NamedTuple):
@@ -34,89 +40,72 @@ class Evidence(NamedTuple):
 def describe_blocks(page: Page) -> list[Evidence]:
     """The evidence for each block of the page."""
     surrounding = _surroundings(page)
-    centre = _centre(page, surrounding)
-    article = centre
+    centre = article = _centre(page, surrounding)
     while article and article.tag != "article":
         article = article.parent
-
     # An article that is cut into like sections is central in all of them.
-    central = []
-    for element in page.elements:
-        alike = (element.parent, element.tag, element.names) == (centre.parent, centre.tag, centre.names)
-        inherited = element.parent is not None and central[element.parent.number]
-        central.append(element is centre or inherited or (alike and (centre.names != "" or centre.tag == "section")))
+    in_sections = centre.names != "" or centre.tag == "section"
+    parts = {element for element in page.elements if in_sections and _kind(element) == _kind(centre)} | {centre}
+    central = _with_descendants(page, parts)
+    listed = _with_descendants(page, {record for record in _records(page) - parts if not record.contains(centre)})
+    headline = _headline(page, article or centre, surrounding, central)
 
-    headline, evidence = _headline(page, surrounding, central), []
+    evidence = []
     for block in page.blocks:
-        in_article = article is not None and article.contains(block.element)
-        # The article's own headline stays even if it sits in a header.
-        is_title = block.element.tag == "h1" and centre.parent and (article or centre).contains(block.element)
-        marked = -1 if surrounding[block.holder.number] and not is_title else int(in_article)
-        evidence.append(Evidence(_shape(block, central[block.element.number] or block is headline), marked))
+        text, is_headline = block.text, block is headline
+        shape = Shape(
+            constant=1.0,
+            length=float(min((len(text) // 16).bit_length(), 5)),
+            links=0.0 if is_headline else round(4 * block.link_share**2) / 4,
+            sentence=float(text.endswith(_SENTENCE_ENDS)),
+            headline=float(is_headline),
+            notice=float(len(text) <= _LONGEST_NOTICE and _NOTICE.search(text.lower()) is not None),
+            central=float(is_headline or block.element in central),
+            listed=float(block.element in listed),
+        )
+        in_article = article is not None and article.contains(block.element) and block.element not in listed
+        evidence.append(Evidence(shape, -1 if block.holder in surrounding and not is_headline else int(in_article)))
     return evidence
 
 
-def _headline(page: Page, surrounding: list[bool], central: list[bool]) -> Block | None:
-    """The last headline up to the first central block. It often stands beside the article's body, not in it."""
-    headline = None
-    for block in page.blocks:
-        if block.element.tag == "h1" and not surrounding[block.holder.number]:
-            headline = block
-        if central[block.element.number]:
-            break
-    return headline
-
-
-def _shape(block: Block, central: bool) -> Shape:
-    text = block.text
-    return Shape(
-        constant=1.0,
-        length=float(min((len(text) // 16).bit_length(), 5)),
-        links=round(4 * block.link_share**2) / 4,
-        sentence=float(text.endswith(_SENTENCE_ENDS)),
-        headline=float(block.element.tag == "h1"),
-        notice=float(len(text) <= _LONGEST_NOTICE and _NOTICE.search(text.lower()) is not None),
-        central=float(central),
-    )
-
+def _surroundings(page: Page) -> set[Element]:
+    """The elements that are marked as a menu, advert, comment or the like, and all inside them.
 
-def _surroundings(page: Page) -> list[bool]:
-    """For each element, whether it or an ancestor is marked as a menu, advert, comment or the like.
-
-    A name or a form that encloses the headline or the main element and most of the text wraps the page instead.
+    A name or a form that encloses a headline or the main element and most of the text wraps the page instead.
     """
     chars, has_main = [0] * len(page.elements), [element.tag in ("h1", "main") for element in page.elements]
     for block in page.blocks:
         chars[block.holder.number] += len(block.text)
+    marked = set()
     for element in page.elements[:0:-1]:
         chars[element.parent.number] += chars[element.number]
         has_main[element.parent.number] |= has_main[element.number]
-
-    marked = [False]
-    for element in page.elements[1:]:
+    for element in page.elements:
         wraps = has_main[element.number] and 2 * chars[element.number] > chars[0] and not element.is_landmark()
-        marked.append(marked[element.parent.number] or (element.surrounding and not wraps))
-    return marked
+        if element.surrounding and not wraps:
+            marked.add(element)
+    return _with_descendants(page, marked)
 
 
-def _centre(page: Page, surrounding: list[bool]) -> Element:
+def _centre(page: Page, surrounding: set[Element]) -> Element:
     """The element with the most prose close below it.
 
     It counts manifold where the markup suggests an article, and around the first paragraph after a headline.
     """
-    blocks = [block for block in page.blocks if not surrounding[block.holder.number]]
+    blocks = [block for block in page.blocks if block.holder not in surrounding]
     lines = Counter(block.element for block in blocks) + Counter(block.element.parent for block in blocks)
     prose, around_lead, after_headline = Counter({page.elements[0]: 0}), set(), False
     for block in blocks:
         own, weight = block.element, len(block.text) * (1 - block.link_share)
-        holds_lines = own.tag != "p" and (own.article_like or lines[own] > 1)
+        holds_lines = own.tag != "p" and own.tag not in _HEADINGS and (own.article_like or lines[own] > 1)
         container = own if holds_lines else _outer_block(own)
         prose[container] += weight
         if container.parent:
             prose[_outer_block(container)] += weight / 3
-        if after_headline and weight >= _SHORTEST_LEAD:
+        if after_headline and weight >= _SHORTEST_PARAGRAPH:
             around_lead |= {container, _outer_block(container)}
-        after_headline = own.tag == "h1" or (after_headline and weight < _SHORTEST_LEAD)
+            after_headline = False
+        after_headline |= own.tag == "h1" or _repeats_title(page, block)
 
     def standing(element: Element) -> float:
         by_markup = 6 if element.tag == "article" else 3 if element.article_like else 1 if element.parent else 1 / 4
@@ -125,5 +114,53 @@ def _centre(page: Page, surrounding: list[bool]) -> Element:
     return max(prose, key=standing)
 
 
+def _headline(page: Page, article: Element, surrounding: set[Element], central: set[Element]) -> Block | None:
+    """The last headline before the first central paragraph. It may stand beside the article's body, or in a header."""
+    headline = None
+    for block in page.blocks:
+        is_h1, is_free = block.element.tag == "h1", block.holder not in surrounding
+        is_inside = article.parent is not None and article.contains(block.element)
+        if (is_h1 and (is_free or is_inside)) or ((is_h1 or is_free) and _repeats_title(page, block)):
+            headline = block
+        elif is_free and block.element in central and len(block.text) >= _SHORTEST_PARAGRAPH:
+            break
+    return headline
+
+
+def _records(page: Page) -> set[Element]:
+    """The siblings of one kind that each open with a byline, a short line that is no heading or sentence, and go on."""
+    first, counts = {}, Counter(block.element for block in page.blocks)
+    for block in page.blocks:
+        element = block.element
+        while element and element not in first:
+            first[element], element = block, element.parent
+    kinds = {}
+    for element in page.elements[:0:-1]:
+        counts[element.parent] += counts[element]
+        if counts[element] > 1 and element.tag in ("div", "li", "article"):
+            line = first[element]
+            is_prose = len(line.text) >= _SHORTEST_PARAGRAPH or line.text.endswith((".", "!", "?"))
+            if line.link_share > 0.5 or not (is_prose or line.element.tag in _HEADINGS):
+                kinds[element] = (_kind(element), line.element.tag, line.element.names)
+    repeats = Counter(kinds.values())
+    return {element for element, kind in kinds.items() if repeats[kind] > 1}
+
+
+def _repeats_title(page: Page, block: Block) -> bool:
+    return 3 * len(block.text) > len(page.title) and page.title.startswith(block.text) and block.link_share < 1
+
+
+def _with_descendants(page: Page, elements: set[Element]) -> set[Element]:
+    found = set(elements)
+    for element in page.elements:
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
+def _kind(element: Element) -> tuple:
+    return element.parent, element.tag, element.names
+
+
 def _outer_block(element: Element) -> Element:
     return element.parent.block if element.parent else element

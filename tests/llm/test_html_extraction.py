@@ -40,6 +40,11 @@ LAYOUTS = {
     "teasers": f"<article>{TITLE}{BODY}</article>"
     f"<div><article><h2><a href=x>Next</a></h2><p>{prose(3, 30)}</article></div>",
     "one big form": f'<body class="nav-open"><form><div>{LINKS}</div><div>{TITLE}{BODY}</div></form>',
+    "comments inside": f"<div>{LINKS}</div><article>{TITLE}{BODY}<div>{COMMENTS}</div></article>",
+    "headline by title": f"<title>{ARTICLE[0]} | Site</title><div><div>{ARTICLE[0]}</div>{BODY}</div>"
+    f"<div>{COMMENTS * 2}</div>",
+    "named header": f'<title>{ARTICLE[0]}</title><div><div class="post-header">{TITLE}<p>By Someone</div>'
+    f'<div class="post-body">{BODY}</div></div>',
     "bare": f"{TITLE}{BODY}",
 }
 
@@ -69,6 +74,14 @@ def test_the_article_is_found_in_any_layout(layout, fitted):
         assert main_text(LAYOUTS[layout], weights).split("\n") == ARTICLE
 
 
+def test_lists_tables_quotes_and_linked_words_of_an_article_stay():
+    inner = "<h2>Part</h2><ul><li>one<li>two</ul><table><tr><td>a<td>1<tr><td>b<td>2</table>"
+    inner += "<blockquote>Said</blockquote>"
+    page = f'<div>{LINKS}</div><div>{TITLE}{BODY}{inner}<p>As <a href="/">this source</a> has it</p></div>'
+    lines = ["Part", "one", "two", "a", "1", "b", "2", "Said", "As this source has it"]
+    assert main_text(page).split("\n") == ARTICLE + lines
+
+
 def test_neighbours_keep_a_block_that_alone_would_go():
     doubtful = '<p>See <a href="/">the list</a></p>'
     assert main_text(f"<div>{doubtful}</div>") == ""
