@@ -105,7 +105,8 @@ def _encode_in_chunks(rows: DataFrame, carried: list[str], lattice: PieceLattice
     chunks = rows.withColumn("row", F.monotonically_increasing_id())
     chunks = chunks.select("row", *carried, F.posexplode("chunks").alias("chunk_no", "chunk"))
     on_first = [F.when(F.col("chunk_no") == 0, F.col(name)).alias(name) for name in carried]
-    chunks = materialize(chunks.select(*keys, "chunk.*", *on_first).repartition(*keys))
+    # The rows' numbers are stored before anything is shuffled by them, so a repeated task cannot change them.
+    chunks = materialize(chunks.select(*keys, "chunk.*", *on_first)).repartition(*keys)
 
     matrices = chunks.select(*keys, _transfer_matrix(lattice).alias("matrix"))
     borders = matrices.groupBy("row").applyInArrow(_scan, ", ".join(map(" ".join, _BORDERS.items())))
