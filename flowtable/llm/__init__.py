@@ -4,9 +4,11 @@ They filter (``quality``, ``language_id``, ``licences``), score (``lm_scoring``)
 tokenize (``token_counts``, ``sentence_pieces``, ``packing``), search (``impact_search``) and extract text from web
 pages (``html_extraction``). Nothing else in the library depends on this package.
 
-All operators on texts share two conventions:
+All operators on texts share these conventions:
 
 * Every input row is a document of its own, also if it repeats another row or has no id.
+* A text is processed whole, however long it is. A null text counts as the empty text.
+* A table without rows gives a result without rows.
 * ``keep`` names the input columns that are carried into the result. Other input columns are ignored, whatever they
   are called, and a result column replaces a kept column of the same name.
 """

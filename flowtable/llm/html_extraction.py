@@ -65,7 +65,8 @@ def extract_main_text(
 
     Character references are decoded, and white space inside a block becomes one space. Broken markup is read as far
     as it makes sense. A null or empty page, or one that is all boilerplate, has the empty text. A block that costs
-    the same either way is left out.
+    the same either way is left out. Pages of any length are read whole, repeated rows each get a result, an empty
+    table gives none, and columns outside ``keep`` are ignored whatever their names.
     """
 
     def extract(sources: pa.Array) -> pa.Array:

@@ -62,7 +62,8 @@ def search(
     """For each query row, the k indexed rows of another id with the highest inner product, or all if fewer.
 
     The columns are ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. Ties go to the smaller id. Query rows
-    take part under the same rules as indexed ones, and a repeated query row is answered each time.
+    take part under the same rules as indexed ones, and a repeated query row is answered each time. If either table
+    is empty, so is the result. Columns other than the id and the vector are ignored.
     """
     if k < 1:
         raise ValueError("k must be positive")

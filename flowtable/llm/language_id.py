@@ -99,7 +99,8 @@ def identify_languages(
     The columns are ``lang_pred``, ``score`` (its probability against the other languages), ``cross_entropy`` (bits
     per character), ``n_scored`` (characters) and ``rejected``. Equally good languages yield to the first by name.
     A text that is null or has no letter is 'und' with score 0, and rejected. If no language was learned, every
-    other text is 'und' too, but not rejected.
+    other text is 'und' too, but not rejected. Repeated rows each get a result, an empty table gives none, and
+    columns outside ``keep`` are ignored whatever their names.
     """
     carried = Carried(keep)
     return carried.restore(carried.select(docs, prediction=identifier.predict(text_of(text))), "prediction.*")

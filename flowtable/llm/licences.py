@@ -47,7 +47,8 @@ def scan_licences(
     ``notices`` lists (start, label, template, coverage) by start: the word at which the notice begins, from 0, the
     template's place in ``templates``, and the share of the template's words, weighted by IDF, that the passage has.
     ``labels`` are the distinct labels in order, ``score`` is the best coverage, and ``n_words`` counts the words.
-    Notices may overlap. A null or empty text has no words, no notices and score 0.
+    Notices may overlap. A null or empty text has no words, no notices and score 0. Repeated rows each get a result,
+    an empty table gives none, and columns outside ``keep`` are ignored whatever their names.
     """
     entries = _build_index(templates)
     vocabulary = sorted({posting["word"] for entry in entries for posting in entry["postings"]})

@@ -45,6 +45,7 @@ def pack_documents(
 
     A document that fits a sequence is cut only to keep padding within the share ``most_padding``; with 1, it never
     is. Pieces of equal length are ranked by id, so the packing does not depend on how the input is partitioned.
+    An empty table gives no rows, and columns outside ``keep`` are ignored whatever their names.
     """
     if sequence_length < 1 or not 0 <= most_padding <= 1:
         raise ValueError("sequence_length must be positive, and most_padding between 0 and 1")

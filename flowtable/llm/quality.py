@@ -58,7 +58,8 @@ def judge_quality(
     ``n_dup_lines`` (lines with a word that equal an earlier one) and ``n_repeat_words`` (words in a run of five
     that occurs twice). ``base_failed`` is the verdict of the fixed rules, and ``distance`` the Mahalanobis distance,
     shrunk for short texts; it is null where the fixed rules decide alone. A null text has no words and fails.
-    A null language or source is a group of its own, and equal rows get equal verdicts.
+    A null language or source is a group of its own, and repeated rows each get the same verdict. An empty table
+    gives no rows, and columns outside ``keep`` are ignored whatever their names.
     """
     carried = Carried(keep)
     keys = {f"key{index}": named(name) for index, name in enumerate(rules.group_by)}

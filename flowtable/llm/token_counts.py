@@ -54,7 +54,8 @@ def count_tokens(
     ``section`` (the name), ``char_start`` and ``char_end``.
 
     A null text is empty, and an empty section has no tokens. A row without sections gives one row with
-    ``doc_tokens`` 0 and nulls.
+    ``doc_tokens`` 0 and nulls. Documents of any length are encoded whole, repeated rows each count, an empty table
+    gives no rows, and columns outside ``keep`` are ignored whatever their names.
     """
     if crossing not in CROSSING_RULES:
         raise ValueError(f"crossing must be one of {CROSSING_RULES}, not {crossing!r}")
