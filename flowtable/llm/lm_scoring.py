@@ -88,6 +88,7 @@ def score_texts(
 
     The other columns are ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (the
     log10 probability under add-one word frequencies) and ``perplexity``. A null or blank text is just the end token.
+    Repeated rows each get a score, an empty table gives none, and columns outside ``keep`` are ignored.
 
     Short tokens with at least ``common_share`` of all training tokens, of which there cannot be more than its
     inverse, are sent to every task. All others are joined to the vocabulary, so the share never changes a result.

@@ -36,7 +36,8 @@ def group_near_duplicates(
     Two texts are linked if the intersection of their shingle sets is at least ``least_percent`` of the union.
     ``component_id`` is the least id that a row can reach by links, and the rows that have this id are ``kept``.
     A null or blank text has no shingles and is linked to nothing. Rows without an id are linked like all others,
-    and are kept only if their whole group has no id, in which case ``component_id`` is null.
+    and are kept only if their whole group has no id, in which case ``component_id`` is null. Texts of any length
+    are read whole, repeated rows each get a result, an empty table gives none, and other columns are ignored.
     """
     carried = Carried(keep)
     grouped = _group(_keyed(docs, carried, doc_id, text), minhash, least_percent)

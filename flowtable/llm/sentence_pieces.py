@@ -45,7 +45,8 @@ def encode_pieces(
     """One row per input row, with the ``ids`` of its whole text and the ``n_chunks`` it was encoded in.
 
     For a BPE model these are the ids of the ``sentencepiece`` library, whatever ``chunk_chars`` is. For a unigram
-    model they can differ from it only between paths of equal score. A null or empty text has no ids.
+    model they can differ from it only between paths of equal score. A null or empty text has no ids. Repeated
+    rows each get a result, an empty table gives none, and columns outside ``keep`` are ignored whatever their names.
     """
     if chunk_chars < 4 * lattice.lengths.max():
         raise ValueError("chunk_chars must be at least four times the length of the longest piece")
