@@ -16,7 +16,7 @@ from flowtable.llm.near_duplicates import group_near_duplicates
 from flowtable.llm.packing import pack_documents
 from flowtable.llm.piece_lattice import PieceLattice
 from flowtable.llm.quality import judge_quality
-from flowtable.llm.sentence_pieces import decode_pieces, encode_pieces
+from flowtable.llm.sentence_pieces import encode_pieces, with_decoded
 from flowtable.llm.token_counts import count_tokens, line_sections
 from flowtable.queries.tables import table_path
 
@@ -110,9 +110,13 @@ def sentence_piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document with a SentencePiece model, and tell whether decoding gives its text back."""
     lattice = PieceLattice(tokenizer_file(PIECE_MODEL_FILE))
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", F.xxhash64(text_of("text")).alias("digest"))
-    round_trip = F.xxhash64(decode_pieces("ids", lattice)) == F.col("digest")
-    return encode_pieces(docs, lattice, keep=("doc_id", "digest")).select(
-        "doc_id", "n_chunks", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trip.alias("round_trip")
+    encoded = encode_pieces(docs, lattice, keep=("doc_id", "digest"))
+    return encoded.withColumn("pieces", with_decoded("ids", lattice)).selectExpr(
+        "doc_id",
+        "n_chunks",
+        "bigint(size(pieces.ids)) AS n_tokens",
+        "pieces.ids",
+        "xxhash64(pieces.text) = digest AS round_trip",
     )
 
 

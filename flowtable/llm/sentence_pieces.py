@@ -6,7 +6,7 @@ state at its end. The matrices of a document are multiplied in max-plus arithmet
 border, and then each chunk traces its own part of the path. A document of one chunk needs only that last step.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtable.llm.arrays import bounded_slices, code_points_of, lists_of, offsets_of, slices_by_weight
+from flowtable.llm.arrays import bounded_slices, code_points_of, lists_of, offsets_of, slices_by_weight, struct_of
 from flowtable.llm.columns import Carried, map_texts, text_of
 from flowtable.llm.piece_lattice import PieceLattice
 from flowtable.llm.word_memo import WordMemo
@@ -69,6 +69,19 @@ def decode_pieces(ids: Column | str, lattice: PieceLattice) -> Column:
     U+2581 comes back as a space, since that is how the model writes spaces. Control ids give nothing, ids outside
     the vocabulary give the unknown sign, bytes that are no UTF-8 give U+FFFD, and a null list is the empty text.
     """
+    return _map_id_lists(ids, _decoder(lattice), "string")
+
+
+def with_decoded(ids: Column | str, lattice: PieceLattice) -> Column:
+    """A struct of the ``ids`` and their ``text``, as ``decode_pieces`` gives it, for checking a round trip.
+
+    Right after encoding, this takes half the Python workers: ids that are used only once never leave the worker.
+    """
+    decode = _decoder(lattice)
+    return _map_id_lists(ids, lambda lists: struct_of(ids=lists, text=decode(lists)), "ids array<int>, text string")
+
+
+def _decoder(lattice: PieceLattice) -> Callable[[pa.Array], pa.Array]:
     processor, unknown = lattice.processor, lattice.unknown
     surfaces = [piece.replace(_WORD_MARK, " ").encode() for piece in lattice.pieces]
     for number in np.flatnonzero(processor.is_control(list(range(len(surfaces))))):
@@ -78,16 +91,22 @@ def decode_pieces(ids: Column | str, lattice: PieceLattice) -> Column:
     surfaces[unknown] = processor.decode([unknown]).encode()
     table, prefix = pa.array(surfaces), " " * processor.normalize("a").startswith(_WORD_MARK)
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decode(lists: pa.Array) -> pa.Array:
+        flat, counts = lists.flatten().fill_null(unknown).to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
+        parts = table.take(np.where((flat >= 0) & (flat < len(table)), flat, unknown))
+        texts = pc.binary_join(lists_of(parts, offsets_of(counts)), b"").to_pylist()
+        return pa.array([text.decode(errors="replace").removeprefix(prefix) for text in texts], pa.string())
+
+    return decode
+
+
+def _map_id_lists(ids: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            counts = batch.value_lengths().fill_null(0).to_numpy()
-            for rows in slices_by_weight(counts, _DECODE_BATCH_IDS):
-                flat = batch[rows].flatten().fill_null(unknown).to_numpy()
-                parts = table.take(np.where((flat >= 0) & (flat < len(table)), flat, unknown))
-                texts = pc.binary_join(lists_of(parts, offsets_of(counts[rows])), b"").to_pylist()
-                yield pa.array([text.decode(errors="replace").removeprefix(prefix) for text in texts], pa.string())
-
-    return F.arrow_udf(decode, "string")(ids)
+            for rows in slices_by_weight(batch.value_lengths().fill_null(0).to_numpy(), _DECODE_BATCH_IDS):
+                yield compute(batch[rows])
+
+    return F.arrow_udf(apply, result_type)(ids)
 
 
 def max_plus(left: Matrix, right: Matrix) -> Matrix:
