@@ -86,7 +86,7 @@ class HiddenMarkovModel:
             belief = expected[: len(places)] * by_symbol.take(symbols[places], axis=0)
             scales[places] = scale = belief @ ones
             expected = belief @ self.transitions / scale[:, None]
-        return np.add.reduceat(np.log10(scales), offsets_of(lengths)[:-1])
+        return np.add.reduceat(np.log10(scales, out=scales), offsets_of(lengths)[:-1])
 
 
 def _windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

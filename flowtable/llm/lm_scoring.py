@@ -9,7 +9,7 @@ which stays in a table: ``(count + 1) / (sum of the same over the class + 1)``,
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -130,7 +130,9 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in bounded_slices(batch["text"], 2 * _TEXT_BATCH_BYTES):
-            tokens, counts = pc.value_counts(_tokens(batch["text"][rows])[0]).flatten()
+            texts = batch["text"][rows]
+            all_tokens = pa.chunked_array(_tokens(texts[part])[0] for part in bounded_slices(texts))
+            tokens, counts = pc.value_counts(all_tokens).flatten()
             classes = word_classes(tokens).astype(np.int32)
             yield pa.record_batch({"token": tokens, "word_class": classes, "count": counts})
 
@@ -170,20 +172,25 @@ def _score_locally(model: LanguageModel, common_share: float) -> Column:
     often = F.col("count") >= model.train_tokens * common_share
     common = model.vocabulary.where(often & (F.octet_length("token") <= _LONGEST_COMMON_TOKEN)).toArrow()
     common_tokens, log_counts = common["token"].combine_chunks(), np.log10(np.append(common["count"].to_numpy(), 0) + 1)
-    chain, log_weights = model.chain, np.log10(model.class_weights)
+    weighted_chain = replace(model.chain, emissions=model.chain.emissions / model.class_weights)
 
-    def score(texts: pa.Array) -> pa.Array:
+    def look_up_common(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         tokens, lengths = _tokens(texts)
-        classes, starts = word_classes(tokens), offsets_of(lengths)[:-1]
-        places = pc.index_in(tokens, common_tokens).fill_null(-1).to_numpy()
+        places, starts = pc.index_in(tokens, common_tokens).fill_null(-1).to_numpy(), offsets_of(lengths)[:-1]
         n_common = np.add.reduceat(places >= 0, starts, dtype=np.int64)
-        return struct_of(
+        return word_classes(tokens), struct_of(
             n_tokens=lengths,
             n_common=n_common,
             log_common=np.add.reduceat(log_counts[places], starts),
-            log_classes=chain.log10_likelihoods(classes, lengths) - np.add.reduceat(log_weights[classes], starts),
             rare=lists_of(tokens.filter(places < 0), offsets_of(lengths - n_common)),
         )
 
-    fields = "n_tokens long, n_common long, log_common double, log_classes double, rare array<string>"
+    def score(texts: pa.Array) -> pa.Array:
+        """Tokens are made a few texts at a time. Only their compact classes are gathered for the recursion."""
+        classes, counts = zip(*(look_up_common(texts[rows]) for rows in bounded_slices(texts)))
+        counts = pa.concat_arrays(counts)
+        log_classes = weighted_chain.log10_likelihoods(np.concatenate(classes), counts.field("n_tokens").to_numpy())
+        return struct_of(**dict(zip(counts.type.names, counts.flatten())), log_classes=log_classes)
+
+    fields = "n_tokens long, n_common long, log_common double, rare array<string>, log_classes double"
     return map_texts("text", score, fields, _TEXT_BATCH_BYTES)
