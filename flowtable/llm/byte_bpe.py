@@ -42,8 +42,8 @@ class ByteBpe:
         splitter, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]
         by_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         changes_input = splitter.get("add_prefix_space") or any(map(parts.get, ("normalizer", "truncation", "padding")))
-        spans_spaces = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
-        if not by_words or changes_input or spans_spaces:
+        spans_cuts = any(token["lstrip"] or token["rstrip"] or set(" \n.,") & set(token["content"]) for token in added)
+        if not by_words or changes_input or spans_cuts:
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         return cls(definition, 1 + max([*parts["model"]["vocab"].values(), *(token["id"] for token in added)]))
 
@@ -51,7 +51,7 @@ class ByteBpe:
 class Encoder:
     """One task's encoder. It gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A space before a word always starts a token, so texts are cut there and each distinct word is encoded once.
+    Texts are cut into words at places where a token always starts, and each distinct word is encoded once.
     """
 
     def __init__(self, bpe: ByteBpe):
@@ -82,10 +82,14 @@ class Encoder:
 
 
 def _word_starts(data: np.ndarray, offsets: np.ndarray, may_start_word: np.ndarray) -> np.ndarray:
-    """For each byte and the end, whether it is a space that a word follows in the same text."""
-    starts = np.zeros(len(data) + 1, bool)
-    starts[:-2] = (data[:-1] == ord(" ")) & may_start_word[data[1:]]
+    """For each byte and the end, whether a token starts there whatever else the text holds.
+
+    That is so for a space or line break that a word follows, and for a full stop or comma after a small letter.
+    """
+    starts, this, following = np.zeros(len(data) + 1, bool), data[:-1], data[1:]
+    starts[:-2] = ((this == ord(" ")) | (this == ord("\n"))) & may_start_word[following]
     starts[offsets - 1] = False
+    starts[1:-1] |= (this >= ord("a")) & (this <= ord("z")) & ((following == ord(".")) | (following == ord(",")))
     return starts
 
 
@@ -93,7 +97,7 @@ def _word_encoder(
     tokenizer: Tokenizer, token_bytes: np.ndarray, may_start_word: np.ndarray
 ) -> Callable[[pa.Array], pa.ListArray]:
     def encode_words(words: pa.Array) -> pa.ListArray:
-        """Words that start with their space are encoded in runs, since a call costs more than a word."""
+        """Words that stay apart when joined are encoded in runs, since a call costs more than a word."""
         data, offsets = bytes_of(words)
         breaks = ~_word_starts(data, offsets, may_start_word)[offsets]
         breaks[::_WORDS_PER_CALL] = True

@@ -16,7 +16,7 @@ from flowtable.llm.token_counts import CROSSING_RULES, count_tokens, field_secti
 from tests.helpers import assert_same_rows, bag, frame, read_rows
 from tests.llm.corpus import ODD_TEXTS
 
-AWKWARD_PARTS = [" ", " ", "\n", "\t", " ", "　", "a", "the", "'s", "7", "é", "я", "🌿", "<", "<|endoftext|>"]
+AWKWARD_PARTS = [*"  \n\t\xa0\u3000.,a7éя🌿<", "the", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
