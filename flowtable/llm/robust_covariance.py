@@ -99,14 +99,16 @@ class RobustDistances:
         return self._estimates(taken.groupBy(*keys).agg(*means), keys)
 
     def _estimates(self, moments: DataFrame, keys: list[str]) -> DataFrame:
-        """Turn means of values and products into estimates. Sweeping every axis inverts the covariance."""
-        kept = [*keys, *(f"mean{i}" for i in self._axes)]
-        covariance = [f"m{i}_{j} - m{i} * m{j} + {int(i == j)} AS a{i}_{j}" for i, j in self._pairs]
-        table = moments.selectExpr(*keys, *(f"m{i} AS mean{i}" for i in self._axes), *covariance, "0D AS log_det")
-        for axis in self._axes:
-            swept = [f"{_swept(i, j, axis)} AS a{i}_{j}" for i, j in self._pairs]
-            table = table.selectExpr(*kept, *swept, f"log_det + ln(a{axis}_{axis}) AS log_det")
-        return table.selectExpr(*kept, *(f"-a{i}_{j} AS precision{i}_{j}" for i, j in self._pairs), "log_det")
+        """Turn means of values and products into estimates."""
+        size = len(self._axes)
+        cells = (f"m{min(i, j)}_{max(i, j)} - m{i} * m{j} + {int(i == j)}D" for i in self._axes for j in self._axes)
+        swept = moments.withColumn("swept", _sweep(F.expr(f"array({', '.join(cells)})"), size))
+        return swept.selectExpr(
+            *keys,
+            *(f"m{i} AS mean{i}" for i in self._axes),
+            *(f"-swept[{i * size + j}] AS precision{i}_{j}" for i, j in self._pairs),
+            f"swept[{size * size}] AS log_det",
+        )
 
     def _distance(self) -> Column:
         terms = (f"{1 + (i != j)} * precision{i}_{j} * (x{i} - mean{i}) * (x{j} - mean{j})" for i, j in self._pairs)
@@ -123,17 +125,24 @@ class RobustDistances:
         return [F.expr(f"{aggregate}({term}) AS {name}") for name, term in named_terms]
 
 
-def _swept(i: int, j: int, axis: int) -> str:
-    """Entry (i, j) of the symmetric matrix ``a`` after the sweep operator on one axis."""
+def _sweep(matrix: Column, size: int) -> Column:
+    """The sweep operator on every axis of a flat symmetric matrix: minus its inverse, and then its log determinant."""
+
+    def on_axis(cells: Column, axis: Column) -> Column:
+        pivot = cells[axis * (size + 1)]
+
+        def swept(value: Column, place: Column) -> Column:
+            row, column = (place / size).cast("int"), place % size
+            return (
+                F.when(row == size, value + F.ln(pivot))
+                .when((row == axis) & (column == axis), -1 / pivot)
+                .when((row == axis) | (column == axis), value / pivot)
+                .otherwise(value - cells[row * size + axis] * cells[axis * size + column] / pivot)
+            )
 
-    def entry(*place: int) -> str:
-        return f"a{min(place)}_{max(place)}"
+        return F.transform(cells, swept)
 
-    if i == j == axis:
-        return f"-1 / {entry(axis)}"
-    if axis in (i, j):
-        return f"{entry(i, j)} / {entry(axis)}"
-    return f"{entry(i, j)} - {entry(i, axis)} * {entry(axis, j)} / {entry(axis)}"
+    return F.aggregate(F.lit(list(range(size))), F.array_append(matrix, 0.0), on_axis)
 
 
 def _pool_key(keys: Sequence[str]) -> Column:
