@@ -90,7 +90,8 @@ def _link(rows: DataFrame, distinct: DataFrame, minhash: MinHash, percent: int,
     unsettled = materialize(_unsettled_nodes(stars, roots), f"{folder}/unsettled")
     if unsettled.isEmpty():
         return roots
-    bridges = _confirmed(_possible_bridges(sets.join(unsettled, "node"), percent, folder), sets, percent)
+    sets = materialize(sets.join(unsettled, "node"), f"{folder}/unsettled-sets")
+    bridges = _confirmed(_possible_bridges(sets, percent, folder), sets.drop("root"), percent)
     return find_roots(roots.union(bridges), f"{folder}/by-bridges")
 
 
