@@ -3,6 +3,7 @@
 A batch of lists is held flat, as its values and the length of each list.
 """
 
+import hashlib
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -19,6 +20,7 @@ _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_LONGEST_STEPPED_WORD = 128
 
 
 def bounded_slices(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> list[slice]:
@@ -92,14 +94,21 @@ class ByteReader:
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of all bytes of each word."""
+    """A 64-bit hash of all bytes of each word.
+
+    Words advance together by eight bytes a step. A long one, such as a blob or a text without spaces, would take its
+    steps alone, and is hashed in one call instead.
+    """
     data, offsets = bytes_of(words)
-    reader, starts, unread = ByteReader(data), offsets[:-1], np.diff(offsets)
-    hashes, pending = unread.astype(np.uint64) * GOLDEN, np.arange(len(words))
+    reader, sizes = ByteReader(data), np.diff(offsets)
+    hashes, pending = sizes.astype(np.uint64) * GOLDEN, np.flatnonzero(sizes <= _LONGEST_STEPPED_WORD)
+    starts, unread = offsets[pending], sizes[pending]
     while len(pending):
         hashes[pending] = mix(hashes[pending] ^ reader.read(starts, unread))
         longer = np.flatnonzero(unread > 8)
         pending, starts, unread = pending[longer], starts[longer] + 8, unread[longer] - 8
+    for word in np.flatnonzero(sizes > _LONGEST_STEPPED_WORD):
+        hashes[word] = int.from_bytes(hashlib.blake2b(data[offsets[word] : offsets[word + 1]], digest_size=8).digest())
     return hashes
 
 

@@ -6,10 +6,11 @@ import string
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flowtable.llm import near_duplicates
-from flowtable.llm.arrays import mix
+from flowtable.llm.arrays import hash_words, mix
 from flowtable.llm.minhash import MinHash
 from flowtable.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from flowtable.llm.queries import near_duplicate_groups
@@ -65,6 +66,14 @@ def test_a_signature_does_not_depend_on_the_other_sets_of_its_batch():
     assert np.array_equal(together[:1], MinHash().signatures(hashes[:2], np.array([2])))
 
 
+def test_every_byte_of_a_word_counts_however_long_it_is():
+    stems = ["x" * length for length in (1, 7, 8, 127, 128, 2_000_000)]
+    words = [word for stem in stems for word in (f"{stem}a", f"{stem}b", f"a{stem}")]
+    hashes = hash_words(pa.array(words)).tolist()
+    assert len(set(hashes)) == len(words)
+    assert hashes == [hash_words(pa.array([word]))[0] for word in words]
+
+
 def test_groups_equal_those_of_all_pairs(spark, corpus):
     expected = groups_by_all_pairs(read_rows(corpus, "documents", "doc_id", "text"), 2)
     assert bag(near_duplicate_groups(spark, corpus)) == bag(expected)
