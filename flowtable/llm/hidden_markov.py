@@ -1,5 +1,6 @@
 """A hidden Markov model over integer symbols: the two halves of a Baum-Welch step, and the forward recursion."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,6 +9,8 @@ from flowtable.llm.arrays import Lockstep, offsets_of
 
 # Training reads every symbol, but in windows of this length, so that thousands of windows advance per step.
 TRAINING_WINDOW = 128
+# Beyond this many symbols, too few sequences of a batch are still running to fill a vectorised step.
+_HEAD_SYMBOLS = 2048
 # A symbol's states are estimated as if it had been seen this often more, in states of the usual mix.
 _PRIOR_SIGHTINGS = 2.0
 _PRIOR_COUNT = 0.1
@@ -78,19 +81,45 @@ class HiddenMarkovModel:
         return np.vstack([first_states, moves * self.transitions, emitted.T])
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The probability of each whole sequence, summed over all paths. Rescaling at each step avoids underflow."""
+        """The probability of each whole sequence, summed over all paths.
+
+        The recursion is linear. The tail of a long sequence is therefore cut into windows that run side by side from
+        every state, and the matrices that they yield are applied in order, which gives the same sum.
+        """
+        heads = np.minimum(lengths, _HEAD_SYMBOLS)
+        tails, long = lengths - heads, np.flatnonzero(lengths > heads)
+        in_head = np.repeat(np.tile([True, False], len(lengths)), np.column_stack([heads, tails]).ravel())
+        logs, expected = self._forward(symbols[in_head], heads, self.initial[None])
+        if len(long):
+            window_lengths, opens_tail = _windows(tails[long])
+            window_logs, matrices = self._forward(symbols[~in_head], window_lengths, np.eye(len(self.initial)))
+            for owner, window_log, matrix in zip(long[np.cumsum(opens_tail) - 1], window_logs, matrices):
+                ahead = expected[owner] @ matrix
+                scale = ahead.sum()
+                logs[owner] += window_log + math.log10(scale)
+                expected[owner] = ahead / scale
+        return logs
+
+    def _forward(self, symbols: np.ndarray, lengths: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The forward recursion from every row of ``starts``, rescaled at each step so that nothing underflows.
+
+        Gives for each sequence the log10 of all its scales, and per start the weights of the state that follows it.
+        """
         walk, by_symbol = Lockstep(lengths), np.ascontiguousarray(self.emissions.T)
-        scales, ones = np.empty(len(symbols)), np.ones(len(self.initial))
-        expected = np.tile(self.initial, (len(lengths), 1))
+        scales, ones = np.empty(len(symbols)), np.ones(starts.size)
+        expected = np.tile(starts, (len(lengths), 1, 1))
         for places in walk:
-            belief = expected[: len(places)] * by_symbol.take(symbols[places], axis=0)
-            scales[places] = scale = belief @ ones
-            expected = belief @ self.transitions / scale[:, None]
-        return np.add.reduceat(np.log10(scales, out=scales), offsets_of(lengths)[:-1])
+            running = expected[: len(places)]
+            belief = running * by_symbol.take(symbols[places], axis=0)[:, None]
+            scales[places] = scale = belief.reshape(len(places), -1) @ ones
+            moved = belief.reshape(-1, len(self.initial)) @ self.transitions
+            np.divide(moved.reshape(running.shape), scale[:, None, None], out=running)
+        logs = np.add.reduceat(np.log10(scales, out=scales), offsets_of(lengths)[:-1])
+        return logs, expected[np.argsort(walk.order)]
 
 
 def _windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lengths of the training windows, and whether each is the first of its sequence."""
+    """The lengths of the windows that sequences are cut into, and whether each is the first of its sequence."""
     offsets = offsets_of((lengths - 1) // TRAINING_WINDOW + 1)
     window_lengths, opens_sequence = np.full(offsets[-1], TRAINING_WINDOW), np.zeros(offsets[-1], bool)
     window_lengths[offsets[1:] - 1] = (lengths - 1) % TRAINING_WINDOW + 1

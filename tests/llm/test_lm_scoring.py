@@ -82,3 +82,18 @@ def test_the_model_beats_word_frequencies_on_held_out_documents(spark, data_dir)
     held_out = document_likelihoods(spark, str(data_dir / "sf0.01")).where("held_out").toPandas()
     assert (held_out["score"] > held_out["base_score"]).mean() >= 0.85
     assert held_out["score"].sum() > 0.97 * held_out["base_score"].sum()
+
+
+def test_long_sequences_score_as_they_do_one_symbol_at_a_time():
+    chance, lengths = np.random.default_rng(0), np.array([3, 2_049, 2_048, 30_001, 1, 2_048 + 256])
+    chain, symbols = HiddenMarkovModel.start(np.arange(50.0) ** 4, 4, seed=1), chance.integers(50, size=lengths.sum())
+
+    def in_logarithms(sequence: np.ndarray) -> float:
+        paths = np.log(chain.initial)
+        for symbol in sequence:
+            emitted = paths + np.log(chain.emissions[:, symbol])
+            paths = np.logaddexp.reduce(emitted[:, None] + np.log(chain.transitions))
+        return np.logaddexp.reduce(paths) / np.log(10)
+
+    expected = [in_logarithms(sequence) for sequence in np.split(symbols, np.cumsum(lengths)[:-1])]
+    assert chain.log10_likelihoods(symbols, lengths) == pytest.approx(expected, rel=1e-10)
