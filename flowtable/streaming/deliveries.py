@@ -7,6 +7,7 @@ that is replayed after a failure is not written again.
 
 import logging
 import secrets
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -94,13 +95,14 @@ class DeliveryFolder:
         rows = self._root.spark.read.load(paths, "parquet", schema or self._written_schema, basePath=self._root.path)
         return rows.drop("_attempt")
 
-    def discard_before(self, number: int) -> None:
-        """Remove the deliveries below ``number`` that this process wrote, also before a restart of its job.
+    def discard_before(self, number: int, since: int = 0) -> None:
+        """Remove the deliveries from ``since`` to below ``number`` that this process wrote, also before a restart.
 
         What an earlier process left is not this one's to remove. It is logged once, and never read again.
         """
-        while self._known and self._known[0].number < number:
-            delivery = self._known.pop(0)
+        start, end = (bisect_left(self._known, bound, key=lambda known: known.number) for bound in (since, number))
+        superseded, self._known[start:end] = self._known[start:end], []
+        for delivery in superseded:
             if delivery.attempt not in _made_here:
                 logger.info("%s is superseded and can be removed", self._attempt(delivery).path)
                 continue

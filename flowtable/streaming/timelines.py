@@ -4,6 +4,8 @@ Times are passed around as microseconds since 1970. A delivery's range is noted
 months still opens only the few deliveries that reach into the present.
 """
 
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flowtable.functions.clock import epoch_micros, from_epoch_micros
 from flowtable.functions.columns import constant
-from flowtable.streaming.deliveries import DELIVERY, DeliveryFolder
+from flowtable.streaming.deliveries import DELIVERY, Delivery, DeliveryFolder
 
 # Times before the year 1 and after the year 9999, the range of Spark's timestamps.
 BEGINNING = -(10**17)
@@ -32,26 +34,63 @@ def time_range(rows: DataFrame, time: str) -> TimeRange | None:
 
 
 class TimedParts:
-    """A table to which each delivery adds rows."""
-
-    def __init__(self, spark: SparkSession, path: str, time: str):
-        self._folder = DeliveryFolder(spark, path)
+    """A table to which each delivery adds rows.
+
+    Every ``merge_every`` parts of one age are merged into one, like the digits of a counter. The number of parts, and
+    how often a row is rewritten, thus grow only with the logarithm of the number of deliveries.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, time: str, merge_every: int = 16):
+        if merge_every < 2:
+            raise ValueError("merge_every must be at least 2")
+        self._single = DeliveryFolder(spark, path)
+        # A merged part has the number of its last delivery, and that of its first as the fact 'oldest'.
+        self._merged = DeliveryFolder(spark, f"{path}/merged")
         self._time = time
+        self._merge_every = merge_every
 
     def add(self, rows: DataFrame, number: int) -> TimeRange | None:
         """Store a delivery's rows and return the range of their times."""
-
-        def describe(written: DataFrame) -> dict[str, int]:
-            covered = time_range(written, self._time)
-            return covered._asdict() if covered else {}
-
-        facts = self._folder.write(rows, number, describe).facts
+        self._merge_before(number)
+        facts = self._single.write(rows, number, self._describe).facts
         return TimeRange(**facts) if facts else None
 
     def read(self, since: int, before: int) -> DataFrame:
-        """The rows from a time onward, out of the deliveries with a number below ``before``."""
-        reaching = [part for part in self._folder.finished(before) if part.facts and part.facts["last"] >= since]
-        return self._folder.read(reaching).where(F.col(self._time) >= from_epoch_micros(since)).drop(DELIVERY)
+        """The rows from a time onward, out of the deliveries below ``before``, which is at least the newest one."""
+        reaching = [part for part in self._parts(before) if "last" in part.facts and part.facts["last"] >= since]
+        return self._rows(reaching).where(F.col(self._time) >= from_epoch_micros(since))
+
+    def _merge_before(self, number: int) -> None:
+        """Only earlier deliveries are merged, because those can no longer be replayed."""
+        span = 1
+        while number and number % (span * self._merge_every) == 0:
+            span *= self._merge_every
+        parts = [part for part in self._parts(number) if part.number >= number - span]
+        if len(parts) > 1:
+            oldest = _oldest(parts[-1])
+            self._merged.write(self._rows(parts), number - 1, lambda rows: {"oldest": oldest, **self._describe(rows)})
+            self._single.discard_before(number, since=oldest)
+            self._merged.discard_before(number - 1, since=oldest)
+
+    def _parts(self, before: int) -> list[Delivery]:
+        """The parts that no other has absorbed, newest first."""
+        stored, parts = self._merged.finished(before) + self._single.finished(before), []
+        for part in sorted(stored, key=lambda part: (-part.number, _oldest(part))):
+            if not parts or part.number < _oldest(parts[-1]):
+                parts.append(part)
+        return parts
+
+    def _rows(self, parts: Sequence[Delivery]) -> DataFrame:
+        merged = [part for part in parts if "oldest" in part.facts]
+        single = [part for part in parts if "oldest" not in part.facts]
+        tables = [folder.read(own) for folder, own in ((self._merged, merged), (self._single, single)) if own]
+        if not tables:
+            raise LookupError("no stored row is that recent")
+        return reduce(DataFrame.unionByName, tables).drop(DELIVERY)
+
+    def _describe(self, written: DataFrame) -> dict[str, int]:
+        covered = time_range(written, self._time)
+        return covered._asdict() if covered else {}
 
 
 class IntervalTable:
@@ -82,3 +121,7 @@ class IntervalTable:
         limits = constant([valid_until.get(number) for number in numbers], "array<bigint>")
         time, limit = F.col(self._time), F.get(limits, F.col(DELIVERY) - numbers.start)
         return rows.where((time >= from_epoch_micros(since)) & (time < from_epoch_micros(limit))).drop(DELIVERY)
+
+
+def _oldest(part: Delivery) -> int:
+    return part.facts.get("oldest", part.number)

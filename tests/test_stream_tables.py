@@ -4,7 +4,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from flowtable.functions.clock import from_epoch_micros
 from flowtable.streaming.sinks import SnapshotTable, UpsertTable
+from flowtable.streaming.timelines import TimedParts
 from tests.helpers import bag, frame, plan_of
 
 
@@ -12,6 +14,10 @@ def stored_deliveries(folder) -> list[int]:
     return sorted(int(table.name.partition("=")[2]) for table in folder.glob("*/_delivery=*"))
 
 
+def timed_rows(spark, times: range):
+    return spark.range(times.start, times.stop, numPartitions=1).withColumn("at", from_epoch_micros(F.col("id")))
+
+
 def test_a_failed_write_is_invisible_and_a_replayed_one_is_ignored(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     with pytest.raises(LookupError):
@@ -61,3 +67,25 @@ def test_upserts_and_removals_hold_across_snapshots(spark, tmp_path):
         expected = {key: value for key, value in (expected | changes).items() if value != -1}
         assert bag(table.read()) == bag(expected.items())
     assert stored_deliveries(tmp_path) == [4, 5, 6]
+
+
+def test_timed_parts_are_merged_without_losing_or_repeating_a_row(spark, tmp_path):
+    deliveries = [range(0, 6), range(5, 7), range(0), range(0), range(7, 9), range(1, 2), range(9, 10), range(4, 5)]
+    for number, times in enumerate(deliveries):
+        # Each delivery comes a second time after a restart, as it would after a failure.
+        for _ in range(2):
+            table = TimedParts(spark, str(tmp_path), "at", merge_every=2)
+            assert table.add(timed_rows(spark, times), number) == ((times[0], times[-1]) if times else None)
+        expected = [(time,) for earlier in deliveries[: number + 1] for time in earlier if time >= 4]
+        assert bag(table.read(since=4, before=number + 1).select("id")) == bag(expected)
+    assert (stored_deliveries(tmp_path / "merged"), stored_deliveries(tmp_path)) == ([3, 5], [6, 7])
+    assert not any("/merged/" in path for path in table.read(since=9, before=8).inputFiles())
+
+
+def test_parts_of_another_process_are_merged_but_not_removed(spark, tmp_path, monkeypatch):
+    for number in range(5):
+        monkeypatch.setattr("flowtable.streaming.deliveries._made_here", set())
+        table = TimedParts(spark, str(tmp_path), "at", merge_every=2)
+        table.add(timed_rows(spark, range(number, number + 1)), number)
+    assert stored_deliveries(tmp_path) == [0, 1, 2, 3, 4]
+    assert bag(table.read(since=0, before=5).select("id")) == bag(zip(range(5)))
