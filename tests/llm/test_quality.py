@@ -1,5 +1,8 @@
 """Robust distances against NumPy, and the quality verdicts on labelled and on made-up junk."""
 
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -56,3 +59,17 @@ def test_a_tiny_table_is_judged_by_the_fixed_rules_alone_without_python(monkeypa
     assert [row.kept for row in rows] == [False, False, True, True, False, False]
     assert {row.distance for row in rows} == {None}
     assert not any(word in plan for plan in (*plans, plan_of(judged)) for word in ("Python", "Pandas", "Arrow"))
+
+
+def test_repeated_words_are_counted_exactly_in_overlapping_and_in_distant_windows():
+    def brute_force(words: list[str]) -> int:
+        windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+        counts = Counter(windows)
+        return len({start + n for start, window in enumerate(windows) if counts[window] > 1 for n in range(5)})
+
+    chance = random.Random(0)
+    texts = [chance.choices("abc"[: 1 + length % 3], k=length) for length in range(40)]
+    texts.append([*map(str, range(300_000)), *"01234"])
+    docs = frame(DOCUMENT, [(number, " ".join(words), None, None) for number, words in enumerate(texts)])
+    counted = judge_quality(docs, QualityRules(steps=1)).select("doc_id", "n_repeat_words")
+    assert bag(counted) == bag(enumerate(map(brute_force, texts)))
